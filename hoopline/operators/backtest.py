@@ -1,0 +1,168 @@
+"""Replaying the archive: which bets the model would have made, and what they say about it."""
+
+from __future__ import annotations
+
+import math
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+
+from hoopline.config import DEFAULT_TARGET
+from hoopline.functions import odds
+from hoopline.functions.columns import derive, named, sql_double
+from hoopline.models.walk_forward import project_as_of
+from hoopline.operators.cumulative import describe_counts
+from hoopline.operators.markets import opening_and_closing
+from hoopline.operators.pricing import price
+from hoopline.operators.quotes import PROP_AT_BOOK, in_market
+from hoopline.operators.settlement import settle
+from hoopline.operators.skew import fan_out
+from hoopline.operators.staking import HAS_VALUE
+from hoopline.sources.workspace import materialize
+
+# The chance of the over once pushes are set aside, which is what a two-way price expresses.
+MODEL_FORECAST = "try_divide(prob_over, prob_over + prob_under)"
+
+
+def price_before_game(quotes: DataFrame, logs: DataFrame) -> DataFrame:
+    """Price quotes with the shrinkage model as it stood before the day of their game, ``game_day``."""
+    dated = derive(quotes.where("game_start IS NOT NULL"), game_day="date(game_start)")
+    return price(project_as_of(dated, logs, "game_day"))
+
+
+def opening_bets(history: DataFrame, logs: DataFrame) -> DataFrame:
+    """The ledger: one unit on the better side of every opening points quote that shows value.
+
+    ``line_gain`` is how far the line had moved in the bet's favour by the close.
+    """
+    openers = opening_and_closing(in_market(history, DEFAULT_TARGET)).selectExpr(
+        *PROP_AT_BOOK, "opening.*", "closing.line AS close_line"
+    )
+    prefers_under = "ev_over IS NULL OR round(ev_under, 9) > round(ev_over, 9)"
+    sided = derive(_priced_and_settled(openers, logs), side=f"if({prefers_under}, 'under', 'over')")
+    ledger = sided.selectExpr(
+        "quote_id",
+        "game_id",
+        "player_id",
+        "sportsbook",
+        "game_day",
+        "side",
+        "line",
+        "if(side = 'over', over_odds, under_odds) AS odds",
+        "edge_to_line",
+        "if(side = 'over', ev_over, ev_under) AS ev",
+        "CASE WHEN outcome = side THEN 'win' WHEN outcome IN ('push', 'void') THEN outcome ELSE 'loss' END AS bet_result",
+        "if(side = 'over', profit_over, profit_under) AS profit",
+        "if(side = 'over', close_line - line, line - close_line) AS line_gain",
+    )
+    return ledger.where(HAS_VALUE)
+
+
+def decided_closing_quotes(history: DataFrame, logs: DataFrame) -> DataFrame:
+    """Closing points quotes that ended over or under, with the model's ``forecast`` and ``went_over``."""
+    closers = opening_and_closing(in_market(history, DEFAULT_TARGET)).selectExpr(*PROP_AT_BOOK, "closing.*")
+    decided = _priced_and_settled(closers, logs).where("projected_mean > 0 AND outcome IN ('over', 'under')")
+    return derive(decided, forecast=MODEL_FORECAST, went_over="outcome = 'over'")
+
+
+def _priced_and_settled(quotes: DataFrame, logs: DataFrame) -> DataFrame:
+    return settle(price_before_game(materialize(quotes), logs), logs, [DEFAULT_TARGET])
+
+
+def returns_by_edge(ledger: DataFrame, top_band: int = 5) -> DataFrame:
+    """Results by side and whole points of edge. Void bets are counted but enter no mean."""
+    banded = derive(ledger, edge_band=f"floor(round(least(abs(edge_to_line), {top_band}), 9))")
+    return banded.groupBy("side", "edge_band").agg(
+        *named(
+            bets="count(*)",
+            wins="count_if(bet_result = 'win')",
+            losses="count_if(bet_result = 'loss')",
+            pushes="count_if(bet_result = 'push')",
+            voids="count_if(bet_result = 'void')",
+            profit="sum(profit)",
+            roi="avg(profit) FILTER (WHERE bet_result != 'void')",
+            mean_ev="avg(ev) FILTER (WHERE bet_result != 'void')",
+        )
+    )
+
+
+def daily_bankroll(ledger: DataFrame) -> DataFrame:
+    """Each book's profit per day, its running total, the peak so far and the drawdown from that peak."""
+    so_far = "OVER (PARTITION BY sportsbook ORDER BY game_day)"
+    days = ledger.groupBy("sportsbook", "game_day").agg(*named(bets="count(*)", profit="sum(profit)"))
+    running = derive(days, running_profit=f"sum(profit) {so_far}")
+    peaks = derive(running, peak=f"greatest(0D, max(running_profit) {so_far})")
+    return derive(peaks, drawdown="peak - running_profit")
+
+
+def line_gains(ledger: DataFrame) -> DataFrame:
+    """By book and side, how often and how far lines moved the bets' way before the close."""
+    keys = ["sportsbook", "side"]
+    directions = {"moved_for": ">", "unmoved": "=", "moved_against": "<"}
+    moves = {name: f"sum(if(line_gain {sign} 0, count, 0))" for name, sign in directions.items()}
+    summary = describe_counts(ledger.groupBy(*keys, "line_gain").count(), keys, "line_gain", **moves)
+    return summary.selectExpr(*keys, "count AS bets", *moves, "mean AS mean_gain", "median AS median_gain")
+
+
+def return_intervals(ledger: DataFrame, replicates: int = 1000, confidence: float = 0.95) -> DataFrame:
+    """Each book's mean profit with a bootstrap interval that redraws whole games.
+
+    In a Poisson bootstrap each game enters a replicate a Poisson(1) number of times, so games are
+    weighted where they lie. The draws are hashes, which makes reruns and retried tasks agree.
+    Replicate 0 takes every game once and so holds the exact figures.
+    """
+    games = (
+        ledger.where("bet_result != 'void'")
+        .groupBy("sportsbook", "game_id")
+        .agg(*named(bets="count(*)", profit="sum(profit)"))
+    )
+    seeded = derive(fan_out(games, "game_id"), seed="xxhash64(sportsbook, game_id)")
+    draws = derive(seeded, replicate=f"explode(sequence(0, {replicates}))")
+    uniform = derive(draws, uniform="shiftrightunsigned(xxhash64(seed, replicate), 11) / pow(2, 53)")
+    steps = accumulate(math.exp(-1) / math.factorial(times) for times in range(12))
+    times_drawn = " + ".join(f"int(uniform >= {sql_double(step)})" for step in steps)
+    returns = (
+        derive(uniform, weight=f"if(replicate = 0, 1, {times_drawn})")
+        .groupBy("sportsbook", "replicate")
+        .agg(*named(bets="sum(weight * bets)", games="sum(weight)", profit="sum(weight * profit)"))
+    )
+    exact, redrawn, tail = "FILTER (WHERE replicate = 0)", "FILTER (WHERE replicate > 0)", (1 - confidence) / 2
+    return returns.groupBy("sportsbook").agg(
+        *named(
+            bets=f"max(bets) {exact}",
+            games=f"max(games) {exact}",
+            roi=f"max(try_divide(profit, bets)) {exact}",
+            roi_low=f"percentile(try_divide(profit, bets), {sql_double(tail)}) {redrawn}",
+            roi_high=f"percentile(try_divide(profit, bets), {sql_double(1 - tail)}) {redrawn}",
+        )
+    )
+
+
+def calibration_table(decided: DataFrame, bins: int = 10) -> DataFrame:
+    """By band of forecast, the mean forecast beside the share of overs that really won."""
+    binned = derive(decided, bin=f"least(floor({bins} * forecast), {bins - 1})")
+    return binned.groupBy("bin").agg(
+        *named(quotes="count(*)", mean_forecast="avg(forecast)", over_rate="avg(int(went_over))", brier=_brier("forecast"))
+    )
+
+
+def forecast_scores(decided: DataFrame) -> DataFrame:
+    """By book, the Brier score and log loss of the model and of the book's margin-free price."""
+    forecasts = {"model": "forecast", "market": odds.fair_over_probability()}
+    clipped = derive(
+        decided.where("over_odds IS NOT NULL AND under_odds IS NOT NULL"),
+        {f"{name}_forecast": f"least(greatest({sql}, 1e-6), 0.999999D)" for name, sql in forecasts.items()},
+    )
+    return clipped.groupBy("sportsbook").agg(
+        *named(quotes="count(*)"),
+        *named({f"{name}_brier": _brier(f"{name}_forecast") for name in forecasts}),
+        *named({f"{name}_log_loss": _log_loss(f"{name}_forecast") for name in forecasts}),
+    )
+
+
+def _brier(forecast: str) -> str:
+    return f"avg(pow({forecast} - int(went_over), 2))"
+
+
+def _log_loss(forecast: str) -> str:
+    return f"avg(-ln(if(went_over, {forecast}, 1 - {forecast})))"

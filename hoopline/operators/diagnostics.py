@@ -1,0 +1,126 @@
+"""Checks of what the models assume: Poisson spread, stable and distinct features, no effect of schedule."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import combinations
+
+from pyspark.sql import DataFrame
+
+from hoopline.config import COUNT_STATS, DEFAULT_TARGET
+from hoopline.functions.columns import derive, named, quoted
+from hoopline.functions.distributions import poisson_cdf
+from hoopline.models.shrinkage import ShrinkageModel, training_aggregates
+from hoopline.operators.careers import number_games
+from hoopline.operators.sequences import History, previous, trailing_mean, with_history
+from hoopline.operators.skew import fan_out, lookup
+from hoopline.sources.workspace import materialize
+
+
+def dispersion_by_player(logs: DataFrame, stats: Sequence[str] = COUNT_STATS) -> DataFrame:
+    """Per player and stat, variance over mean in the games played. It is near 1 for Poisson counts."""
+    summaries = [
+        f"struct('{stat}', count({value}), avg({value}), var_samp({value}), avg(int({value} = 0)))"
+        for stat, value in zip(stats, map(quoted, stats))
+    ]
+    return (
+        logs.where("player_id IS NOT NULL AND minutes > 0")
+        .groupBy("player_id")
+        .agg(*named(stats=f"array({', '.join(summaries)})"))
+        .selectExpr("player_id", "inline(stats) AS (stat, games, stat_mean, stat_variance, zero_share)")
+        .where("games >= 2")
+        .selectExpr(
+            "* EXCEPT (zero_share)", "if(stat_mean > 0, stat_variance / stat_mean, NULL) AS dispersion", "zero_share"
+        )
+    )
+
+
+def observed_and_expected_totals(logs: DataFrame, target: str = DEFAULT_TARGET, highest: int = 40) -> DataFrame:
+    """How often each ``total`` occurred in training, and how often the fitted rates expect it.
+
+    ``highest`` stands for that total or more, so both columns have the same sum.
+    """
+    totals, value = training_aggregates(target), quoted(target)
+    games = derive(number_games(logs), total=f"if({value} >= 0, least({value}, {highest}L), NULL)")
+    counts = materialize(games.groupBy("player_id", "total").agg(*named(totals)))
+    sums = named({name: f"sum({name})" for name in totals}, counted="sum(if(total IS NULL, 0, games))")
+    model = ShrinkageModel.from_totals(counts.groupBy("player_id").agg(*sums))
+    rates = derive(fan_out(model.totals.where("counted > 0")), rate=model.rate())
+    at_most = f"if(total = {highest}, 1D, {poisson_cdf('total', 'rate')})"
+    expected = derive(rates, total=f"explode(sequence(0L, {highest}L))").select(
+        "total", *named(observed="0L", expected=f"counted * ({at_most} - {poisson_cdf('total - 1', 'rate')})")
+    )
+    observed = counts.where("total IS NOT NULL").selectExpr("total", "games AS observed", "0D AS expected")
+    every_total = logs.sparkSession.range(0, highest + 1, 1, 1).selectExpr("id", "0L", "0D")
+    rows = expected.union(observed).union(every_total)
+    return rows.groupBy("total").agg(*named(observed="sum(observed)", expected="sum(expected)"))
+
+
+def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The Pearson correlation of every two of ``columns``, in one pass; null where either is constant."""
+    names = sorted(columns)
+    values = [f"double({quoted(name)})" for name in names]
+    pairs = list(combinations(range(len(names)), 2))
+    spreads = [f"if(min({value}) < max({value}), stddev_pop({value}), NULL)" for value in values]
+    covariances = [f"struct('{names[a]}', '{names[b]}', {a}, {b}, covar_pop({values[a]}, {values[b]}))" for a, b in pairs]
+    moments = rows.agg(
+        *named(games="count(*)", spreads=f"array({', '.join(spreads)})", pairs=f"array({', '.join(covariances)})")
+    )
+    ratio = "covariance / (spreads[a] * spreads[b])"
+    return moments.selectExpr("games", "spreads", "inline(pairs) AS (column_a, column_b, a, b, covariance)").selectExpr(
+        "column_a", "column_b", "games", f"if(abs({ratio}) > 1, sign(covariance), {ratio}) AS correlation"
+    )
+
+
+def distribution_shift(rows: DataFrame, columns: Sequence[str], is_new: str) -> DataFrame:
+    """Per column, the means of old and new rows and the exact Kolmogorov-Smirnov distance between them.
+
+    Rows for which the SQL condition ``is_new`` is null are left out. The distance is read off running
+    counts of the distinct values, rounded to nine decimals.
+    """
+    values = ", ".join(f"'{name}', double({quoted(name)})" for name in columns)
+    sums = {}
+    for group in ("old", "new"):
+        sums |= {group: f"sum({group})", f"{group}_sum": f"sum({group} * exact)"}
+    counts = (
+        rows.selectExpr(f"{is_new} AS is_new", f"stack({len(columns)}, {values}) AS (feature, exact)")
+        .groupBy("feature", "exact")
+        .agg(*named(old="count_if(NOT is_new)", new="count_if(is_new)"))
+        .groupBy("feature", *named(value="round(exact, 9)"))
+        .agg(*named(sums))
+    )
+    history = History(earlier={"old_below": "old", "new_below": "new"}, overall={"old_all": "old", "new_all": "new"})
+    gap = "abs(try_divide(old_below + old, old_all) - try_divide(new_below + new, new_all))"
+    gaps = derive(with_history(materialize(counts), ["feature"], ["value"], history), gap=gap)
+    names = ", ".join(f"'{name}'" for name in columns)
+    every_column = rows.sparkSession.sql(f"SELECT explode(array({names})) AS feature, 0L AS old, 0L AS new")
+    return (
+        gaps.unionByName(every_column, allowMissingColumns=True)
+        .groupBy("feature")
+        .agg(
+            *named(
+                old_rows="sum(old)",
+                new_rows="sum(new)",
+                old_mean="try_divide(sum(old_sum), sum(old))",
+                new_mean="try_divide(sum(new_sum), sum(new))",
+                ks_distance="max(gap)",
+            )
+        )
+    )
+
+
+def surprise_by_rest_and_venue(logs: DataFrame, games: DataFrame, form_games: int = 10, most_rest: int = 5) -> DataFrame:
+    """By days of rest and home court, how far players score above or below their recent form."""
+    history = History(recent={"form": trailing_mean("points", form_games), "previous_date": previous("game_date")})
+    played = number_games(logs.where("player_id IS NOT NULL"), history).dropna(
+        subset=["points", "form", "game_date", "previous_date"]
+    )
+    situations = named(
+        rest_days=f"bigint(least(datediff(game_date, previous_date), {most_rest}))",
+        venue="CASE team WHEN home_team THEN 'home' WHEN away_team THEN 'away' ELSE 'unknown' END",
+    )
+    return (
+        lookup(played, games.select("game_id", "home_team", "away_team"), ["game_id"])
+        .groupBy(*situations)
+        .agg(*named(games="count(*)", mean_points="avg(points)", mean_surprise="avg(points - form)"))
+    )

@@ -1,0 +1,98 @@
+"""How well forecasts do out of sample, and which settings do best."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from hoopline.config import DEFAULT_TARGET, HOLDOUT_START, MIN_HISTORY_GAMES
+from hoopline.functions.columns import derive, named, quoted
+from hoopline.functions.parsing import month_of
+from hoopline.models.shrinkage import ShrinkageFamily, shrunk_rate
+from hoopline.models.walk_forward import project_as_of
+from hoopline.operators.careers import dated_games, number_games
+from hoopline.operators.sequences import History, previous
+
+
+def error_aggregates(forecast: str, actual: str, prefix: str = "", weight: str = "1") -> dict[str, str]:
+    """Mean absolute and root mean squared error as SQL aggregates; a row stands for ``weight`` games."""
+    error = f"({forecast} - {actual})"
+    return {
+        f"{prefix}mae": f"sum({weight} * abs({error})) / sum({weight})",
+        f"{prefix}rmse": f"sqrt(sum({weight} * {error} * {error}) / sum({weight}))",
+    }
+
+
+def split_by_date(games: DataFrame, holdout_start: date = HOLDOUT_START) -> tuple[DataFrame, DataFrame]:
+    """The games before the day and those from it on. Undated games are in neither."""
+    before = f"game_date < DATE '{holdout_start}'"
+    return games.where(before), games.where(f"NOT {before}")
+
+
+def monthly_errors(logs: DataFrame) -> DataFrame:
+    """By month, the error of the shrinkage model as it stood before each game, beside the league mean's."""
+    games = dated_games(logs).select("player_id", "game_date", DEFAULT_TARGET).dropna()
+    return (
+        project_as_of(games, logs, "game_date")
+        .groupBy(month_of("game_date").alias("game_month"))
+        .agg(
+            *named(games="count(*)", bias=f"avg(projected_mean - {DEFAULT_TARGET})"),
+            *named(error_aggregates("projected_mean", DEFAULT_TARGET)),
+            *named(league_rmse=error_aggregates("league_mean", DEFAULT_TARGET)["rmse"]),
+        )
+    )
+
+
+def window_errors(logs: DataFrame, stats: Sequence[str], longest: int = 20) -> DataFrame:
+    """Per stat, the error of every rolling mean up to ``longest`` games, all on the same test games.
+
+    One pass fetches each game's earlier values, and each window extends the sums of the one before.
+    """
+    lengths = range(1, longest + 1)
+    lags = {f"{stat}_{steps}": previous(stat, steps) for stat in stats for steps in lengths}
+    per_stat = [
+        ", ".join([f"'{stat}'", quoted(stat), *(quoted(f"{stat}_{steps}") for steps in lengths)]) for stat in stats
+    ]
+    names = ", ".join(["stat", "actual", *(f"back{steps}" for steps in lengths)])
+    tests = (
+        number_games(logs, History(recent=lags))
+        .where(f"games_played_entering >= {MIN_HISTORY_GAMES}")
+        .selectExpr(f"stack({len(stats)}, {', '.join(per_stat)}) AS ({names})")
+        .where("actual IS NOT NULL AND back1 IS NOT NULL")
+    )
+    total, count, errors = "0D", "0", {}
+    for length in lengths:
+        total, count = f"{total} + coalesce(back{length}, 0)", f"{count} + int(back{length} IS NOT NULL)"
+        errors[f"error{length}"] = f"({total}) / ({count}) - actual"
+    scores = [f"struct({n}L, count(*), avg(abs(error{n})), sqrt(avg(error{n} * error{n})))" for n in lengths]
+    return (
+        tests.select("stat", *named(errors))
+        .groupBy("stat")
+        .agg(*named(scores=f"array({', '.join(scores)})"))
+        .selectExpr("stat", "inline(scores) AS (window_games, games, mae, rmse)")
+    )
+
+
+def shrinkage_errors(
+    logs: DataFrame, min_histories: Sequence[int], weights: Sequence[int], holdout_start: date = HOLDOUT_START
+) -> DataFrame:
+    """Held-out error of the shrinkage model for every minimum history and weight, from one pass over the logs.
+
+    Test games with the same player and value are counted together before they meet the settings.
+    """
+
+    def each_of(values: Sequence[int]) -> str:
+        return f"explode(array({', '.join(f'{value}L' for value in values)}))"
+
+    earlier, later = split_by_date(dated_games(logs), holdout_start)
+    training = derive(number_games(earlier), min_history_games=each_of(min_histories))
+    models = ShrinkageFamily.fit(training, ["min_history_games"], DEFAULT_TARGET, "min_history_games")
+    tests = later.groupBy("player_id", DEFAULT_TARGET).agg(*named(repeats="count(*)")).dropna()
+    with_totals = models.with_totals(derive(tests, min_history_games=each_of(min_histories)))
+    forecasts = derive(derive(with_totals, shrinkage_games=each_of(weights)), forecast=shrunk_rate("shrinkage_games"))
+    return forecasts.groupBy("min_history_games", "shrinkage_games").agg(
+        *named(league_mean="max(league_mean)", test_games="sum(repeats)"),
+        *named(error_aggregates("forecast", DEFAULT_TARGET, weight="repeats")),
+    )

@@ -1,0 +1,70 @@
+"""Scoring under many settings at once: one model per stat, or per row of a table of run settings."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from hoopline.config import COUNT_STATS, DEFAULT_TARGET, MIN_HISTORY_GAMES
+from hoopline.functions.columns import derive, named, quoted
+from hoopline.models.shrinkage import DEFAULT_WEIGHT, ShrinkageFamily
+from hoopline.operators.careers import number_games
+from hoopline.operators.skew import lookup
+
+RUNNABLE_STATS = ("minutes", *COUNT_STATS)
+
+# What a run's settings must satisfy, by the reason that is reported when they do not.
+RUN_RULES = {
+    "unsupported_model_type": "model_type = 'poisson'",
+    "unknown_stat": f"target_stat IN {RUNNABLE_STATS}",
+    "empty_market": "market != ''",
+    "window_below_1": "coalesce(array_min(rolling_windows), 1) >= 1",
+    "history_below_1": "min_history_games >= 1",
+    "bad_shrinkage": "shrinkage_games >= 0 AND shrinkage_games < double('Infinity')",
+}
+
+_MODEL_KEYS = ["target_stat", "min_history_games"]
+
+
+def games_by_stat(logs: DataFrame, stats: Sequence[str]) -> DataFrame:
+    """Numbered games with one row per ``target_stat`` and its ``value``. Careers are ordered only once."""
+    values = ", ".join(f"'{stat}', {quoted(stat)}" for stat in stats)
+    return number_games(logs).selectExpr(
+        "player_id", "games_played_entering", f"stack({len(stats)}, {values}) AS (target_stat, value)"
+    )
+
+
+def fit_per_stat(logs: DataFrame, stats: Sequence[str]) -> ShrinkageFamily:
+    """One model with the default settings for each ``target_stat``."""
+    return ShrinkageFamily.fit(games_by_stat(logs, stats), ["target_stat"], "value")
+
+
+def validate_runs(settings: DataFrame) -> DataFrame:
+    """Fill in the defaults, and add ``reason``: the first rule that a run breaks, or null."""
+    complete = derive(
+        settings,
+        target_stat=f"coalesce(target_stat, '{DEFAULT_TARGET}')",
+        market=f"coalesce(market, target_stat, '{DEFAULT_TARGET}')",
+        model_type="coalesce(model_type, 'poisson')",
+        min_history_games=f"coalesce(min_history_games, {MIN_HISTORY_GAMES})",
+        shrinkage_games=f"coalesce(shrinkage_games, {DEFAULT_WEIGHT})",
+    )
+    cases = " ".join(f"WHEN NOT ({holds}) THEN '{reason}'" for reason, holds in RUN_RULES.items())
+    return derive(complete, reason=f"CASE {cases} END")
+
+
+def project_runs(runs: DataFrame, logs: DataFrame, quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Project the quotes under every valid run. Also returns the runs that give no rows, with the reason.
+
+    Runs that differ only in market or weight share one set of training totals.
+    """
+    valid = runs.where("reason IS NULL").select("config_id", "market", "shrinkage_games", *_MODEL_KEYS)
+    training = lookup(games_by_stat(logs, RUNNABLE_STATS), valid.select(*_MODEL_KEYS).distinct(), ["target_stat"], "inner")
+    models = ShrinkageFamily.fit(training, _MODEL_KEYS, "value", "min_history_games")
+    projected = models.project(lookup(quotes, valid, ["market"], "inner"), weight="shrinkage_games")
+
+    markets = quotes.groupBy("market").agg(*named(quotes="count(*)"))
+    outlook = lookup(lookup(runs, models.league_means, _MODEL_KEYS), markets, ["market"])
+    reason = "coalesce(reason, nvl2(league_mean, NULL, 'no_training_rows'), nvl2(quotes, NULL, 'no_quotes'))"
+    return projected, outlook.select("config_id", *named(reason=reason)).where("reason IS NOT NULL")

@@ -1,0 +1,69 @@
+"""A stored table of training features that is refreshed for only the players with new logs."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hoopline.config import DEFAULT_TARGET, ROLLING_WINDOWS
+from hoopline.functions.columns import derive, quoted
+from hoopline.operators.form import entering_form, feature_names
+from hoopline.operators.skew import lookup
+from hoopline.sources.keyed_table import KeyedTable
+from hoopline.sources.workspace import materialize
+
+_KEYS = ("player_id", "games_played_entering")
+_TICK = timedelta(microseconds=1)
+
+
+class FeatureStore:
+    """``entering_form`` of all logs loaded before a recorded moment.
+
+    That moment is the table's version, so rows and progress are committed in the same step and a
+    refresh that is stopped or repeated cannot lose or double anything.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, target: str = DEFAULT_TARGET, windows: Sequence[int] = ROLLING_WINDOWS
+    ) -> None:
+        self._table = KeyedTable(spark, path, _KEYS)
+        self._target = target
+        self._windows = windows
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def loaded_before(self) -> datetime | None:
+        """How far loading has got; ``None`` before the first refresh."""
+        version = self._table.version()
+        return None if version is None else datetime.min + version * _TICK
+
+    def refresh(self, logs: DataFrame, loaded_before: datetime | None = None) -> DataFrame:
+        """Take in the logs loaded before the given moment, or all of them, and return the changed rows.
+
+        ``change_kind`` is ``insert`` or ``update``. A late game shifts all its player's later rows.
+        """
+        since = self.loaded_before()
+        until = loaded_before or (logs.selectExpr("max(loaded_at)").first()[0] or datetime.min) + _TICK
+        version = (until - datetime.min) // _TICK
+        loaded = logs.where(f"loaded_at < TIMESTAMP_NTZ '{until}'")
+        if since is None:
+            self._table.upsert(entering_form(loaded, self._target, self._windows), version)
+            return derive(self.read(), change_kind="'insert'")
+
+        players = materialize(loaded.where(f"loaded_at >= TIMESTAMP_NTZ '{since}'").select("player_id").distinct())
+        careers = lookup(loaded, players, ["player_id"], "left_semi", match_nulls=True)
+        fresh = entering_form(careers, self._target, self._windows)
+        changes = materialize(self._differences(fresh, self._table.rows_matching(players, ["player_id"])))
+        self._table.upsert(changes.drop("change_kind"), version)
+        return changes
+
+    def _differences(self, fresh: DataFrame, stored: DataFrame) -> DataFrame:
+        features = [quoted(name) for name in feature_names(self._target, self._windows)]
+        before = stored.selectExpr(*_KEYS, f"struct(log_id, {', '.join(features)}) AS _old")
+        same = [f"coalesce(abs(double({name}) - _old.{name}) <= 1e-9, {name} <=> _old.{name})" for name in features]
+        unchanged = " AND ".join(["log_id <=> _old.log_id", *same])
+        changed = lookup(fresh, before, _KEYS, match_nulls=True).where(f"NOT ({unchanged})")
+        return derive(changed, change_kind="nvl2(_old, 'update', 'insert')").drop("_old")

@@ -1,0 +1,96 @@
+"""A Parquet table that takes atomic, repeatable upserts."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from hoopline.functions.columns import derive
+from hoopline.operators.skew import lookup
+from hoopline.sources.filesystem import create_marker, list_names
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A full snapshot plus the changes written since, merged when read.
+
+    An upsert writes only its own rows, to a new folder under ``data/``, and then names that folder in
+    ``commits/``. Readers follow ``commits/`` alone, so a stop midway leaves the last complete table.
+    After ``compact_after`` upserts the changes are folded into a new snapshot. Nothing is ever deleted
+    or overwritten. A table has one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    keys: Sequence[str]
+    compact_after: int = 16
+
+    def version(self) -> int | None:
+        """The version of the last finished upsert; ``None`` if there has been none."""
+        live = self._live_commits()
+        return _version_of(live[-1]) if live else None
+
+    def has_applied(self, version: int) -> bool:
+        current = self.version()
+        return current is not None and current >= version
+
+    def read(self) -> DataFrame:
+        live = self._live_commits()
+        if not live:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        snapshot_folder, *change_folders = (f"{self.path}/data/{name}" for name in live)
+        snapshot = self.spark.read.parquet(snapshot_folder)
+        if not change_folders:
+            return snapshot
+        changes = self.spark.read.parquet(*change_folders)
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+        current = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1 AND NOT _deleted")
+        untouched = lookup(snapshot, changes.select(*self.keys), self.keys, "left_anti", match_nulls=True)
+        return untouched.unionByName(current.select(*snapshot.columns))
+
+    def rows_matching(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame | None:
+        """The stored rows that agree with a row of ``wanted`` in ``columns``; ``None`` for a new table."""
+        if self.version() is None:
+            return None
+        return lookup(self.read(), wanted.select(*columns).distinct(), columns, "left_semi", match_nulls=True)
+
+    def upsert(self, rows: DataFrame, version: int, delete_where: str = "false") -> None:
+        """Replace all stored rows of each key in ``rows`` by its one new row, or by none if it is deleted.
+
+        The first upsert creates the table and may repeat keys. A version that is not above the table's is
+        skipped, so replaying a batch changes nothing.
+        """
+        live = self._live_commits()
+        if not live:
+            self._commit(rows.where(f"NOT ({delete_where})"), version, "snapshot")
+        elif version > _version_of(live[-1]):
+            self._commit(derive(rows, _version=f"bigint({version})", _deleted=delete_where), version, "changes")
+            if len(live) >= self.compact_after:
+                self._commit(self.read(), version, "snapshot")
+
+    def unused_folders(self) -> list[str]:
+        """Folders of superseded or unfinished writes, for a retention job to clear while no writer runs."""
+        unused = set(list_names(self.spark, f"{self.path}/data")) - set(self._live_commits())
+        return [f"{self.path}/data/{name}" for name in sorted(unused)]
+
+    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+        name = f"{version}_{kind}_{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/data/{name}")
+        create_marker(self.spark, f"{self.path}/commits/{name}")
+
+    def _live_commits(self) -> list[str]:
+        """The latest snapshot, followed by the changes made after it."""
+        names = list_names(self.spark, f"{self.path}/commits")
+        snapshot = max((name for name in names if "_snapshot_" in name), key=_version_of, default=None)
+        if snapshot is None:
+            return []
+        later = [name for name in names if _version_of(name) > _version_of(snapshot)]
+        return [snapshot, *sorted(later, key=_version_of)]
+
+
+def _version_of(commit: str) -> int:
+    return int(commit.split("_")[0])

@@ -1,0 +1,55 @@
+"""Stored game logs that take official corrections."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hoopline.config import COUNT_STATS
+from hoopline.functions.columns import named
+from hoopline.operators.careers import PLAYER_GAME
+from hoopline.operators.skew import lookup
+from hoopline.sources.keyed_table import KeyedTable
+from hoopline.sources.workspace import materialize
+
+BOX_SCORE = ("game_date", "player_name", "team", "opponent", "minutes", *COUNT_STATS)
+
+
+class LogStore:
+    """Game logs in which the latest correction of a player-game replaces all its rows.
+
+    Each corrected row remembers when its change was issued, and a deleted one stays behind as a hidden
+    marker. An older change therefore never undoes a newer one, however the changes arrive.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = KeyedTable(spark, path, PLAYER_GAME)
+
+    def create(self, logs: DataFrame) -> None:
+        """Store the uncorrected logs, unless the table is there already."""
+        uncorrected = named(
+            correction_id="bigint(NULL)", issued_at="cast(NULL AS timestamp_ntz)", change_kind="string(NULL)"
+        )
+        self._table.upsert(logs.select("log_id", "game_id", "player_id", *BOX_SCORE, *uncorrected), version=0)
+
+    def merge(self, corrections: DataFrame) -> None:
+        """Apply a batch of upserts and deletes in one step. A batch that brings nothing new writes nothing."""
+        change = f"struct(issued_at, correction_id, change_kind, {', '.join(BOX_SCORE)})"
+        latest = materialize(
+            corrections.where("change_kind IN ('upsert', 'delete')")
+            .groupBy(*PLAYER_GAME)
+            .agg(*named(change=f"max({change})"))
+            .select(*PLAYER_GAME, "change.*")
+        )
+        current = (
+            lookup(self._table.read(), latest, PLAYER_GAME, "left_semi")
+            .groupBy(*PLAYER_GAME)
+            .agg(*named(log_id="max(log_id)", applied_at="max(issued_at)", applied_id="max(correction_id)"))
+        )
+        newer = "applied_at IS NULL OR issued_at > applied_at OR issued_at = applied_at AND correction_id > applied_id"
+        changes = materialize(lookup(latest, current, PLAYER_GAME).where(newer).drop("applied_at", "applied_id"))
+        if not changes.isEmpty():
+            self._table.upsert(changes, self._table.version() + 1)
+
+    def read(self) -> DataFrame:
+        """The logs as they stand, with the ``correction_id`` of each corrected row."""
+        return self._table.read().where("change_kind IS DISTINCT FROM 'delete'").drop("issued_at", "change_kind")
