@@ -20,6 +20,8 @@ from hoopline.operators.form import entering_form, feature_names
 from hoopline.sources.tables import small_table, write_table
 from hoopline.sources.workspace import materialize
 
+NO_TRAINING_ROWS = "there are no usable training rows: none has the target and every feature"
+
 # Every level of every tree is a Spark job, so tasks should be neither tiny nor too large to cache.
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 2_000_000
@@ -96,7 +98,7 @@ class BoostedModel:
     @classmethod
     def train(cls, examples: TrainingSet, settings: TreeSettings) -> BoostedModel:
         if examples.size == 0:
-            raise ValueError("there are no usable training rows: none has the target and every feature")
+            raise ValueError(NO_TRAINING_ROWS)
         regressor = GBTRegressor(
             lossType="squared",
             maxIter=settings.trees,

@@ -11,21 +11,34 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.functions import shapley
+from hoopline.functions.columns import derive, quoted, sql_double
 from hoopline.models.boosted import BoostedModel, feature_array
 from hoopline.sources.workspace import output_folder
 
 
 def with_contributions(rows: DataFrame, model: BoostedModel) -> DataFrame:
-    """Add ``base_value`` and the array ``contributions``, one per input; together they sum to the prediction."""
+    """Add ``base_value`` and ``contributions``, which together sum to the model's prediction.
+
+    ``contributions`` lists each ``feature`` with its ``feature_value``, ``contribution`` and ``place``
+    by size of effect.
+    """
     leaves = _read_leaves(rows.sparkSession, model)
 
     @F.pandas_udf("array<double>")
     def explain(inputs: pd.Series) -> pd.Series:
         return pd.Series(list(shapley.contributions(leaves, np.stack(inputs))))
 
-    return rows.withColumns(
-        {"base_value": F.lit(shapley.base_value(leaves)), "contributions": explain(feature_array(model.features))}
+    effects = ", ".join(
+        f"struct(-abs(_shares[{index}]) AS rank, '{name}' AS feature,"
+        f" double({quoted(name)}) AS feature_value, _shares[{index}] AS contribution)"
+        for index, name in enumerate(model.features)
     )
+    placed = "struct(effect.feature, effect.feature_value, effect.contribution, index + 1L AS place)"
+    return derive(
+        rows.withColumn("_shares", explain(feature_array(model.features))),
+        base_value=sql_double(shapley.base_value(leaves)),
+        contributions=f"transform(sort_array(array({effects})), (effect, index) -> {placed})",
+    ).drop("_shares")
 
 
 def _read_leaves(spark: SparkSession, model: BoostedModel) -> list[shapley.Leaf]:

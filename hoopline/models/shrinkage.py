@@ -126,22 +126,19 @@ class ShrinkageModel:
 class ShrinkageFamily:
     """Many shrinkage models in one table, one per value of ``keys``: per league, per stat or per setting."""
 
-    totals: DataFrame
     keys: Sequence[str]
+    totals: DataFrame
+    league_means: DataFrame
 
     @classmethod
     def fit(
         cls, games: DataFrame, keys: Sequence[str], target: str, min_history: int | str = MIN_HISTORY_GAMES
     ) -> ShrinkageFamily:
         """Fit on numbered games. ``min_history`` may name a column, if it differs between the models."""
-        totals = games.groupBy(*keys, "player_id").agg(*named(training_aggregates(target, min_history)))
-        return cls(materialize(totals), keys)
-
-    @property
-    def league_means(self) -> DataFrame:
-        """``league_mean`` of each model that has one."""
-        means = self.totals.groupBy(*self.keys).agg(*named(league_mean=LEAGUE_MEAN))
-        return means.where("league_mean IS NOT NULL")
+        aggregates = named(training_aggregates(target, min_history))
+        totals = materialize(games.groupBy(*keys, "player_id").agg(*aggregates))
+        means = totals.groupBy(*keys).agg(*named(league_mean=LEAGUE_MEAN)).where("league_mean IS NOT NULL")
+        return cls(keys, totals, materialize(means))
 
     def rates(self, weight: str = DEFAULT_WEIGHT) -> DataFrame:
         """Totals with ``league_mean`` and ``poisson_mean``, which are null in a model without a mean."""

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.functions.columns import derive
+from hoopline.functions.columns import derive, require_columns
 from hoopline.functions.odds import OPPOSITE_SIDE
 
 logger = logging.getLogger(__name__)
@@ -80,3 +80,15 @@ def screen(quotes: DataFrame) -> DataFrame:
     """The quotes that can be priced, after logging how many cannot."""
     report_refusals(quotes)
     return priceable(quotes)
+
+
+def screen_market(board: DataFrame, market: str, *, strict: bool = False) -> DataFrame:
+    """Like ``screen`` for one market. Fails if nothing is left to price or, if ``strict``, on any refusal."""
+    require_columns(board, BOARD_COLUMNS, "prop_board")
+    quotes = in_market(board, market)
+    counts = report_refusals(quotes)
+    if not counts.pop(None, 0):
+        raise ValueError(f"the board has no priceable quote in the market {market!r}")
+    if strict and counts:
+        raise ValueError(f"the board has quotes that cannot be priced: {', '.join(sorted(counts))}")
+    return priceable(quotes)

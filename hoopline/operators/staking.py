@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from hoopline.functions import odds
 from hoopline.functions.columns import derive, named, sql_double
-from hoopline.operators.quotes import offered_sides
+from hoopline.operators.quotes import PROP, offered_sides
 from hoopline.sources.workspace import materialize
 
 # A bet is worth making if its expected value is above rounding error.
@@ -36,6 +36,14 @@ def best_per_game(bets: DataFrame, places: int) -> DataFrame:
     return derive(ranked.where(f"place <= {places}"), place="bigint(place)")
 
 
+def best_price_per_outcome(bets: DataFrame) -> DataFrame:
+    """Of the bets on the same prop, line and side, the one that pays most."""
+    outcome = [*PROP, "line", "side"]
+    details = ", ".join(name for name in bets.columns if name not in outcome)
+    best = named(bet=f"min_by(struct({details}), struct(-ev, quote_id))")
+    return bets.groupBy(*outcome).agg(*best).select(*outcome, "bet.*")
+
+
 def kelly_bet_per_player(bets: DataFrame) -> DataFrame:
     """Each player's one bet with the largest Kelly fraction, which treats a push as a refund."""
     sized = derive(bets, kelly_fraction=f"ev / ({odds.payout('odds')} * (prob_win + prob_lose))")

@@ -8,13 +8,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from hoopline.config import ScoringConfig
-from hoopline.functions.columns import derive, named, require_columns
+from hoopline.functions.columns import derive, named
 from hoopline.models.boosted import BoostedModel, training_rows
 from hoopline.models.shrinkage import ShrinkageModel, training_aggregates
 from hoopline.operators.careers import check_logs, number_games_from_latest, with_game_dates
 from hoopline.operators.form import attach_form, entering_form, next_game_aggregates
 from hoopline.operators.pricing import price, rank_by_edge
-from hoopline.operators.quotes import BOARD_COLUMNS, in_market, priceable, refused, report_refusals
+from hoopline.operators.quotes import in_market, refused, screen_market
 from hoopline.sources.workspace import materialize
 
 
@@ -70,17 +70,12 @@ class PropScorer:
         counted in the log and listed by ``refused``; with ``strict`` they raise ``ValueError``, as does
         a board with nothing to price.
         """
-        quotes = self._market_quotes(board)
-        counts = report_refusals(quotes)
-        if not counts.pop(None, 0):
-            raise ValueError(f"the board has no priceable quote in the market {self.config.scored_market!r}")
-        if strict and counts:
-            raise ValueError(f"the board has quotes that cannot be priced: {', '.join(sorted(counts))}")
-        return price(rank_by_edge(self.project(priceable(quotes))))
+        quotes = screen_market(board, self.config.scored_market, strict=strict)
+        return price(rank_by_edge(self.project(quotes)))
 
     def refused(self, board: DataFrame) -> DataFrame:
         """The quotes of the configured market that ``score`` leaves out, with their ``reason``."""
-        return refused(self._market_quotes(board))
+        return refused(in_market(board, self.config.scored_market))
 
     def project(self, quotes: DataFrame) -> DataFrame:
         """Add form and ``projected_mean`` to quotes, in one join."""
@@ -89,7 +84,3 @@ class PropScorer:
         players = self.players.withColumnsRenamed({"games": "_games", "target_sum": "_total"}).drop("target_count")
         projected = derive(attach_form(quotes, players), projected_mean=self.model.rate("_games", "_total"))
         return projected.drop("_games", "_total")
-
-    def _market_quotes(self, board: DataFrame) -> DataFrame:
-        require_columns(board, BOARD_COLUMNS, "prop_board")
-        return in_market(board, self.config.scored_market)

@@ -6,7 +6,6 @@ fields with regular expressions on the executors, and columns are bound by name
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -15,15 +14,13 @@ from pyspark.sql import functions as F
 
 from hoopline.functions.columns import derive, named
 from hoopline.functions.parsing import parse_strictly
-from hoopline.sources.tables import write_table
+from hoopline.sources.tables import write_report, write_table
 from hoopline.sources.workspace import cached
 
-logger = logging.getLogger(__name__)
-
 # RFC 4180 fields and non-empty records. Possessive quantifiers keep matching linear on long notes.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_BODY = r"if(startswith(content, '﻿'), substring(content, 2), coalesce(content, ''))"
+_BODY = r"if(startswith(content, '\uFEFF'), substring(content, 2), coalesce(content, ''))"
 
 
 @dataclass(frozen=True)
@@ -110,16 +107,12 @@ def type_records(records: DataFrame, layout: FileLayout) -> DataFrame:
 
 def load_delivery(files: DataFrame, layout: FileLayout, output_dir: str) -> DataFrame:
     """Write ``rows``, ``rejected_files`` and ``rejected_records`` under ``output_dir``; return the rows."""
-    rejected_files = write_table(
-        check_headers(files, layout).where("NOT accepted").drop("accepted"), f"{output_dir}/rejected_files"
-    )
+    rejected = check_headers(files, layout).where("NOT accepted").drop("accepted")
+    write_report(rejected, f"{output_dir}/rejected_files", f"{layout.kind} files lack required columns")
     with cached(split_records(_spread(files), layout)) as records:
-        rows = write_table(type_records(records, layout), f"{output_dir}/rows")
-        misfits = write_table(records.where("size(fields) != size(header)"), f"{output_dir}/rejected_records")
-    counts = rejected_files.count(), misfits.count()
-    if any(counts):
-        logger.warning("%s: rejected %d files and %d records; see %s", layout.kind, *counts, output_dir)
-    return rows
+        misfits = records.where("size(fields) != size(header)")
+        write_report(misfits, f"{output_dir}/rejected_records", f"{layout.kind} records do not fit their header")
+        return write_table(type_records(records, layout), f"{output_dir}/rows")
 
 
 def _spread(files: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from hoopline.sources.keyed_table import KeyedTable
 from hoopline.sources.workspace import materialize
 
 BOX_SCORE = ("game_date", "player_name", "team", "opponent", "minutes", *COUNT_STATS)
+IS_CHANGE = "change_kind IN ('upsert', 'delete')"
 
 
 class LogStore:
@@ -35,7 +36,7 @@ class LogStore:
         """Apply a batch of upserts and deletes in one step. A batch that brings nothing new writes nothing."""
         change = f"struct(issued_at, correction_id, change_kind, {', '.join(BOX_SCORE)})"
         latest = materialize(
-            corrections.where("change_kind IN ('upsert', 'delete')")
+            corrections.where(IS_CHANGE)
             .groupBy(*PLAYER_GAME)
             .agg(*named(change=f"max({change})"))
             .select(*PLAYER_GAME, "change.*")

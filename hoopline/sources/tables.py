@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from hoopline.sources.filesystem import write_mode
 
+logger = logging.getLogger(__name__)
+
 FEED_SCHEMAS = {
     "game_logs": """
         log_id bigint, game_date string, player_id bigint, player_name string, team string, opponent string,
@@ -43,6 +46,15 @@ def write_table(
     return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
+def write_report(findings: DataFrame, path: str, subject: str, *, replace: bool = False) -> DataFrame:
+    """Store rows that a job set aside, and log how many there are and where to find them."""
+    stored = write_table(findings, path, replace=replace)
+    count = stored.count()
+    if count:
+        logger.warning("%d %s; see %s", count, subject, path)
+    return stored
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A handful of fitted numbers, such as coefficients, as a DataFrame."""
     fields = StructType.fromDDL(schema)
