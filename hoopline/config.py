@@ -34,7 +34,11 @@ XGBOOST_NAMES = {
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Size, speed and randomness of a squared-error gradient-boosted ensemble."""
+    """Size, speed and randomness of a squared-error gradient-boosted ensemble.
+
+    Spark's trees do not damp small leaves, so each leaf must hold ``min_leaf_share`` of the rows. Otherwise
+    the few longest careers in training would set the projection of everyone who later plays that long.
+    """
 
     trees: int = 300
     max_depth: int = 3
@@ -42,6 +46,7 @@ class TreeSettings:
     row_sample: float = 0.9
     feature_sample: float = 0.9
     seed: int = 7
+    min_leaf_share: float = 0.01
 
     def __post_init__(self) -> None:
         if min(self.trees, self.max_depth) < 1:
@@ -49,6 +54,8 @@ class TreeSettings:
         for name in ("learning_rate", "row_sample", "feature_sample"):
             if not 0 < getattr(self, name) <= 1:
                 raise ValueError(f"{name} must be above 0 and at most 1")
+        if not 0 <= self.min_leaf_share < 0.5:
+            raise ValueError("min_leaf_share must be at least 0 and below a half")
 
     @classmethod
     def from_xgboost(cls, params: Mapping[str, object]) -> TreeSettings:

@@ -107,6 +107,7 @@ class BoostedModel:
             subsamplingRate=settings.row_sample,
             featureSubsetStrategy=str(float(settings.feature_sample)),
             seed=settings.seed,
+            minWeightFractionPerNode=settings.min_leaf_share,
             checkpointInterval=_TREES_PER_CHECKPOINT,
         )
         ensemble = regressor.fit(examples.vectors).setFeaturesCol("_inputs").setPredictionCol("_prediction")
@@ -129,10 +130,6 @@ class BoostedModel:
         predicted = self.ensemble.transform(rows.withColumn("_inputs", array_to_vector(feature_array(self.features))))
         return derive(predicted, {output: "greatest(_prediction, 0D)"}).drop("_inputs", "_prediction")
 
-    def importances(self) -> dict[str, float]:
-        """Each input's share of the squared error that the splits removed."""
-        return dict(zip(self.features, self.ensemble.featureImportances.toArray().tolist()))
-
 
 def train_together(runs: Sequence[tuple[TrainingSet, TreeSettings]]) -> list[BoostedModel]:
     """Train independent ensembles side by side, since each one leaves the cluster idle between its jobs."""

@@ -16,13 +16,30 @@ from hoopline.models.boosted import BoostedModel, feature_array
 from hoopline.sources.workspace import output_folder
 
 
+def feature_importances(spark: SparkSession, model: BoostedModel) -> dict[str, float]:
+    """Each input's share of the squared error that the model's splits removed; all 0 without a split.
+
+    MLlib's own figure counts the gain of every tree in full. But each tree after the first is fitted to
+    twice the residual and added with a small weight ``w``, so it removes only ``w * (1 - w)`` of its gain.
+    """
+    removed = dict.fromkeys(model.features, 0.0)
+    for number, (weight, nodes) in enumerate(_read_trees(spark, model)):
+        achieved = weight * (1 - weight) if number else 1.0
+        for node in nodes.values():
+            if node.leftChild >= 0:
+                removed[model.features[node.split.featureIndex]] += achieved * node.gain * node.rawCount
+    total = sum(removed.values()) or 1.0
+    return {feature: amount / total for feature, amount in removed.items()}
+
+
 def with_contributions(rows: DataFrame, model: BoostedModel) -> DataFrame:
     """Add ``base_value`` and ``contributions``, which together sum to the model's prediction.
 
     ``contributions`` lists each ``feature`` with its ``feature_value``, ``contribution`` and ``place``
     by size of effect.
     """
-    leaves = _read_leaves(rows.sparkSession, model)
+    trees = _read_trees(rows.sparkSession, model)
+    leaves = [leaf for weight, nodes in trees for leaf in _walk(nodes, nodes[0], {}, weight)]
 
     @F.pandas_udf("array<double>")
     def explain(inputs: pd.Series) -> pd.Series:
@@ -41,15 +58,14 @@ def with_contributions(rows: DataFrame, model: BoostedModel) -> DataFrame:
     ).drop("_shares")
 
 
-def _read_leaves(spark: SparkSession, model: BoostedModel) -> list[shapley.Leaf]:
-    """The ensemble's leaves, from the node table that MLlib saves. Its size depends on the settings alone."""
+def _read_trees(spark: SparkSession, model: BoostedModel) -> list[tuple[float, dict[int, Row]]]:
+    """Each tree's weight and nodes by id, from the table that MLlib saves. The settings bound its size."""
     folder = output_folder(spark, None, "ensemble")
     model.ensemble.save(folder)
     trees: dict[int, dict[int, Row]] = {}
     for tree, node in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData").collect():
         trees.setdefault(tree, {})[node.id] = node
-    weights = model.ensemble.treeWeights
-    return [leaf for tree, nodes in sorted(trees.items()) for leaf in _walk(nodes, nodes[0], {}, weights[tree])]
+    return [(weight, trees[number]) for number, weight in enumerate(model.ensemble.treeWeights)]
 
 
 def _walk(

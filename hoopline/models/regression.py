@@ -1,13 +1,11 @@
-"""Generalised linear models: a Poisson regression on form, and a correction of over probabilities."""
+"""A Poisson regression on form: a count model between the shrinkage baseline and the boosted trees."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
@@ -31,27 +29,3 @@ def fit_count_model(rows: DataFrame, target: str, inputs: Sequence[str] = COUNT_
         ),
     ]
     return Pipeline(stages=stages).fit(rows)
-
-
-def fit_recalibration(examples: DataFrame) -> PipelineModel | None:
-    """Platt scaling: a logistic regression of ``went_over`` on the log odds of ``raw_prob``.
-
-    Half the squared slope is added to the summed log loss, which keeps the optimum finite. Returns
-    ``None`` unless both outcomes occur.
-    """
-    size, outcomes = examples.selectExpr("count(*)", "count(DISTINCT went_over)").first()
-    if outcomes < 2:
-        return None
-    stages = [
-        SQLTransformer(statement="SELECT *, ln(raw_prob / (1 - raw_prob)) AS log_odds FROM __THIS__"),
-        VectorAssembler(inputCols=["log_odds"], outputCol="features"),
-        # MLlib averages the loss over the rows, so the penalty is divided by their number too.
-        LogisticRegression(family="binomial", regParam=1 / size, standardization=False, maxIter=200, tol=1e-15),
-    ]
-    return Pipeline(stages=stages).fit(examples.selectExpr("raw_prob", "double(went_over) AS label"))
-
-
-def with_calibrated_probability(quotes: DataFrame, correction: PipelineModel) -> DataFrame:
-    """Add ``calibrated_prob`` to rows that have ``raw_prob``."""
-    corrected = correction.transform(quotes)
-    return corrected.select(*quotes.columns, vector_to_array("probability")[1].alias("calibrated_prob"))

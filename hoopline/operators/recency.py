@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hoopline.functions.columns import derive, named, quoted, sql_double
-from hoopline.operators.careers import number_games, with_game_dates
+from hoopline.operators.careers import number_games
 from hoopline.operators.sequences import EARLIER_ROWS
 from hoopline.operators.skew import lookup
 from hoopline.sources.workspace import materialize
@@ -40,10 +40,10 @@ def with_weighted_form(logs: DataFrame, stats: Sequence[str], half_life: int = 5
 
     long_careers = materialize(logs.groupBy("player_id").count().where(f"count > {stretch}"))
     if not long_careers.isEmpty():
-        their_logs = lookup(with_game_dates(logs), long_careers, ["player_id"], "left_semi", match_nulls=True)
+        their_logs = lookup(logs, long_careers, ["player_id"], "left_semi", match_nulls=True)
         carried = _carried_sums(weighted_games(their_logs), list(terms))
         sums = lookup(sums, carried, ["player_id", "_stretch"], match_nulls=True)
-        sums = derive(sums, {name: f"{name} + {name}_carried" for name in terms})
+        sums = derive(sums, {name: f"{name} + coalesce({name}_carried, 0)" for name in terms})
 
     means = {f"{stat}_weighted": f"try_divide(_sum{index}, _weight{index})" for index, stat in enumerate(stats)}
     return derive(sums, means).drop("_stretch", *terms, *(f"{name}_carried" for name in terms))

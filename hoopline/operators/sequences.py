@@ -127,7 +127,8 @@ def _total_across_blocks(
     """Positions and sums: those within the block, plus the totals of the blocks before it."""
     block = [*keys, "_block"]
     carried = {history.position: "1", **history.earlier}
-    totals = blocks.groupBy(*block).agg(*named({**carried, **history.overall}))
+    sums = {name: f"sum({sql})" for name, sql in {**carried, **history.overall}.items()}
+    totals = blocks.groupBy(*block).agg(*named(sums))
     by_block = _window(keys, ["_block"])
     offsets = totals.select(
         *block,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hoopline.config import COUNT_STATS, DEFAULT_TARGET, HOLDOUT_START
 from hoopline.functions.columns import derive
-from hoopline.models.regression import fit_recalibration, with_calibrated_probability
+from hoopline.models.recalibration import Recalibration
 from hoopline.operators import backtest
 from hoopline.operators.pricing import PROJECTION_COLUMNS
 from hoopline.operators.quotes import PRICE_COLUMNS, distinct_quotes, in_market, screen
@@ -91,7 +91,7 @@ def recalibrate_probabilities(
 ) -> DataFrame:
     """Learn a correction of the over probabilities from earlier seasons and apply it to the later ones.
 
-    The correction is saved for ``PipelineModel.load``. Without both outcomes to learn from, there are no rows.
+    The correction is saved for ``Recalibration.load``. Without both outcomes to learn from, there are no rows.
     """
     quotes = materialize(
         backtest.decided_closing_quotes(*_archive(spark, data_dir)).selectExpr(
@@ -102,11 +102,11 @@ def recalibrate_probabilities(
         )
     )
     later = quotes.where("held_out").drop("held_out")
-    correction = fit_recalibration(quotes.where("NOT held_out"))
+    correction = Recalibration.fit(quotes.where("NOT held_out"))
     if correction is None:
         return derive(later.where("false"), calibrated_prob="double(NULL)")
-    correction.save(output_folder(spark, output_dir, "recalibration"))
-    return with_calibrated_probability(later, correction)
+    correction.save(spark, output_folder(spark, output_dir, "recalibration"))
+    return correction.apply(later)
 
 
 def _archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -19,7 +19,7 @@ from hoopline.models.boosted import (
     train_together,
     training_rows,
 )
-from hoopline.models.explain import with_contributions
+from hoopline.models.explain import feature_importances, with_contributions
 from hoopline.models.shrinkage import ShrinkageModel, training_aggregates
 from hoopline.operators.evaluation import error_aggregates, split_by_date
 from hoopline.operators.form import feature_names
@@ -64,7 +64,7 @@ def boosted_feature_importance(
 ) -> DataFrame:
     """The form features, ranked by their share of the squared error that the model's splits remove."""
     model = BoostedModel.train(_examples(training_rows(read_table(spark, data_dir, "game_logs"))), settings)
-    ranked = sorted(model.importances().items(), key=lambda entry: (-entry[1], entry[0]))
+    ranked = sorted(feature_importances(spark, model).items(), key=lambda entry: (-entry[1], entry[0]))
     rows = [(feature, model.train_rows, share, place) for place, (feature, share) in enumerate(ranked, start=1)]
     return small_table(spark, rows, "feature string, train_rows bigint, importance double, place bigint")
 

@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from urllib.parse import unquote
@@ -23,8 +25,7 @@ def read_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> Da
     """
     parts = []
     for header, files in _files_by_header(spark, path):
-        line_end = "\r\n" if header.endswith("\r") else "\n"
-        part = spark.read.csv(files, multiLine=True, lineSep=line_end, **_DIALECT)
+        part = _read_alike(spark, header, files)
         require_columns(part, required, files[0])
         parts.append(part)
     if not parts:
@@ -32,6 +33,15 @@ def read_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> Da
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def _read_alike(spark: SparkSession, header: str, files: Sequence[str]) -> DataFrame:
+    """Read files that share a header line, which also tells how their lines end."""
+    names = next(csv.reader([header]))
+    schema = ", ".join(f"{quoted(name or f'_c{index}')} string" for index, name in enumerate(names))
+    line_end = "\r\n" if header.endswith("\r") else "\n"
+    not_patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
+    return spark.read.csv(not_patterns, schema=schema, multiLine=True, lineSep=line_end, **_DIALECT)
+
+
 def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
     """Each distinct header line with its files. The result is no larger than Spark's own file listing."""
     lines = spark.read.text(path, lineSep="\n").where(

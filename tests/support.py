@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -13,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopline.sources import keyed_table
+
 
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     """Run a statement in an in-process DuckDB that has a view for every table of a data folder."""
@@ -72,6 +76,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_at_commit(number: int) -> Iterator[None]:
+    """Stop a job after it has written the rows of its ``number``-th commit, but before it records them."""
+    commits, record = itertools.count(1), keyed_table.create_marker
+
+    def record_or_stop(spark: SparkSession, location: str) -> None:
+        if next(commits) == number:
+            raise InterruptedError("stopped for the test")
+        record(spark, location)
+
+    with patch.object(keyed_table, "create_marker", record_or_stop):
+        yield
+
+
 def mean(values: Iterable[float | None]) -> float | None:
     known = [value for value in values if value is not None]
     return math.fsum(known) / len(known) if known else None
