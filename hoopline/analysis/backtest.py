@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from hoopline.config import DEFAULT_TARGET
+from hoopline.config import DEFAULT_TARGET, HOLDOUT_START
 from hoopline.functions import odds
 from hoopline.functions.columns import derive, named, sql_double
 from hoopline.models.walk_forward import project_as_of
 from hoopline.operators.cumulative import describe_counts
 from hoopline.operators.markets import opening_and_closing
 from hoopline.operators.pricing import price
-from hoopline.operators.quotes import PROP_AT_BOOK, in_market
+from hoopline.operators.quotes import PROP_AT_BOOK, TWO_SIDED, in_market
 from hoopline.operators.settlement import settle
 from hoopline.operators.skew import fan_out
 from hoopline.operators.staking import HAS_VALUE
@@ -51,7 +52,7 @@ def opening_bets(history: DataFrame, logs: DataFrame) -> DataFrame:
         "if(side = 'over', over_odds, under_odds) AS odds",
         "edge_to_line",
         "if(side = 'over', ev_over, ev_under) AS ev",
-        "CASE WHEN outcome = side THEN 'win' WHEN outcome IN ('push', 'void') THEN outcome ELSE 'loss' END AS bet_result",
+        "if(outcome IN ('push', 'void'), outcome, if(outcome = side, 'win', 'loss')) AS bet_result",
         "if(side = 'over', profit_over, profit_under) AS profit",
         "if(side = 'over', close_line - line, line - close_line) AS line_gain",
     )
@@ -142,7 +143,8 @@ def calibration_table(decided: DataFrame, bins: int = 10) -> DataFrame:
     """By band of forecast, the mean forecast beside the share of overs that really won."""
     binned = derive(decided, bin=f"least(floor({bins} * forecast), {bins - 1})")
     return binned.groupBy("bin").agg(
-        *named(quotes="count(*)", mean_forecast="avg(forecast)", over_rate="avg(int(went_over))", brier=_brier("forecast"))
+        *named(quotes="count(*)", mean_forecast="avg(forecast)", over_rate="avg(int(went_over))"),
+        *named(brier=_brier("forecast")),
     )
 
 
@@ -150,7 +152,7 @@ def forecast_scores(decided: DataFrame) -> DataFrame:
     """By book, the Brier score and log loss of the model and of the book's margin-free price."""
     forecasts = {"model": "forecast", "market": odds.fair_over_probability()}
     clipped = derive(
-        decided.where("over_odds IS NOT NULL AND under_odds IS NOT NULL"),
+        decided.where(TWO_SIDED),
         {f"{name}_forecast": f"least(greatest({sql}, 1e-6), 0.999999D)" for name, sql in forecasts.items()},
     )
     return clipped.groupBy("sportsbook").agg(
@@ -160,6 +162,34 @@ def forecast_scores(decided: DataFrame) -> DataFrame:
     )
 
 
+def blend_scores(decided: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:
+    """By book, the share of the model that best improves on the book's price, and how that blend then does.
+
+    ``model_weight`` minimises the Brier score before ``holdout_start``, within 0 and 1; the scores are from
+    that day on. A blend's score is quadratic in its weight, so one pass of sums serves fit and test alike.
+    """
+    terms = derive(
+        derive(decided.where(TWO_SIDED), market_forecast=odds.fair_over_probability()),
+        disagreement="forecast - market_forecast",
+        surprise="int(went_over) - market_forecast",
+    )
+    earlier, later = (f"FILTER (WHERE game_day {side} DATE '{holdout_start}')" for side in ("<", ">="))
+    best_weight = f"try_divide(sum(disagreement * surprise) {earlier}, sum(disagreement * disagreement) {earlier})"
+    moments = terms.groupBy("sportsbook").agg(
+        *named(
+            train_quotes=f"count(*) {earlier}",
+            test_quotes=f"count(*) {later}",
+            model_weight=f"least(greatest(coalesce({best_weight}, 0), 0), 1)",
+            surprises=f"avg(surprise * surprise) {later}",
+            products=f"avg(surprise * disagreement) {later}",
+            disagreements=f"avg(disagreement * disagreement) {later}",
+        )
+    )
+    weights = {"market_brier": "0", "model_brier": "1", "blend_brier": "model_weight"}
+    scores = {name: f"surprises + {w} * ({w} * disagreements - 2 * products)" for name, w in weights.items()}
+    return derive(moments, scores).drop("surprises", "products", "disagreements")
+
+
 def _brier(forecast: str) -> str:
     return f"avg(pow({forecast} - int(went_over), 2))"
 

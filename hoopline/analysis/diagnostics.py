@@ -5,16 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 
 from hoopline.config import COUNT_STATS, DEFAULT_TARGET
-from hoopline.functions.columns import derive, named, quoted
-from hoopline.functions.distributions import poisson_cdf
+from hoopline.functions.columns import derive, named, pick, quoted
+from hoopline.functions.distributions import poisson_cdf, poisson_pmf
+from hoopline.models.boosted import feature_array
 from hoopline.models.shrinkage import ShrinkageModel, training_aggregates
 from hoopline.operators.careers import number_games
 from hoopline.operators.sequences import History, previous, trailing_mean, with_history
 from hoopline.operators.skew import fan_out, lookup
-from hoopline.sources.workspace import materialize
+from hoopline.sources.tables import small_table
+from hoopline.sources.workspace import cached, materialize
 
 
 def dispersion_by_player(logs: DataFrame, stats: Sequence[str] = COUNT_STATS) -> DataFrame:
@@ -46,9 +50,10 @@ def observed_and_expected_totals(logs: DataFrame, target: str = DEFAULT_TARGET,
     sums = named({name: f"sum({name})" for name in totals}, counted="sum(if(total IS NULL, 0, games))")
     model = ShrinkageModel.from_totals(counts.groupBy("player_id").agg(*sums))
     rates = derive(fan_out(model.totals.where("counted > 0")), rate=model.rate())
-    at_most = f"if(total = {highest}, 1D, {poisson_cdf('total', 'rate')})"
-    expected = derive(rates, total=f"explode(sequence(0L, {highest}L))").select(
-        "total", *named(observed="0L", expected=f"counted * ({at_most} - {poisson_cdf('total - 1', 'rate')})")
+    beyond = f"1 - {poisson_cdf('total - 1', 'rate')}"
+    chance = f"if(total < {highest}, {poisson_pmf('total', 'rate')}, {beyond})"
+    expected = derive(rates, total=f"explode(sequence(0L, {highest}L))").selectExpr(
+        "total", "0L AS observed", f"counted * {chance} AS expected"
     )
     observed = counts.where("total IS NOT NULL").selectExpr("total", "games AS observed", "0D AS expected")
     every_total = logs.sparkSession.range(0, highest + 1, 1, 1).selectExpr("id", "0L", "0D")
@@ -57,19 +62,18 @@ def observed_and_expected_totals(logs: DataFrame, target: str = DEFAULT_TARGET,
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The Pearson correlation of every two of ``columns``, in one pass; null where either is constant."""
+    """The Pearson correlation of every two of ``columns``; null where either is constant."""
     names = sorted(columns)
-    values = [f"double({quoted(name)})" for name in names]
-    pairs = list(combinations(range(len(names)), 2))
-    spreads = [f"if(min({value}) < max({value}), stddev_pop({value}), NULL)" for value in values]
-    covariances = [f"struct('{names[a]}', '{names[b]}', {a}, {b}, covar_pop({values[a]}, {values[b]}))" for a, b in pairs]
-    moments = rows.agg(
-        *named(games="count(*)", spreads=f"array({', '.join(spreads)})", pairs=f"array({', '.join(covariances)})")
-    )
-    ratio = "covariance / (spreads[a] * spreads[b])"
-    return moments.selectExpr("games", "spreads", "inline(pairs) AS (column_a, column_b, a, b, covariance)").selectExpr(
-        "column_a", "column_b", "games", f"if(abs({ratio}) > 1, sign(covariance), {ratio}) AS correlation"
-    )
+    with cached(pick(rows, names)) as values:
+        ranges = [f"min({name}) < max({name})" for name in map(quoted, names)]
+        games, *varies = values.selectExpr("count(*)", *ranges).first()
+        vectors = values.select(array_to_vector(feature_array(names)).alias("values"))
+        matrix = Correlation.corr(vectors, "values").first()[0].toArray().clip(-1, 1) if any(varies) else None
+    pairs = [
+        (names[a], names[b], games, float(matrix[a, b]) if varies[a] and varies[b] else None)
+        for a, b in combinations(range(len(names)), 2)
+    ]
+    return small_table(rows.sparkSession, pairs, "column_a string, column_b string, games bigint, correlation double")
 
 
 def distribution_shift(rows: DataFrame, columns: Sequence[str], is_new: str) -> DataFrame:
@@ -109,7 +113,9 @@ def distribution_shift(rows: DataFrame, columns: Sequence[str], is_new: str) ->
     )
 
 
-def surprise_by_rest_and_venue(logs: DataFrame, games: DataFrame, form_games: int = 10, most_rest: int = 5) -> DataFrame:
+def surprise_by_rest_and_venue(
+    logs: DataFrame, games: DataFrame, form_games: int = 10, most_rest: int = 5
+) -> DataFrame:
     """By days of rest and home court, how far players score above or below their recent form."""
     history = History(recent={"form": trailing_mean("points", form_games), "previous_date": previous("game_date")})
     played = number_games(logs.where("player_id IS NOT NULL"), history).dropna(

@@ -6,14 +6,15 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hoopline.config import DEFAULT_TARGET, HOLDOUT_START, MIN_HISTORY_GAMES
 from hoopline.functions.columns import derive, named, quoted
-from hoopline.functions.parsing import month_of
+from hoopline.functions.times import month_of
 from hoopline.models.shrinkage import ShrinkageFamily, shrunk_rate
 from hoopline.models.walk_forward import project_as_of
 from hoopline.operators.careers import dated_games, number_games
-from hoopline.operators.sequences import History, previous
+from hoopline.operators.sequences import History, trail
 
 
 def error_aggregates(forecast: str, actual: str, prefix: str = "", weight: str = "1") -> dict[str, str]:
@@ -48,30 +49,32 @@ def monthly_errors(logs: DataFrame) -> DataFrame:
 def window_errors(logs: DataFrame, stats: Sequence[str], longest: int = 20) -> DataFrame:
     """Per stat, the error of every rolling mean up to ``longest`` games, all on the same test games.
 
-    One pass fetches each game's earlier values, and each window extends the sums of the one before.
+    Each game is given the running sums and counts at its last few games, so a window of any length is
+    the difference between two of them.
     """
-    lengths = range(1, longest + 1)
-    lags = {f"{stat}_{steps}": previous(stat, steps) for stat in stats for steps in lengths}
-    per_stat = [
-        ", ".join([f"'{stat}'", quoted(stat), *(quoted(f"{stat}_{steps}") for steps in lengths)]) for stat in stats
-    ]
-    names = ", ".join(["stat", "actual", *(f"back{steps}" for steps in lengths)])
+    earlier, recent, per_stat = {}, {}, []
+    for index, stat in enumerate(stats):
+        terms = {f"sum{index}": f"double({quoted(stat)})", f"count{index}": f"int({quoted(stat)} IS NOT NULL)"}
+        earlier |= terms
+        recent |= {f"{name}_trail": trail(name, longest) for name in terms}
+        per_stat.append(f"{index}, double({quoted(stat)}), sum{index}_trail, count{index}_trail")
+
+    def over_last(games: str, running: str) -> str:
+        return f"(element_at({running}, -1) - {running}[greatest(size({running}) - 1 - {games}, 0)])"
+
     tests = (
-        number_games(logs, History(recent=lags))
+        number_games(logs, History(earlier=earlier, recent=recent))
         .where(f"games_played_entering >= {MIN_HISTORY_GAMES}")
-        .selectExpr(f"stack({len(stats)}, {', '.join(per_stat)}) AS ({names})")
-        .where("actual IS NOT NULL AND back1 IS NOT NULL")
+        .selectExpr(f"stack({len(stats)}, {', '.join(per_stat)}) AS (stat, actual, sums, counts)")
+        .where(f"actual IS NOT NULL AND {over_last('1', 'counts')} = 1")
+        .selectExpr("*", f"explode(sequence(1L, {longest}L)) AS window_games")
     )
-    total, count, errors = "0D", "0", {}
-    for length in lengths:
-        total, count = f"{total} + coalesce(back{length}, 0)", f"{count} + int(back{length} IS NOT NULL)"
-        errors[f"error{length}"] = f"({total}) / ({count}) - actual"
-    scores = [f"struct({n}L, count(*), avg(abs(error{n})), sqrt(avg(error{n} * error{n})))" for n in lengths]
+    forecast = f"{over_last('window_games', 'sums')} / {over_last('window_games', 'counts')}"
     return (
-        tests.select("stat", *named(errors))
-        .groupBy("stat")
-        .agg(*named(scores=f"array({', '.join(scores)})"))
-        .selectExpr("stat", "inline(scores) AS (window_games, games, mae, rmse)")
+        derive(tests, forecast=forecast)
+        .groupBy("stat", "window_games")
+        .agg(*named(games="count(*)", **error_aggregates("forecast", "actual")))
+        .withColumn("stat", F.lit(list(stats))[F.col("stat")])
     )
 
 

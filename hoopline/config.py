@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 DEFAULT_TARGET = "points"
@@ -107,6 +108,15 @@ class ScoringConfig:
         if broken:
             raise ValueError("; ".join(broken))
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> ScoringConfig:
+        """The settings in a JSON object, with defaults for those that it leaves out."""
+        given = {name: tuple(value) if isinstance(value, list) else value for name, value in json.loads(text).items()}
+        return cls(**given | {"tree_settings": TreeSettings(**given.get("tree_settings", {}))})
+
     @property
     def scored_market(self) -> str:
         return self.target if self.market is None else self.market

@@ -18,7 +18,12 @@ def poisson_cdf(count: str, mean: str) -> str:
 
     A mean of 0 or less puts all probability on 0. Null or NaN arguments give null.
     """
-    return _cdf(count, f"({mean})", dispersion="1", log_zero=f"-({mean})", ratio=f"({mean}) / (_n + 1)")
+    return _cdf(count, f"({mean})", dispersion="1", log_zero=f"-({mean})", ratio=f"({mean}) / _n")
+
+
+def poisson_pmf(count: str, mean: str) -> str:
+    """The chance that a Poisson variable equals ``count``, which must not be negative."""
+    return f"if({mean} <= 0, double({count} = 0), exp({count} * ln({mean}) - {mean} - {log_gamma(f'{count} + 1')}))"
 
 
 def gamma_poisson_cdf(count: str, shape: str, rate: str) -> str:
@@ -28,12 +33,12 @@ def gamma_poisson_cdf(count: str, shape: str, rate: str) -> str:
         f"(({shape}) / ({rate}))",
         dispersion=f"(1 + 1 / ({rate}))",
         log_zero=f"-({shape}) * log1p(1 / ({rate}))",
-        ratio=f"(({shape}) + _n) / ((_n + 1) * (({rate}) + 1))",
+        ratio=f"(({shape}) + (_n - 1)) / (_n * (({rate}) + 1))",
     )
 
 
 def _cdf(count: str, mean: str, dispersion: str, log_zero: str, ratio: str) -> str:
-    """Sum a distribution given ``ratio`` = P(_n + 1) / P(_n), in nested (Horner) form.
+    """Sum a distribution given ``ratio`` = P(_n) / P(_n - 1), in nested (Horner) form.
 
     Only counts near the mean are visited, so a placeholder line of 999.5 costs nothing. For large
     means P(0) underflows; the sum then starts in the lower tail and is divided by the sum of all terms.
@@ -44,7 +49,7 @@ def _cdf(count: str, mean: str, dispersion: str, log_zero: str, ratio: str) -> s
     highest = f"({mean} + {spread} + 40 * {dispersion})"
 
     def terms(first: str, last: str) -> str:
-        return f"aggregate(sequence(bigint({last}), {first}, -1L), 0D, (_sum, _n) -> 1 + _sum * {ratio})"
+        return f"aggregate(sequence(bigint({last}) + 1, {first} + 1, -1L), 0D, (_sum, _n) -> 1 + _sum * {ratio})"
 
     return f"""CASE
         WHEN isnull({count} + {mean}) OR isnan({count} + {mean}) THEN NULL

@@ -24,8 +24,3 @@ def parse_strictly(column: str, data_type: str) -> Column:
         return F.expr(text)
     form = ACCEPTED_FORMS[data_type]
     return F.expr(rf"if({text} RLIKE r'\A{form}\z', try_cast({text} AS {data_type}), NULL)")
-
-
-def month_of(column: str) -> Column:
-    """A date or zone-less timestamp as ``yyyy-MM``, whatever the session's time zone."""
-    return F.expr(f"substring_index(string(date({quoted(column)})), '-', 2)")

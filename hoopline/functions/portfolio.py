@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -38,16 +39,22 @@ def scenario_returns(bets: pd.DataFrame, dependence: Dependence) -> np.ndarray:
     ranked, which makes each bet win in just the share of them that its own probability says.
     """
 
+    @cache
     def noise(seed: int) -> np.ndarray:
         return np.random.default_rng(seed).standard_normal((len(dependence.own), SCENARIOS))
 
     stat = bets["stat_index"].to_numpy()
-    level = np.empty((len(bets), SCENARIOS))
+    luck = np.empty((len(bets), SCENARIOS))
     for (team_seed, player_seed), rows in bets.groupby(["team_seed", "player_seed"]).indices.items():
-        stats = dependence.team @ noise(team_seed) + dependence.own @ noise(player_seed)
-        level[rows] = (stats.argsort().argsort()[stat[rows]] + 0.5) / SCENARIOS
-    luck = np.where(bets[["side"]].to_numpy() == "over", level, 1 - level)
-    wins, loses = luck > 1 - bets[["prob_win"]].to_numpy(), luck < bets[["prob_lose"]].to_numpy()
+        luck[rows] = (dependence.team @ noise(team_seed) + dependence.own @ noise(player_seed))[stat[rows]]
+    luck[bets["side"] == "under"] *= -1
+    ranked = np.sort(luck)
+
+    def among_unluckiest(share: pd.Series) -> np.ndarray:
+        count = np.rint(share.to_numpy()[:, None] * SCENARIOS).astype(int)
+        return (luck <= np.take_along_axis(ranked, count - 1, axis=1)) & (count > 0)
+
+    wins, loses = ~among_unluckiest(1 - bets["prob_win"]), among_unluckiest(bets["prob_lose"])
     return wins * bets[["payout"]].to_numpy() - loses
 
 

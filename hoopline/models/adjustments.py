@@ -1,4 +1,4 @@
-"""Refinements of the shrinkage baseline for playing time and for the opponent."""
+"""Refinements of the shrinkage baseline for playing time, for the opponent and for streaky scoring."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from hoopline.config import DEFAULT_TARGET, SHRINKAGE_GAMES
 from hoopline.functions.columns import derive, named, quoted, sql_double
+from hoopline.functions.distributions import gamma_poisson_cdf
 from hoopline.models.shrinkage import ShrinkageModel, training_aggregates
 from hoopline.operators.careers import check_logs, number_games, number_games_from_latest
+from hoopline.operators.pricing import with_outcome_probabilities
 from hoopline.operators.skew import lookup
 from hoopline.sources.workspace import materialize
 
@@ -58,3 +60,19 @@ def project_against_opponents(quotes: DataFrame, logs: DataFrame, target: str =
         opponent_factor="coalesce(factor, 1D)",
         adjusted_mean="base_mean * coalesce(factor, 1D)",
     ).drop("factor")
+
+
+def pooled_dispersion(logs: DataFrame, target: str = DEFAULT_TARGET) -> float:
+    """Game-to-game variance over mean within players, in the games that they played; at least 1."""
+    value = quoted(target)
+    players = logs.where("player_id IS NOT NULL AND minutes > 0").groupBy("player_id")
+    spreads = players.agg(*named(freedom=f"count({value}) - 1", mean=f"avg({value})", variance=f"var_samp({value})"))
+    return spreads.selectExpr("greatest(1D, try_divide(sum(freedom * variance), sum(freedom * mean)))").first()[0]
+
+
+def with_dispersed_probabilities(quotes: DataFrame, dispersion: float) -> DataFrame:
+    """Outcome probabilities of a count whose variance is ``dispersion`` times ``projected_mean``."""
+    if dispersion <= 1:
+        return with_outcome_probabilities(quotes)
+    rate = sql_double(1 / (dispersion - 1))
+    return with_outcome_probabilities(quotes, lambda count: gamma_poisson_cdf(count, f"projected_mean * {rate}", rate))

@@ -16,7 +16,7 @@ from hoopline.functions.portfolio import Dependence
 from hoopline.operators.careers import PLAYER_GAME
 from hoopline.operators.skew import fan_out, lookup
 from hoopline.operators.teammates import ROSTER, appearances
-from hoopline.sources.workspace import materialize
+from hoopline.sources.workspace import materialize, stage
 
 _BET = ["quote_id", "side"]
 _SMALLEST_STAKE = 1e-9
@@ -97,7 +97,7 @@ def _size_each_game(working: DataFrame, dependence: Dependence, budget: float) -
         return sized[stakes > _SMALLEST_STAKE]
 
     schema = derive(working, game_fraction="0D", game_growth="0D").schema
-    return materialize(fan_out(working, "game_id").groupBy("game_id").applyInPandas(size, schema))
+    return stage(fan_out(working, "game_id").groupBy("game_id").applyInPandas(size, schema))
 
 
 def _bring_in_the_rest(
@@ -106,13 +106,13 @@ def _bring_in_the_rest(
     """Size the games of the ``crowded`` bets again and again, until none of those bets would improve them."""
     finished = []
     for _ in range(_MAX_PASSES):
-        outside = materialize(lookup(crowded, staked.select(*_BET), _BET, "left_anti"))
+        outside = stage(lookup(crowded, staked.select(*_BET), _BET, "left_anti"))
         improving = _improving(outside, staked, dependence, budget)
         if improving.isEmpty():
             return reduce(DataFrame.union, finished, staked)
         open_games = improving.select("game_id").distinct()
         finished.append(lookup(staked, open_games, ["game_id"], "left_anti"))
-        crowded = materialize(lookup(crowded, open_games, ["game_id"], "left_semi"))
+        crowded = stage(lookup(crowded, open_games, ["game_id"], "left_semi"))
         held = lookup(staked, open_games, ["game_id"], "left_semi").select(*crowded.columns)
         staked = _size_each_game(held.union(_most_promising(improving, batch_size)), dependence, budget)
     raise RuntimeError(f"the stakes did not settle in {_MAX_PASSES} passes")
@@ -131,4 +131,4 @@ def _improving(outside: DataFrame, staked: DataFrame, dependence: Dependence, bu
     keys = ["game_id", "chunk"]
     held = lookup(outside.select(*keys).distinct(), staked.drop("chunk", "game_growth"), ["game_id"], "inner")
     chunks = fan_out(derive(outside, game_fraction="0D").unionByName(held), *keys).groupBy(*keys)
-    return materialize(chunks.applyInPandas(check, derive(outside, slope="0D").schema))
+    return stage(chunks.applyInPandas(check, derive(outside, slope="0D").schema))

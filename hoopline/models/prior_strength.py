@@ -51,7 +51,8 @@ def fit_prior_strength(logs: DataFrame, stats: Sequence[str] = COUNT_STATS) -> D
     )
     weights = _best_weights(records, {league.stat: league.league_mean for league in leagues})
     rows = [(*league, weights[league.stat]) for league in leagues]
-    return small_table(logs.sparkSession, rows, "stat string, players bigint, league_mean double, shrinkage_games double")
+    schema = "stat string, players bigint, league_mean double, shrinkage_games double"
+    return small_table(logs.sparkSession, rows, schema)
 
 
 def _best_weights(records: DataFrame, means: Mapping[str, float]) -> dict[str, float]:
@@ -82,5 +83,5 @@ def _sum_on_grid(
     trials = small_table(records.sparkSession, rows, "stat string, league_mean double, weights array<double>")
     points = records.join(trials, "stat").selectExpr("*", "posexplode(weights) AS (step, k)")
     terms = derive(points, prior="k * league_mean", posterior="k * league_mean + total")
-    sums = terms.groupBy("stat", "step").agg(*named(value=f"sum(players * ({term}))")).collect()
-    return {stat: (grid, np.array([row.value for row in sorted(sums) if row.stat == stat])) for stat, grid in grids.items()}
+    sums = sorted(terms.groupBy("stat", "step").agg(*named(value=f"sum(players * ({term}))")).collect())
+    return {stat: (grid, np.array([row.value for row in sums if row.stat == stat])) for stat, grid in grids.items()}

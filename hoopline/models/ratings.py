@@ -12,13 +12,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from hoopline.config import DEFAULT_TARGET, SHRINKAGE_GAMES
 from hoopline.functions.columns import derive, named, quoted, sql_double
-from hoopline.operators.skew import lookup
-from hoopline.sources.workspace import materialize
+from hoopline.operators.skew import broadcast_if_small, lookup
+from hoopline.sources.tables import small_table
+from hoopline.sources.workspace import stage
 
+_RATINGS = "kind string, player_id bigint, opponent string, log_rows bigint, factor double"
 _TOLERANCE = 1e-10
 _REMEMBERED_STEPS = 12
 _MAX_STEPS = 200
@@ -30,43 +32,49 @@ def rate_players_and_opponents(
     """One ``factor`` per player and per opponent, each shrunk toward 1 by ``shrinkage_games``."""
     usable = logs.where(f"player_id IS NOT NULL AND opponent IS NOT NULL AND {quoted(target)} >= 0")
     totals = named(log_rows="count(*)", total=f"sum(double({quoted(target)}))")
-    matchups = materialize(usable.groupBy("player_id", "opponent").agg(*totals))
-    mean = sql_double(matchups.selectExpr("sum(total) / sum(log_rows)").first()[0])
-    matchups = derive(matchups.where(f"{mean} > 0"), total=f"total / {mean}")
+    matchups = stage(usable.groupBy("player_id", "opponent").agg(*totals))
+    sizes = named({side: f"count(DISTINCT {side})" for side in ("player_id", "opponent")})
+    league = matchups.agg(*sizes, *named(mean="sum(total) / sum(log_rows)")).first()
+    if not league.mean:
+        return small_table(logs.sparkSession, [], _RATINGS)
+    matchups = derive(matchups, total=f"total / {sql_double(league.mean)}")
     weight = sql_double(shrinkage_games)
 
     def rate(side: str, against: DataFrame, other: str) -> DataFrame:
         factor = f"(sum(total) + {weight}) / (sum(log_rows * factor) + {weight})"
-        faced = lookup(matchups, against.select(other, "factor"), [other], "inner")
+        known = broadcast_if_small(against.select(other, "factor"), league[other])
+        faced = lookup(matchups, known, [other], "inner")
         return faced.groupBy(side).agg(*named(log_rows="sum(log_rows)", factor=factor))
 
     # Per opponent: the log factor to try next, and the results and errors of the last steps, newest first.
     no_steps = "cast(array() AS array<double>)"
     state = derive(matchups.select("opponent").distinct(), guess="0D", results=no_steps, errors=no_steps)
-    for step in range(_MAX_STEPS):
+    products = np.zeros((0, 0))
+    for _ in range(_MAX_STEPS):
         players = rate("player_id", derive(state, factor="exp(guess)"), "opponent")
-        remembered = min(step + 1, _REMEMBERED_STEPS)
-        state = materialize(
-            derive(
-                rate("opponent", players, "player_id").join(state.drop("log_rows", "factor"), "opponent"),
-                results=f"slice(array_prepend(results, ln(factor)), 1, {remembered})",
-                errors=f"slice(array_prepend(errors, ln(factor) - guess), 1, {remembered})",
-            )
-        )
-        largest_error, products = _measure_errors(state, remembered)
+        state, largest_error, products = _remember(rate("opponent", players, "player_id"), state, products)
         if largest_error < _TOLERANCE:
             return _stack_sides(rate("player_id", state, "opponent"), state)
-        blend = " + ".join(f"{sql_double(share)} * results[{age}]" for age, share in enumerate(_best_blend(products)))
-        state = derive(state, guess=blend)
+        shares = enumerate(_best_blend(products))
+        state = derive(state, guess=" + ".join(f"{sql_double(share)} * results[{age}]" for age, share in shares))
     raise RuntimeError(f"the ratings did not converge in {_MAX_STEPS} steps")
 
 
-def _measure_errors(state: DataFrame, remembered: int) -> tuple[float, np.ndarray]:
-    """The largest error of the newest step, and the inner products of all remembered errors."""
-    sums = ", ".join(f"sum(error * errors[{age}])" for age in range(remembered))
-    by_age = state.selectExpr("errors", "posexplode(errors) AS (age, error)").groupBy("age")
-    rows = sorted(by_age.agg(*named(largest="max(abs(error))", products=f"array({sums})")).collect())
-    return (rows[0].largest if rows else 0.0), np.array([row.products for row in rows])
+def _remember(rated: DataFrame, state: DataFrame, products: np.ndarray) -> tuple[DataFrame, float, np.ndarray]:
+    """Store a step. Returns the new state, the step's largest error and the inner products of all errors."""
+    size = min(len(products) + 1, _REMEMBERED_STEPS)
+    updated = derive(
+        rated.join(state.drop("log_rows", "factor"), "opponent"),
+        results=f"slice(array_prepend(results, ln(factor)), 1, {size})",
+        errors=f"slice(array_prepend(errors, ln(factor) - guess), 1, {size})",
+    )
+    sums = {f"product{age}": f"sum(errors[0] * errors[{age}])" for age in range(size)}
+    observation = Observation()
+    stored = stage(updated.observe(observation, *named(sums, largest="max(abs(errors[0]))")))
+    measured = observation.get
+    products = np.pad(products, (1, 0))[:size, :size]
+    products[0, :] = products[:, 0] = [measured[name] for name in sums]
+    return stored, measured["largest"], products
 
 
 def _best_blend(products: np.ndarray) -> Sequence[float]:

@@ -60,7 +60,8 @@ def project_runs(runs: DataFrame, logs: DataFrame, quotes: DataFrame) -> tuple[D
     Runs that differ only in market or weight share one set of training totals.
     """
     valid = runs.where("reason IS NULL").select("config_id", "market", "shrinkage_games", *_MODEL_KEYS)
-    training = lookup(games_by_stat(logs, RUNNABLE_STATS), valid.select(*_MODEL_KEYS).distinct(), ["target_stat"], "inner")
+    needed = valid.select(*_MODEL_KEYS).distinct()
+    training = lookup(games_by_stat(logs, RUNNABLE_STATS), needed, ["target_stat"], "inner")
     models = ShrinkageFamily.fit(training, _MODEL_KEYS, "value", "min_history_games")
     projected = models.project(lookup(quotes, valid, ["market"], "inner"), weight="shrinkage_games")
 

@@ -41,8 +41,10 @@ def project_as_of(rows: DataFrame, logs: DataFrame, day: str, config: ScoringCon
         .where("target_count_before > 0")
         .selectExpr(day, "target_sum_before / target_count_before AS league_mean")
     )
-    own = with_totals_before(player_days, ["player_id"], day, _TOTALS).selectExpr(
-        *axis, "games_before AS _games", "target_sum_before AS _total"
+    own = (
+        with_totals_before(player_days, ["player_id"], day, _TOTALS)
+        .where("asked")
+        .selectExpr(*axis, "games_before AS _games", "target_sum_before AS _total")
     )
     rate = shrunk_rate(sql_double(config.shrinkage_games), games="_games", total="_total")
     with_totals = lookup(lookup(rows, own, axis), league, [day], "inner")

@@ -17,9 +17,11 @@ from hoopline.sources.workspace import materialize
 
 
 def tally(events: DataFrame, questions: DataFrame, axis: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Sum ``measures`` per value of the ``axis`` columns, with an empty row wherever only a question falls."""
-    marks = events.selectExpr(*axis, *measures).unionByName(questions.selectExpr(*axis), allowMissingColumns=True)
-    return marks.groupBy(*axis).agg(*named({name: f"coalesce(sum({name}), 0)" for name in measures}))
+    """Sum ``measures`` per value of the ``axis`` columns. Every value of a question is there, as ``asked``."""
+    asked = questions.selectExpr(*axis, "true AS asked")
+    marks = events.selectExpr(*axis, "false AS asked", *measures).unionByName(asked, allowMissingColumns=True)
+    sums = {name: f"coalesce(sum({name}), 0)" for name in measures}
+    return marks.groupBy(*axis).agg(*named(sums, asked="bool_or(asked)"))
 
 
 def with_totals_before(tallies: DataFrame, keys: Sequence[str], point: str, measures: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hoopline.functions import odds
 from hoopline.functions.columns import derive, named
 from hoopline.functions.distributions import poisson_cdf
-from hoopline.functions.parsing import month_of
+from hoopline.functions.times import month_of, seconds_between
 from hoopline.operators.cumulative import describe_counts
 from hoopline.operators.quotes import (
     FINITE_LINE,
@@ -26,6 +26,7 @@ from hoopline.operators.quotes import (
 )
 from hoopline.operators.sequences import History, previous, with_history
 from hoopline.operators.skew import fan_out, lookup
+from hoopline.sources.workspace import materialize
 
 # Two prices are an arbitrage if they cost less than this together; the gap to 1 absorbs rounding.
 ARBITRAGE_COST = "0.999999999D"
@@ -61,18 +62,28 @@ def best_offers(board: DataFrame) -> DataFrame:
     return standing_quotes(board).groupBy(*PROP, "line").agg(*offers)
 
 
-def consensus(board: DataFrame) -> DataFrame:
-    """Per prop, the median and range of the books' main lines: those that they price most evenly."""
+def main_quotes(standing: DataFrame) -> DataFrame:
+    """Of each book's two-sided standing quotes on a prop, the most evenly priced; the lowest line on ties."""
     imbalance = f"round(abs({odds.break_even('over_odds')} - {odds.break_even('under_odds')}), 9)"
-    main_lines = (
-        standing_quotes(board)
-        .where(TWO_SIDED)
-        .groupBy(*PROP_AT_BOOK)
-        .agg(*named(line=f"min(struct({imbalance} AS imbalance, line)).line"))
-    )
-    return main_lines.groupBy(*PROP).agg(
-        *named(books="count(*)", consensus_line="median(line)", low_line="min(line)", high_line="max(line)")
-    )
+    main = named(main=f"min(struct({imbalance} AS imbalance, {', '.join(PRICE_COLUMNS)}))")
+    return standing.where(TWO_SIDED).groupBy(*PROP_AT_BOOK).agg(*main).selectExpr(*PROP_AT_BOOK, "main.*")
+
+
+def consensus(board: DataFrame) -> DataFrame:
+    """Per prop, the median and range of the books' main lines."""
+    summary = named(books="count(*)", consensus_line="median(line)", low_line="min(line)", high_line="max(line)")
+    return main_quotes(standing_quotes(board)).groupBy(*PROP).agg(*summary)
+
+
+def project_from_market(board: DataFrame, min_books: int = 3) -> DataFrame:
+    """Standing quotes with the median of the means that the books' main lines imply, as ``projected_mean``.
+
+    Props with fewer than ``min_books`` are left out, since one stray quote could set their median.
+    """
+    standing = materialize(standing_quotes(board))
+    means = with_implied_means(main_quotes(standing)).groupBy(*PROP)
+    agreed = means.agg(*named(books="count(*)", projected_mean="median(implied_mean)")).where(f"books >= {min_books}")
+    return lookup(standing, agreed, PROP, "inner")
 
 
 def arbitrages(board: DataFrame) -> DataFrame:
@@ -122,13 +133,39 @@ def opening_and_closing(history: DataFrame) -> DataFrame:
     return distinct_quotes(pregame, *PROP_AT_BOOK, "quoted_at", *details).groupBy(*PROP_AT_BOOK).agg(*summary)
 
 
-def with_line_changes(quotes: DataFrame) -> DataFrame:
+def with_line_changes(quotes: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Add the preceding quote of the same prop and book, and how far the line has moved since."""
     history = History("_place", recent={"prev_quote_id": previous("quote_id"), "prev_line": previous("line")})
-    series = with_history(quotes, PROP_AT_BOOK, ["quoted_at", "quote_id"], history)
+    series = with_history(quotes, PROP_AT_BOOK, ["quoted_at", "quote_id"], history, sized_like)
     return derive(series, line_change="line - prev_line").drop("_place")
 
 
+def move_leaders(history: DataFrame) -> DataFrame:
+    """By book, how often it was first to move a line in a direction that another book also moved it.
+
+    Only a book's first move per prop and direction before the game counts. Books that move at the same
+    moment both lead, and ``mean_lag_seconds`` is over the moves in which the book followed.
+    """
+    pregame = history.where(f"{HAS_PROP_AND_BOOK} AND {FINITE_LINE} AND quoted_at < game_start")
+    series = with_line_changes(distinct_quotes(pregame, *PROP_AT_BOOK, "quoted_at", "line"), sized_like=pregame)
+    move = [*PROP, "upward"]
+    by_book = materialize(
+        derive(series.where("line_change != 0"), upward="line_change > 0")
+        .groupBy(*move, "sportsbook")
+        .agg(*named(moved_at="min(quoted_at)"))
+    )
+    shared = by_book.groupBy(*move).agg(*named(books="count(*)", led_at="min(moved_at)")).where("books > 1")
+    lags = lookup(by_book, shared, move, "inner").withColumn("lag", seconds_between("led_at", "moved_at"))
+    return lags.groupBy("sportsbook").agg(
+        *named(
+            moves="count(*)",
+            led="count_if(lag = 0)",
+            lead_share="avg(int(lag = 0))",
+            mean_lag_seconds="avg(nullif(lag, 0))",
+        )
+    )
+
+
 def margins_with_subtotals(history: DataFrame) -> DataFrame:
     """Count, mean and exact median of the margin by book, market and month, rolled up to a grand total."""
     levels = ["sportsbook", "market", "quote_month"]

@@ -56,9 +56,10 @@ def price(quotes: DataFrame) -> DataFrame:
 def rank_by_edge(quotes: DataFrame) -> DataFrame:
     """Order projected quotes by signed edge: the strongest overs first and the strongest unders last.
 
-    Rank before pricing. A global sort reads its input twice, and the edge needs no probabilities.
+    Rank before pricing. A global sort reads its input twice, and the edge needs no probabilities. The last
+    sort key only lets a flood of identical quotes be divided among several tasks.
     """
-    return quotes.orderBy(F.expr("projected_mean - line").desc(), "player_id", "line")
+    return quotes.orderBy(F.expr("projected_mean - line").desc(), "player_id", "line", F.spark_partition_id())
 
 
 def with_payouts(quotes: DataFrame) -> DataFrame:

@@ -25,7 +25,6 @@ PROP_AT_BOOK = (*PROP, "sportsbook")
 
 # Spark orders NaN above infinity, so this range excludes it too, and it can be pushed into a scan.
 FINITE_LINE = "line > double('-Infinity') AND line < double('Infinity')"
-NO_ZERO_ODDS = "over_odds IS DISTINCT FROM 0 AND under_odds IS DISTINCT FROM 0"
 TWO_SIDED = "over_odds != 0 AND under_odds != 0"
 HAS_PROP_AND_BOOK = " AND ".join(f"{column} IS NOT NULL" for column in PROP_AT_BOOK)
 
@@ -83,12 +82,13 @@ def screen(quotes: DataFrame) -> DataFrame:
 
 
 def screen_market(board: DataFrame, market: str, *, strict: bool = False) -> DataFrame:
-    """Like ``screen`` for one market. Fails if nothing is left to price or, if ``strict``, on any refusal."""
+    """Like ``screen`` for one market. Fails if it has no quotes or, if ``strict``, on any refusal."""
     require_columns(board, BOARD_COLUMNS, "prop_board")
     quotes = in_market(board, market)
     counts = report_refusals(quotes)
-    if not counts.pop(None, 0):
-        raise ValueError(f"the board has no priceable quote in the market {market!r}")
-    if strict and counts:
-        raise ValueError(f"the board has quotes that cannot be priced: {', '.join(sorted(counts))}")
+    if not counts:
+        raise ValueError(f"the board has no quote in the market {market!r}")
+    reasons = sorted(filter(None, counts))
+    if strict and reasons:
+        raise ValueError(f"the board has quotes that cannot be priced: {', '.join(reasons)}")
     return priceable(quotes)

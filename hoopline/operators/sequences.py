@@ -43,6 +43,11 @@ def trailing_mean(column: str, rows: int) -> Lookback:
     return Lookback(f"avg(double({quoted(column)}))", rows, f"ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING")
 
 
+def trail(column: str, rows: int) -> Lookback:
+    """The non-null values of the up to ``rows`` rows just before and of the row itself, oldest first."""
+    return Lookback(f"collect_list({quoted(column)})", rows, f"ROWS BETWEEN {rows} PRECEDING AND CURRENT ROW")
+
+
 @dataclass(frozen=True)
 class History:
     """The columns that each row should gain from its group, by output name.
@@ -51,7 +56,7 @@ class History:
         position: Name of the number of earlier rows.
         earlier: SQL expressions to sum over all earlier rows; 0 if there is nothing to sum.
         overall: SQL expressions to sum over the whole group.
-        recent: Functions of the last few rows.
+        recent: Functions of the last few rows, which may read the columns above.
     """
 
     position: str = "position"
@@ -104,8 +109,8 @@ def _lookbacks(history: History, window: str) -> dict[str, str]:
 
 def _in_one_window(rows: DataFrame, keys: Sequence[str], order: Sequence[str], history: History) -> DataFrame:
     window = _window(keys, order)
-    columns = _running(history, window) | _overall_sums(history.overall, window) | _lookbacks(history, window)
-    return derive(rows, columns)
+    totalled = derive(rows, _running(history, window) | _overall_sums(history.overall, window))
+    return derive(totalled, _lookbacks(history, window))
 
 
 def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from hoopline.config import COUNT_STATS
 from hoopline.functions import odds
-from hoopline.functions.columns import derive, named, quoted
+from hoopline.functions.columns import derive, quoted
 from hoopline.operators.careers import PLAYER_GAME, latest_box_scores, number_games_from_latest
 from hoopline.operators.cumulative import tally, with_totals_before
 from hoopline.operators.quotes import offered_sides
@@ -62,5 +62,5 @@ def with_hit_counts(
         counts[f"{period}_over"] = f"{total} - {period} - {period}_before"
         counts[f"{period}_push"] = period
         counts[f"{period}_under"] = f"{period}_before"
-    hits = with_totals_before(tallies, ["player_id", "market"], "line", periods).select(*axis, *named(counts))
-    return lookup(quotes, hits, axis).fillna(0, list(counts))
+    hits = derive(with_totals_before(tallies, ["player_id", "market"], "line", periods), counts)
+    return lookup(quotes, hits.where("asked").select(*axis, *counts), axis).fillna(0, list(counts))

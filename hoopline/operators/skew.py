@@ -17,6 +17,8 @@ DEFAULT_MAX_GROUP_ROWS = 25_000
 # Any key beyond the heaviest thousand holds under a thousandth of the table, and needs no splitting.
 MAX_HOT_KEYS = 1000
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 _SAMPLED_ROWS_AT_LIMIT = 100
 _MORE_PARTITIONS_THAN_ANY_STAGE = 1_000_000
 
@@ -69,9 +71,17 @@ def lookup(
     return _fenced(joined.drop(*aliases.values()))
 
 
+def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
+    """Have a narrow table with a counted number of rows broadcast, or leave its join to a shuffle."""
+    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
+
+
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows over all shuffle partitions ahead of a step that costs far more than their size suggests."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    """Deal rows over many tasks ahead of a step that costs far more than their size suggests.
+
+    The count differs from the session's, or Spark could reuse an earlier shuffle that it has merged by size.
+    """
+    return rows.repartition(2 * shuffle_partitions(rows.sparkSession), *keys)
 
 
 def _fenced(frame: DataFrame) -> DataFrame:

@@ -79,7 +79,8 @@ def absence_splits(logs: DataFrame, min_games: int = 3, max_roster: int = MAX_RO
     measures = ["games", "points", "minutes"]
 
     def seen_by(own: str, other: str) -> str:
-        return f"player_{own}, player_{other}, {own}.game_date, {own}.points, {own}.minutes, {other}.first_day, {other}.last_day"
+        game, span = f"{own}.game_date, {own}.points, {own}.minutes", f"{other}.first_day, {other}.last_day"
+        return f"player_{own}, player_{other}, {game}, {span}"
 
     together = materialize(
         shared_games(lookup(played, spans, ["team", "player_id"]), min_games, max_roster)
@@ -97,7 +98,7 @@ def absence_splits(logs: DataFrame, min_games: int = 3, max_roster: int = MAX_RO
     stint = ["team", "player_id"]
     span_ends = together.selectExpr(*stint, "explode(array(first_day, day_after)) AS game_date")
     days = tally(derive(played, games="1"), span_ends, [*stint, "game_date"], measures)
-    running = with_totals_before(days, stint, "game_date", measures)
+    running = with_totals_before(days, stint, "game_date", measures).where("asked")
     totals = ", ".join(f"{name}_before AS {name}" for name in measures)
     for day in ("first_day", "day_after"):
         at_day = running.selectExpr(*stint, f"game_date AS {day}", f"struct({totals}) AS before_{day}")

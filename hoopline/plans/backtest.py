@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopline.analysis import backtest
 from hoopline.config import COUNT_STATS, DEFAULT_TARGET, HOLDOUT_START
 from hoopline.functions.columns import derive
 from hoopline.models.recalibration import Recalibration
-from hoopline.operators import backtest
 from hoopline.operators.pricing import PROJECTION_COLUMNS
 from hoopline.operators.quotes import PRICE_COLUMNS, distinct_quotes, in_market, screen
 from hoopline.operators.settlement import settle
@@ -51,7 +51,7 @@ def settle_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_bets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The bets that the model would have made at opening points lines, with their results.
 
-    The ledger is written out, and the ledger reports in ``operators.backtest`` can be run on the stored copy.
+    The ledger is written out, and the ledger reports in ``analysis.backtest`` can be run on the stored copy.
     """
     return write_table(_ledger(spark, data_dir), output_folder(spark, output_dir, "bet-ledger")).drop("line_gain")
 
@@ -86,6 +86,11 @@ def model_versus_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.forecast_scores(backtest.decided_closing_quotes(*_archive(spark, data_dir)))
 
 
+def model_market_blend(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
+    """How much of the model is worth mixing into each book's closing price, tested on a held-out season."""
+    return backtest.blend_scores(backtest.decided_closing_quotes(*_archive(spark, data_dir)), holdout_start)
+
+
 def recalibrate_probabilities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout_start: date = HOLDOUT_START
 ) -> DataFrame:

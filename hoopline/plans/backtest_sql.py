@@ -118,3 +118,19 @@ FROM (
 )
 GROUP BY ALL
 """
+
+BLEND_SCORES = f"""
+WITH quotes AS (
+    SELECT sportsbook, y, p, {cost("over_odds")} / ({cost("over_odds")} + {cost("under_odds")}) AS fair,
+        game_day >= DATE '2025-01-01' AS later
+    FROM ({DECIDED_CLOSING_QUOTES}) WHERE fair IS NOT NULL
+), weights AS (
+    SELECT sportsbook, least(greatest(sum((p - fair) * (y - fair)) / sum((p - fair) ** 2), 0), 1) AS best
+    FROM quotes WHERE NOT later AND p != fair GROUP BY ALL
+)
+SELECT sportsbook, count(*) FILTER (NOT later) AS train_quotes, count(*) FILTER (later) AS test_quotes, model_weight,
+    avg((fair - y) ** 2) FILTER (later) AS market_brier, avg((p - y) ** 2) FILTER (later) AS model_brier,
+    avg((model_weight * p + (1 - model_weight) * fair - y) ** 2) FILTER (later) AS blend_brier
+FROM (SELECT *, coalesce(best, 0) AS model_weight FROM quotes LEFT JOIN weights USING (sportsbook))
+GROUP BY ALL
+"""

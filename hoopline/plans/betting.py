@@ -8,12 +8,20 @@ from hoopline.config import COUNT_STATS, DEFAULT_TARGET
 from hoopline.functions.columns import derive
 from hoopline.functions.portfolio import SCENARIOS
 from hoopline.models.joint_stakes import estimate_dependence, size_jointly
+from hoopline.models.run_settings import fit_per_stat
 from hoopline.models.shrinkage import ShrinkageModel, shrunk_rate
 from hoopline.operators.careers import with_pra
-from hoopline.operators.markets import standing_quotes
+from hoopline.operators.markets import project_from_market, standing_quotes
 from hoopline.operators.pricing import price
-from hoopline.operators.quotes import FINITE_LINE, PRICE_COLUMNS, PROP, distinct_quotes, in_market, priceable
-from hoopline.operators.run_settings import fit_per_stat
+from hoopline.operators.quotes import (
+    FINITE_LINE,
+    PRICE_COLUMNS,
+    PROP,
+    PROP_AT_BOOK,
+    distinct_quotes,
+    in_market,
+    priceable,
+)
 from hoopline.operators.settlement import with_hit_counts
 from hoopline.operators.staking import (
     best_per_game,
@@ -60,6 +68,16 @@ def joint_game_stakes(spark: SparkSession, data_dir: str, game_budget: float = 0
     return with_stake_shares(sized.select(*shown, "game_fraction", "game_growth"), "game_fraction")
 
 
+def off_market_bets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standing prices, in any market, that have value at the mean which the books as a group imply.
+
+    This needs no logs, so it finds stale and mistyped quotes on players and stats that no model covers.
+    """
+    return value_bets(price(project_from_market(read_table(spark, data_dir, "prop_board")))).selectExpr(
+        "quote_id", *PROP_AT_BOOK, "line", "side", "odds", "books", "projected_mean AS market_mean", "prob_win", "ev"
+    )
+
+
 def recent_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each player went over, on and under today's line, in the last ten games and in all."""
     quotes = in_market(read_table(spark, data_dir, "prop_board"), *COUNT_STATS).where(FINITE_LINE)

@@ -9,6 +9,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopline.analysis.evaluation import error_aggregates, split_by_date
 from hoopline.config import DEFAULT_TARGET, HOLDOUT_START, ScoringConfig, TreeSettings
 from hoopline.functions.columns import derive, named, sql_double
 from hoopline.models.boosted import (
@@ -21,7 +22,6 @@ from hoopline.models.boosted import (
 )
 from hoopline.models.explain import feature_importances, with_contributions
 from hoopline.models.shrinkage import ShrinkageModel, training_aggregates
-from hoopline.operators.evaluation import error_aggregates, split_by_date
 from hoopline.operators.form import feature_names
 from hoopline.operators.pricing import PROJECTION_COLUMNS, with_edge
 from hoopline.operators.quotes import BOARD_COLUMNS, distinct_quotes, screen_market

@@ -91,10 +91,14 @@ def with_probabilities(quotes: str) -> str:
     )"""
 
 
-def priced(quotes: str) -> str:
-    """Projected ``quotes`` with probabilities, edge and the value of both sides."""
+def with_values(quotes: str) -> str:
+    """``quotes`` that have probabilities, with the value of both sides."""
     return f"""
     SELECT *,
         {cost("over_odds")} AS implied_prob_over, {payout("over_odds")} * prob_over - prob_under AS ev_over,
         {cost("under_odds")} AS implied_prob_under, {payout("under_odds")} * prob_under - prob_over AS ev_under
-    FROM ({with_probabilities(quotes)})"""
+    FROM ({quotes})"""
+
+
+def priced(quotes: str) -> str:
+    return with_values(with_probabilities(quotes))

@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopline.models.shrinkage import ShrinkageModel
 from hoopline.operators.pricing import PROJECTION_COLUMNS, VALUE_COLUMNS
+from hoopline.scorer import PropScorer
 from hoopline.sources.tables import read_feed, read_table
 from hoopline.sources.workspace import output_folder
 from hoopline.streaming.players import LiveForm, LiveRates
@@ -17,13 +17,13 @@ from hoopline.streaming.settlement import LiveSettlement
 
 
 def stream_score_quotes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scorer_path: str | None = None
 ) -> DataFrame:
-    """Price points quotes as they arrive. Without the path of a saved model, one is fitted and saved first."""
-    if model_path is None:
-        model_path = output_folder(spark, None, "shrinkage-model")
-        ShrinkageModel.fit(read_table(spark, data_dir, "game_logs")).save(model_path)
-    job = LivePricing(spark, output_folder(spark, output_dir, "live-prices"), model_path)
+    """Price points quotes as they arrive. Without the path of a saved scorer, one is fitted and saved first."""
+    if scorer_path is None:
+        scorer_path = output_folder(spark, None, "scorer")
+        PropScorer.fit(read_table(spark, data_dir, "game_logs")).save(scorer_path)
+    job = LivePricing(spark, output_folder(spark, output_dir, "live-prices"), scorer_path)
     job.start(read_feed(spark, data_dir, "quote_history")).awaitTermination()
     return job.scored.read().select("quote_id", "player_id", "line", *PROJECTION_COLUMNS, *VALUE_COLUMNS)
 

@@ -61,6 +61,11 @@ def closing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def line_move_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which books move their lines first, and how long the others take to follow."""
+    return markets.move_leaders(read_table(spark, data_dir, "quote_history"))
+
+
 def sportsbook_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The margins that books charge, by market and month, with subtotals."""
     return markets.margins_with_subtotals(read_table(spark, data_dir, "quote_history"))

@@ -73,3 +73,21 @@ FROM (
 )
 GROUP BY ROLLUP (sportsbook, market, quote_month)
 """
+
+MOVE_LEADERS = f"""
+WITH moves AS (
+    SELECT *, sign(line - lag(line) OVER (PARTITION BY {PROP_AT_BOOK} ORDER BY quoted_at, quote_id)) AS direction
+    FROM quote_history WHERE {IDENTIFIED} AND isfinite(line) AND quoted_at < game_start
+), lags AS (
+    SELECT sportsbook, (moved_at - min(moved_at) OVER same_move) / 1e6 AS behind
+    FROM (
+        SELECT {PROP_AT_BOOK}, direction, min(epoch_us(quoted_at)) AS moved_at
+        FROM moves WHERE direction != 0 GROUP BY ALL
+    )
+    WINDOW same_move AS (PARTITION BY game_id, player_id, market, direction)
+    QUALIFY count(*) OVER same_move > 1
+)
+SELECT sportsbook, count(*) AS moves, count(*) FILTER (behind = 0) AS led, led / moves AS lead_share,
+    avg(behind) FILTER (behind > 0) AS mean_lag_seconds
+FROM lags GROUP BY sportsbook
+"""

@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoopline.config import DEFAULT_TARGET
-from hoopline.models.adjustments import project_against_opponents, project_per_minute
+from hoopline.models.adjustments import (
+    pooled_dispersion,
+    project_against_opponents,
+    project_per_minute,
+    with_dispersed_probabilities,
+)
 from hoopline.models.boosted import training_rows
 from hoopline.models.prior_strength import fit_prior_strength
 from hoopline.models.ratings import rate_players_and_opponents
 from hoopline.models.regression import COUNT_MODEL_INPUTS, fit_count_model
 from hoopline.models.shrinkage import ShrinkageFamily, ShrinkageModel
 from hoopline.operators.careers import number_games
-from hoopline.operators.pricing import probability_ladder, with_fair_line
-from hoopline.operators.quotes import FINITE_LINE, distinct_quotes, in_market
+from hoopline.operators.pricing import probability_ladder, with_expected_values, with_fair_line
+from hoopline.operators.quotes import FINITE_LINE, PRICE_COLUMNS, distinct_quotes, in_market, screen_market
 from hoopline.operators.skew import fan_out, lookup
 from hoopline.sources.tables import read_table, small_table
 from hoopline.sources.workspace import cached, output_folder
@@ -37,6 +43,19 @@ def posterior_predictive_prices(spark: SparkSession, data_dir: str) -> DataFrame
     return model.price_with_uncertainty(distinct_quotes(quotes, "player_id", "line"))
 
 
+def overdispersed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price points quotes with the spread that the logs show.
+
+    Points come in twos and threes, so they vary more than a Poisson count, whose prices are too confident.
+    """
+    logs = read_table(spark, data_dir, "game_logs")
+    board = screen_market(read_table(spark, data_dir, "prop_board"), DEFAULT_TARGET)
+    projected = ShrinkageModel.fit(logs).project(distinct_quotes(board, "player_id", *PRICE_COLUMNS))
+    dispersion = pooled_dispersion(logs)
+    quotes = projected.withColumn("dispersion", F.lit(dispersion))
+    return with_expected_values(with_dispersed_probabilities(quotes, dispersion))
+
+
 def league_player_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate shrinkage model per league, so that players shrink toward their own league's mean."""
     leagues = read_table(spark, data_dir, "games").select("game_id", "league").where("league IS NOT NULL")

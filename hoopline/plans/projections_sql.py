@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from hoopline.plans.common_sql import CAREERS, DATED_LOGS, PLAYER_RATES, careers, poisson_at_most, projected
+from hoopline.plans.common_sql import (
+    CAREERS,
+    DATED_LOGS,
+    PLAYER_RATES,
+    PRICEABLE,
+    careers,
+    poisson_at_most,
+    projected,
+    with_values,
+)
 
 _PROJECTIONS = f"SELECT player_id, poisson_mean AS projected_mean FROM ({PLAYER_RATES}) WHERE player_id IS NOT NULL"
 
@@ -26,15 +35,19 @@ QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY abs(p - 0.5), n) = 1
 def _negative_binomial_at_most(count: str) -> str:
     term = "exp(lgamma(a + i) - lgamma(a) - lgamma(i + 1) + a * ln(n / (n + 1)) - i * ln(n + 1))"
     return f"""(CASE WHEN {count} < 0 THEN 0e0 WHEN a <= 0 THEN 1e0
-        ELSE list_sum([{term} FOR i IN range(least({count}, 3 * a / n + 100)::BIGINT + 1)]) END)"""
+        ELSE list_sum([{term} FOR i IN range(least({count}, 3 * a / n + 2000)::BIGINT + 1)]) END)"""
 
 
-PREDICTIVE_PRICES = f"""
-WITH player_rates AS ({PLAYER_RATES})
-SELECT quote_id, player_id, line, a / n AS projected_mean, sqrt(greatest(a, 0)) / n AS mean_sd,
+_NEGATIVE_BINOMIAL_CHANCES = f"""
     {_negative_binomial_at_most("ceil(line) - 1")} AS prob_under,
     {_negative_binomial_at_most("floor(line)")} - prob_under AS prob_push,
     1 - prob_under - prob_push AS prob_over
+"""
+
+PREDICTIVE_PRICES = f"""
+WITH player_rates AS ({PLAYER_RATES})
+SELECT quote_id, player_id, line, a / n AS projected_mean, sqrt(greatest(a, 0)) / n AS mean_sd,
+    {_NEGATIVE_BINOMIAL_CHANCES}
 FROM (
     SELECT DISTINCT quote_id, player_id, line, coalesce(games, 0) + 6 AS n,
         coalesce(target_sum, 0) + 6 * (SELECT max(league_mean) FROM player_rates) AS a
@@ -43,6 +56,23 @@ FROM (
 )
 """
 
+_POINTS_QUOTES = f"""
+SELECT DISTINCT quote_id, player_id, line, over_odds, under_odds FROM prop_board WHERE market = 'points' AND {PRICEABLE}
+"""
+
+OVERDISPERSED_PRICES = with_values(f"""
+WITH played AS (
+    SELECT points, avg(points) OVER player AS usual, count(*) OVER player AS games
+    FROM game_logs WHERE player_id IS NOT NULL AND minutes > 0 AND points IS NOT NULL
+    WINDOW player AS (PARTITION BY player_id)
+), quotes AS (
+    SELECT *, (SELECT fsum((points - usual) ** 2) / fsum(usual * (games - 1) / games) FROM played) AS dispersion
+    FROM ({projected(_POINTS_QUOTES)})
+)
+SELECT * EXCLUDE (a, n), {_NEGATIVE_BINOMIAL_CHANCES}
+FROM (SELECT *, 1 / (dispersion - 1) AS n, projected_mean * n AS a FROM quotes)
+""")
+
 _LEAGUE_LOGS = f"SELECT * FROM ({DATED_LOGS}) JOIN games USING (game_id) WHERE league IS NOT NULL"
 
 RATES_BY_LEAGUE = f"""

@@ -54,18 +54,22 @@ GROUP BY sportsbook, market
 
 _FOLDED_NAME = r"trim(regexp_replace(lower(strip_accents(player_name)), '[\s\pZ]+', ' ', 'g'))"
 
-RESOLVED_NAMES = f"""
-WITH people AS (
-    SELECT DISTINCT player_id, team, {_FOLDED_NAME} AS whole,
-        whole[1] || '.' || substr(whole, length(split_part(whole, ' ', 1)) + 1) AS shortened
-    FROM game_logs WHERE whole != ''
-)
-SELECT quote_id, player_name, count(DISTINCT p.player_id) AS candidates,
-    CASE WHEN candidates = 1 THEN min(p.player_id) END AS resolved_player_id
-FROM (SELECT *, {_FOLDED_NAME} AS spelling FROM prop_board WHERE player_id IS NULL) q
-LEFT JOIN people p ON spelling IN (whole, shortened) AND (q.team IS NULL OR q.team = p.team)
-GROUP BY quote_id, player_name
-"""
+
+def resolved_names(logs: str) -> str:
+    return f"""
+    WITH people AS (
+        SELECT DISTINCT player_id, team, {_FOLDED_NAME} AS whole,
+            whole[1] || '.' || substr(whole, length(split_part(whole, ' ', 1)) + 1) AS shortened
+        FROM ({logs}) WHERE whole != ''
+    )
+    SELECT quote_id, player_name, count(DISTINCT p.player_id) AS candidates,
+        CASE WHEN candidates = 1 THEN min(p.player_id) END AS resolved_player_id
+    FROM (SELECT *, {_FOLDED_NAME} AS spelling FROM prop_board WHERE player_id IS NULL) q
+    LEFT JOIN people p ON spelling IN (whole, shortened) AND (q.team IS NULL OR q.team = p.team)
+    GROUP BY quote_id, player_name"""
+
+
+RESOLVED_NAMES = resolved_names("FROM game_logs")
 
 QUARANTINED_QUOTES = """
 SELECT source_table, quote_id, player_id, market, sportsbook, over_odds, under_odds,

@@ -6,9 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopline.analysis import diagnostics, evaluation
 from hoopline.config import DEFAULT_TARGET, HOLDOUT_START
 from hoopline.models.boosted import training_rows
-from hoopline.operators import diagnostics, evaluation, teammates
+from hoopline.operators import teammates
 from hoopline.operators.form import feature_names
 from hoopline.sources.tables import read_table
 

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.config import COUNT_STATS, ScoringConfig
-from hoopline.models.shrinkage import ShrinkageModel
+from hoopline.models.run_settings import fit_per_stat, project_runs, validate_runs
 from hoopline.operators.careers import with_pra
 from hoopline.operators.pricing import PROJECTION_COLUMNS, VALUE_COLUMNS, price
 from hoopline.operators.quotes import BOARD_COLUMNS, PRICE_COLUMNS, distinct_quotes, screen
-from hoopline.operators.run_settings import fit_per_stat, project_runs, validate_runs
 from hoopline.operators.skew import lookup
 from hoopline.scorer import PropScorer
-from hoopline.sources.tables import read_table, write_report, write_table
+from hoopline.sources.tables import read_table, spread_input, write_report, write_table
 from hoopline.sources.workspace import output_folder
 
 
@@ -35,14 +36,16 @@ def score_derived_stat(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorer.score(read_table(spark, data_dir, "prop_board"))
 
 
-def fit_shrinkage_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the baseline, save it for ``ShrinkageModel.load``, and return every player's totals and rate.
+def fit_shrinkage_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ScoringConfig = ScoringConfig()
+) -> DataFrame:
+    """Fit the baseline and return every player's totals and rate.
 
-    ``PropScorer.fit`` gives the same model together with the training and next-game features.
+    The scorer is saved for ``PropScorer.load``, so that later boards can be scored without the logs.
     """
-    model = ShrinkageModel.fit(read_table(spark, data_dir, "game_logs"))
-    model.save(output_folder(spark, output_dir, "shrinkage-model"))
-    return model.rates
+    scorer = PropScorer.fit(read_table(spark, data_dir, "game_logs"), replace(config, model_type="poisson"))
+    scorer.save(output_folder(spark, output_dir, "scorer"))
+    return scorer.model.rates
 
 
 def score_all_markets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,7 +61,8 @@ def score_all_markets(spark: SparkSession, data_dir: str, output_dir: str | None
     unscored = board.groupBy("market").count().join(labels, "market", "left_anti")
     write_report(unscored.withColumnRenamed("count", "quotes"), f"{folder}/unscored_markets", "markets left unscored")
 
-    scored = price(models.project(screen(lookup(board, labels, ["market"], "inner")))).select(
+    quotes = spread_input(screen(lookup(board, labels, ["market"], "inner")))
+    scored = price(models.project(quotes)).select(
         "quote_id", "player_id", "market", "target_stat", "line", *PROJECTION_COLUMNS, *VALUE_COLUMNS
     )
     return write_table(scored, f"{folder}/scored", partition_by=["target_stat"])

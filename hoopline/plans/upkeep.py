@@ -7,15 +7,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.config import DEFAULT_TARGET, ScoringConfig
+from hoopline.functions.columns import derive
 from hoopline.models.shrinkage import ShrinkageModel
+from hoopline.operators.careers import latest_box_scores
 from hoopline.operators.form import feature_names
-from hoopline.operators.pricing import with_outcome_probabilities
-from hoopline.operators.quotes import distinct_quotes, in_market, priceable
+from hoopline.operators.markets import standing_quotes
+from hoopline.operators.pricing import price, rank_by_edge, with_outcome_probabilities
+from hoopline.operators.quality import match_players_by_name
+from hoopline.operators.quotes import distinct_quotes, in_market, priceable, screen_market
 from hoopline.operators.skew import lookup
-from hoopline.sources.feature_store import FeatureStore
-from hoopline.sources.log_store import IS_CHANGE, LogStore
 from hoopline.sources.tables import read_table
-from hoopline.sources.workspace import output_folder
+from hoopline.sources.workspace import materialize, output_folder
+from hoopline.stores.feature_store import FeatureStore
+from hoopline.stores.log_store import BOX_SCORE, IS_CHANGE, LogStore
 
 
 def merge_stat_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,6 +59,23 @@ def rescore_after_corrections(spark: SparkSession, data_dir: str, output_dir: st
     )
 
 
+def score_repaired_board(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the points board after every repair that the library knows, largest edge first.
+
+    The logs are corrected and cut to one row per player and game. Quotes without a player get one by name
+    where that is certain, marked ``id_recovered``, and only each book's standing quotes are priced.
+    """
+    corrected = merge_stat_corrections(spark, data_dir, output_dir)
+    # A game that only a correction supplied has no log_id, and sorts before the others of its day.
+    logs = materialize(latest_box_scores(corrected.fillna(-1, ["log_id"]), BOX_SCORE))
+
+    board = screen_market(read_table(spark, data_dir, "prop_board"), DEFAULT_TARGET)
+    matched = match_players_by_name(board.where("player_id IS NULL"), logs)
+    recovered = derive(matched, player_id="resolved_player_id").select(*board.columns)
+    identified = derive(board, id_recovered="false").union(derive(recovered, id_recovered="true"))
+    return price(rank_by_edge(ShrinkageModel.fit(logs).project(standing_quotes(identified, "id_recovered"))))
+
+
 def refresh_training_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, backfill_until: datetime = datetime(2025, 8, 1)
 ) -> DataFrame:

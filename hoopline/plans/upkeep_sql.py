@@ -5,14 +5,18 @@ from __future__ import annotations
 from hoopline.plans.common_sql import (
     DATED_LOGS,
     FEATURES,
+    IDENTIFIED,
     PRICEABLE,
+    PROP_AT_BOOK,
     VALID_DATE,
     careers,
+    priced,
     projected,
     rates,
     with_probabilities,
 )
 from hoopline.plans.features_sql import TRAINING_FEATURES, entering_form
+from hoopline.plans.quality_sql import resolved_names
 
 _BOX_SCORE = "game_id, player_id, game_date, player_name, team, opponent, minutes, points, rebounds, assists, threes"
 
@@ -44,6 +48,23 @@ FROM ({with_probabilities(projected(_POINTS_QUOTES))}) b
 JOIN ({with_probabilities(projected(_POINTS_QUOTES, rates(games=_CORRECTED_CAREERS)))}) a USING (quote_id)
 """
 
+_REPAIRED_LOGS = f"""
+SELECT * REPLACE ({VALID_DATE} AS game_date) FROM ({CORRECTED_LOGS}) WHERE player_id IS NOT NULL AND game_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY player_id, game_id ORDER BY log_id DESC) = 1
+"""
+
+_REPAIRED_QUOTES = f"""
+SELECT {PROP_AT_BOOK}, line, quoted_at, quote_id, over_odds, under_odds, resolved_player_id IS NOT NULL AS id_recovered
+FROM (
+    SELECT * REPLACE (coalesce(player_id, resolved_player_id) AS player_id)
+    FROM prop_board LEFT JOIN ({resolved_names(_REPAIRED_LOGS)}) USING (quote_id)
+)
+WHERE market = 'points' AND {PRICEABLE} AND {IDENTIFIED}
+QUALIFY row_number() OVER (PARTITION BY {PROP_AT_BOOK}, line ORDER BY quoted_at DESC NULLS LAST, quote_id DESC) = 1
+"""
+
+SCORED_REPAIRED_BOARD = priced(projected(_REPAIRED_QUOTES, rates(games=careers(_REPAIRED_LOGS, "log_id NULLS FIRST"))))
+
 _BACKFILLED = entering_form(careers(f"{DATED_LOGS} WHERE loaded_at < TIMESTAMP '2025-08-01'"))
 _DIFFERS = " OR ".join(
     f"abs(n.{name} - o.{name}) > 1e-9 OR (n.{name} IS NULL) != (o.{name} IS NULL)"

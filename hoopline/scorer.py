@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.config import ScoringConfig
 from hoopline.functions.columns import derive, named
@@ -15,6 +15,7 @@ from hoopline.operators.careers import check_logs, number_games_from_latest, wit
 from hoopline.operators.form import attach_form, entering_form, next_game_aggregates
 from hoopline.operators.pricing import price, rank_by_edge
 from hoopline.operators.quotes import in_market, refused, screen_market
+from hoopline.sources.tables import small_table, write_table
 from hoopline.sources.workspace import materialize
 
 
@@ -22,7 +23,7 @@ from hoopline.sources.workspace import materialize
 class PropScorer:
     """A fitted model together with every player's current form.
 
-    Instances come from ``PropScorer.fit``, so there is no way to score before fitting::
+    Instances come from ``fit`` or ``load``, so there is no way to score before fitting::
 
         scorer = PropScorer.fit(game_logs, ScoringConfig(target="rebounds"))
         scored = scorer.score(prop_board)
@@ -30,8 +31,8 @@ class PropScorer:
 
     config: ScoringConfig
     model: ShrinkageModel | BoostedModel
-    logs: DataFrame
     players: DataFrame
+    logs: DataFrame | None = None
 
     @classmethod
     def fit(cls, game_logs: DataFrame, config: ScoringConfig = ScoringConfig()) -> PropScorer:
@@ -50,11 +51,29 @@ class PropScorer:
             model = BoostedModel.fit(training_rows(logs, config), config)
         else:
             model = ShrinkageModel.from_totals(players, config.shrinkage_games).checked()
-        return cls(config, model, logs, players)
+        return cls(config, model, players, logs)
+
+    def save(self, path: str) -> None:
+        """Store all that scoring needs in a new folder. The settings go last and mark it as complete."""
+        write_table(self.players, f"{path}/players")
+        if isinstance(self.model, BoostedModel):
+            self.model.save(f"{path}/trees")
+        settings = small_table(self.players.sparkSession, [(self.config.to_json(),)], "config string")
+        write_table(settings, f"{path}/config")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PropScorer:
+        config = ScoringConfig.from_json(spark.read.parquet(f"{path}/config").first().config)
+        players = spark.read.parquet(f"{path}/players")
+        if config.uses_trees:
+            return cls(config, BoostedModel.load(spark, f"{path}/trees"), players)
+        return cls(config, ShrinkageModel.from_totals(players, config.shrinkage_games), players)
 
     @cached_property
     def training_features(self) -> DataFrame:
         """Every game with the form on entering it, including the games that are too early to train on."""
+        if self.logs is None:
+            raise ValueError("a loaded scorer has no logs to derive training features from")
         return entering_form(self.logs, self.config.target, self.config.rolling_windows, self.config.tie_breakers)
 
     @property
@@ -68,7 +87,7 @@ class PropScorer:
         Board columns pass through, followed by form, projection, probabilities and, for each side with
         an odds column, break-even probability and expected value. Quotes that cannot be priced are
         counted in the log and listed by ``refused``; with ``strict`` they raise ``ValueError``, as does
-        a board with nothing to price.
+        a board without that market.
         """
         quotes = screen_market(board, self.config.scored_market, strict=strict)
         return price(rank_by_edge(self.project(quotes)))

@@ -1 +1 @@
-"""Reading and writing: Parquet tables, CSV files, delivered files and tables that take upserts."""
+"""Reading and writing: Parquet tables, CSV files, delivered files and the shared working folder."""

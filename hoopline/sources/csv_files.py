@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import re
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 from functools import reduce
 from urllib.parse import unquote
 
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.functions.columns import derive, named, quoted, require_columns
-from hoopline.sources.filesystem import write_mode
+from hoopline.sources.filesystem import replacing
 
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -65,8 +67,10 @@ def with_numbers(frame: DataFrame, columns: Iterable[str], or_text: Iterable[str
     def narrowest_type(name: str) -> str:
         value = quoted(name)
         numbers = f"count(try_cast({value} AS double))"
+        # A failed cast is slow, so decimals are not even tried as whole numbers.
+        whole_numbers = f"count(if(contains({value}, '.'), NULL, try_cast({value} AS bigint)))"
         return f"""CASE WHEN {name in or_text} AND {numbers} < count({value}) THEN 'string'
-            WHEN count(try_cast({value} AS bigint)) < {numbers} THEN 'double' ELSE 'bigint' END"""
+            WHEN {whole_numbers} < {numbers} THEN 'double' ELSE 'bigint' END"""
 
     types = frame.agg(*named({name: narrowest_type(name) for name in names})).first()
     return derive(frame, {name: f"try_cast({quoted(name)} AS {types[name]})" for name in names})
@@ -74,8 +78,6 @@ def with_numbers(frame: DataFrame, columns: Iterable[str], or_text: Iterable[str
 
 def write_csv(frame: DataFrame, path: str, *, replace: bool = False) -> None:
     """Write a folder of CSV parts, each with a header. Parts in name order keep the frame's row order."""
-    frame.write.options(
-        timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        **_DIALECT,
-    ).csv(path, mode=write_mode(frame.sparkSession, path, replace))
+    writer = frame.write.options(timestampNTZFormat=_TIME_FORMAT, timestampFormat=f"{_TIME_FORMAT}XXX", **_DIALECT)
+    with replacing(frame.sparkSession, path) if replace else nullcontext(path) as folder:
+        writer.csv(folder)

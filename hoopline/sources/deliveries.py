@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hoopline.functions.columns import derive, named
 from hoopline.functions.parsing import parse_strictly
-from hoopline.sources.tables import write_report, write_table
+from hoopline.sources.tables import spread_input, write_report, write_table
 from hoopline.sources.workspace import cached
 
 # RFC 4180 fields and non-empty records. Possessive quantifiers keep matching linear on long notes.
@@ -109,18 +109,12 @@ def load_delivery(files: DataFrame, layout: FileLayout, output_dir: str) -> Data
     """Write ``rows``, ``rejected_files`` and ``rejected_records`` under ``output_dir``; return the rows."""
     rejected = check_headers(files, layout).where("NOT accepted").drop("accepted")
     write_report(rejected, f"{output_dir}/rejected_files", f"{layout.kind} files lack required columns")
-    with cached(split_records(_spread(files), layout)) as records:
+    with cached(split_records(spread_input(files), layout)) as records:
         misfits = records.where("size(fields) != size(header)")
         write_report(misfits, f"{output_dir}/rejected_records", f"{layout.kind} records do not fit their header")
         return write_table(type_records(records, layout), f"{output_dir}/rows")
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Deal files out over all cores if they are packed, well compressed, into fewer input splits."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if len(files.inputFiles()) < cores else files
-
-
 def _with_headers(files: DataFrame, layout: FileLayout) -> DataFrame:
     first_records = derive(files, record=f"regexp_extract({_BODY}, r'{_RECORD}', 0)")
     headers = derive(first_records, header=_fields("record")).drop("record")

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+_OUTPUT_FILES = ("part-", "_SUCCESS", "_temporary")
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -22,12 +28,25 @@ def create_marker(spark: SparkSession, location: str) -> None:
     store.create(path, False).close()
 
 
-def write_mode(spark: SparkSession, location: str, replace: bool) -> str:
-    """The save mode for an output folder. Only a folder of Spark's own part files may be replaced."""
-    if not replace:
-        return "errorifexists"
-    own = ("part-", "_SUCCESS", "_temporary", "spark-staging-")
-    foreign = [name for name in list_names(spark, location) if not name.lstrip(".").startswith(own)]
+@contextmanager
+def replacing(spark: SparkSession, location: str) -> Iterator[str]:
+    """A new folder to write to, which takes the place of ``location`` once the block has finished.
+
+    A failed write therefore leaves the last output as it was. That output is never deleted: it stays
+    beside the new one as ``_NAME.superseded-ID``. A folder that holds anything but part files is refused.
+    """
+    foreign = [name for name in list_names(spark, location) if not name.lstrip(".").startswith(_OUTPUT_FILES)]
     if foreign:
         raise ValueError(f"refusing to replace {location}: {min(foreign)} is not the output of an earlier run")
-    return "overwrite"
+    store, path = _resolve(spark, location)
+    prefix, run = f"{store.makeQualified(path).getParent()}/_{path.getName()}", uuid.uuid4().hex
+    yield f"{prefix}.incoming-{run}"
+    if store.exists(path):
+        _rename(spark, location, f"{prefix}.superseded-{run}")
+    _rename(spark, f"{prefix}.incoming-{run}", location)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    store, path = _resolve(spark, source)
+    if not store.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hoopline.sources.filesystem import write_mode
+from hoopline.functions.columns import pick
+from hoopline.sources.filesystem import replacing
 
 logger = logging.getLogger(__name__)
 
@@ -37,13 +39,20 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: in
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def spread_input(table: DataFrame) -> DataFrame:
+    """Deal a table over all cores if it is packed into fewer files than that, ahead of costly work per row."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if len(table.inputFiles()) < cores else table
+
+
 def write_table(
     frame: DataFrame, path: str, *, partition_by: Sequence[str] = (), replace: bool = False
 ) -> DataFrame:
-    """Store ``frame`` as Parquet and return the stored table."""
+    """Store ``frame`` as Parquet and return the stored table. Without ``replace``, the path must be new."""
     spark = frame.sparkSession
-    frame.write.parquet(path, mode=write_mode(spark, path, replace), partitionBy=list(partition_by) or None)
-    return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    with replacing(spark, path) if replace else nullcontext(path) as folder:
+        frame.write.parquet(folder, partitionBy=list(partition_by) or None)
+    return pick(spark.read.schema(frame.schema).parquet(path), frame.columns)
 
 
 def write_report(findings: DataFrame, path: str, subject: str, *, replace: bool = False) -> DataFrame:

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopline.sources.tables import write_table
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -35,6 +37,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, as a Parquet table. Use this in loops.
+
+    A checkpoint inherits its plan's size estimate, which grows out of all bounds when results are joined
+    to each other again and again. A written table has a measured size.
+    """
+    return write_table(frame, output_folder(frame.sparkSession, None, "staged"))
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while a block runs several actions on it."""

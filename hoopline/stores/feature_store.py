@@ -11,8 +11,8 @@ from hoopline.config import DEFAULT_TARGET, ROLLING_WINDOWS
 from hoopline.functions.columns import derive, quoted
 from hoopline.operators.form import entering_form, feature_names
 from hoopline.operators.skew import lookup
-from hoopline.sources.keyed_table import KeyedTable
 from hoopline.sources.workspace import materialize
+from hoopline.stores.keyed_table import KeyedTable
 
 _KEYS = ("player_id", "games_played_entering")
 _TICK = timedelta(microseconds=1)

@@ -8,8 +8,8 @@ from hoopline.config import COUNT_STATS
 from hoopline.functions.columns import named
 from hoopline.operators.careers import PLAYER_GAME
 from hoopline.operators.skew import lookup
-from hoopline.sources.keyed_table import KeyedTable
 from hoopline.sources.workspace import materialize
+from hoopline.stores.keyed_table import KeyedTable
 
 BOX_SCORE = ("game_date", "player_name", "team", "opponent", "minutes", *COUNT_STATS)
 IS_CHANGE = "change_kind IN ('upsert', 'delete')"

@@ -17,8 +17,8 @@ from hoopline.functions.columns import derive, named, pick, quoted
 from hoopline.models.shrinkage import ShrinkageModel
 from hoopline.operators.careers import number_games_from_latest, with_game_dates
 from hoopline.operators.form import LATEST_GAME_DETAILS, form_from_recent_games, form_stats, summary_terms
-from hoopline.sources.keyed_table import KeyedTable
 from hoopline.sources.workspace import materialize
+from hoopline.stores.keyed_table import KeyedTable
 from hoopline.streaming.runner import start_stream
 
 
@@ -93,7 +93,8 @@ def _absorb(table: KeyedTable, batch: DataFrame, kept: str, keep: str, additions
         stored = materialize(pick(stored, ["player_id", kept, *additions]))
         games = games.unionByName(stored.selectExpr("player_id", f"inline({kept})", "false AS is_new"))
     game = ", ".join(quoted(name) for name in batch.columns if name != "player_id")
-    parts = number_games_from_latest(games).select("player_id", *named(additions, game=f"if({keep}, struct({game}), NULL)"))
+    contributions = named(additions, game=f"if({keep}, struct({game}), NULL)")
+    parts = number_games_from_latest(games).select("player_id", *contributions)
     if stored is not None:
         parts = parts.unionByName(stored.drop(kept), allowMissingColumns=True)
     totals = {name: f"coalesce(sum({quoted(name)}), 0)" for name in additions}

@@ -1,17 +1,21 @@
 """Tables kept current from the quote feed.
 
 None of these jobs sets a watermark: a quote counts however late it comes, and a copy is recognised
-however long after the original. Run them with the RocksDB state store when the feed is large.
+however long after the original. ``CurrentBoard`` and ``FeedActivity`` keep that knowledge as stream state,
+so run them with the RocksDB state store when the feed is large.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hoopline.config import DEFAULT_TARGET
-from hoopline.functions.columns import derive, named, sql_double
-from hoopline.models.shrinkage import ShrinkageModel
+from hoopline.functions.columns import named, sql_double
+from hoopline.functions.times import seconds_between, start_of_hour
 from hoopline.operators.markets import with_line_changes
 from hoopline.operators.pricing import price
 from hoopline.operators.quotes import (
@@ -25,31 +29,34 @@ from hoopline.operators.quotes import (
     refused,
 )
 from hoopline.operators.skew import lookup
-from hoopline.sources.keyed_table import KeyedTable
-from hoopline.sources.workspace import cached, materialize
+from hoopline.scorer import PropScorer
+from hoopline.sources.workspace import materialize
+from hoopline.stores.keyed_table import KeyedTable
 from hoopline.streaming.runner import start_stream
 
 _IN_A_SERIES = f"{HAS_PROP_AND_BOOK} AND quoted_at IS NOT NULL"
 
 
 class LivePricing:
-    """Prices each new quote of a market once with a saved model, and quarantines those it cannot price."""
+    """Prices the quotes of its market with a saved scorer, and quarantines those that it cannot price.
+
+    Each batch is appended to tables that are keyed by quote, so a copy that comes in a later batch takes
+    the place of its original and the stream needs no state.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, model_path: str, market: str = DEFAULT_TARGET) -> None:
+    def __init__(self, spark: SparkSession, folder: str, scorer_path: str) -> None:
         self.scored = KeyedTable(spark, f"{folder}/scored", ["quote_id"])
         self.quarantined = KeyedTable(spark, f"{folder}/quarantined", ["quote_id"])
-        self._model = ShrinkageModel.load(spark, model_path)
+        self._scorer = PropScorer.load(spark, scorer_path)
         self._folder = folder
-        self._market = market
 
     def start(self, quotes: DataFrame, interval: str | None = None) -> StreamingQuery:
-        unseen = in_market(quotes, self._market).dropDuplicates(["quote_id"])
-        return start_stream(unseen, self._apply, self._folder, interval)
+        return start_stream(in_market(quotes, self._scorer.config.scored_market), self._apply, self._folder, interval)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            self.quarantined.upsert(refused(batch), number)
-            self.scored.upsert(price(self._model.project(priceable(batch))), number)
+        self.quarantined.upsert(refused(batch).distinct(), number)
+        projected = self._scorer.project(priceable(batch).distinct()).select(*batch.columns, "projected_mean")
+        self.scored.upsert(price(projected), number)
 
 
 class CurrentBoard:
@@ -79,12 +86,12 @@ class FeedActivity:
         self._late_after = sql_double(late_after_seconds)
 
     def start(self, quotes: DataFrame, interval: str | None = None) -> StreamingQuery:
-        # Both expressions stay in zone-less time, which date_trunc and timestampdiff would leave.
-        timed = derive(
-            quotes.where("quoted_at IS NOT NULL"),
-            hour_start="cast(date(quoted_at) AS timestamp_ntz) + make_dt_interval(0, hour(quoted_at))",
-            delay="double(cast(received_at - quoted_at AS decimal(20, 6)))",
-            is_suspended="over_odds IS NULL AND under_odds IS NULL",
+        narrow = quotes.where("quoted_at IS NOT NULL").select(
+            "quote_id",
+            "sportsbook",
+            start_of_hour("quoted_at").alias("hour_start"),
+            seconds_between("quoted_at", "received_at").alias("delay"),
+            *named(is_suspended="over_odds IS NULL AND under_odds IS NULL"),
         )
         figures = named(
             quotes="count(*)",
@@ -92,11 +99,17 @@ class FeedActivity:
             late=f"count_if(delay > {self._late_after})",
             max_delay_seconds="max(delay)",
         )
-        unseen = timed.select("quote_id", *self.hours.keys, "delay", "is_suspended").dropDuplicates(["quote_id"])
+        unseen = narrow.mapInArrow(_without_nearby_copies, narrow.schema).dropDuplicates(["quote_id"])
         hourly = unseen.groupBy(*self.hours.keys).agg(*figures)
         return start_stream(hourly, self.hours.upsert, self._folder, interval, output_mode="update")
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out copies where they are read. A stream's ``dropDuplicates`` would shuffle them all to one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["quote_id"], return_index=True)[1])
+
+
 class LineMoves:
     """The quotes whose line differs by ``min_change`` or more from the book's quote before them.
 

@@ -11,8 +11,8 @@ from hoopline.operators.careers import HAS_PLAYER_AND_GAME, PLAYER_GAME, latest_
 from hoopline.operators.quotes import FINITE_LINE, in_market
 from hoopline.operators.settlement import outcome
 from hoopline.operators.skew import lookup
-from hoopline.sources.keyed_table import KeyedTable
 from hoopline.sources.workspace import materialize
+from hoopline.stores.keyed_table import KeyedTable
 from hoopline.streaming.runner import start_stream
 
 _QUOTE = ("quote_id", *PLAYER_GAME, "line")

@@ -41,6 +41,7 @@ STATEMENTS = {
     projections.threshold_probabilities: projections_sql.PROBABILITY_LADDER,
     projections.fair_lines: projections_sql.FAIR_LINES,
     projections.posterior_predictive_prices: projections_sql.PREDICTIVE_PRICES,
+    projections.overdispersed_prices: projections_sql.OVERDISPERSED_PRICES,
     projections.league_player_rates: projections_sql.RATES_BY_LEAGUE,
     projections.per_minute_projections: projections_sql.PER_MINUTE_PROJECTIONS,
     projections.opponent_adjusted_projections: projections_sql.OPPONENT_ADJUSTED_PROJECTIONS,
@@ -52,6 +53,7 @@ STATEMENTS = {
     markets.consensus_lines: markets_sql.CONSENSUS_LINES,
     markets.arbitrage_pairs: markets_sql.ARBITRAGE_PAIRS,
     markets.closing_lines: markets_sql.CLOSING_LINES,
+    markets.line_move_leaders: markets_sql.MOVE_LEADERS,
     markets.sportsbook_margins: markets_sql.SPORTSBOOK_MARGINS,
     backtest.walk_forward_scores: backtest_sql.WALK_FORWARD_SCORES,
     backtest.settle_quotes: backtest_sql.SETTLED_QUOTES,
@@ -61,6 +63,7 @@ STATEMENTS = {
     backtest.closing_line_value: backtest_sql.CLOSING_LINE_VALUE,
     backtest.probability_calibration: backtest_sql.CALIBRATION_TABLE,
     backtest.model_versus_market: backtest_sql.FORECAST_SCORES,
+    backtest.model_market_blend: backtest_sql.BLEND_SCORES,
     research.walk_forward_errors: research_sql.MONTHLY_ERRORS,
     research.window_length_sweep: research_sql.WINDOW_ERRORS,
     research.shrinkage_grid_search: research_sql.SHRINKAGE_ERRORS,
@@ -79,6 +82,7 @@ STATEMENTS = {
     quality.quarantine_bad_quotes: quality_sql.QUARANTINED_QUOTES,
     upkeep.merge_stat_corrections: upkeep_sql.CORRECTED_LOGS,
     upkeep.rescore_after_corrections: upkeep_sql.RESCORED_QUOTES,
+    upkeep.score_repaired_board: upkeep_sql.SCORED_REPAIRED_BOARD,
     upkeep.refresh_training_features: upkeep_sql.FEATURE_CHANGES,
     live.stream_score_quotes: live_sql.LIVE_PRICES,
     live.stream_current_board: live_sql.CURRENT_BOARD,

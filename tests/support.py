@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopline.sources import keyed_table
+from hoopline.stores import keyed_table
 
 
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:

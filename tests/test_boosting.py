@@ -110,10 +110,10 @@ def test_contributions_add_up_to_each_projection(spark, awkward_dir):
 
 def test_contributions_equal_the_mean_effect_over_all_orders_of_features():
     chance = np.random.default_rng(2)
-    leaves = [
-        shapley.Leaf(chance.normal(), chance.permutation(5)[:n], chance.random(n) - 0.7, chance.random(n), chance.random(n))
-        for n in (0, 1, 2, 3, 4, 5)
-    ]
+    leaves = []
+    for depth in range(6):
+        above, up_to, shares = chance.random((3, depth))
+        leaves.append(shapley.Leaf(chance.normal(), chance.permutation(5)[:depth], above - 0.7, up_to, shares))
     row = chance.random(5)
 
     def worth(known):

@@ -45,20 +45,30 @@ def test_board_text_survives_and_rows_are_ranked(score):
     scored = score([("note", "line", "market", "player_id", "over_odds"), *quotes[::-1], ("", "n/a", "points", 1, "")])
     assert [row["note"] for row in scored] == HARD_TEXTS
     assert float(scored[0]["projected_mean"]) == pytest.approx(117 / 7)
-    assert (scored[0]["over_odds"], scored[0]["points_prev"], scored[0]["last_game_date"]) == ("105", "21", "2025-05-07")
+    assert [scored[0][name] for name in ("over_odds", "points_prev", "last_game_date")] == ["105", "21", "2025-05-07"]
     assert "ev_under" not in scored[0]
 
 
 def test_a_rerun_replaces_the_output_but_a_failed_one_does_not(score, tmp_path):
     header = ("player_id", "market", "line")
     score([header, (1, "points", 1.5), (2, "points", 1.5)])
-    (tmp_path / "scored" / "_temporary").mkdir()
     assert len(score([header, (1, "pts", 2.5)], "--market", "pts")) == 1
     with pytest.raises(SystemExit):
         score([header, (1, "rebounds", 2.5)])
     assert len(load(tmp_path / "scored")) == 1
 
 
+def test_a_write_that_fails_midway_leaves_the_last_output(spark, tmp_path):
+    output = tmp_path / "scored"
+    write_csv(spark.range(3), str(output), replace=True)
+    failing = spark.range(9).where("assert_true(id < 8, 'stopped for the test') IS NULL")
+    with pytest.raises(Exception, match="stopped for the test"):
+        write_csv(failing, str(output), replace=True)
+    assert len(load(output)) == 3
+    write_csv(spark.range(2), str(output), replace=True)
+    assert [len(load(folder)) for folder in (output, *tmp_path.glob("_scored.superseded-*"))] == [2, 3]
+
+
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "keep.txt").write_text("mine")
     with pytest.raises(ValueError, match="keep.txt"):

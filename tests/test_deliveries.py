@@ -17,10 +17,10 @@ from tests.support import mean, outcome_chances
 AWKWARD_BOARDS = [
     None,
     "",
-    "﻿",
+    "\ufeff",
     "player_id,market,line",
     "Player_ID,market, line\n1,points,2.5\n",
-    '﻿\r\n\n"line","market","player_id"\r\n"2.5","points","+7"\r\n\r\n"","",""\r\n\r\n',
+    '\ufeff\r\n\n"line","market","player_id"\r\n"2.5","points","+7"\r\n\r\n"","",""\r\n\r\n',
     'player_id,market,line,injury_note,limit\n1,points,3,"a,""b""\r\n\nc ",500\n2,points\n""\n3,, 4,"""",\n4,a,5,b,c,d',
     "player_id,market,line,over_odds\n9223372036854775808,points,NaN,1.91\n-0,points,12.,EVEN\n١,points,-.5,0\n",
     'player_id,market,line\n"5\n",points,1e3\n \n6,"' + "long, " * 40_000 + '",+0.25',
@@ -40,7 +40,7 @@ def typed(text, kind):
 
 def records(content):
     csv.field_size_limit(10**7)
-    text = io.StringIO((content or "").removeprefix("﻿"), newline="")
+    text = io.StringIO((content or "").removeprefix("\ufeff"), newline="")
     return [record for record in csv.reader(text) if record] or [[]]
 
 
@@ -104,8 +104,10 @@ def test_awkward_files_are_read_or_set_aside(spark, tmp_path):
 
 
 def test_broken_quoting_and_repeated_names_do_not_stop_the_load(spark, tmp_path):
-    contents = ['player_id,market,line\n1,5\'11",2.5\n2,"open,3.5\n', "player_id,market,line,line,x,x\n3,points,1,2,a,b"]
-    table = spark.createDataFrame([(*file, "name") for file in enumerate(contents)], ["file_id", "content", "file_name"])
+    # Both files are deliberately malformed.
+    stray_quotes = (1, "a.csv", 'player_id,market,line\n1,5\'11",2.5\n2,"open,3.5\n')
+    repeated_names = (2, "b.csv", "player_id,market,line,line,x,x\n3,points,1,2,a,b")
+    table = spark.createDataFrame([stray_quotes, repeated_names], ["file_id", "file_name", "content"])
     assert {1, 3} <= {row.player_id for row in load_delivery(table, BOARD_FILES, str(tmp_path)).collect()}
 
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from hoopline.operators.backtest import return_intervals
+from hoopline.analysis.backtest import return_intervals
 from hoopline.operators.markets import coverage_estimates, most_quoted_players
 from hoopline.plans import backtest, backtest_sql, markets
 from hoopline.plans.common_sql import IDENTIFIED

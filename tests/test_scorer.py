@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopline import PropScorer, ScoringConfig, TreeSettings
-from hoopline.models.shrinkage import ShrinkageModel
 from hoopline.operators.pricing import PROJECTION_COLUMNS, VALUE_COLUMNS
 from tests.samples import daily_games, lines, prices, two_players
 from tests.support import assert_same_rows, column
@@ -107,9 +106,14 @@ def test_fit_exposes_both_feature_tables(scorer):
     assert scorer.next_game_features.columns[-1] == "minutes_roll10"
 
 
-def test_saved_model_projects_the_same(spark, scorer, tmp_path):
-    scorer.model.save(str(tmp_path / "model"))
-    assert_same_rows(ShrinkageModel.load(spark, str(tmp_path / "model")).rates, scorer.model.rates)
+@pytest.mark.parametrize("model_type", ["poisson", "boosted"])
+def test_a_saved_scorer_scores_the_same(spark, tmp_path, model_type):
+    config = ScoringConfig(model_type=model_type, rolling_windows=(2,), tree_settings=TreeSettings(trees=2))
+    fitted, board = PropScorer.fit(two_players(spark), config), lines(spark, (1, "points", 16.5), (9, "points", 4.0))
+    fitted.save(str(tmp_path))
+    loaded = PropScorer.load(spark, str(tmp_path))
+    assert loaded.config == config
+    assert_same_rows(loaded.score(board), fitted.score(board))
 
 
 def test_missing_columns_are_named_in_order(spark, scorer):

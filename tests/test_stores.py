@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from hoopline.plans import features_sql, upkeep_sql
 from hoopline.plans.quality import conform_game_logs, quarantine_bad_quotes
 from hoopline.plans.scoring import score_all_markets, score_configured_runs
-from hoopline.sources.feature_store import FeatureStore
-from hoopline.sources.keyed_table import KeyedTable
-from hoopline.sources.log_store import LogStore
 from hoopline.sources.tables import read_table
+from hoopline.stores.feature_store import FeatureStore
+from hoopline.stores.keyed_table import KeyedTable
+from hoopline.stores.log_store import LogStore
 from tests.support import assert_same_rows, run_sql, stop_at_commit
 
 
