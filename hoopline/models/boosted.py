@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.config import ScoringConfig, TreeSettings
-from hoopline.functions.columns import derive, quoted, require_columns
+from hoopline.functions.columns import derive, named, quoted, require_columns
 from hoopline.operators.careers import with_game_dates
 from hoopline.operators.form import entering_form, feature_names
 from hoopline.sources.tables import small_table, write_table
@@ -64,7 +64,7 @@ def feature_array(features: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled feature vectors, laid out by their values so that seeded sampling is repeatable."""
+    """Labelled feature vectors, spread evenly and in a fixed order so that seeded sampling is repeatable."""
 
     vectors: DataFrame
     features: Sequence[str]
@@ -72,12 +72,12 @@ class TrainingSet:
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str], target: str) -> TrainingSet:
-        label = F.expr(f"double({quoted(target)}) AS label")
-        examples = materialize(rows.select(feature_array(features).alias("inputs"), label))
+        tags = named(label=f"double({quoted(target)})", slot="xxhash64(string(player_id), games_played_entering)")
+        examples = materialize(rows.select(feature_array(features).alias("inputs"), *tags))
         size = examples.count()
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(1, min(cores, size // _MIN_ROWS_PER_TASK), math.ceil(size / _MAX_ROWS_PER_TASK))
-        arranged = examples.repartition(tasks, "inputs", "label").sortWithinPartitions("inputs", "label")
+        arranged = examples.repartition(tasks, "slot").sortWithinPartitions("slot")
         vectors = arranged.select(array_to_vector("inputs").alias("features"), "label")
         return cls(materialize(vectors), tuple(features), size)
 

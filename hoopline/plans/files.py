@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoopline.config import ScoringConfig
 from hoopline.functions.columns import pick
@@ -16,6 +19,8 @@ from hoopline.sources.deliveries import BOARD_FILES, LOG_FILES, check_headers, l
 from hoopline.sources.tables import read_table
 from hoopline.sources.workspace import materialize, output_folder
 
+logger = logging.getLogger(__name__)
+
 _RECORD_ID = ("file_id", "row_no")
 
 
@@ -33,18 +38,26 @@ def score_csv_files(
     Each input is parsed once and kept, since CSV is slow to read again. Board columns that scoring does
     not use pass through as text. Inputs are checked before the output of an earlier run is replaced.
     """
-    required = [*LOG_COLUMNS, config.target]
-    ties = config.tie_breakers or ("log_id",)
-    features = config.feature_columns or ()
-
-    all_logs = read_csv(spark, logs_path, required)
-    logs = materialize(pick(all_logs, [name for name in all_logs.columns if name in {*required, *ties, *features}]))
     board = materialize(read_csv(spark, board_path, BOARD_COLUMNS))
+    scorer = PropScorer.fit(_read_csv_logs(spark, logs_path, config), config)
+    if scorer.next_game_features.where("last_game_date IS NOT NULL").isEmpty():
+        logger.warning("no game_date in %s could be read as a date; set the date format", logs_path)
+    quotes = with_numbers(board, [*PRICE_COLUMNS, *(config.feature_columns or ())])
+    write_csv(scorer.score(quotes, strict=strict), output_path, replace=True)
 
-    # Player ids stay text on both sides, so that they match whatever form they take.
-    scorer = PropScorer.fit(with_numbers(logs, ["minutes", config.target, *features], or_text=ties), config)
-    scored = scorer.score(with_numbers(board, [*PRICE_COLUMNS, *features]), strict=strict)
-    write_csv(scored, output_path, replace=True)
+
+def _read_csv_logs(spark: SparkSession, path: str, config: ScoringConfig) -> DataFrame:
+    """The log columns that fitting needs. Without a ``log_id``, games of one date keep their order in the file.
+
+    Player ids stay text, as on the board, so that they match whatever form they take.
+    """
+    ties = config.tie_breakers or ("log_id",)
+    numbers = ["minutes", config.target, *(config.feature_columns or ())]
+    logs = read_csv(spark, path, [*LOG_COLUMNS, config.target, *(config.tie_breakers or ())])
+    if "log_id" not in logs.columns:
+        logs = logs.withColumn("log_id", F.monotonically_increasing_id().cast("string"))
+    needed = [name for name in logs.columns if name in {*LOG_COLUMNS, *numbers, *ties}]
+    return with_numbers(materialize(pick(logs, needed)), numbers, or_text=ties)
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A zone with daylight saving, so that any dependence on the session's zone shows up.
         "spark.sql.session.timeZone": "America/New_York",
     }

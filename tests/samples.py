@@ -5,6 +5,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopline.sources.tables import small_table
+
 LOG_SCHEMA = """game_date string, player_id bigint, player_name string, team string, opponent string,
     minutes bigint, points bigint"""
 
@@ -21,7 +23,7 @@ TWO_PLAYERS = [
 
 
 def two_players(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(TWO_PLAYERS, LOG_SCHEMA)
+    return small_table(spark, TWO_PLAYERS, LOG_SCHEMA)
 
 
 def daily_games(spark: SparkSession, *careers: Sequence[int | None]) -> DataFrame:
@@ -31,13 +33,13 @@ def daily_games(spark: SparkSession, *careers: Sequence[int | None]) -> DataFram
         for player, career in enumerate(careers, start=1)
         for day, points in enumerate(career)
     ]
-    return spark.createDataFrame(rows, LOG_SCHEMA)
+    return small_table(spark, rows, LOG_SCHEMA)
 
 
 def lines(spark: SparkSession, *quotes: tuple) -> DataFrame:
-    return spark.createDataFrame(quotes, "player_id bigint, market string, line double")
+    return small_table(spark, quotes, "player_id bigint, market string, line double")
 
 
 def prices(spark: SparkSession, *quotes: tuple) -> DataFrame:
     schema = "player_id bigint, market string, line double, over_odds bigint, under_odds bigint"
-    return spark.createDataFrame(quotes, schema)
+    return small_table(spark, quotes, schema)

@@ -49,6 +49,15 @@ def test_board_text_survives_and_rows_are_ranked(score):
     assert "ev_under" not in scored[0]
 
 
+def test_games_with_unreadable_dates_keep_their_order_and_are_pointed_out(score, caplog):
+    games = [(f"05/{day}/2025", "x7", "A", "AAA", "BBB", 30.5, day) for day in (11, 19, 13, 12)]
+    board = [("player_id", "market", "line"), ("x7", "points", 9.5)]
+    assert score(board, logs=[LOG_HEADER, *games])[0]["points_prev"] == "12"
+    assert "set the date format" in caplog.text
+    (quote,) = score(board, "--date-format", "MM/dd/yyyy", logs=[LOG_HEADER, *games])
+    assert (quote["points_prev"], quote["minutes_prev"]) == ("19", "30.5")
+
+
 def test_a_rerun_replaces_the_output_but_a_failed_one_does_not(score, tmp_path):
     header = ("player_id", "market", "line")
     score([header, (1, "points", 1.5), (2, "points", 1.5)])

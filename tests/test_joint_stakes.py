@@ -6,6 +6,7 @@ import pytest
 from hoopline.functions.portfolio import Dependence, best_stakes
 from hoopline.models.joint_stakes import estimate_dependence, size_jointly
 from hoopline.plans.betting import joint_game_stakes
+from hoopline.sources.tables import small_table
 from tests.support import assert_same_rows
 
 BET_SCHEMA = """game_id bigint, player_id bigint, team string, stat_index bigint, quote_id bigint, side string,
@@ -15,7 +16,7 @@ BET_SCHEMA = """game_id bigint, player_id bigint, team string, stat_index bigint
 def even_money_bets(spark, *bets):
     """Bets given as game, player, team, stat and the chance to win."""
     rows = [(*bet, number, "over", 100, win, 1 - win, 2 * win - 1) for number, (*bet, win) in enumerate(bets)]
-    return spark.createDataFrame(rows, BET_SCHEMA)
+    return small_table(spark, rows, BET_SCHEMA)
 
 
 def test_dependent_bets_share_one_stake(spark):

@@ -7,6 +7,7 @@ import pytest
 from hoopline.models.adjustments import pooled_dispersion
 from hoopline.operators.markets import arbitrages, best_offers
 from hoopline.plans.betting import off_market_bets
+from hoopline.sources.tables import small_table
 from tests.samples import daily_games
 from tests.support import outcome_chances
 
@@ -17,7 +18,7 @@ BOARD_SCHEMA = """quote_id bigint, game_id bigint, player_id bigint, market stri
 def one_prop(spark, *quotes, player=1):
     """A board of quotes given as book, line and odds, each a minute newer than the one before."""
     rows = [(n, 1, player, "steals", datetime(2025, 9, 1, 12, n), *quote) for n, quote in enumerate(quotes)]
-    return spark.createDataFrame(rows, BOARD_SCHEMA)
+    return small_table(spark, rows, BOARD_SCHEMA)
 
 
 def test_a_withdrawn_price_is_not_the_best_and_equal_prices_go_to_the_first(spark):
