@@ -23,20 +23,15 @@ from hoopline.sources.workspace import cached, materialize
 
 def dispersion_by_player(logs: DataFrame, stats: Sequence[str] = COUNT_STATS) -> DataFrame:
     """Per player and stat, variance over mean in the games played. It is near 1 for Poisson counts."""
-    summaries = [
-        f"struct('{stat}', count({value}), avg({value}), var_samp({value}), avg(int({value} = 0)))"
-        for stat, value in zip(stats, map(quoted, stats))
-    ]
-    return (
-        logs.where("player_id IS NOT NULL AND minutes > 0")
-        .groupBy("player_id")
-        .agg(*named(stats=f"array({', '.join(summaries)})"))
-        .selectExpr("player_id", "inline(stats) AS (stat, games, stat_mean, stat_variance, zero_share)")
-        .where("games >= 2")
-        .selectExpr(
-            "* EXCEPT (zero_share)", "if(stat_mean > 0, stat_variance / stat_mean, NULL) AS dispersion", "zero_share"
-        )
+    summary = named(
+        games="count(value)",
+        stat_mean="avg(value)",
+        stat_variance="var_samp(value)",
+        dispersion="if(avg(value) > 0, var_samp(value) / avg(value), NULL)",
+        zero_share="avg(int(value = 0))",
     )
+    values = logs.where("player_id IS NOT NULL AND minutes > 0").unpivot("player_id", list(stats), "stat", "value")
+    return values.groupBy("player_id", "stat").agg(*summary).where("games >= 2")
 
 
 def observed_and_expected_totals(logs: DataFrame, target: str = DEFAULT_TARGET, highest: int = 40) -> DataFrame:
@@ -82,22 +77,19 @@ def distribution_shift(rows: DataFrame, columns: Sequence[str], is_new: str) ->
     Rows for which the SQL condition ``is_new`` is null are left out. The distance is read off running
     counts of the distinct values, rounded to nine decimals.
     """
-    values = ", ".join(f"'{name}', double({quoted(name)})" for name in columns)
-    sums = {}
-    for group in ("old", "new"):
-        sums |= {group: f"sum({group})", f"{group}_sum": f"sum({group} * exact)"}
     counts = (
-        rows.selectExpr(f"{is_new} AS is_new", f"stack({len(columns)}, {values}) AS (feature, exact)")
+        derive(rows, is_new=is_new)
+        .unpivot("is_new", list(columns), "feature", "exact")
         .groupBy("feature", "exact")
         .agg(*named(old="count_if(NOT is_new)", new="count_if(is_new)"))
         .groupBy("feature", *named(value="round(exact, 9)"))
-        .agg(*named(sums))
+        .agg(*named(old="sum(old)", new="sum(new)", old_sum="sum(old * exact)", new_sum="sum(new * exact)"))
     )
     history = History(earlier={"old_below": "old", "new_below": "new"}, overall={"old_all": "old", "new_all": "new"})
     gap = "abs(try_divide(old_below + old, old_all) - try_divide(new_below + new, new_all))"
     gaps = derive(with_history(materialize(counts), ["feature"], ["value"], history), gap=gap)
-    names = ", ".join(f"'{name}'" for name in columns)
-    every_column = rows.sparkSession.sql(f"SELECT explode(array({names})) AS feature, 0L AS old, 0L AS new")
+    no_rows = [(name, 0, 0) for name in columns]
+    every_column = small_table(rows.sparkSession, no_rows, "feature string, old int, new int")
     return (
         gaps.unionByName(every_column, allowMissingColumns=True)
         .groupBy("feature")

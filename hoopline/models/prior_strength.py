@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from hoopline.config import COUNT_STATS, MIN_HISTORY_GAMES
-from hoopline.functions.columns import derive, named, quoted
+from hoopline.functions.columns import derive, named
 from hoopline.functions.distributions import digamma, log_gamma
 from hoopline.operators.careers import number_games
 from hoopline.sources.tables import small_table
@@ -32,11 +32,10 @@ def fit_prior_strength(logs: DataFrame, stats: Sequence[str] = COUNT_STATS) -> D
     Players with the same number of games and total are counted together. A coarse grid finds the highest
     peak for all stats at once, and finer grids close in on the point where its slope is zero.
     """
-    values = ", ".join(f"'{stat}', {quoted(stat)}" for stat in stats)
     records = materialize(
         number_games(logs.where("player_id IS NOT NULL"))
         .where(f"games_played_entering >= {MIN_HISTORY_GAMES}")
-        .selectExpr("player_id", f"stack({len(stats)}, {values}) AS (stat, value)")
+        .unpivot("player_id", list(stats), "stat", "value")
         .where("value >= 0")
         .groupBy("player_id", "stat")
         .agg(*named(games="count(*)", total="sum(double(value))"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hoopline.config import COUNT_STATS, DEFAULT_TARGET, MIN_HISTORY_GAMES
-from hoopline.functions.columns import derive, named, quoted
+from hoopline.functions.columns import derive, named
 from hoopline.models.shrinkage import DEFAULT_WEIGHT, ShrinkageFamily
 from hoopline.operators.careers import number_games
 from hoopline.operators.skew import lookup
@@ -29,10 +29,7 @@ _MODEL_KEYS = ["target_stat", "min_history_games"]
 
 def games_by_stat(logs: DataFrame, stats: Sequence[str]) -> DataFrame:
     """Numbered games with one row per ``target_stat`` and its ``value``. Careers are ordered only once."""
-    values = ", ".join(f"'{stat}', {quoted(stat)}" for stat in stats)
-    return number_games(logs).selectExpr(
-        "player_id", "games_played_entering", f"stack({len(stats)}, {values}) AS (target_stat, value)"
-    )
+    return number_games(logs).unpivot(["player_id", "games_played_entering"], list(stats), "target_stat", "value")
 
 
 def fit_per_stat(logs: DataFrame, stats: Sequence[str]) -> ShrinkageFamily:

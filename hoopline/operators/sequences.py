@@ -26,26 +26,30 @@ _BLOCKS_PER_SHUFFLE_PARTITION = 4
 
 @dataclass(frozen=True)
 class Lookback:
-    """A window function that reads no further back than ``depth`` rows."""
+    """A window function of ``column``, written as ``{}``, that reads no further back than ``depth`` rows."""
 
-    function: str
+    column: str
     depth: int
+    function: str
     frame: str = ""
 
+    def over(self, window: str) -> str:
+        return f"{self.function.format(quoted(self.column))} OVER ({window} {self.frame})"
+
 
-def previous(column: str, steps: int = 1) -> Lookback:
-    """The column's value ``steps`` rows earlier."""
-    return Lookback(f"lag({quoted(column)}, {steps})", steps)
+def previous(column: str) -> Lookback:
+    """The column's value in the row just before."""
+    return Lookback(column, 1, "lag({})")
 
 
 def trailing_mean(column: str, rows: int) -> Lookback:
     """The mean of the non-null values in the up to ``rows`` rows just before."""
-    return Lookback(f"avg(double({quoted(column)}))", rows, f"ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING")
+    return Lookback(column, rows, "avg(double({}))", f"ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING")
 
 
 def trail(column: str, rows: int) -> Lookback:
     """The non-null values of the up to ``rows`` rows just before and of the row itself, oldest first."""
-    return Lookback(f"collect_list({quoted(column)})", rows, f"ROWS BETWEEN {rows} PRECEDING AND CURRENT ROW")
+    return Lookback(column, rows, "collect_list({})", f"ROWS BETWEEN {rows} PRECEDING AND CURRENT ROW")
 
 
 @dataclass(frozen=True)
@@ -103,14 +107,13 @@ def _running(history: History, window: str) -> dict[str, str]:
     return {history.position: f"row_number() OVER ({window}) - 1L", **_earlier_sums(history.earlier, window)}
 
 
-def _lookbacks(history: History, window: str) -> dict[str, str]:
-    return {name: f"{back.function} OVER ({window} {back.frame})" for name, back in history.recent.items()}
-
-
 def _in_one_window(rows: DataFrame, keys: Sequence[str], order: Sequence[str], history: History) -> DataFrame:
+    """One shuffle and one sort. Only a lookback on one of the new totals needs a second pass over the rows."""
     window = _window(keys, order)
-    totalled = derive(rows, _running(history, window) | _overall_sums(history.overall, window))
-    return derive(totalled, _lookbacks(history, window))
+    totals = _running(history, window) | _overall_sums(history.overall, window)
+    on_rows = {name: back.over(window) for name, back in history.recent.items() if back.column not in totals}
+    on_totals = {name: back.over(window) for name, back in history.recent.items() if back.column in totals}
+    return derive(derive(rows, totals | on_rows), on_totals)
 
 
 def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int) -> DataFrame:
@@ -155,5 +158,6 @@ def _look_back_across_blocks(rows: DataFrame, keys: Sequence[str], history: Hist
     position = quoted(history.position)
     own_run = f"{position} div {size}"
     runs = derive(rows, _run=f"explode(sequence({own_run}, ({position} + {depth}) div {size}))")
-    looked_back = derive(runs, _lookbacks(history, _window([*keys, "_run"], [history.position])))
+    window = _window([*keys, "_run"], [history.position])
+    looked_back = derive(runs, {name: back.over(window) for name, back in history.recent.items()})
     return looked_back.where(f"_run = {own_run}").drop("_run")

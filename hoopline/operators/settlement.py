@@ -48,14 +48,13 @@ def with_hit_counts(
     """Add how many of the player's recent games, and of all their games, ended over, on and under the line."""
     recent, axis = f"last{recent_games}", ["player_id", "market", "line"]
     periods = [recent, "career"]
-    values = ", ".join(f"'{stat}', double({quoted(stat)})" for stat in stats)
-    games = number_games_from_latest(logs.where("player_id IS NOT NULL")).selectExpr(
-        "player_id",
-        f"stack({len(stats)}, {values}) AS (market, line)",
-        f"int(games_ago <= {recent_games}) AS {recent}",
-        "1 AS career",
+    results = (
+        number_games_from_latest(logs.where("player_id IS NOT NULL"))
+        .unpivot(["player_id", "games_ago"], list(stats), "market", "value")
+        .where("value IS NOT NULL")
     )
-    tallies = tally(games.where("line IS NOT NULL"), quotes, axis, periods)
+    games = derive(results, {recent: f"int(games_ago <= {recent_games})"}, career="1", line="double(value)")
+    tallies = tally(games, quotes, axis, periods)
     counts = {}
     for period in periods:
         total = f"sum({period}) OVER (PARTITION BY player_id, market)"

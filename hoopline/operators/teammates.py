@@ -16,6 +16,9 @@ ROSTER = ["game_id", "team"]
 # A roster with more players than any real team is a placeholder game or team, and is never paired up whole.
 MAX_ROSTER = 32
 
+_STINT = ["team", "player_id"]
+_MEASURES = ["games", "points", "minutes"]
+
 
 def appearances(logs: DataFrame, *columns: str) -> DataFrame:
     """The latest box score of each game in which a player took the court for a known team."""
@@ -75,39 +78,11 @@ def absence_splits(logs: DataFrame, min_games: int = 3, max_roster: int = MAX_RO
     read off running sums, less the shared games.
     """
     played = materialize(dated_games(appearances(logs, "game_date")))
-    spans = played.groupBy("team", "player_id").agg(*named(first_day="min(game_date)", last_day="max(game_date)"))
-    measures = ["games", "points", "minutes"]
-
-    def seen_by(own: str, other: str) -> str:
-        game, span = f"{own}.game_date, {own}.points, {own}.minutes", f"{other}.first_day, {other}.last_day"
-        return f"player_{own}, player_{other}, {game}, {span}"
-
-    together = materialize(
-        shared_games(lookup(played, spans, ["team", "player_id"]), min_games, max_roster)
-        .selectExpr(
-            "team",
-            f"stack(2, {seen_by('a', 'b')}, {seen_by('b', 'a')})"
-            " AS (player_id, teammate_id, game_date, points, minutes, first_day, last_day)",
-        )
-        .where("game_date BETWEEN first_day AND last_day")
-        .groupBy("team", "player_id", "teammate_id", "first_day", *named(day_after="last_day + 1"))
-        .agg(*named(games="count(*)", points="sum(points)", minutes="sum(minutes)"))
-        .where(f"games >= {min_games}")
-    )
-
-    stint = ["team", "player_id"]
-    span_ends = together.selectExpr(*stint, "explode(array(first_day, day_after)) AS game_date")
-    days = tally(derive(played, games="1"), span_ends, [*stint, "game_date"], measures)
-    running = with_totals_before(days, stint, "game_date", measures).where("asked")
-    totals = ", ".join(f"{name}_before AS {name}" for name in measures)
-    for day in ("first_day", "day_after"):
-        at_day = running.selectExpr(*stint, f"game_date AS {day}", f"struct({totals}) AS before_{day}")
-        together = lookup(together, at_day, [*stint, day])
-    apart = derive(
-        together, {f"{name}_apart": f"before_day_after.{name} - before_first_day.{name} - {name}" for name in measures}
-    )
-    return apart.where(f"games_apart >= {min_games}").selectExpr(
-        *stint,
+    together = materialize(_totals_together(played, min_games, max_roster))
+    apart = {f"{name}_apart": f"before_day_after.{name} - before_first_day.{name} - {name}" for name in _MEASURES}
+    splits = derive(_with_totals_at_span_ends(together, played), apart)
+    return splits.where(f"games_apart >= {min_games}").selectExpr(
+        *_STINT,
         "teammate_id",
         "games AS games_with",
         "games_apart AS games_without",
@@ -116,3 +91,33 @@ def absence_splits(logs: DataFrame, min_games: int = 3, max_roster: int = MAX_RO
         "minutes / games AS minutes_with",
         "minutes_apart / games_apart AS minutes_without",
     )
+
+
+def _totals_together(played: DataFrame, min_games: int, max_roster: int) -> DataFrame:
+    """Per team, player and teammate: the teammate's span, and the player's totals in shared games within it."""
+
+    def seen_by(own: str, other: str) -> str:
+        return f"""struct(player_{own} AS player_id, player_{other} AS teammate_id,
+            {own}.game_date, {own}.points, {own}.minutes, {other}.first_day, {other}.day_after)"""
+
+    spans = played.groupBy(*_STINT).agg(*named(first_day="min(game_date)", day_after="max(game_date) + 1"))
+    return (
+        shared_games(lookup(played, spans, _STINT), min_games, max_roster)
+        .selectExpr("team", f"inline(array({seen_by('a', 'b')}, {seen_by('b', 'a')}))")
+        .where("game_date >= first_day AND game_date < day_after")
+        .groupBy(*_STINT, "teammate_id", "first_day", "day_after")
+        .agg(*named(games="count(*)", points="sum(points)", minutes="sum(minutes)"))
+        .where(f"games >= {min_games}")
+    )
+
+
+def _with_totals_at_span_ends(pairs: DataFrame, played: DataFrame) -> DataFrame:
+    """Add the player's totals for the team as structs ``before_first_day`` and ``before_day_after``."""
+    span_ends = pairs.selectExpr(*_STINT, "explode(array(first_day, day_after)) AS game_date")
+    days = tally(derive(played, games="1"), span_ends, [*_STINT, "game_date"], _MEASURES)
+    running = with_totals_before(days, _STINT, "game_date", _MEASURES).where("asked")
+    totals = ", ".join(f"{name}_before AS {name}" for name in _MEASURES)
+    for day in ("first_day", "day_after"):
+        at_day = running.selectExpr(*_STINT, f"game_date AS {day}", f"struct({totals}) AS before_{day}")
+        pairs = lookup(pairs, at_day, [*_STINT, day])
+    return pairs

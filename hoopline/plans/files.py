@@ -38,8 +38,9 @@ def score_csv_files(
     Each input is parsed once and kept, since CSV is slow to read again. Board columns that scoring does
     not use pass through as text. Inputs are checked before the output of an earlier run is replaced.
     """
+    logs = _read_csv_logs(spark, logs_path, config)
     board = materialize(read_csv(spark, board_path, BOARD_COLUMNS))
-    scorer = PropScorer.fit(_read_csv_logs(spark, logs_path, config), config)
+    scorer = PropScorer.fit(logs, config)
     if scorer.next_game_features.where("last_game_date IS NOT NULL").isEmpty():
         logger.warning("no game_date in %s could be read as a date; set the date format", logs_path)
     quotes = with_numbers(board, [*PRICE_COLUMNS, *(config.feature_columns or ())])

@@ -46,11 +46,9 @@ def _read_alike(spark: SparkSession, header: str, files: Sequence[str]) -> DataF
 
 def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
     """Each distinct header line with its files. The result is no larger than Spark's own file listing."""
-    lines = spark.read.text(path, lineSep="\n").where(
-        r"_metadata.file_block_start = 0 AND value NOT IN ('', '\r')"
-    )
-    # One task reads the first block of a file from its start, so the first line it sees is the header.
-    headers = lines.groupBy(F.expr("_metadata.file_path AS file")).agg(F.first("value").alias("header"))
+    first_blocks = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    lines = first_blocks.selectExpr("_metadata.file_path AS file", "monotonically_increasing_id() AS place", "value")
+    headers = lines.where(r"value NOT IN ('', '\r')").groupBy("file").agg(F.min_by("value", "place").alias("header"))
     layouts = headers.groupBy("header").agg(F.collect_list("file")).collect()
     return sorted(((header, sorted(map(unquote, files))) for header, files in layouts), key=lambda pair: pair[1])
 

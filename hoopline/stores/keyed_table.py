@@ -13,6 +13,8 @@ from hoopline.functions.columns import derive
 from hoopline.operators.skew import lookup
 from hoopline.sources.filesystem import create_marker, list_names
 
+_MAX_PUSHED_VALUES = 1000
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -22,11 +24,15 @@ class KeyedTable:
     ``commits/``. Readers follow ``commits/`` alone, so a stop midway leaves the last complete table.
     After ``compact_after`` upserts the changes are folded into a new snapshot. Nothing is ever deleted
     or overwritten. A table has one writer at a time.
+
+    With ``cluster_by``, new snapshots are sorted by that column, so that ``rows_matching`` can skip the
+    files of all the values that a batch does not mention.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
+    cluster_by: str | None = None
     compact_after: int = 16
 
     def version(self) -> int | None:
@@ -56,7 +62,12 @@ class KeyedTable:
         """The stored rows that agree with a row of ``wanted`` in ``columns``; ``None`` for a new table."""
         if self.version() is None:
             return None
-        return lookup(self.read(), wanted.select(*columns).distinct(), columns, "left_semi", match_nulls=True)
+        stored = self.read()
+        if self.cluster_by in columns:
+            values = [row[0] for row in wanted.select(self.cluster_by).distinct().take(_MAX_PUSHED_VALUES + 1)]
+            if len(values) <= _MAX_PUSHED_VALUES and None not in values:
+                stored = stored.where(F.col(self.cluster_by).isin(values))
+        return lookup(stored, wanted.select(*columns).distinct(), columns, "left_semi", match_nulls=True)
 
     def upsert(self, rows: DataFrame, version: int, delete_where: str = "false") -> None:
         """Replace all stored rows of each key in ``rows`` by its one new row, or by none if it is deleted.
@@ -70,7 +81,8 @@ class KeyedTable:
         elif version > _version_of(live[-1]):
             self._commit(derive(rows, _version=f"bigint({version})", _deleted=delete_where), version, "changes")
             if len(live) >= self.compact_after:
-                self._commit(self.read(), version, "snapshot")
+                merged = self.read()
+                self._commit(merged.orderBy(self.cluster_by) if self.cluster_by else merged, version, "snapshot")
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, for a retention job to clear while no writer runs."""

@@ -32,7 +32,7 @@ from hoopline.operators.skew import lookup
 from hoopline.scorer import PropScorer
 from hoopline.sources.workspace import materialize
 from hoopline.stores.keyed_table import KeyedTable
-from hoopline.streaming.runner import start_stream
+from hoopline.streaming.runner import start_stream, upsert_updates
 
 _IN_A_SERIES = f"{HAS_PROP_AND_BOOK} AND quoted_at IS NOT NULL"
 
@@ -74,7 +74,7 @@ class CurrentBoard:
             .agg(*named(latest=f"max(struct(quoted_at, quote_id, {', '.join(PRICE_COLUMNS)}))"))
             .selectExpr(*PROP_AT_BOOK, *(f"latest.{name}" for name in ("quote_id", *PRICE_COLUMNS, "quoted_at")))
         )
-        return start_stream(latest, self.board.upsert, self._folder, interval, output_mode="update")
+        return upsert_updates(latest, self.board, self._folder, interval)
 
 
 class FeedActivity:
@@ -101,7 +101,7 @@ class FeedActivity:
         )
         unseen = narrow.mapInArrow(_without_nearby_copies, narrow.schema).dropDuplicates(["quote_id"])
         hourly = unseen.groupBy(*self.hours.keys).agg(*figures)
-        return start_stream(hourly, self.hours.upsert, self._folder, interval, output_mode="update")
+        return upsert_updates(hourly, self.hours, self._folder, interval)
 
 
 def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,8 +118,8 @@ class LineMoves:
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_change: float = 1.0) -> None:
-        self.moves = KeyedTable(spark, f"{folder}/moves", ["quote_id"])
-        self._series = KeyedTable(spark, f"{folder}/series", ["quote_id"])
+        self.moves = KeyedTable(spark, f"{folder}/moves", ["quote_id"], cluster_by="game_id")
+        self._series = KeyedTable(spark, f"{folder}/series", ["quote_id"], cluster_by="game_id")
         self._folder = folder
         self._is_move = f"coalesce(abs(line_change) >= {sql_double(min_change)}, false)"
 

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hoopline.stores.keyed_table import KeyedTable
+
 
 def start_stream(
     stream: DataFrame,
@@ -29,3 +31,16 @@ def start_stream(
         .foreachBatch(apply_batch)
         .start()
     )
+
+
+def upsert_updates(aggregate: DataFrame, table: KeyedTable, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Keep ``table`` equal to a streaming aggregate by upserting the groups that each batch changes."""
+
+    def apply_batch(updates: DataFrame, number: int) -> None:
+        if table.has_applied(number):
+            # Spark commits the aggregate's state only for a batch that has been read to its end.
+            updates.write.format("noop").mode("append").save()
+        else:
+            table.upsert(updates, number)
+
+    return start_stream(aggregate, apply_batch, folder, interval, output_mode="update")

@@ -27,8 +27,8 @@ class LiveSettlement:
     """
 
     def __init__(self, spark: SparkSession, folder: str, stat: str = DEFAULT_TARGET) -> None:
-        self.outcomes = KeyedTable(spark, f"{folder}/outcomes", ["quote_id"])
-        self._box_scores = KeyedTable(spark, f"{folder}/box_scores", PLAYER_GAME)
+        self.outcomes = KeyedTable(spark, f"{folder}/outcomes", ["quote_id"], cluster_by="game_id")
+        self._box_scores = KeyedTable(spark, f"{folder}/box_scores", PLAYER_GAME, cluster_by="game_id")
         self._folder = folder
         self._stat = stat
 

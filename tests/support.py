@@ -77,14 +77,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 
 
 @contextmanager
-def stop_at_commit(number: int) -> Iterator[None]:
-    """Stop a job after it has written the rows of its ``number``-th commit, but before it records them."""
+def stop_at_commit(number: int, recorded: bool = False) -> Iterator[None]:
+    """Stop a job once it has written the rows of its ``number``-th commit, before or after it records them."""
     commits, record = itertools.count(1), keyed_table.create_marker
 
     def record_or_stop(spark: SparkSession, location: str) -> None:
-        if next(commits) == number:
+        stops = next(commits) == number
+        if recorded or not stops:
+            record(spark, location)
+        if stops:
             raise InterruptedError("stopped for the test")
-        record(spark, location)
 
     with patch.object(keyed_table, "create_marker", record_or_stop):
         yield

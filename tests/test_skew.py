@@ -34,7 +34,7 @@ def test_split_groups_give_the_same_history_in_smaller_tasks(spark, lopsided):
     history = History(
         earlier={"sum_before": "value"},
         overall={"size": "1"},
-        recent={"two_back": previous("value", 2), "long_mean": trailing_mean("value", 70)},
+        recent={"last": previous("value"), "last_sum": previous("sum_before"), "mean": trailing_mean("value", 70)},
     )
     whole = with_history(lopsided, ["key"], ["moment"], history).toArrow()
     with session_settings(spark, {MAX_GROUP_ROWS_SETTING: 50, **UNMERGED_PARTITIONS}):

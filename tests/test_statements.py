@@ -1,21 +1,41 @@
-"""Every job with a SQL statement returns just what that statement does."""
+"""Every job with a SQL statement returns just what that statement does.
+
+Each job runs on the ordinary tables, and on the awkward ones with groups of over 100 rows being split.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from hoopline.operators.skew import DEFAULT_MAX_GROUP_ROWS, MAX_GROUP_ROWS_SETTING
 from tests.statements import STATEMENTS
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, session_settings
 
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+MAX_GROUP_ROWS = {"data_dir": DEFAULT_MAX_GROUP_ROWS, "awkward_dir": 100}
 
 
-@each_job
-def test_on_ordinary_data(spark, data_dir, job):
-    result = job(spark, data_dir)
-    assert_same_rows(result, run_sql(data_dir, STATEMENTS[job]))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+@pytest.fixture(scope="module", params=MAX_GROUP_ROWS)
+def folder(request, spark):
+    with session_settings(spark, {MAX_GROUP_ROWS_SETTING: MAX_GROUP_ROWS[request.param]}):
+        yield request.getfixturevalue(request.param)
+
 
+@pytest.fixture(scope="module")
+def runs(request, spark, folder):
+    """The rows and plans of the selected jobs. One small job leaves most cores idle, so four run at once."""
 
-@each_job
-def test_on_awkward_data_with_oversized_groups(spark, awkward_dir, small_groups, job):
-    assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[job]))
+    def run(job):
+        result = job(spark, folder)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(run, job) for job in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_matches_its_statement(runs, folder, job):
+    rows, plan = runs[job].result()
+    assert_same_rows(rows, run_sql(folder, STATEMENTS[job]))
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]

@@ -12,7 +12,7 @@ from hoopline.sources.tables import read_table
 from hoopline.stores.feature_store import FeatureStore
 from hoopline.stores.keyed_table import KeyedTable
 from hoopline.stores.log_store import LogStore
-from tests.support import assert_same_rows, run_sql, stop_at_commit
+from tests.support import assert_same_rows, executed_plan, run_sql, stop_at_commit
 
 
 def test_upserts_deletes_replays_and_compaction(spark, tmp_path):
@@ -33,6 +33,16 @@ def test_upserts_deletes_replays_and_compaction(spark, tmp_path):
     assert upsert(12, (4, "g")) == ["d", "f", "g"]
 
 
+def test_a_clustered_table_pushes_the_wanted_values_into_its_scan(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], cluster_by="game", compact_after=1)
+    for version in range(2):
+        table.upsert(spark.range(version, 6000, 2).selectExpr("id", "id % 2000 AS game"), version)
+
+    few = table.rows_matching(spark.range(5, 7).toDF("game"), ["game"])
+    assert "In(game, [" in executed_plan(few) and few.count() == 6
+    assert table.rows_matching(spark.range(1500).toDF("game"), ["game"]).count() == 4500
+
+
 def test_corrections_may_come_in_any_batches_and_again(spark, awkward_dir, tmp_path):
     corrections = read_table(spark, awkward_dir, "stat_corrections")
     batches = [corrections.where(F.pmod(F.xxhash64("correction_id"), F.lit(3)) == part) for part in range(3)]

@@ -24,7 +24,7 @@ PARTS = 3
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_shuffled_batches_with_a_stop(spark, awkward_dir, tmp_path, job, feeds, tables_written):
+def test_shuffled_batches_with_stops_around_a_commit(spark, awkward_dir, tmp_path, job, feeds, tables_written):
     """The awkward tables are shuffled, so every part holds late rows and copies of rows in other parts."""
     arrived, kept = tmp_path / "arrived", str(tmp_path / "kept")
 
@@ -40,7 +40,8 @@ def test_shuffled_batches_with_a_stop(spark, awkward_dir, tmp_path, job, feeds,
     for part in range(PARTS):
         for feed in feeds:
             deliver(feed, part)
-        if part == 1:
-            with stop_at_commit(tables_written), pytest.raises(StreamingQueryException, match="stopped for the test"):
+        if part > 0:
+            stop = stop_at_commit(tables_written, recorded=part == 2)
+            with stop, pytest.raises(StreamingQueryException, match="stopped for the test"):
                 job(spark, str(arrived), kept)
         assert_same_rows(job(spark, str(arrived), kept), run_sql(arrived, STATEMENTS[job]))
