@@ -40,7 +40,13 @@ def opening_bets(history: DataFrame, logs: DataFrame) -> DataFrame:
         *PROP_AT_BOOK, "opening.*", "closing.line AS close_line"
     )
     prefers_under = "ev_over IS NULL OR round(ev_under, 9) > round(ev_over, 9)"
-    sided = derive(_priced_and_settled(openers, logs), side=f"if({prefers_under}, 'under', 'over')")
+    over, under = (
+        f"struct('{side}' AS side, {side}_odds AS odds, ev_{side} AS ev, profit_{side} AS profit)"
+        for side in ("over", "under")
+    )
+    # Choosing through a generator also keeps Spark from copying the pricing formula into the filter below.
+    better_side = f"inline(array(if({prefers_under}, {under}, {over})))"
+    sided = _priced_and_settled(openers, logs).selectExpr("*", better_side)
     ledger = sided.selectExpr(
         "quote_id",
         "game_id",
@@ -49,11 +55,11 @@ def opening_bets(history: DataFrame, logs: DataFrame) -> DataFrame:
         "game_day",
         "side",
         "line",
-        "if(side = 'over', over_odds, under_odds) AS odds",
+        "odds",
         "edge_to_line",
-        "if(side = 'over', ev_over, ev_under) AS ev",
+        "ev",
         "if(outcome IN ('push', 'void'), outcome, if(outcome = side, 'win', 'loss')) AS bet_result",
-        "if(side = 'over', profit_over, profit_under) AS profit",
+        "profit",
         "if(side = 'over', close_line - line, line - close_line) AS line_gain",
     )
     return ledger.where(HAS_VALUE)

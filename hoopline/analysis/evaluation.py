@@ -63,7 +63,7 @@ def window_errors(logs: DataFrame, stats: Sequence[str], longest: int = 20) -> D
         return f"(element_at({running}, -1) - {running}[greatest(size({running}) - 1 - {games}, 0)])"
 
     tests = (
-        number_games(logs, History(earlier=earlier, recent=recent))
+        number_games(logs, History(earlier=earlier, then=History(recent=recent)))
         .where(f"games_played_entering >= {MIN_HISTORY_GAMES}")
         .selectExpr(f"stack({len(stats)}, {', '.join(per_stat)}) AS (stat, actual, sums, counts)")
         .where(f"actual IS NOT NULL AND {over_last('1', 'counts')} = 1")

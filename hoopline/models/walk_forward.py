@@ -5,47 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hoopline.config import ScoringConfig
-from hoopline.functions.columns import derive, quoted, sql_double
+from hoopline.functions.columns import derive, named, quoted, sql_double
 from hoopline.models.shrinkage import shrunk_rate
-from hoopline.operators.careers import check_logs, dated_games, number_games
-from hoopline.operators.cumulative import tally, with_totals_before
+from hoopline.operators.careers import check_logs, dated_games, game_order
+from hoopline.operators.cumulative import with_totals_before
+from hoopline.operators.sequences import History, with_history
 from hoopline.operators.skew import lookup
 from hoopline.sources.workspace import materialize
 
-_TOTALS = ("games", "target_sum", "target_count")
-
 
 def project_as_of(rows: DataFrame, logs: DataFrame, day: str, config: ScoringConfig = ScoringConfig()) -> DataFrame:
     """Add ``league_mean`` and ``projected_mean`` from only the games dated before each row's ``day``.
 
-    The model is made of sums, so its state on any day is a running total per player and one for the
-    league, each over one row per calendar day. Rows from before the first training game are left out.
+    The model is made of sums, so its state on any day is a running total per player, and one for the league
+    over one row per calendar day. Rows from before the first training game are left out.
     """
     check_logs(logs, config.target)
-    target, axis = quoted(config.target), ["player_id", day]
-    training = (
-        number_games(dated_games(logs), tie_breakers=config.tie_breakers)
-        .where(f"games_played_entering >= {config.min_history_games}")
-        .selectExpr(
-            "player_id",
-            f"game_date AS {day}",
-            "1 AS games",
-            f"double({target}) AS target_sum",
-            f"int({target} IS NOT NULL) AS target_count",
-        )
-    )
-    player_days = materialize(tally(training, rows, axis, _TOTALS))
-    league_days = player_days.groupBy(day).sum(*_TOTALS).toDF(day, *_TOTALS)
+    asked_days = rows.selectExpr("player_id", f"{day} AS game_date").distinct()
+    totals = materialize(_training_totals(asked_days, logs, config)).withColumnRenamed("game_date", day)
+
+    own = totals.selectExpr("player_id", day, "own_games AS _games", "own_sum AS _total")
+    league_days = totals.groupBy(day).agg(*named(day_sum="sum(day_sum)", day_count="sum(day_count)"))
     league = (
-        with_totals_before(league_days, [], day, _TOTALS)
-        .where("target_count_before > 0")
-        .selectExpr(day, "target_sum_before / target_count_before AS league_mean")
-    )
-    own = (
-        with_totals_before(player_days, ["player_id"], day, _TOTALS)
-        .where("asked")
-        .selectExpr(*axis, "games_before AS _games", "target_sum_before AS _total")
+        with_totals_before(league_days, [], day, ["day_sum", "day_count"])
+        .where("day_count_before > 0")
+        .selectExpr(day, "day_sum_before / day_count_before AS league_mean")
     )
     rate = shrunk_rate(sql_double(config.shrinkage_games), games="_games", total="_total")
-    with_totals = lookup(lookup(rows, own, axis), league, [day], "inner")
+    with_totals = lookup(lookup(rows, own, ["player_id", day]), league, [day], "inner")
     return derive(with_totals, projected_mean=rate).drop("_games", "_total")
+
+
+def _training_totals(asked_days: DataFrame, logs: DataFrame, config: ScoringConfig) -> DataFrame:
+    """A player's training totals before each asked day and, under a null player, everyone's on each day.
+
+    An asked day joins the player's career as an empty row ahead of that day's games, so the logs are
+    shuffled once and only these totals come out.
+    """
+    games = derive(dated_games(logs), is_game="1")
+    events = games.unionByName(derive(asked_days, is_game="0"), allowMissingColumns=True)
+    _, *tie_breakers = game_order(logs, config.tie_breakers)
+    trains = f"games_before >= {config.min_history_games}"
+    value = f"if({trains}, double({quoted(config.target)}), NULL)"
+    history = History(
+        earlier={"games_before": "is_game"},
+        then=History(earlier={"own_games": f"if({trains}, is_game, 0)", "own_sum": value}),
+    )
+    timeline = with_history(events, ["player_id"], ["game_date", "is_game", *tie_breakers], history, sized_like=logs)
+    return timeline.groupBy(*named(player_id="if(is_game = 0, player_id, NULL)"), "game_date").agg(
+        *named(own_games="max(own_games)", own_sum="max(own_sum)", day_sum=f"sum({value})", day_count=f"count({value})")
+    )

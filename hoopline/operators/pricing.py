@@ -27,10 +27,11 @@ def with_outcome_probabilities(quotes: DataFrame, cdf: Callable[[str], str] = _p
     The count is Poisson with ``projected_mean``, unless another ``cdf`` is given. Only a whole line can
     push, so other lines evaluate the distribution once.
     """
-    below = derive(quotes, prob_under=f"if({FINITE_LINE}, {cdf('ceil(line) - 1D')}, NULL)")
-    whole = f"{FINITE_LINE} AND line = rint(line)"
-    at_most = derive(below, _at_most=f"if({whole}, {cdf('line')}, prob_under)")
-    return derive(at_most, prob_push="_at_most - prob_under", prob_over="1 - _at_most").drop("_at_most")
+    below_and_at = f"if({FINITE_LINE}, array_distinct(array(ceil(line) - 1D, floor(line))), NULL)"
+    cumulative = derive(quotes, _at_most=f"transform({below_and_at}, _count -> {cdf('_count')})")
+    under, not_over = "element_at(_at_most, 1)", "element_at(_at_most, -1)"
+    chances = derive(cumulative, prob_under=under, prob_push=f"{not_over} - {under}", prob_over=f"1 - {not_over}")
+    return chances.drop("_at_most")
 
 
 def with_edge(quotes: DataFrame) -> DataFrame:

@@ -60,13 +60,15 @@ class History:
         position: Name of the number of earlier rows.
         earlier: SQL expressions to sum over all earlier rows; 0 if there is nothing to sum.
         overall: SQL expressions to sum over the whole group.
-        recent: Functions of the last few rows, which may read the columns above.
+        recent: Functions of the last few rows.
+        then: Further columns that build on these, in the same order and without another shuffle.
     """
 
     position: str = "position"
     earlier: Mapping[str, str] = field(default_factory=dict)
     overall: Mapping[str, str] = field(default_factory=dict)
     recent: Mapping[str, Lookback] = field(default_factory=dict)
+    then: History | None = None
 
 
 def with_history(
@@ -83,11 +85,10 @@ def with_history(
     """
     hot = find_hot_keys(rows if sized_like is None else sized_like, keys)
     if hot is None:
-        return _in_one_window(rows, keys, order, history)
-    ordinary = _in_one_window(rows.where(f"NOT {hot.condition}"), keys, order, history)
+        return _in_one_window(rows, _window(keys, order), history)
+    ordinary = _in_one_window(rows.where(f"NOT {hot.condition}"), _window(keys, order), history)
     blocks = _cut_into_blocks(rows.where(hot.condition), keys, order, hot.rows)
-    oversized = _look_back_across_blocks(_total_across_blocks(blocks, keys, order, history), keys, history)
-    return ordinary.unionByName(oversized)
+    return ordinary.unionByName(_across_blocks(blocks, keys, order, history).drop("_block", "_row"))
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:
@@ -107,13 +108,19 @@ def _running(history: History, window: str) -> dict[str, str]:
     return {history.position: f"row_number() OVER ({window}) - 1L", **_earlier_sums(history.earlier, window)}
 
 
-def _in_one_window(rows: DataFrame, keys: Sequence[str], order: Sequence[str], history: History) -> DataFrame:
-    """One shuffle and one sort. Only a lookback on one of the new totals needs a second pass over the rows."""
-    window = _window(keys, order)
-    totals = _running(history, window) | _overall_sums(history.overall, window)
-    on_rows = {name: back.over(window) for name, back in history.recent.items() if back.column not in totals}
-    on_totals = {name: back.over(window) for name, back in history.recent.items() if back.column in totals}
-    return derive(derive(rows, totals | on_rows), on_totals)
+def _lookbacks(history: History, window: str) -> dict[str, str]:
+    return {name: lookback.over(window) for name, lookback in history.recent.items()}
+
+
+def _in_one_window(rows: DataFrame, window: str, history: History) -> DataFrame:
+    columns = _running(history, window) | _overall_sums(history.overall, window) | _lookbacks(history, window)
+    extended = derive(rows, columns)
+    return _in_one_window(extended, window, history.then) if history.then else extended
+
+
+def _across_blocks(blocks: DataFrame, keys: Sequence[str], order: Sequence[str], history: History) -> DataFrame:
+    extended = _look_back_across_blocks(_total_across_blocks(blocks, keys, order, history), keys, history)
+    return _across_blocks(materialize(extended), keys, order, history.then) if history.then else extended
 
 
 def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int) -> DataFrame:
@@ -146,7 +153,7 @@ def _total_across_blocks(
     within = derive(blocks, _running(history, _window(block, [*order, "_row"])))
     joined = lookup(within, offsets, block, match_nulls=True)
     summed = derive(joined, {name: f"{quoted(name)} + {quoted('_offset_' + name)}" for name in carried})
-    return summed.drop("_block", "_row", *(f"_offset_{name}" for name in carried))
+    return summed.drop(*(f"_offset_{name}" for name in carried))
 
 
 def _look_back_across_blocks(rows: DataFrame, keys: Sequence[str], history: History) -> DataFrame:

@@ -44,8 +44,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _in_order(table: pa.Table) -> pa.Table:
-    exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
-    rounded = [pc.round(column, 6) for column in table.columns if pa.types.is_floating(column.type)]
+    flat = [column for column in table.columns if not pa.types.is_nested(column.type)]
+    exact = [column for column in flat if not pa.types.is_floating(column.type)]
+    rounded = [pc.round(column, 6) for column in flat if pa.types.is_floating(column.type)]
     keys = pa.table({str(index): column for index, column in enumerate(exact + rounded)})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 

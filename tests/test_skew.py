@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopline.operators.cumulative import describe_counts
-from hoopline.operators.sequences import History, previous, trailing_mean, with_history
+from hoopline.operators.sequences import History, previous, trail, trailing_mean, with_history
 from hoopline.operators.skew import MAX_GROUP_ROWS_SETTING, find_hot_keys, lookup
 from hoopline.operators.teammates import absence_splits, points_correlations, shared_games
 from hoopline.plans import research_sql
@@ -34,7 +34,8 @@ def test_split_groups_give_the_same_history_in_smaller_tasks(spark, lopsided):
     history = History(
         earlier={"sum_before": "value"},
         overall={"size": "1"},
-        recent={"last": previous("value"), "last_sum": previous("sum_before"), "mean": trailing_mean("value", 70)},
+        recent={"last": previous("value"), "long_mean": trailing_mean("value", 70)},
+        then=History(earlier={"late_sum": "if(position >= 3, value, 0)"}, recent={"sums": trail("sum_before", 2)}),
     )
     whole = with_history(lopsided, ["key"], ["moment"], history).toArrow()
     with session_settings(spark, {MAX_GROUP_ROWS_SETTING: 50, **UNMERGED_PARTITIONS}):
