@@ -40,7 +40,7 @@ def observed_and_expected_totals(logs: DataFrame, target: str = DEFAULT_TARGET,
     ``highest`` stands for that total or more, so both columns have the same sum.
     """
     totals, value = training_aggregates(target), quoted(target)
-    games = derive(number_games(logs), total=f"if({value} >= 0, least({value}, {highest}L), NULL)")
+    games = derive(number_games(logs, [target]), total=f"if({value} >= 0, least({value}, {highest}L), NULL)")
     counts = materialize(games.groupBy("player_id", "total").agg(*named(totals)))
     sums = named({name: f"sum({name})" for name in totals}, counted="sum(if(total IS NULL, 0, games))")
     model = ShrinkageModel.from_totals(counts.groupBy("player_id").agg(*sums))
@@ -110,7 +110,7 @@ def surprise_by_rest_and_venue(
 ) -> DataFrame:
     """By days of rest and home court, how far players score above or below their recent form."""
     history = History(recent={"form": trailing_mean("points", form_games), "previous_date": previous("game_date")})
-    played = number_games(logs.where("player_id IS NOT NULL"), history).dropna(
+    played = number_games(logs.where("player_id IS NOT NULL"), ["game_id", "team", "points"], history).dropna(
         subset=["points", "form", "game_date", "previous_date"]
     )
     situations = named(

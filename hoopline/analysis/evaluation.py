@@ -63,7 +63,7 @@ def window_errors(logs: DataFrame, stats: Sequence[str], longest: int = 20) -> D
         return f"(element_at({running}, -1) - {running}[greatest(size({running}) - 1 - {games}, 0)])"
 
     tests = (
-        number_games(logs, History(earlier=earlier, then=History(recent=recent)))
+        number_games(logs, stats, History(earlier=earlier, then=History(recent=recent)))
         .where(f"games_played_entering >= {MIN_HISTORY_GAMES}")
         .selectExpr(f"stack({len(stats)}, {', '.join(per_stat)}) AS (stat, actual, sums, counts)")
         .where(f"actual IS NOT NULL AND {over_last('1', 'counts')} = 1")
@@ -90,7 +90,7 @@ def shrinkage_errors(
         return f"explode(array({', '.join(f'{value}L' for value in values)}))"
 
     earlier, later = split_by_date(dated_games(logs), holdout_start)
-    training = derive(number_games(earlier), min_history_games=each_of(min_histories))
+    training = derive(number_games(earlier, [DEFAULT_TARGET]), min_history_games=each_of(min_histories))
     models = ShrinkageFamily.fit(training, ["min_history_games"], DEFAULT_TARGET, "min_history_games")
     tests = later.groupBy("player_id", DEFAULT_TARGET).agg(*named(repeats="count(*)")).dropna()
     with_totals = models.with_totals(derive(tests, min_history_games=each_of(min_histories)))

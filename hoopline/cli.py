@@ -7,7 +7,9 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from hoopline.config import DEFAULT_TARGET, MODEL_TYPES, ScoringConfig
@@ -22,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parser.parse_args(argv)
     try:
         options.command(options)
-    except ValueError as problem:
+    except (ValueError, AnalysisException) as problem:
         parser.exit(2, f"hoopline: {problem}\n")
 
 
@@ -54,10 +56,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _job(name: str) -> Callable[..., DataFrame]:
-    try:
-        return pkgutil.resolve_name(f"hoopline.plans.{name}")
-    except (ImportError, AttributeError) as missing:
-        raise argparse.ArgumentTypeError(f"there is no job {name}") from missing
+    with suppress(ImportError, AttributeError):
+        job = pkgutil.resolve_name(f"hoopline.plans.{name}")
+        if inspect.isfunction(job) and "data_dir" in inspect.signature(job).parameters:
+            return job
+    raise argparse.ArgumentTypeError(f"there is no job {name}")
 
 
 def _score(options: argparse.Namespace) -> None:

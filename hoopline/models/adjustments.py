@@ -26,7 +26,7 @@ def project_per_minute(
         played=f"coalesce(sum(double(minutes)) {played}, 0)",
         expected_minutes=f"avg(minutes) FILTER (WHERE games_ago <= {recent_games})",
     )
-    games = number_games_from_latest(logs.where("player_id IS NOT NULL"))
+    games = number_games_from_latest(logs.where("player_id IS NOT NULL"), ["minutes", target])
     players = materialize(games.groupBy("player_id").agg(*totals))
     weight = sql_double(shrinkage_games)
     prior = players.selectExpr(*(f"{weight} * try_divide(sum({name}), sum(games))" for name in ("scored", "played")))
@@ -47,7 +47,8 @@ def project_against_opponents(quotes: DataFrame, logs: DataFrame, target: str =
     """
     check_logs(logs, target)
     totals = training_aggregates(target)
-    matchups = materialize(number_games(logs).groupBy("player_id", "opponent").agg(*named(totals)))
+    games = number_games(logs, ["opponent", target])
+    matchups = materialize(games.groupBy("player_id", "opponent").agg(*named(totals)))
     per_player = matchups.groupBy("player_id").agg(*named({name: f"sum({name})" for name in totals}))
     model = ShrinkageModel.from_totals(materialize(per_player)).checked()
     prior = sql_double(model.shrinkage_games * model.league_mean)

@@ -33,7 +33,7 @@ def fit_prior_strength(logs: DataFrame, stats: Sequence[str] = COUNT_STATS) -> D
     peak for all stats at once, and finer grids close in on the point where its slope is zero.
     """
     records = materialize(
-        number_games(logs.where("player_id IS NOT NULL"))
+        number_games(logs.where("player_id IS NOT NULL"), stats)
         .where(f"games_played_entering >= {MIN_HISTORY_GAMES}")
         .unpivot("player_id", list(stats), "stat", "value")
         .where("value >= 0")

@@ -29,7 +29,8 @@ _MODEL_KEYS = ["target_stat", "min_history_games"]
 
 def games_by_stat(logs: DataFrame, stats: Sequence[str]) -> DataFrame:
     """Numbered games with one row per ``target_stat`` and its ``value``. Careers are ordered only once."""
-    return number_games(logs).unpivot(["player_id", "games_played_entering"], list(stats), "target_stat", "value")
+    games = number_games(logs, stats)
+    return games.unpivot(["player_id", "games_played_entering"], list(stats), "target_stat", "value")
 
 
 def fit_per_stat(logs: DataFrame, stats: Sequence[str]) -> ShrinkageFamily:

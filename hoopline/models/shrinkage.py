@@ -54,7 +54,8 @@ class ShrinkageModel:
     @classmethod
     def fit(cls, logs: DataFrame, config: ScoringConfig = ScoringConfig()) -> ShrinkageModel:
         check_logs(logs, config.target)
-        games = number_games(with_game_dates(logs, config.date_format), tie_breakers=config.tie_breakers)
+        dated = with_game_dates(logs, config.date_format)
+        games = number_games(dated, [config.target], tie_breakers=config.tie_breakers)
         aggregates = named(training_aggregates(config.target, config.min_history_games))
         totals = materialize(games.groupBy("player_id").agg(*aggregates))
         return cls.from_totals(totals, config.shrinkage_games).checked()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, NumericType, StringType
 
-from hoopline.functions.columns import derive, named, quoted, require_columns
+from hoopline.functions.columns import derive, named, pick, quoted, require_columns
 from hoopline.functions.parsing import parse_strictly
 from hoopline.operators.sequences import History, with_history
 
@@ -61,27 +61,27 @@ def game_order(logs: DataFrame, tie_breakers: Sequence[str] | None = None) -> li
 
 def number_games(
     logs: DataFrame,
+    columns: Sequence[str],
     history: History = History(),
     *,
     tie_breakers: Sequence[str] | None = None,
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Parse dates, and add ``games_played_entering`` and any further ``history`` along each career.
+    """The player, order and ``columns`` of each game, with ``games_played_entering`` and any further ``history``.
 
     Every row counts as a game, repeats included, and rows without a player form one career.
     With ``within``, a player has a separate career for each value of those columns.
     """
-    return with_history(
-        with_game_dates(logs),
-        [*within, "player_id"],
-        game_order(logs, tie_breakers),
-        replace(history, position="games_played_entering"),
-    )
+    keys, order = [*within, "player_id"], game_order(logs, tie_breakers)
+    games = pick(with_game_dates(logs), dict.fromkeys([*keys, *order, *columns]))
+    return with_history(games, keys, order, replace(history, position="games_played_entering"))
 
 
-def number_games_from_latest(logs: DataFrame, tie_breakers: Sequence[str] | None = None) -> DataFrame:
+def number_games_from_latest(
+    logs: DataFrame, columns: Sequence[str], tie_breakers: Sequence[str] | None = None
+) -> DataFrame:
     """Like ``number_games``, also adding ``games_ago``, which is 1 for a player's latest game."""
-    games = number_games(logs, History(overall={"_career_games": "1"}), tie_breakers=tie_breakers)
+    games = number_games(logs, columns, History(overall={"_career_games": "1"}), tie_breakers=tie_breakers)
     return derive(games, games_ago="_career_games - games_played_entering").drop("_career_games")
 
 

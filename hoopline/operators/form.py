@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from hoopline.config import DEFAULT_TARGET, ROLLING_WINDOWS
 from hoopline.functions.columns import derive, named, pick, quoted, require_columns
-from hoopline.operators.careers import check_logs, number_games, number_games_from_latest
+from hoopline.operators.careers import LOG_COLUMNS, check_logs, number_games, number_games_from_latest
 from hoopline.operators.quotes import BOARD_COLUMNS
 from hoopline.operators.sequences import History, previous, trailing_mean
 from hoopline.operators.skew import lookup
@@ -66,7 +66,7 @@ def entering_form_by_stat(
         + ")"
         for stat in stats
     ]
-    games = _with_form(logs, stats, windows)
+    games = _with_form(pick(logs, ["player_id", "game_date", "log_id", *stats]), stats, windows)
     return games.selectExpr("player_id", "games_played_entering", f"inline(array({', '.join(rows)}))")
 
 
@@ -81,7 +81,7 @@ def _with_form(
         recent.update({f"{stat}_roll{games}": trailing_mean(stat, games) for games in windows})
         # The career average is withheld right after a game without a value.
         averages[f"{stat}_player_avg"] = f"nvl2({quoted(f'{stat}_prev')}, _sum{index} / _count{index}, NULL)"
-    games = number_games(logs, History(earlier=earlier, recent=recent), tie_breakers=tie_breakers)
+    games = number_games(logs, logs.columns, History(earlier=earlier, recent=recent), tie_breakers=tie_breakers)
     return derive(games, averages).drop(*earlier)
 
 
@@ -93,8 +93,8 @@ def next_game_form(
 ) -> DataFrame:
     """One row per player with the form that they take into their next game."""
     check_logs(logs, target)
-    aggregates = named(next_game_aggregates(target, windows))
-    return number_games_from_latest(logs, tie_breakers).groupBy("player_id").agg(*aggregates)
+    games = number_games_from_latest(logs, [*LOG_COLUMNS, target], tie_breakers)
+    return games.groupBy("player_id").agg(*named(next_game_aggregates(target, windows)))
 
 
 def next_game_aggregates(target: str, windows: Sequence[int]) -> dict[str, str]:

@@ -16,8 +16,8 @@ from hoopline.sources.workspace import materialize
 _HALF_LIVES_PER_STRETCH = 100
 
 
-def with_weighted_form(logs: DataFrame, stats: Sequence[str], half_life: int = 5) -> DataFrame:
-    """Add ``<stat>_weighted``: the mean of all earlier values, a game's weight halving every ``half_life`` games.
+def weighted_form(logs: DataFrame, stats: Sequence[str], half_life: int = 5) -> DataFrame:
+    """Numbered games with ``<stat>_weighted``: the mean of earlier values, weights halving per ``half_life`` games.
 
     Letting the weights grow along a career instead of decay gives the same mean and needs only running
     sums. They restart in every stretch of games so as not to overflow, and the rare career that is
@@ -33,7 +33,7 @@ def with_weighted_form(logs: DataFrame, stats: Sequence[str], half_life: int = 5
         terms[f"_weight{index}"] = f"nvl2({quoted(stat)}, {weight}, NULL)"
 
     def weighted_games(rows: DataFrame) -> DataFrame:
-        return derive(number_games(rows), terms, _stretch=f"games_played_entering div {stretch}")
+        return derive(number_games(rows, stats), terms, _stretch=f"games_played_entering div {stretch}")
 
     window = f"PARTITION BY player_id, _stretch ORDER BY games_played_entering {EARLIER_ROWS}"
     sums = derive(weighted_games(logs), {name: f"coalesce(sum({name}) OVER ({window}), 0)" for name in terms})

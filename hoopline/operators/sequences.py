@@ -124,16 +124,17 @@ def _across_blocks(blocks: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int) -> DataFrame:
-    """Number consecutive ranges of the order as ``_block``; ``_row`` lets a range end amid identical rows.
+    """Number consecutive ranges of the order as ``_block``, and tell the rows of a block apart by ``_row``.
 
-    Both numbers are stored before use, because a retried task could otherwise assign them differently.
+    Ordering last by source partition lets a range end amid identical rows. The ranges come from a sample,
+    so they are stored: everything that follows must see the same ones.
     """
     spark = rows.sparkSession
     wanted = math.ceil(row_count / max_group_rows(spark))
     count = min(wanted, _BLOCKS_PER_SHUFFLE_PARTITION * shuffle_partitions(spark))
-    told_apart = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    ranges = told_apart.repartitionByRange(count, *map(quoted, [*keys, *order, "_row"]))
-    return materialize(ranges.withColumn("_block", F.spark_partition_id()))
+    sourced = rows.withColumn("_source", F.spark_partition_id())
+    ranges = sourced.repartitionByRange(count, *map(quoted, [*keys, *order, "_source"])).drop("_source")
+    return materialize(ranges.withColumns({"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
 
 
 def _total_across_blocks(
@@ -151,7 +152,8 @@ def _total_across_blocks(
         *named(_overall_sums({name: quoted(name) for name in history.overall}, by_block)),
     )
     within = derive(blocks, _running(history, _window(block, [*order, "_row"])))
-    joined = lookup(within, offsets, block, match_nulls=True)
+    # Blocks are consecutive, so there are no more offsets than blocks plus hot keys.
+    joined = lookup(within, F.broadcast(offsets), block, match_nulls=True)
     summed = derive(joined, {name: f"{quoted(name)} + {quoted('_offset_' + name)}" for name in carried})
     return summed.drop(*(f"_offset_{name}" for name in carried))
 

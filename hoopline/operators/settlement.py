@@ -49,7 +49,7 @@ def with_hit_counts(
     recent, axis = f"last{recent_games}", ["player_id", "market", "line"]
     periods = [recent, "career"]
     results = (
-        number_games_from_latest(logs.where("player_id IS NOT NULL"))
+        number_games_from_latest(logs.where("player_id IS NOT NULL"), stats)
         .unpivot(["player_id", "games_ago"], list(stats), "market", "value")
         .where("value IS NOT NULL")
     )

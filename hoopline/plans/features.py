@@ -12,7 +12,7 @@ from hoopline.models.boosted import NO_TRAINING_ROWS, model_features, training_r
 from hoopline.operators.form import attach_form, entering_form, entering_form_by_stat, next_game_form
 from hoopline.operators.point_in_time import form_when_quoted
 from hoopline.operators.quotes import in_market
-from hoopline.operators.recency import with_weighted_form
+from hoopline.operators.recency import weighted_form
 from hoopline.sources.tables import read_table, write_table
 from hoopline.sources.workspace import materialize, output_folder
 
@@ -60,7 +60,7 @@ def multi_stat_features(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def recency_weighted_form(spark: SparkSession, data_dir: str, half_life: int = 5) -> DataFrame:
     """Every game with exponentially weighted points and minutes from the player's earlier games."""
-    games = with_weighted_form(read_table(spark, data_dir, "game_logs"), ["points", "minutes"], half_life)
+    games = weighted_form(read_table(spark, data_dir, "game_logs"), ["points", "minutes"], half_life)
     return games.select("player_id", "games_played_entering", "log_id", "points_weighted", "minutes_weighted")
 
 

@@ -60,7 +60,7 @@ def league_player_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate shrinkage model per league, so that players shrink toward their own league's mean."""
     leagues = read_table(spark, data_dir, "games").select("game_id", "league").where("league IS NOT NULL")
     logs = lookup(read_table(spark, data_dir, "game_logs"), leagues, ["game_id"], "inner")
-    models = ShrinkageFamily.fit(number_games(logs, within=["league"]), ["league"], DEFAULT_TARGET)
+    models = ShrinkageFamily.fit(number_games(logs, [DEFAULT_TARGET], within=["league"]), ["league"], DEFAULT_TARGET)
     return models.rates().select("league", "player_id", "games", "league_mean", "poisson_mean")
 
 

@@ -11,7 +11,7 @@ from hoopline.config import ScoringConfig
 from hoopline.functions.columns import derive, named
 from hoopline.models.boosted import BoostedModel, training_rows
 from hoopline.models.shrinkage import ShrinkageModel, training_aggregates
-from hoopline.operators.careers import check_logs, number_games_from_latest, with_game_dates
+from hoopline.operators.careers import LOG_COLUMNS, check_logs, number_games_from_latest, with_game_dates
 from hoopline.operators.form import attach_form, entering_form, next_game_aggregates
 from hoopline.operators.pricing import price, rank_by_edge
 from hoopline.operators.quotes import in_market, refused, screen_market
@@ -45,7 +45,7 @@ class PropScorer:
         logs = with_game_dates(game_logs, config.date_format)
         form = next_game_aggregates(config.target, config.rolling_windows)
         totals = training_aggregates(config.target, config.min_history_games)
-        games = number_games_from_latest(logs, config.tie_breakers)
+        games = number_games_from_latest(logs, [*LOG_COLUMNS, config.target], config.tie_breakers)
         players = materialize(games.groupBy("player_id").agg(*named(form | totals)))
         if config.uses_trees:
             model = BoostedModel.fit(training_rows(logs, config), config)

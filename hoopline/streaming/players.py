@@ -94,7 +94,7 @@ def _absorb(table: KeyedTable, batch: DataFrame, kept: str, keep: str, additions
         games = games.unionByName(stored.selectExpr("player_id", f"inline({kept})", "false AS is_new"))
     game = ", ".join(quoted(name) for name in batch.columns if name != "player_id")
     contributions = named(additions, game=f"if({keep}, struct({game}), NULL)")
-    parts = number_games_from_latest(games).select("player_id", *contributions)
+    parts = number_games_from_latest(games, games.columns).select("player_id", *contributions)
     if stored is not None:
         parts = parts.unionByName(stored.drop(kept), allowMissingColumns=True)
     totals = {name: f"coalesce(sum({quoted(name)}), 0)" for name in additions}

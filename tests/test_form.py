@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hoopline.operators.careers import with_game_dates
 from hoopline.operators.form import entering_form, feature_names, next_game_form
 from hoopline.operators.point_in_time import form_when_quoted
-from hoopline.operators.recency import with_weighted_form
+from hoopline.operators.recency import weighted_form
 from hoopline.sources.tables import read_table
 from tests.samples import LOG_SCHEMA, daily_games, two_players
 from tests.support import assert_same_rows, column, executed_plan, mean
@@ -75,7 +75,7 @@ def test_form_takes_one_shuffle_and_one_window(spark, small_dir, features):
 def test_weighted_form_survives_long_careers_and_long_gaps(spark, small_groups):
     chance = random.Random(5)
     career = [chance.choice([None, *range(30)]) for _ in range(201)] + [None] * 1500 + [8, None, 3] + [5] * 120
-    games = with_weighted_form(daily_games(spark, career, [None, 4, 9]), ["points"], half_life=1)
+    games = weighted_form(daily_games(spark, career, [None, 4, 9]), ["points"], half_life=1)
 
     def expected(place):
         known = [(index, value) for index, value in enumerate(career[:place]) if value is not None]

@@ -17,7 +17,7 @@ UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 @pytest.fixture
 def lopsided(spark):
     """A third of the rows have a null key, and another third are copies of one row."""
-    return spark.range(6000).selectExpr(
+    return spark.range(0, 6000, 1, 24).selectExpr(
         "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id % 200 END AS key",
         "if(id % 3 = 1, 0, id) AS moment",
         "if(id % 3 = 1, 5, nullif(id % 7, 0)) AS value",
