@@ -33,8 +33,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """A table as a stream with a declared schema: every new file in it is picked up once."""
-    reader = spark.readStream.schema(FEED_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    """A table as a stream with a declared schema: every new file in it is picked up once, whatever its age."""
+    reader = spark.readStream.schema(FEED_SCHEMAS[name])
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # The file source insists on a folder unless the path is a pattern; this one matches a lone file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -1,4 +1,4 @@
-"""The shared folder in which jobs keep intermediate results, so that losing an executor loses no work."""
+"""The shared folder in which jobs keep intermediate results, so that they outlive any executor."""
 
 from __future__ import annotations
 

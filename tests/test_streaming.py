@@ -1,5 +1,7 @@
 """Streams reach the same table however their input is ordered, batched, repeated or interrupted."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -34,6 +36,8 @@ def test_shuffled_batches_with_stops_around_a_commit(spark, awkward_dir, tmp_pat
         folder.mkdir(parents=True, exist_ok=True)
         for part in parts:
             pq.write_table(rows.take(list(range(part, rows.num_rows, PARTS))), folder / f"{part}.parquet")
+            # Each part carries an older file date than the one before, as a backfill would.
+            os.utime(folder / f"{part}.parquet", (0, 1e9 - part * 1e7))
 
     if "game_logs" not in feeds:
         deliver("game_logs", *range(PARTS))
