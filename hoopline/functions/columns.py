@@ -29,8 +29,8 @@ def derive(frame: DataFrame, expressions: Mapping[str, str] | None = None, /, **
 
 
 def pick(frame: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Select columns by their literal names, so that a dot in a name is not read as a field access."""
-    return frame.selectExpr(*map(quoted, names))
+    """Select each named column once. Names are literal, so a dot in one is not read as a field access."""
+    return frame.selectExpr(*map(quoted, dict.fromkeys(names)))
 
 
 def require_columns(frame: DataFrame, required: Iterable[str], table: str) -> None:

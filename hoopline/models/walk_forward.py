@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hoopline.config import ScoringConfig
-from hoopline.functions.columns import derive, named, quoted, sql_double
+from hoopline.functions.columns import derive, named, pick, quoted, sql_double
 from hoopline.models.shrinkage import shrunk_rate
 from hoopline.operators.careers import check_logs, dated_games, game_order
 from hoopline.operators.cumulative import with_totals_before
@@ -42,9 +42,9 @@ def _training_totals(asked_days: DataFrame, logs: DataFrame, config: ScoringConf
     An asked day joins the player's career as an empty row ahead of that day's games, so the logs are
     shuffled once and only these totals come out.
     """
-    games = derive(dated_games(logs), is_game="1")
-    events = games.unionByName(derive(asked_days, is_game="0"), allowMissingColumns=True)
     _, *tie_breakers = game_order(logs, config.tie_breakers)
+    games = pick(dated_games(logs), ["player_id", "game_date", *tie_breakers, config.target])
+    events = derive(games, is_game="1").unionByName(derive(asked_days, is_game="0"), allowMissingColumns=True)
     trains = f"games_before >= {config.min_history_games}"
     value = f"if({trains}, double({quoted(config.target)}), NULL)"
     history = History(

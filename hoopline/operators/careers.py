@@ -73,7 +73,7 @@ def number_games(
     With ``within``, a player has a separate career for each value of those columns.
     """
     keys, order = [*within, "player_id"], game_order(logs, tie_breakers)
-    games = pick(with_game_dates(logs), dict.fromkeys([*keys, *order, *columns]))
+    games = pick(with_game_dates(logs), [*keys, *order, *columns])
     return with_history(games, keys, order, replace(history, position="games_played_entering"))
 
 

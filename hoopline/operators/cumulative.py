@@ -44,7 +44,7 @@ def describe_counts(counts: DataFrame, keys: Sequence[str], value: str, **more:
         *named(
             more,
             count="sum(count)",
-            mean=f"sum({value} * count) / sum(count)",
+            mean=f"try_divide(sum({value} * count), sum(count))",
             median=f"avg(if({in_the_middle}, {value}, NULL))",
         )
     )

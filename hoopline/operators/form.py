@@ -51,7 +51,7 @@ def entering_form(
 ) -> DataFrame:
     """Every log row with the player's form on entering that game."""
     check_logs(logs, target)
-    columns = dict.fromkeys([*logs.columns, *feature_names(target, windows)])
+    columns = [*logs.columns, *feature_names(target, windows)]
     return pick(_with_form(logs, form_stats(target), windows, tie_breakers), columns)
 
 

@@ -26,6 +26,7 @@ from hoopline.operators.quotes import (
 )
 from hoopline.operators.sequences import History, previous, with_history
 from hoopline.operators.skew import fan_out, lookup
+from hoopline.sources.tables import small_table
 from hoopline.sources.workspace import materialize
 
 # Two prices are an arbitrage if they cost less than this together; the gap to 1 absorbs rounding.
@@ -174,7 +175,7 @@ def margins_with_subtotals(history: DataFrame) -> DataFrame:
     counts = distinct_quotes(quotes, *levels, "margin").groupBy(*levels, "margin").count()
     subtotals = [[*levels[:depth], "margin"] for depth in range(len(levels) + 1)]
     rolled_up = counts.groupingSets(subtotals, *levels, "margin").agg(*named(count="sum(count)"))
-    return describe_counts(rolled_up, levels, "margin").selectExpr(
+    return describe_counts(_with_zero_row(rolled_up, "count"), levels, "margin").selectExpr(
         *levels, "count AS quotes", "mean AS mean_margin", "median AS median_margin"
     )
 
@@ -221,11 +222,19 @@ def coverage_estimates(history: DataFrame, precision_bits: int = 14) -> DataFram
             F.theta_sketch_agg(F.xxhash64(*PROP), precision_bits).alias("props"),
         )
     )
-    return monthly.rollup("sportsbook", "quote_month").agg(
+    rolled_up = _with_zero_row(monthly, "quote_rows").rollup("sportsbook", "quote_month")
+    estimates = rolled_up.agg(
         F.sum("quote_rows").alias("quote_rows"),
         F.theta_sketch_estimate(F.theta_union_agg("players", precision_bits)).alias("players"),
         F.theta_sketch_estimate(F.theta_union_agg("props", precision_bits)).alias("props"),
+        F.grouping("sportsbook").alias("is_total"),
     )
+    return estimates.where("quote_rows > 0 OR is_total = 1").drop("is_total")
+
+
+def _with_zero_row(tallies: DataFrame, count: str) -> DataFrame:
+    """Add a row that counts nothing, so that there is a grand total even if no quote qualifies."""
+    return tallies.unionByName(small_table(tallies.sparkSession, [(0,)], f"{count} bigint"), allowMissingColumns=True)
 
 
 def most_quoted_players(history: DataFrame, min_share: float = 0.0015) -> DataFrame:

@@ -64,7 +64,7 @@ class History:
         then: Further columns that build on these, in the same order and without another shuffle.
     """
 
-    position: str = "position"
+    position: str = "rows_before"
     earlier: Mapping[str, str] = field(default_factory=dict)
     overall: Mapping[str, str] = field(default_factory=dict)
     recent: Mapping[str, Lookback] = field(default_factory=dict)

@@ -40,17 +40,18 @@ class LiveSettlement:
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         events = materialize(batch)
+        new_quotes = events.where("quote_id IS NOT NULL").selectExpr(*_QUOTE)
+        new_records = events.where("log_id IS NOT NULL").selectExpr(*_BOX_SCORE)
 
-        def arrived_and_stored(id_column: str, table: KeyedTable, columns: tuple[str, ...]) -> DataFrame:
-            arrived = events.where(f"{id_column} IS NOT NULL").selectExpr(*columns)
-            stored = table.rows_matching(events, PLAYER_GAME)
-            return arrived if stored is None else arrived.union(stored.selectExpr(*columns))
-
-        records = arrived_and_stored("log_id", self._box_scores, _BOX_SCORE)
+        records = _with_stored(new_records, self._box_scores.rows_matching(events, PLAYER_GAME))
         box_scores = materialize(latest_box_scores(records, ["minutes", "actual"]).drop("source_rows"))
-        quotes = arrived_and_stored("quote_id", self.outcomes, _QUOTE).distinct()
+        quotes = _with_stored(new_quotes, self.outcomes.rows_matching(new_records, PLAYER_GAME)).distinct()
         graded = lookup(quotes, box_scores, PLAYER_GAME).select(
             *_QUOTE, "log_id", "actual", *named(outcome=f"nvl2(log_id, {outcome('actual')}, 'pending')")
         )
         self.outcomes.upsert(graded, number)
         self._box_scores.upsert(box_scores, number)
+
+
+def _with_stored(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
+    return arrived if stored is None else arrived.union(stored.select(*arrived.columns))

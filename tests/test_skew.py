@@ -35,7 +35,7 @@ def test_split_groups_give_the_same_history_in_smaller_tasks(spark, lopsided):
         earlier={"sum_before": "value"},
         overall={"size": "1"},
         recent={"last": previous("value"), "long_mean": trailing_mean("value", 70)},
-        then=History(earlier={"late_sum": "if(position >= 3, value, 0)"}, recent={"sums": trail("sum_before", 2)}),
+        then=History(earlier={"late_sum": "if(rows_before >= 3, value, 0)"}, recent={"sums": trail("sum_before", 2)}),
     )
     whole = with_history(lopsided, ["key"], ["moment"], history).toArrow()
     with session_settings(spark, {MAX_GROUP_ROWS_SETTING: 50, **UNMERGED_PARTITIONS}):

@@ -1,12 +1,15 @@
 """Streams reach the same table however their input is ordered, batched, repeated or interrupted."""
 
 import os
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hoopline.plans import live
+from hoopline.sources.tables import read_feed, read_table
+from hoopline.streaming.quotes import CurrentBoard
 from tests.statements import STATEMENTS
 from tests.support import assert_same_rows, run_sql, stop_at_commit
 
@@ -49,3 +52,17 @@ def test_shuffled_batches_with_stops_around_a_commit(spark, awkward_dir, tmp_pat
             with stop, pytest.raises(StreamingQueryException, match="stopped for the test"):
                 job(spark, str(arrived), kept)
         assert_same_rows(job(spark, str(arrived), kept), run_sql(arrived, STATEMENTS[job]))
+
+
+def test_a_continuous_stream_compacts_its_table_as_it_goes(spark, awkward_dir, tmp_path):
+    read_table(spark, awkward_dir, "quote_history").repartition(5).write.parquet(f"{tmp_path}/quote_history.parquet")
+    job = CurrentBoard(spark, str(tmp_path / "kept"))
+    job.board = replace(job.board, compact_after=3)
+
+    query = job.start(read_feed(spark, str(tmp_path), "quote_history", files_per_batch=1), interval="100 milliseconds")
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+
+    assert (job.board.version(), len(job.board.unused_folders())) == (4, 4)
+    assert_same_rows(job.board.read(), run_sql(awkward_dir, STATEMENTS[live.stream_current_board]))
