@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.functions.columns import derive, require_columns
-from hoopline.llm.expressions import count_matches, matches, pin, restore, set_aside, sql_array
+from hoopline.llm.expressions import count_matches, restore, set_aside, sql_array
 from hoopline.llm.histogram_trees import BoostingSettings, FlatTrees
 from hoopline.llm.quality_rules import measure
 from hoopline.llm.sampling import bounded_sample
@@ -27,7 +27,15 @@ from hoopline.sources.workspace import stage
 
 MAX_EXAMPLES = 100_000
 
-# Each statistic is a ratio, given as numerator and denominator. ``terms`` are the words without punctuation.
+_FURTHER_COUNTS = {
+    "n_non_letters": count_matches("text", r"[^a-zA-Z\s\p{L}]"),
+    "n_full_stops": "octet_length(text) - octet_length(replace(text, '.'))",
+    "n_commas": "octet_length(text) - octet_length(replace(text, ','))",
+    "n_exclamations": "octet_length(text) - octet_length(replace(text, '!'))",
+    "n_distinct_words": "size(array_distinct(words))",
+}
+
+# Each statistic is a ratio, given as numerator and denominator.
 STATISTICS = {
     "words": ("n_words", "1"),
     "lines": ("n_lines", "1"),
@@ -41,20 +49,18 @@ STATISTICS = {
     "bullet_lines": ("n_bullet_lines", "n_lines"),
     "ellipsis_lines": ("n_ellipsis_lines", "n_lines"),
     "finished_lines": ("n_finished_lines", "n_lines"),
-    "letters": ("length(array_join(terms, ''))", "word_chars"),
-    "digits": (count_matches("text", "[0-9]"), "word_chars"),
-    "full_stops": (count_matches("text", r"\."), "n_words"),
-    "commas": (count_matches("text", ","), "n_words"),
-    "exclamations": (count_matches("text", "[!?]"), "n_words"),
-    "distinct_terms": ("size(array_distinct(terms))", "size(terms)"),
-    "short_terms": ("size(filter(terms, term -> length(term) <= 3))", "size(terms)"),
+    "non_letters": ("n_non_letters", "word_chars"),
+    "full_stops": ("n_full_stops", "n_words"),
+    "commas": ("n_commas", "n_words"),
+    "exclamations": ("n_exclamations", "n_words"),
+    "distinct_words": ("n_distinct_words", "n_words"),
 }
 
 
 def with_statistics(documents: DataFrame) -> DataFrame:
     """Add ``statistics``, the values of ``STATISTICS`` in order. They depend on ``text`` alone."""
-    measured = pin(measure(set_aside(documents, "text")), terms=matches("text", r"\p{L}+"))
-    ratios = sql_array(f"{part} / greatest({whole}, 1)" for part, whole in STATISTICS.values())
+    measured = measure(set_aside(documents, "text"), **_FURTHER_COUNTS)
+    ratios = sql_array(f"coalesce({part}, 0) / greatest({whole}, 1)" for part, whole in STATISTICS.values())
     return restore(derive(measured, statistics=ratios), "statistics")
 
 

@@ -100,19 +100,20 @@ MEASUREMENTS = {
 }
 
 
-def measure(documents: DataFrame) -> DataFrame:
+def measure(documents: DataFrame, **further: str) -> DataFrame:
     """Add the ``MEASUREMENTS`` of ``text``, replacing columns of those names.
 
     Words are runs of anything but ASCII white space, and lines count only if they hold a word.
+    ``further`` counts are SQL on ``text`` and those same ``words`` and ``lines``.
     """
     parts = pin(
         set_aside(documents, "text"),
         words=matches("text", WORD),
         lines=f"filter(split(coalesce(text, ''), '\\n'), line -> line RLIKE {sql_string(WORD)})",
     )
-    counts = {name: f"bigint({sql})" for name, sql in MEASUREMENTS.items()}
+    counts = {name: f"bigint({sql})" for name, sql in (MEASUREMENTS | further).items()}
     windows = pin(pin(parts, hashes=_SORTED_HASHES), windows=_SORTED_WINDOWS)
-    return restore(pin(windows, counts), *MEASUREMENTS)
+    return restore(pin(windows, counts), *counts)
 
 
 def build_ledger(documents: DataFrame) -> DataFrame:
