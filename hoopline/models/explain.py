@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hoopline.functions import shapley
 from hoopline.functions.columns import derive, quoted, sql_double
 from hoopline.models.boosted import BoostedModel, feature_array
-from hoopline.sources.workspace import output_folder
+from hoopline.sources.workspace import scratch_folder
 
 
 def feature_importances(spark: SparkSession, model: BoostedModel) -> dict[str, float]:
@@ -60,7 +60,7 @@ def with_contributions(rows: DataFrame, model: BoostedModel) -> DataFrame:
 
 def _read_trees(spark: SparkSession, model: BoostedModel) -> list[tuple[float, dict[int, Row]]]:
     """Each tree's weight and nodes by id, from the table that MLlib saves. The settings bound its size."""
-    folder = output_folder(spark, None, "ensemble")
+    folder = scratch_folder(spark, "ensemble")
     model.ensemble.save(folder)
     trees: dict[int, dict[int, Row]] = {}
     for tree, node in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData").collect():

@@ -44,7 +44,8 @@ class Recalibration:
         raise RuntimeError(f"the recalibration did not converge in {_MAX_PASSES} passes")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        write_table(small_table(spark, [(self.intercept, self.slope)], "intercept double, slope double"), path)
+        terms = small_table(spark, [(self.intercept, self.slope)], "intercept double, slope double")
+        write_table(terms, path, replace=True)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Recalibration:

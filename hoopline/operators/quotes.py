@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hoopline.functions.columns import derive, require_columns
 from hoopline.functions.odds import OPPOSITE_SIDE
+from hoopline.sources.tables import write_report
 
 logger = logging.getLogger(__name__)
 
@@ -28,6 +29,9 @@ FINITE_LINE = "line > double('-Infinity') AND line < double('Infinity')"
 TWO_SIDED = "over_odds != 0 AND under_odds != 0"
 HAS_PROP_AND_BOOK = " AND ".join(f"{column} IS NOT NULL" for column in PROP_AT_BOOK)
 
+# What a quote needs to stand for its book, by the reason that is reported when it lacks it.
+IDENTIFIED = {f"no_{column}": f"{column} IS NOT NULL" for column in PROP_AT_BOOK}
+
 
 def offered_sides(quotes: DataFrame) -> list[str]:
     """The sides, ``over`` and ``under``, for which the table has an odds column."""
@@ -55,15 +59,22 @@ def priceable(quotes: DataFrame) -> DataFrame:
     return quotes.where(" AND ".join(_requirements(quotes).values()))
 
 
-def with_refusal_reason(quotes: DataFrame) -> DataFrame:
-    """Add ``reason``: the first requirement that a quote fails, or null if it can be priced."""
-    cases = " ".join(f"WHEN NOT ({holds}) THEN '{reason}'" for reason, holds in _requirements(quotes).items())
+def with_refusal_reason(quotes: DataFrame, **further: str) -> DataFrame:
+    """Add ``reason``: the first requirement that a quote fails, those of pricing before any ``further`` ones."""
+    requirements = _requirements(quotes) | further
+    cases = " ".join(f"WHEN ({holds}) IS NOT TRUE THEN '{reason}'" for reason, holds in requirements.items())
     return derive(quotes, reason=f"CASE {cases} END")
 
 
-def refused(quotes: DataFrame) -> DataFrame:
-    """The quotes that cannot be priced, whole, with their ``reason``."""
-    return with_refusal_reason(quotes).where("reason IS NOT NULL")
+def refused(quotes: DataFrame, **further: str) -> DataFrame:
+    """The quotes that cannot be priced or fail a ``further`` requirement, whole, with their ``reason``."""
+    return with_refusal_reason(quotes, **further).where("reason IS NOT NULL")
+
+
+def sift(quotes: DataFrame, report_path: str, **further: str) -> DataFrame:
+    """The quotes that are not ``refused``, after writing those that are to a report."""
+    write_report(refused(quotes, **further), report_path, "quotes left out")
+    return with_refusal_reason(quotes, **further).where("reason IS NULL").drop("reason")
 
 
 def report_refusals(quotes: DataFrame) -> dict[str | None, int]:

@@ -53,7 +53,8 @@ def backtest_bets(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     The ledger is written out, and the ledger reports in ``analysis.backtest`` can be run on the stored copy.
     """
-    return write_table(_ledger(spark, data_dir), output_folder(spark, output_dir, "bet-ledger")).drop("line_gain")
+    folder = output_folder(spark, output_dir, "bet-ledger")
+    return write_table(_ledger(spark, data_dir), folder, replace=True).drop("line_gain")
 
 
 def backtest_returns_by_edge(spark: SparkSession, data_dir: str) -> DataFrame:

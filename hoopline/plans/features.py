@@ -14,7 +14,7 @@ from hoopline.operators.point_in_time import form_when_quoted
 from hoopline.operators.quotes import in_market
 from hoopline.operators.recency import weighted_form
 from hoopline.sources.tables import read_table, write_table
-from hoopline.sources.workspace import materialize, output_folder
+from hoopline.sources.workspace import output_folder
 
 
 def training_features(
@@ -39,7 +39,7 @@ def attach_board_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_matrix(spark: SparkSession, data_dir: str, config: ScoringConfig = ScoringConfig()) -> DataFrame:
     """The complete rows on which the boosted model trains: ids, then its inputs, then the label."""
     rows = training_rows(read_table(spark, data_dir, "game_logs"), config)
-    matrix = materialize(pick(rows, ["player_id", "log_id", *model_features(config), config.target]))
+    matrix = pick(rows, ["player_id", "log_id", *model_features(config), config.target])
     if matrix.isEmpty():
         raise ValueError(NO_TRAINING_ROWS)
     return matrix
@@ -55,7 +55,7 @@ def scoring_matrix(spark: SparkSession, data_dir: str, config: ScoringConfig = S
 def multi_stat_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one long table with the entering form of every game in minutes and in each box-score stat."""
     features = entering_form_by_stat(read_table(spark, data_dir, "game_logs"), ["minutes", *COUNT_STATS])
-    return write_table(features, output_folder(spark, output_dir, "stat-features"))
+    return write_table(features, output_folder(spark, output_dir, "stat-features"), replace=True)
 
 
 def recency_weighted_form(spark: SparkSession, data_dir: str, half_life: int = 5) -> DataFrame:

@@ -21,6 +21,7 @@ from hoopline.operators.careers import number_games
 from hoopline.operators.pricing import probability_ladder, with_expected_values, with_fair_line
 from hoopline.operators.quotes import FINITE_LINE, PRICE_COLUMNS, distinct_quotes, in_market, screen_market
 from hoopline.operators.skew import fan_out, lookup
+from hoopline.sources.filesystem import replacing
 from hoopline.sources.tables import read_table, small_table
 from hoopline.sources.workspace import cached, output_folder
 
@@ -98,7 +99,8 @@ def poisson_regression(spark: SparkSession, data_dir: str, output_dir: str | Non
         size, most = rows.selectExpr("count(*)", f"max({DEFAULT_TARGET})").first()
         if size >= len(terms) and most > 0:
             model = fit_count_model(rows, DEFAULT_TARGET)
-            model.save(output_folder(spark, output_dir, "count-model"))
+            with replacing(spark, output_folder(spark, output_dir, "count-model")) as folder:
+                model.save(folder)
             coefficients = [model.stages[-1].intercept, *model.stages[-1].coefficients.toArray().tolist()]
     fitted = [(term, coefficient, size) for term, coefficient in zip(terms, coefficients)]
     return small_table(spark, fitted, "term string, coefficient double, train_rows bigint")

@@ -23,7 +23,7 @@ def conform_game_logs(spark: SparkSession, data_dir: str, output_dir: str | None
     logs = read_table(spark, data_dir, "game_logs")
     check_logs(logs, DEFAULT_TARGET, also=["log_id", "game_id"])
     write_report(logs.where(f"NOT ({HAS_PLAYER_AND_GAME})"), f"{folder}/set_aside", "log rows lack a player or game")
-    return write_table(conform_logs(logs).orderBy("player_id", "game_no"), f"{folder}/game_logs")
+    return write_table(conform_logs(logs).orderBy("player_id", "game_no"), f"{folder}/game_logs", replace=True)
 
 
 def audit_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,6 @@ def quarantine_bad_quotes(spark: SparkSession, data_dir: str, output_dir: str |
     for table in ("prop_board", "quote_history"):
         quotes = read_table(spark, data_dir, table)
         write_table(priceable(quotes), f"{folder}/passed/{table}", replace=True)
-        stored = write_report(refused(quotes), f"{folder}/quarantined/{table}", "quotes quarantined", replace=True)
+        stored = write_report(refused(quotes), f"{folder}/quarantined/{table}", "quotes quarantined")
         listings.append(stored.selectExpr(f"'{table}' AS source_table", *listed))
     return reduce(DataFrame.union, listings)

@@ -7,14 +7,22 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.config import COUNT_STATS, ScoringConfig
+from hoopline.functions.columns import named
 from hoopline.models.run_settings import fit_per_stat, project_runs, validate_runs
 from hoopline.operators.careers import with_pra
 from hoopline.operators.pricing import PROJECTION_COLUMNS, VALUE_COLUMNS, price
-from hoopline.operators.quotes import BOARD_COLUMNS, PRICE_COLUMNS, distinct_quotes, screen
+from hoopline.operators.quotes import (
+    BOARD_COLUMNS,
+    PRICE_COLUMNS,
+    distinct_quotes,
+    priceable,
+    screen,
+    with_refusal_reason,
+)
 from hoopline.operators.skew import lookup
 from hoopline.scorer import PropScorer
 from hoopline.sources.tables import read_table, spread_input, write_report, write_table
-from hoopline.sources.workspace import output_folder
+from hoopline.sources.workspace import materialize, output_folder
 
 
 def score_board(spark: SparkSession, data_dir: str, config: ScoringConfig = ScoringConfig()) -> DataFrame:
@@ -51,21 +59,23 @@ def fit_shrinkage_model(
 def score_all_markets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the whole board in one run, each market label with the model of the stat that it stands for.
 
-    Writes ``scored``, with one folder per stat, and the ``unscored_markets`` with their quote counts.
+    Writes ``scored``, with one folder per stat, and counts of the other quotes: ``unscored_markets`` and ``refusals``.
     """
     folder = output_folder(spark, output_dir, "all-markets")
     models = fit_per_stat(with_pra(read_table(spark, data_dir, "game_logs")), [*COUNT_STATS, "pra"])
     labels = read_table(spark, data_dir, "market_labels").join(models.league_means, "target_stat", "left_semi")
     board = read_table(spark, data_dir, "prop_board")
 
-    unscored = board.groupBy("market").count().join(labels, "market", "left_anti")
-    write_report(unscored.withColumnRenamed("count", "quotes"), f"{folder}/unscored_markets", "markets left unscored")
+    tallies = materialize(with_refusal_reason(board).groupBy("market", "reason").agg(*named(quotes="count(*)")))
+    unscored = tallies.join(labels, "market", "left_anti").groupBy("market").agg(*named(quotes="sum(quotes)"))
+    write_report(unscored, f"{folder}/unscored_markets", "markets left unscored")
+    write_report(tallies.where("reason IS NOT NULL"), f"{folder}/refusals", "kinds of quote refused")
 
-    quotes = spread_input(screen(lookup(board, labels, ["market"], "inner")))
+    quotes = spread_input(lookup(priceable(board), labels, ["market"], "inner"))
     scored = price(models.project(quotes)).select(
         "quote_id", "player_id", "market", "target_stat", "line", *PROJECTION_COLUMNS, *VALUE_COLUMNS
     )
-    return write_table(scored, f"{folder}/scored", partition_by=["target_stat"])
+    return write_table(scored, f"{folder}/scored", partition_by=["target_stat"], replace=True)
 
 
 def score_configured_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -112,7 +112,7 @@ def load_delivery(files: DataFrame, layout: FileLayout, output_dir: str) -> Data
     with cached(split_records(spread_input(files), layout)) as records:
         misfits = records.where("size(fields) != size(header)")
         write_report(misfits, f"{output_dir}/rejected_records", f"{layout.kind} records do not fit their header")
-        return write_table(type_records(records, layout), f"{output_dir}/rows")
+        return write_table(type_records(records, layout), f"{output_dir}/rows", replace=True)
 
 
 def _with_headers(files: DataFrame, layout: FileLayout) -> DataFrame:

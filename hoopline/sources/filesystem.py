@@ -4,28 +4,49 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_OUTPUT_MARK = "_HOOPLINE_OUTPUT"
 _OUTPUT_FILES = ("part-", "_SUCCESS", "_temporary")
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    store, path = _resolve(spark, location)
+    return store.exists(path)
+
+
 def list_names(spark: SparkSession, location: str) -> list[str]:
     """Names of the entries of a folder; a file lists itself, and a missing path lists nothing."""
     store, path = _resolve(spark, location)
     return [entry.getPath().getName() for entry in store.listStatus(path)] if store.exists(path) else []
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file. It is either there or not, which makes it a safe record of finished work."""
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    store, path = _resolve(spark, location)
+    return store.getContentSummary(path).getLength()
+
+
+def read_text(spark: SparkSession, location: str) -> str:
     store, path = _resolve(spark, location)
-    store.create(path, False).close()
+    with closing(store.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def publish(spark: SparkSession, location: str, text: str = "") -> None:
+    """Create a small file. It is either there in full or not at all, which makes it a safe record of finished work."""
+    folder, _, name = location.rpartition("/")
+    draft = f"{folder}/_{name}.draft-{uuid.uuid4().hex}"
+    store, path = _resolve(spark, draft)
+    with closing(store.create(path, False)) as stream:
+        stream.write(text.encode())
+    _rename(spark, draft, location)
 
 
 @contextmanager
@@ -33,17 +54,21 @@ def replacing(spark: SparkSession, location: str) -> Iterator[str]:
     """A new folder to write to, which takes the place of ``location`` once the block has finished.
 
     A failed write therefore leaves the last output as it was. That output is never deleted: it stays
-    beside the new one as ``_NAME.superseded-ID``. A folder that holds anything but part files is refused.
+    beside the new one as ``_NAME.superseded-ID``. A folder that was not written this way, and holds
+    anything but part files, is refused.
     """
-    foreign = [name for name in list_names(spark, location) if not name.lstrip(".").startswith(_OUTPUT_FILES)]
-    if foreign:
-        raise ValueError(f"refusing to replace {location}: {min(foreign)} is not the output of an earlier run")
+    if not exists(spark, f"{location}/{_OUTPUT_MARK}"):
+        foreign = [name for name in list_names(spark, location) if not name.lstrip(".").startswith(_OUTPUT_FILES)]
+        if foreign:
+            raise ValueError(f"refusing to replace {location}: {min(foreign)} is not the output of an earlier run")
     store, path = _resolve(spark, location)
     prefix, run = f"{store.makeQualified(path).getParent()}/_{path.getName()}", uuid.uuid4().hex
-    yield f"{prefix}.incoming-{run}"
+    incoming = f"{prefix}.incoming-{run}"
+    yield incoming
+    publish(spark, f"{incoming}/{_OUTPUT_MARK}")
     if store.exists(path):
         _rename(spark, location, f"{prefix}.superseded-{run}")
-    _rename(spark, f"{prefix}.incoming-{run}", location)
+    _rename(spark, incoming, location)
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:

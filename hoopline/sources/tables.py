@@ -56,9 +56,9 @@ def write_table(
     return pick(spark.read.schema(frame.schema).parquet(path), frame.columns)
 
 
-def write_report(findings: DataFrame, path: str, subject: str, *, replace: bool = False) -> DataFrame:
-    """Store rows that a job set aside, and log how many there are and where to find them."""
-    stored = write_table(findings, path, replace=replace)
+def write_report(findings: DataFrame, path: str, subject: str) -> DataFrame:
+    """Store rows that a job set aside, in place of those of its last run, and log how many they are and where."""
+    stored = write_table(findings, path, replace=True)
     count = stored.count()
     if count:
         logger.warning("%d %s; see %s", count, subject, path)

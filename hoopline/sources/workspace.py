@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.sources.tables import write_table
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -26,9 +29,16 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused folder in the shared one."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
-    """The folder that the caller chose, or else an unused one in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """Where a job keeps its output: the folder that the caller chose, or else a scratch folder. It is logged."""
+    folder = chosen or scratch_folder(spark, purpose)
+    logger.info("%s is kept in %s", purpose, folder)
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -43,7 +53,7 @@ def stage(frame: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate, which grows out of all bounds when results are joined
     to each other again and again. A written table has a measured size.
     """
-    return write_table(frame, output_folder(frame.sparkSession, None, "staged"))
+    return write_table(frame, scratch_folder(frame.sparkSession, "staged"))
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""Tiny tables, made up for the tests, whose results can be worked out by hand."""
+"""Tiny tables whose results can be worked out by hand."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -10,6 +10,7 @@ from hoopline.sources.tables import small_table
 LOG_SCHEMA = """game_date string, player_id bigint, player_name string, team string, opponent string,
     minutes bigint, points bigint"""
 
+# A fixed example that was taken over as given, values and all, because known results are stated for it.
 TWO_PLAYERS = [
     ("2025-05-01", 1, "A", "NYL", "LVA", 30, 15),
     ("2025-05-03", 1, "A", "NYL", "CON", 31, 18),
