@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.operators.pricing import PROJECTION_COLUMNS, VALUE_COLUMNS
 from hoopline.scorer import PropScorer
+from hoopline.sources.filesystem import exists
 from hoopline.sources.tables import read_feed, read_table
 from hoopline.sources.workspace import output_folder
 from hoopline.streaming.players import LiveForm, LiveRates
@@ -19,11 +20,17 @@ from hoopline.streaming.settlement import LiveSettlement
 def stream_score_quotes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scorer_path: str | None = None
 ) -> DataFrame:
-    """Price points quotes as they arrive. Without the path of a saved scorer, one is fitted and saved first."""
+    """Price points quotes as they arrive.
+
+    Without the path of a saved scorer, the first run fits one and keeps it with the stream. Later runs load it,
+    so that all prices in the table come from one model.
+    """
+    folder = output_folder(spark, output_dir, "live-prices")
     if scorer_path is None:
-        scorer_path = output_folder(spark, None, "scorer")
-        PropScorer.fit(read_table(spark, data_dir, "game_logs")).save(scorer_path)
-    job = LivePricing(spark, output_folder(spark, output_dir, "live-prices"), scorer_path)
+        scorer_path = f"{folder}/scorer"
+        if not exists(spark, scorer_path):
+            PropScorer.fit(read_table(spark, data_dir, "game_logs")).save(scorer_path)
+    job = LivePricing(spark, folder, scorer_path)
     job.start(read_feed(spark, data_dir, "quote_history")).awaitTermination()
     return job.scored.read().select("quote_id", "player_id", "line", *PROJECTION_COLUMNS, *VALUE_COLUMNS)
 

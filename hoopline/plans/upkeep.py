@@ -14,7 +14,7 @@ from hoopline.operators.form import feature_names
 from hoopline.operators.markets import standing_quotes
 from hoopline.operators.pricing import price, rank_by_edge, with_outcome_probabilities
 from hoopline.operators.quality import match_players_by_name
-from hoopline.operators.quotes import distinct_quotes, in_market, priceable, screen_market
+from hoopline.operators.quotes import IDENTIFIED, distinct_quotes, in_market, priceable, sift
 from hoopline.operators.skew import lookup
 from hoopline.sources.tables import read_table
 from hoopline.sources.workspace import materialize, output_folder
@@ -25,10 +25,10 @@ from hoopline.stores.log_store import BOX_SCORE, IS_CHANGE, LogStore
 def merge_stat_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the official corrections to the stored logs and return the whole table.
 
-    The first run stores the logs. Later runs on the same folder merge only the corrections that are new.
+    Later runs on the same folder write only the log records and corrections that are new.
     """
     store = LogStore(spark, output_folder(spark, output_dir, "corrected-logs"))
-    store.create(read_table(spark, data_dir, "game_logs"))
+    store.take_in(read_table(spark, data_dir, "game_logs"))
     store.merge(read_table(spark, data_dir, "stat_corrections"))
     return store.read()
 
@@ -63,17 +63,20 @@ def score_repaired_board(spark: SparkSession, data_dir: str, output_dir: str | N
     """Score the points board after every repair that the library knows, largest edge first.
 
     The logs are corrected and cut to one row per player and game. Quotes without a player get one by name
-    where that is certain, marked ``id_recovered``, and only each book's standing quotes are priced.
+    where that is certain, marked ``id_recovered``, and only each book's standing quotes are priced. Those that
+    cannot be priced, or still lack a player, game or book, are written to ``left_out`` with the reason.
     """
-    corrected = merge_stat_corrections(spark, data_dir, output_dir)
+    folder = output_folder(spark, output_dir, "repaired-board")
+    corrected = merge_stat_corrections(spark, data_dir, folder)
     # A game that only a correction supplied has no log_id, and sorts before the others of its day.
     logs = materialize(latest_box_scores(corrected.fillna(-1, ["log_id"]), BOX_SCORE))
 
-    board = screen_market(read_table(spark, data_dir, "prop_board"), DEFAULT_TARGET)
+    board = in_market(read_table(spark, data_dir, "prop_board"), DEFAULT_TARGET)
     matched = match_players_by_name(board.where("player_id IS NULL"), logs)
-    recovered = derive(matched, player_id="resolved_player_id").select(*board.columns)
-    identified = derive(board, id_recovered="false").union(derive(recovered, id_recovered="true"))
-    return price(rank_by_edge(ShrinkageModel.fit(logs).project(standing_quotes(identified, "id_recovered"))))
+    recovered = derive(matched, player_id="resolved_player_id", id_recovered="resolved_player_id IS NOT NULL")
+    known = derive(board.where("player_id IS NOT NULL"), id_recovered="false")
+    quotes = sift(known.union(materialize(recovered.select(known.columns))), f"{folder}/left_out", **IDENTIFIED)
+    return price(rank_by_edge(ShrinkageModel.fit(logs).project(standing_quotes(quotes, "id_recovered"))))
 
 
 def refresh_training_features(
@@ -85,6 +88,6 @@ def refresh_training_features(
     """
     logs = read_table(spark, data_dir, "game_logs")
     store = FeatureStore(spark, output_folder(spark, output_dir, "training-features"))
-    if store.loaded_before() is None:
+    if store.loaded_until() is None:
         store.refresh(logs, backfill_until)
     return store.refresh(logs).select("player_id", "change_kind", "log_id", "game_date", *feature_names())

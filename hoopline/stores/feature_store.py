@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.config import DEFAULT_TARGET, ROLLING_WINDOWS
-from hoopline.functions.columns import derive, quoted
+from hoopline.functions.columns import derive, named, quoted
 from hoopline.operators.form import entering_form, feature_names
 from hoopline.operators.skew import lookup
 from hoopline.sources.workspace import materialize
 from hoopline.stores.keyed_table import KeyedTable
 
 _KEYS = ("player_id", "games_played_entering")
-_TICK = timedelta(microseconds=1)
 
 
 class FeatureStore:
-    """``entering_form`` of all logs loaded before a recorded moment.
+    """``entering_form`` of all the logs taken in so far.
 
-    That moment is the table's version, so rows and progress are committed in the same step and a
+    A player is out of date when the logs hold more of their rows than the table does, so a row is never
+    missed for having a tied or older ``loaded_at``. Rows and progress are committed in the same step, and a
     refresh that is stopped or repeated cannot lose or double anything.
     """
 
@@ -35,29 +35,30 @@ class FeatureStore:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def loaded_before(self) -> datetime | None:
-        """How far loading has got; ``None`` before the first refresh."""
-        version = self._table.version()
-        return None if version is None else datetime.min + version * _TICK
+    def loaded_until(self) -> datetime | None:
+        """The newest ``loaded_at`` that has been taken in; ``None`` before the first refresh."""
+        progress = self._table.progress()
+        return progress and datetime.fromisoformat(progress)
 
     def refresh(self, logs: DataFrame, loaded_before: datetime | None = None) -> DataFrame:
         """Take in the logs loaded before the given moment, or all of them, and return the changed rows.
 
         ``change_kind`` is ``insert`` or ``update``. A late game shifts all its player's later rows.
         """
-        since = self.loaded_before()
-        until = loaded_before or (logs.selectExpr("max(loaded_at)").first()[0] or datetime.min) + _TICK
-        version = (until - datetime.min) // _TICK
-        loaded = logs.where(f"loaded_at < TIMESTAMP_NTZ '{until}'")
-        if since is None:
-            self._table.upsert(entering_form(loaded, self._target, self._windows), version)
+        loaded = logs.where(f"loaded_at < TIMESTAMP_NTZ '{loaded_before}'") if loaded_before else logs
+        newest = (loaded.selectExpr("max(loaded_at)").first()[0] or datetime.min).isoformat()
+        version = self._table.version()
+        if version is None:
+            self._table.upsert(entering_form(loaded, self._target, self._windows), 0, progress=newest)
             return derive(self.read(), change_kind="'insert'")
 
-        players = materialize(loaded.where(f"loaded_at >= TIMESTAMP_NTZ '{since}'").select("player_id").distinct())
+        balance = loaded.selectExpr("player_id", "1 AS unseen").union(self.read().selectExpr("player_id", "-1"))
+        players = materialize(balance.groupBy("player_id").agg(*named(unseen="sum(unseen)")).where("unseen > 0"))
         careers = lookup(loaded, players, ["player_id"], "left_semi", match_nulls=True)
         fresh = entering_form(careers, self._target, self._windows)
         changes = materialize(self._differences(fresh, self._table.rows_matching(players, ["player_id"])))
-        self._table.upsert(changes.drop("change_kind"), version)
+        if not changes.isEmpty():
+            self._table.upsert(changes.drop("change_kind"), version + 1, progress=newest)
         return changes
 
     def _differences(self, fresh: DataFrame, stored: DataFrame) -> DataFrame:

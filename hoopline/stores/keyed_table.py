@@ -2,31 +2,52 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hoopline.functions.columns import derive
 from hoopline.operators.skew import lookup
-from hoopline.sources.filesystem import create_marker, list_names
+from hoopline.sources.filesystem import exists, list_names, publish, read_text, stored_bytes
 
+_MAX_DEFAULT_BUCKETS = 256
 _MAX_PUSHED_VALUES = 1000
 
+# The name of a folder under ``data/``, and the bytes that one bucket has in it.
+Run = tuple[str, int]
+
 
 @dataclass(frozen=True)
+class _Commit:
+    """A whole state of the table. ``runs`` lists each bucket's folders, oldest first."""
+
+    number: int
+    version: int
+    progress: str | None
+    schema: dict
+    runs: list[list[Run]]
+
+
+@dataclass
 class KeyedTable:
-    """A full snapshot plus the changes written since, merged when read.
+    """Rows in hash buckets, each a base plus the changes written since, merged when read.
+
+    An upsert writes only its own rows, to a new folder under ``data/``, and then publishes the table's new
+    state in ``commits/``. Readers follow ``commits/`` alone, so a stop midway leaves the last complete table.
+    Nothing is ever deleted or overwritten. A table has one writer at a time.
 
-    An upsert writes only its own rows, to a new folder under ``data/``, and then names that folder in
-    ``commits/``. Readers follow ``commits/`` alone, so a stop midway leaves the last complete table.
-    After ``compact_after`` upserts the changes are folded into a new snapshot. Nothing is ever deleted
-    or overwritten. A table has one writer at a time.
+    A batch costs what it touches. ``rows_matching`` reads only the buckets that it asks for. A bucket with more
+    than ``compact_after`` folders has its newest ones folded together, with older ones only while they are of
+    like size, so a large base is not rewritten for the sake of small changes.
 
-    With ``cluster_by``, new snapshots are sorted by that column, so that ``rows_matching`` can skip the
-    files of all the values that a batch does not mention.
+    Buckets follow the column ``cluster_by``, whose value must never change for a key, or else all the keys.
+    Their number is fixed by the first upsert: ``buckets``, or by default one per core.
     """
 
     spark: SparkSession
@@ -34,75 +55,134 @@ class KeyedTable:
     keys: Sequence[str]
     cluster_by: str | None = None
     compact_after: int = 16
+    buckets: int | None = None
+    _seen: _Commit | None = field(default=None, init=False, repr=False)
 
     def version(self) -> int | None:
         """The version of the last finished upsert; ``None`` if there has been none."""
-        live = self._live_commits()
-        return _version_of(live[-1]) if live else None
+        commit = self._latest()
+        return commit and commit.version
+
+    def progress(self) -> str | None:
+        """What the last finished upsert recorded of how far its input had got."""
+        commit = self._latest()
+        return commit and commit.progress
 
     def has_applied(self, version: int) -> bool:
         current = self.version()
         return current is not None and current >= version
 
-    def read(self) -> DataFrame:
-        live = self._live_commits()
-        if not live:
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        commit = self._latest()
+        if commit is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        snapshot_folder, *change_folders = (f"{self.path}/data/{name}" for name in live)
-        snapshot = self.spark.read.parquet(snapshot_folder)
-        if not change_folders:
-            return snapshot
-        changes = self.spark.read.parquet(*change_folders)
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-        current = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1 AND NOT _deleted")
-        untouched = lookup(snapshot, changes.select(*self.keys), self.keys, "left_anti", match_nulls=True)
-        return untouched.unionByName(current.select(*snapshot.columns))
+        wanted = range(len(commit.runs)) if buckets is None else buckets
+        merged = self._merged(commit, {bucket: commit.runs[bucket] for bucket in wanted})
+        return merged.where("NOT _deleted").drop("_version", "_deleted")
 
     def rows_matching(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame | None:
         """The stored rows that agree with a row of ``wanted`` in ``columns``; ``None`` for a new table."""
-        if self.version() is None:
+        commit = self._latest()
+        if commit is None:
             return None
-        stored = self.read()
+        touched = None
+        if set(self._bucket_columns) <= set(columns):
+            touched = [bucket for (bucket,) in wanted.select(self._bucket(commit)).distinct().collect()]
+        stored = self.read(touched)
         if self.cluster_by in columns:
             values = [row[0] for row in wanted.select(self.cluster_by).distinct().take(_MAX_PUSHED_VALUES + 1)]
             if len(values) <= _MAX_PUSHED_VALUES and None not in values:
                 stored = stored.where(F.col(self.cluster_by).isin(values))
         return lookup(stored, wanted.select(*columns).distinct(), columns, "left_semi", match_nulls=True)
 
-    def upsert(self, rows: DataFrame, version: int, delete_where: str = "false") -> None:
+    def upsert(self, rows: DataFrame, version: int, delete_where: str = "false", progress: str | None = None) -> None:
         """Replace all stored rows of each key in ``rows`` by its one new row, or by none if it is deleted.
 
         The first upsert creates the table and may repeat keys. A version that is not above the table's is
         skipped, so replaying a batch changes nothing.
         """
-        live = self._live_commits()
-        if not live:
-            self._commit(rows.where(f"NOT ({delete_where})"), version, "snapshot")
-        elif version > _version_of(live[-1]):
-            self._commit(derive(rows, _version=f"bigint({version})", _deleted=delete_where), version, "changes")
-            if len(live) >= self.compact_after:
-                merged = self.read()
-                self._commit(merged.orderBy(self.cluster_by) if self.cluster_by else merged, version, "snapshot")
+        if self.has_applied(version):
+            return
+        rows, last = derive(rows, _version=f"bigint({version})", _deleted=delete_where), self._latest()
+        if last is None:
+            buckets = self.buckets or min(self.spark.sparkContext.defaultParallelism, _MAX_DEFAULT_BUCKETS)
+            rows, last = rows.where("NOT _deleted"), _Commit(-1, version, None, rows.schema.jsonValue(), [[]] * buckets)
+        commit = self._compacted(self._extended(last, rows))
+        commit = replace(commit, number=last.number + 1, version=version, progress=progress)
+        publish(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, for a retention job to clear while no writer runs."""
-        unused = set(list_names(self.spark, f"{self.path}/data")) - set(self._live_commits())
+        commit = self._latest()
+        used = {name for runs in commit.runs for name, _ in runs} if commit else set()
+        unused = set(list_names(self.spark, f"{self.path}/data")) - used
         return [f"{self.path}/data/{name}" for name in sorted(unused)]
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        name = f"{version}_{kind}_{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/data/{name}")
-        create_marker(self.spark, f"{self.path}/commits/{name}")
+    @property
+    def _bucket_columns(self) -> Sequence[str]:
+        return [self.cluster_by] if self.cluster_by else self.keys
 
-    def _live_commits(self) -> list[str]:
-        """The latest snapshot, followed by the changes made after it."""
-        names = list_names(self.spark, f"{self.path}/commits")
-        snapshot = max((name for name in names if "_snapshot_" in name), key=_version_of, default=None)
-        if snapshot is None:
-            return []
-        later = [name for name in names if _version_of(name) > _version_of(snapshot)]
-        return [snapshot, *sorted(later, key=_version_of)]
+    def _bucket(self, commit: _Commit) -> Column:
+        types = StructType.fromJson(commit.schema)
+        as_stored = [F.col(name).cast(types[name].dataType) for name in self._bucket_columns]
+        return F.pmod(F.xxhash64(*as_stored), len(commit.runs))
 
+    def _merged(self, commit: _Commit, runs: Mapping[int, Sequence[Run]]) -> DataFrame:
+        """The newest row of each key in some folders of some buckets, deleted ones included."""
 
-def _version_of(commit: str) -> int:
-    return int(commit.split("_")[0])
+        def folders(part: slice) -> list[str]:
+            return [f"{self.path}/data/{name}/_bucket={bucket}" for bucket in runs for name, _ in runs[bucket][part]]
+
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema))
+        base, newer = reader.parquet(*folders(slice(1))), folders(slice(1, None))
+        if not newer:
+            return base
+        changes = reader.parquet(*newer)
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+        current = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+        return lookup(base, changes.select(*self.keys), self.keys, "left_anti", match_nulls=True).unionByName(current)
+
+    def _extended(self, commit: _Commit, rows: DataFrame) -> _Commit:
+        """Write ``rows`` to a new folder, which becomes the newest one of each bucket that they touch."""
+        name, runs = uuid.uuid4().hex, list(commit.runs)
+        folder = f"{self.path}/data/{name}"
+        dealt = rows.withColumn("_bucket", self._bucket(commit)).hint("rebalance", F.col("_bucket"))
+        dealt.sortWithinPartitions("_bucket", *self._bucket_columns).write.parquet(folder, partitionBy="_bucket")
+        for part in list_names(self.spark, folder):
+            if part.startswith("_bucket="):
+                bucket = int(part.removeprefix("_bucket="))
+                runs[bucket] = [*runs[bucket], (name, stored_bytes(self.spark, f"{folder}/{part}"))]
+        return replace(commit, runs=runs)
+
+    def _compacted(self, commit: _Commit) -> _Commit:
+        kept, folded = list(commit.runs), {}
+        for bucket, runs in enumerate(commit.runs):
+            if len(runs) > self.compact_after:
+                start = len(runs) - 2
+                while start and runs[start - 1][1] <= sum(size for _, size in runs[start:]):
+                    start -= 1
+                kept[bucket], folded[bucket] = runs[:start], runs[start:]
+        if not folded:
+            return commit
+        # A deletion must be remembered for as long as an older folder could still hold its key.
+        has_older = self._bucket(commit).isin([bucket for bucket in folded if kept[bucket]])
+        rows = self._merged(commit, folded).where(~F.col("_deleted") | has_older)
+        return self._extended(replace(commit, runs=kept), rows)
+
+    def _latest(self) -> _Commit | None:
+        """Commits are numbered without gaps, so the last is found by doubling and bisecting, with no listing."""
+        known = self._seen.number if self._seen else -1
+
+        def absent(ahead: int) -> bool:
+            return not exists(self.spark, self._commit_path(known + ahead))
+
+        reach = 1
+        while not absent(reach):
+            reach *= 2
+        if reach > 1:
+            number = known + bisect_left(range(reach), True, lo=reach // 2, key=absent) - 1
+            self._seen = _Commit(**json.loads(read_text(self.spark, self._commit_path(number))))
+        return self._seen
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/commits/{number}.json"

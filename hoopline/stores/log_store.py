@@ -1,11 +1,11 @@
-"""Stored game logs that take official corrections."""
+"""Stored game logs that take new records and official corrections."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.config import COUNT_STATS
-from hoopline.functions.columns import named
+from hoopline.functions.columns import derive, named
 from hoopline.operators.careers import PLAYER_GAME
 from hoopline.operators.skew import lookup
 from hoopline.sources.workspace import materialize
@@ -14,43 +14,58 @@ from hoopline.stores.keyed_table import KeyedTable
 BOX_SCORE = ("game_date", "player_name", "team", "opponent", "minutes", *COUNT_STATS)
 IS_CHANGE = "change_kind IN ('upsert', 'delete')"
 
+_RECORD = ("log_id", "game_id", "player_id", *BOX_SCORE)
+_COPIES_AT_ONCE = 100_000
+
 
 class LogStore:
     """Game logs in which the latest correction of a player-game replaces all its rows.
 
-    Each corrected row remembers when its change was issued, and a deleted one stays behind as a hidden
-    marker. An older change therefore never undoes a newer one, however the changes arrive.
+    Records and winning corrections are stored apart and meet only when they are read. Neither an older
+    change nor a record that comes late can therefore undo a correction, however they arrive.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, PLAYER_GAME)
+        self._records = KeyedTable(spark, f"{path}/records", ["log_id"])
+        self._corrections = KeyedTable(spark, f"{path}/corrections", PLAYER_GAME)
 
-    def create(self, logs: DataFrame) -> None:
-        """Store the uncorrected logs, unless the table is there already."""
-        uncorrected = named(
-            correction_id="bigint(NULL)", issued_at="cast(NULL AS timestamp_ntz)", change_kind="string(NULL)"
-        )
-        self._table.upsert(logs.select("log_id", "game_id", "player_id", *BOX_SCORE, *uncorrected), version=0)
+    def take_in(self, logs: DataFrame) -> None:
+        """Store the records that are new, or that ``logs`` holds more often than before. Others write nothing."""
+        records = logs.groupBy(*_RECORD).agg(*named(copies="count(*)"))
+        _upsert_greater(self._records, records, "copies")
 
     def merge(self, corrections: DataFrame) -> None:
         """Apply a batch of upserts and deletes in one step. A batch that brings nothing new writes nothing."""
         change = f"struct(issued_at, correction_id, change_kind, {', '.join(BOX_SCORE)})"
-        latest = materialize(
-            corrections.where(IS_CHANGE)
-            .groupBy(*PLAYER_GAME)
-            .agg(*named(change=f"max({change})"))
-            .select(*PLAYER_GAME, "change.*")
-        )
-        current = (
-            lookup(self._table.read(), latest, PLAYER_GAME, "left_semi")
-            .groupBy(*PLAYER_GAME)
-            .agg(*named(log_id="max(log_id)", applied_at="max(issued_at)", applied_id="max(correction_id)"))
-        )
-        newer = "applied_at IS NULL OR issued_at > applied_at OR issued_at = applied_at AND correction_id > applied_id"
-        changes = materialize(lookup(latest, current, PLAYER_GAME).where(newer).drop("applied_at", "applied_id"))
-        if not changes.isEmpty():
-            self._table.upsert(changes, self._table.version() + 1)
+        latest = corrections.where(IS_CHANGE).groupBy(*PLAYER_GAME).agg(*named(change=f"max({change})"))
+        _upsert_greater(self._corrections, latest.select(*PLAYER_GAME, "change.*"), "struct(issued_at, correction_id)")
 
     def read(self) -> DataFrame:
-        """The logs as they stand, with the ``correction_id`` of each corrected row."""
-        return self._table.read().where("change_kind IS DISTINCT FROM 'delete'").drop("issued_at", "change_kind")
+        """The logs as they stand, repeats included, with the ``correction_id`` of each corrected row."""
+        records = self._records.read()
+        if self._corrections.version() is None:
+            return _uncorrected(records)
+        winners = self._corrections.read()
+        replaced = lookup(records.select(*PLAYER_GAME, "log_id"), winners, PLAYER_GAME, "left_semi")
+        last_ids = replaced.groupBy(*PLAYER_GAME).agg(*named(log_id="max(log_id)"))
+        corrected = lookup(winners.where("change_kind = 'upsert'"), last_ids, PLAYER_GAME)
+        untouched = _uncorrected(lookup(records, winners, PLAYER_GAME, "left_anti"))
+        return untouched.union(corrected.select(untouched.columns))
+
+
+def _upsert_greater(table: KeyedTable, rows: DataFrame, measure: str) -> None:
+    """Upsert the rows whose key is new, or whose ``measure`` exceeds that of the stored row."""
+    if table.version() is None:
+        table.upsert(rows, version=0)
+        return
+    stored = table.read().select(*table.keys, *named(_stored=measure))
+    changes = materialize(lookup(rows, stored, table.keys).where(f"_stored IS NULL OR {measure} > _stored"))
+    if not changes.isEmpty():
+        table.upsert(changes.drop("_stored"), table.version() + 1)
+
+
+def _uncorrected(records: DataFrame) -> DataFrame:
+    """Each record as often as it was delivered, in two steps so that a flood of copies needs no huge array."""
+    lots = derive(records, lot=f"explode(sequence(0, copies - 1, {_COPIES_AT_ONCE}))")
+    rows = derive(lots, copy=f"explode(sequence(1, least(copies - lot, {_COPIES_AT_ONCE})))")
+    return rows.select(*_RECORD, *named(correction_id="bigint(NULL)"))

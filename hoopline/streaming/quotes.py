@@ -2,7 +2,7 @@
 
 None of these jobs sets a watermark: a quote counts however late it comes, and a copy is recognised
 however long after the original. ``CurrentBoard`` and ``FeedActivity`` keep that knowledge as stream state,
-so run them with the RocksDB state store when the feed is large.
+in RocksDB.
 """
 
 from __future__ import annotations

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hoopline.stores.keyed_table import KeyedTable
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_stream(
     stream: DataFrame,
@@ -34,7 +37,12 @@ def start_stream(
 
 
 def upsert_updates(aggregate: DataFrame, table: KeyedTable, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate by upserting the groups that each batch changes."""
+    """Keep ``table`` equal to a streaming aggregate by upserting the groups that each batch changes.
+
+    State that is never dropped would outgrow the heap, so it goes to RocksDB unless the session names another store.
+    """
+    if table.spark.conf.get(STATE_STORE_SETTING, None) is None:
+        table.spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
 
     def apply_batch(updates: DataFrame, number: int) -> None:
         if table.has_applied(number):

@@ -80,16 +80,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 @contextmanager
 def stop_at_commit(number: int, recorded: bool = False) -> Iterator[None]:
     """Stop a job once it has written the rows of its ``number``-th commit, before or after it records them."""
-    commits, record = itertools.count(1), keyed_table.create_marker
+    commits, record = itertools.count(1), keyed_table.publish
 
-    def record_or_stop(spark: SparkSession, location: str) -> None:
+    def record_or_stop(spark: SparkSession, location: str, text: str) -> None:
         stops = next(commits) == number
         if recorded or not stops:
-            record(spark, location)
+            record(spark, location, text)
         if stops:
             raise InterruptedError("stopped for the test")
 
-    with patch.object(keyed_table, "create_marker", record_or_stop):
+    with patch.object(keyed_table, "publish", record_or_stop):
         yield
 
 

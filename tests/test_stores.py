@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from hoopline.plans import features_sql, upkeep_sql
+from hoopline.plans import features_sql, upkeep, upkeep_sql
 from hoopline.plans.quality import conform_game_logs, quarantine_bad_quotes
 from hoopline.plans.scoring import score_all_markets, score_configured_runs
 from hoopline.sources.tables import read_table
@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, executed_plan, run_sql, stop_at_comm
 
 
 def test_upserts_deletes_replays_and_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=3)
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=3, buckets=1)
 
     def upsert(version, *rows):
         table.upsert(spark.createDataFrame(rows, "key int, value string"), version, delete_where="value = 'gone'")
@@ -43,11 +43,60 @@ def test_a_clustered_table_pushes_the_wanted_values_into_its_scan(spark, tmp_pat
     assert table.rows_matching(spark.range(1500).toDF("game"), ["game"]).count() == 4500
 
 
+def test_forty_batches_neither_read_nor_rewrite_the_buckets_that_they_do_not_touch(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), ["id"], cluster_by="game", compact_after=8, buckets=4)
+
+    table = opened()
+    table.upsert(spark.range(40_000).selectExpr("id", "id % 100 AS game", "xxhash64(id) AS value"), 0)
+    base = set(tmp_path.glob("data/*/*/*.parquet"))
+    for version in range(1, 41):
+        table.upsert(spark.sql(f"SELECT {100 * version + 7}L AS id, 7L AS game, 0L AS value"), version, "id = 107")
+
+    written = set(tmp_path.glob("data/*/*/*.parquet")) - base
+    (touched,) = {file.parent.name for file in written}
+    assert max(file.stat().st_size for file in written) < min(file.stat().st_size for file in base) / 10
+    game = opened().rows_matching(spark.sql("SELECT 7 AS game"), ["game"])
+    assert {file.split("/")[-2] for file in game.inputFiles()} == {touched} and len(game.inputFiles()) <= 8
+    assert (opened().version(), game.count(), game.where("value = 0").count()) == (40, 399, 39)
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (upkeep.rescore_after_corrections, upkeep_sql.RESCORED_QUOTES),
+        (upkeep.score_repaired_board, upkeep_sql.SCORED_REPAIRED_BOARD),
+    ],
+    ids=["rescored", "repaired"],
+)
+def test_a_second_night_with_more_logs_equals_a_fresh_run(spark, awkward_dir, tmp_path, job, statement):
+    half = read_table(spark, awkward_dir, "game_logs").sample(0.5, seed=1)
+    half.write.parquet(f"{tmp_path}/game_logs.parquet")
+    (tmp_path / "stat_corrections.parquet").symlink_to(f"{awkward_dir}/stat_corrections.parquet")
+    upkeep.merge_stat_corrections(spark, str(tmp_path), f"{tmp_path}/kept")
+    assert_same_rows(job(spark, awkward_dir, f"{tmp_path}/kept"), run_sql(awkward_dir, statement))
+
+
+def test_the_repaired_board_reports_every_quote_that_it_cannot_place(spark, awkward_dir, tmp_path):
+    upkeep.score_repaired_board(spark, awkward_dir, str(tmp_path))
+    left_out = spark.read.parquet(f"{tmp_path}/left_out")
+    unplaced = "market = 'points' AND (game_id IS NULL OR sportsbook IS NULL)"
+    assert left_out.where(unplaced).count() == read_table(spark, awkward_dir, "prop_board").where(unplaced).count() > 0
+    assert not left_out.where("reason = 'no_player_id'").isEmpty()
+
+
+def test_rows_that_land_after_a_refresh_with_a_tied_or_older_load_time_are_taken_in(spark, awkward_dir, tmp_path):
+    logs, store = read_table(spark, awkward_dir, "game_logs"), FeatureStore(spark, str(tmp_path))
+    store.refresh(logs.sample(0.9, seed=1))
+    store.refresh(logs)
+    assert_same_rows(store.read(), run_sql(awkward_dir, features_sql.TRAINING_FEATURES))
+
+
 def test_corrections_may_come_in_any_batches_and_again(spark, awkward_dir, tmp_path):
     corrections = read_table(spark, awkward_dir, "stat_corrections")
     batches = [corrections.where(F.pmod(F.xxhash64("correction_id"), F.lit(3)) == part) for part in range(3)]
     store = LogStore(spark, str(tmp_path))
-    store.create(read_table(spark, awkward_dir, "game_logs"))
+    store.take_in(read_table(spark, awkward_dir, "game_logs"))
     store.merge(batches[2])
 
     complete = store.read().toArrow()
@@ -58,7 +107,7 @@ def test_corrections_may_come_in_any_batches_and_again(spark, awkward_dir, tmp_p
     for batch in (*batches, corrections):
         store.merge(batch)
     assert_same_rows(store.read(), run_sql(awkward_dir, upkeep_sql.CORRECTED_LOGS))
-    assert len(list((tmp_path / "commits").glob("[0-9]*"))) == 4
+    assert len(list(tmp_path.glob("*/commits/[0-9]*"))) == 4
 
 
 def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
@@ -66,7 +115,7 @@ def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
     store.refresh(logs, datetime(2024, 7, 1))
     with stop_at_commit(1), pytest.raises(InterruptedError):
         store.refresh(logs, datetime(2025, 7, 1))
-    assert store.loaded_before() == datetime(2024, 7, 1)
+    assert store.loaded_until() == logs.where("loaded_at < '2024-07-01'").agg(F.max("loaded_at")).first()[0]
 
     store.refresh(logs, datetime(2025, 7, 1))
     store.refresh(logs)

@@ -54,14 +54,23 @@ def test_shuffled_batches_with_stops_around_a_commit(spark, awkward_dir, tmp_pat
         assert_same_rows(job(spark, str(arrived), kept), run_sql(arrived, STATEMENTS[job]))
 
 
+def test_a_resumed_pricing_stream_keeps_its_model_although_the_logs_have_changed(spark, small_dir, tmp_path):
+    logs, quotes = (read_table(spark, small_dir, table) for table in ("game_logs", "quote_history"))
+    for night, known in enumerate([logs, logs.where("log_id % 2 = 0")]):
+        known.write.parquet(f"{tmp_path}/game_logs.parquet", mode="append")
+        quotes.where(f"quote_id % 2 = {night}").write.parquet(f"{tmp_path}/quote_history.parquet", mode="append")
+        priced = live.stream_score_quotes(spark, str(tmp_path), f"{tmp_path}/kept")
+    assert_same_rows(priced, run_sql(small_dir, STATEMENTS[live.stream_score_quotes]))
+
+
 def test_a_continuous_stream_compacts_its_table_as_it_goes(spark, awkward_dir, tmp_path):
     read_table(spark, awkward_dir, "quote_history").repartition(5).write.parquet(f"{tmp_path}/quote_history.parquet")
     job = CurrentBoard(spark, str(tmp_path / "kept"))
-    job.board = replace(job.board, compact_after=3)
+    job.board = replace(job.board, compact_after=3, buckets=1)
 
     query = job.start(read_feed(spark, str(tmp_path), "quote_history", files_per_batch=1), interval="100 milliseconds")
     query.processAllAvailable()
-    assert query.isActive
+    assert query.isActive and "rocksdbGetCount" in query.recentProgress[0].stateOperators[0].customMetrics
     query.stop()
 
     assert (job.board.version(), len(job.board.unused_folders())) == (4, 4)
