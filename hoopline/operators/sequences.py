@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.functions.columns import derive, named, quoted
-from hoopline.operators.skew import find_hot_keys, lookup, max_group_rows, shuffle_partitions
+from hoopline.operators.skew import broadcast_if_small, find_hot_keys, lookup, max_group_rows, shuffle_partitions
 from hoopline.sources.workspace import materialize
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -86,9 +86,12 @@ def with_history(
     hot = find_hot_keys(rows if sized_like is None else sized_like, keys)
     if hot is None:
         return _in_one_window(rows, _window(keys, order), history)
-    ordinary = _in_one_window(rows.where(f"NOT {hot.condition}"), _window(keys, order), history)
-    blocks = _cut_into_blocks(rows.where(hot.condition), keys, order, hot.rows)
-    return ordinary.unionByName(_across_blocks(blocks, keys, order, history).drop("_block", "_row"))
+    ordinary, oversized = hot.split(rows)
+    spark = rows.sparkSession
+    count = min(math.ceil(hot.rows / max_group_rows(spark)), _BLOCKS_PER_SHUFFLE_PARTITION * shuffle_partitions(spark))
+    # Blocks are consecutive, so they cut the groups into no more pieces than blocks plus groups.
+    split = _across_blocks(_cut_into_blocks(oversized, keys, order, count), keys, order, history, count + hot.groups)
+    return _in_one_window(ordinary, _window(keys, order), history).unionByName(split.drop("_block", "_row"))
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:
@@ -118,27 +121,26 @@ def _in_one_window(rows: DataFrame, window: str, history: History) -> DataFrame:
     return _in_one_window(extended, window, history.then) if history.then else extended
 
 
-def _across_blocks(blocks: DataFrame, keys: Sequence[str], order: Sequence[str], history: History) -> DataFrame:
-    extended = _look_back_across_blocks(_total_across_blocks(blocks, keys, order, history), keys, history)
-    return _across_blocks(materialize(extended), keys, order, history.then) if history.then else extended
+def _across_blocks(
+    blocks: DataFrame, keys: Sequence[str], order: Sequence[str], history: History, pieces: int
+) -> DataFrame:
+    extended = _look_back_across_blocks(_total_across_blocks(blocks, keys, order, history, pieces), keys, history)
+    return _across_blocks(materialize(extended), keys, order, history.then, pieces) if history.then else extended
 
 
-def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int) -> DataFrame:
+def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """Number consecutive ranges of the order as ``_block``, and tell the rows of a block apart by ``_row``.
 
     Ordering last by source partition lets a range end amid identical rows. The ranges come from a sample,
     so they are stored: everything that follows must see the same ones.
     """
-    spark = rows.sparkSession
-    wanted = math.ceil(row_count / max_group_rows(spark))
-    count = min(wanted, _BLOCKS_PER_SHUFFLE_PARTITION * shuffle_partitions(spark))
     sourced = rows.withColumn("_source", F.spark_partition_id())
     ranges = sourced.repartitionByRange(count, *map(quoted, [*keys, *order, "_source"])).drop("_source")
     return materialize(ranges.withColumns({"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
 
 
 def _total_across_blocks(
-    blocks: DataFrame, keys: Sequence[str], order: Sequence[str], history: History
+    blocks: DataFrame, keys: Sequence[str], order: Sequence[str], history: History, pieces: int
 ) -> DataFrame:
     """Positions and sums: those within the block, plus the totals of the blocks before it."""
     block = [*keys, "_block"]
@@ -152,8 +154,7 @@ def _total_across_blocks(
         *named(_overall_sums({name: quoted(name) for name in history.overall}, by_block)),
     )
     within = derive(blocks, _running(history, _window(block, [*order, "_row"])))
-    # Blocks are consecutive, so there are no more offsets than blocks plus hot keys.
-    joined = lookup(within, F.broadcast(offsets), block, match_nulls=True)
+    joined = lookup(within, broadcast_if_small(offsets, pieces), block, match_nulls=True)
     summed = derive(joined, {name: f"{quoted(name)} + {quoted('_offset_' + name)}" for name in carried})
     return summed.drop(*(f"_offset_{name}" for name in carried))
 

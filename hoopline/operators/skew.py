@@ -8,14 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopline.functions.columns import pick, quoted
+from hoopline.functions.columns import derive, named, pick, quoted
+from hoopline.sources.workspace import stage
 
 # Session setting: groups with more rows than this are split over several tasks.
 MAX_GROUP_ROWS_SETTING = "spark.hoopline.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 25_000
 
-# Any key beyond the heaviest thousand holds under a thousandth of the table, and needs no splitting.
-MAX_HOT_KEYS = 1000
+# Up to this many hot keys are written into the plan. More of them stay a table, and rows are routed by a join.
+MAX_LISTED_KEYS = 1000
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -25,11 +26,21 @@ _MORE_PARTITIONS_THAN_ANY_STAGE = 1_000_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A SQL condition that picks the rows of oversized groups, and roughly how many rows those are."""
+    """The ``hashes`` of the keys of oversized groups, how many ``groups`` those are, and roughly their ``rows``."""
 
-    condition: str
+    key_hash: str
+    hashes: Sequence[int] | DataFrame
+    groups: int
     rows: int
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary groups, and those of the oversized ones."""
+        if isinstance(self.hashes, DataFrame):
+            hashed, table = derive(rows, _hash=self.key_hash), broadcast_if_small(self.hashes, self.groups)
+            return tuple(lookup(hashed, table, ["_hash"], how).drop("_hash") for how in ("left_anti", "left_semi"))
+        listed = F.expr(f"{self.key_hash} IN ({', '.join(f'{value}L' for value in self.hashes)})")
+        return rows.where(~listed), rows.where(listed)
+
 
 def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
@@ -47,12 +58,17 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     limit = max_group_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    sizes = pick(rows, keys).sample(fraction, seed=1).groupBy(F.expr(key_hash)).count()
-    heaviest = sizes.where(f"count > {limit * fraction}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    sizes = pick(rows, keys).sample(fraction, seed=1).groupBy(*named(_hash=key_hash)).count()
+    oversized = sizes.where(f"count > {limit * fraction}")
+    heaviest = oversized.orderBy(F.desc("count")).take(MAX_LISTED_KEYS + 1)
     if not heaviest:
         return None
-    hashes, counts = zip(*heaviest)
-    return HotKeys(f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})", int(sum(counts) / fraction))
+    if len(heaviest) <= MAX_LISTED_KEYS:
+        hashes, counts = zip(*heaviest)
+        return HotKeys(key_hash, hashes, len(hashes), int(sum(counts) / fraction))
+    table = stage(oversized)
+    groups, sampled = table.selectExpr("count(*)", "sum(count)").first()
+    return HotKeys(key_hash, table.select("_hash"), groups, int(sampled / fraction))
 
 
 def lookup(

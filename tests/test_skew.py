@@ -26,7 +26,7 @@ def lopsided(spark):
 
 def test_only_oversized_groups_are_hot(lopsided, small_groups):
     hot = find_hot_keys(lopsided, ["key"])
-    assert {row.key for row in lopsided.where(hot.condition).collect()} == {None, -1}
+    assert {row.key for row in hot.split(lopsided)[1].collect()} == {None, -1}
     assert find_hot_keys(lopsided.where("key >= 0"), ["key"]) is None
 
 
@@ -45,6 +45,15 @@ def test_split_groups_give_the_same_history_in_smaller_tasks(spark, lopsided):
     assert tasks.groupby(["key", "task"], dropna=False).size().max() < 800
 
 
+def test_more_than_a_thousand_hot_keys_are_all_split(spark):
+    rows = spark.range(6000).selectExpr("if(id < 5500, id % 1100, id) AS key", "id AS moment")
+    history = History(earlier={"sum_before": "moment"}, recent={"last": previous("moment")})
+    whole = with_history(rows, ["key"], ["moment"], history).toArrow()
+    with session_settings(spark, {MAX_GROUP_ROWS_SETTING: 3}):
+        assert [part.count() for part in find_hot_keys(rows, ["key"]).split(rows)] == [500, 5500]
+        assert_same_rows(with_history(rows, ["key"], ["moment"], history), whole)
+
+
 def test_a_lookup_splits_the_partition_of_a_hot_key(spark):
     rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 > 0, 0, id) AS key", "xxhash64(id) AS payload")
     table = spark.range(5000).groupBy(F.expr("id div 2 AS key")).count()
