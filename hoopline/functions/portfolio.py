@@ -36,7 +36,8 @@ def scenario_returns(bets: pd.DataFrame, dependence: Dependence) -> np.ndarray:
     """The profit of one unit on each bet (rows) in each scenario (columns), under a Gaussian copula.
 
     Noise is seeded by team and player, so every task sees the same scenarios. A stat's scenarios are
-    ranked, which makes each bet win in just the share of them that its own probability says.
+    ranked, so that each stands for an equal slice of probability. A slice in which a bet's outcome changes gets
+    the mean profit within it, so every bet keeps its exact expected value, however small one of its chances.
     """
 
     @cache
@@ -44,17 +45,13 @@ def scenario_returns(bets: pd.DataFrame, dependence: Dependence) -> np.ndarray:
         return np.random.default_rng(seed).standard_normal((len(dependence.own), SCENARIOS))
 
     stat = bets["stat_index"].to_numpy()
-    luck = np.empty((len(bets), SCENARIOS))
+    ranks = np.empty((len(bets), SCENARIOS))
     for (team_seed, player_seed), rows in bets.groupby(["team_seed", "player_seed"]).indices.items():
-        luck[rows] = (dependence.team @ noise(team_seed) + dependence.own @ noise(player_seed))[stat[rows]]
-    luck[bets["side"] == "under"] *= -1
-    ranked = np.sort(luck)
-
-    def among_unluckiest(share: pd.Series) -> np.ndarray:
-        count = np.rint(share.to_numpy()[:, None] * SCENARIOS).astype(int)
-        return (luck <= np.take_along_axis(ranked, count - 1, axis=1)) & (count > 0)
-
-    wins, loses = ~among_unluckiest(1 - bets["prob_win"]), among_unluckiest(bets["prob_lose"])
+        luck = dependence.team @ noise(team_seed) + dependence.own @ noise(player_seed)
+        ranks[rows] = luck.argsort().argsort()[stat[rows]]
+    worse = np.where(bets[["side"]] == "under", SCENARIOS - 1 - ranks, ranks)
+    loses = (bets[["prob_lose"]].to_numpy() * SCENARIOS - worse).clip(0, 1)
+    wins = (bets[["prob_win"]].to_numpy() * SCENARIOS - (SCENARIOS - 1 - worse)).clip(0, 1)
     return wins * bets[["payout"]].to_numpy() - loses
 
 
@@ -73,7 +70,7 @@ def best_stakes(returns: np.ndarray, budget: float) -> np.ndarray:
     slopes, step, growths = growth_slopes(returns, wealth), 1.0, [0.0]
     for _ in range(_MAX_STEPS):
         if budget * max(slopes.max(), 0) - slopes @ stakes < _TOLERANCE:
-            break
+            return stakes
         move = _within_budget(stakes + step * slopes, budget) - stakes
         change = move @ returns
         while np.log(wealth + change).mean() < min(growths[-10:]):
@@ -82,7 +79,7 @@ def best_stakes(returns: np.ndarray, budget: float) -> np.ndarray:
         slopes = growth_slopes(returns, wealth)
         step = np.clip(move @ move / max(move @ (earlier_slopes - slopes), 1e-300), 1e-9, 1e6)
         growths.append(np.log(wealth).mean())
-    return stakes
+    raise RuntimeError(f"the stakes did not converge in {_MAX_STEPS} steps")
 
 
 def _within_budget(stakes: np.ndarray, budget: float) -> np.ndarray:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from hoopline.config import DEFAULT_TARGET, SHRINKAGE_GAMES
@@ -65,10 +68,27 @@ def project_against_opponents(quotes: DataFrame, logs: DataFrame, target: str =
 
 def pooled_dispersion(logs: DataFrame, target: str = DEFAULT_TARGET) -> float:
     """Game-to-game variance over mean within players, in the games that they played; at least 1."""
-    value = quoted(target)
+    return pooled_dispersions(logs, [target])[target]
+
+
+def pooled_dispersions(logs: DataFrame, stats: Sequence[str]) -> dict[str, float]:
+    """The ``pooled_dispersion`` of several stats, from one pass."""
+    spreads, ratios = {}, {}
+    for index, stat in enumerate(stats):
+        value = quoted(stat)
+        spreads[f"variance{index}"] = f"(count({value}) - 1) * var_samp({value})"
+        spreads[f"mean{index}"] = f"(count({value}) - 1) * avg({value})"
+        ratios[stat] = f"greatest(1D, try_divide(sum(variance{index}), sum(mean{index})))"
     players = logs.where("player_id IS NOT NULL AND minutes > 0").groupBy("player_id")
-    spreads = players.agg(*named(freedom=f"count({value}) - 1", mean=f"avg({value})", variance=f"var_samp({value})"))
-    return spreads.selectExpr("greatest(1D, try_divide(sum(freedom * variance), sum(freedom * mean)))").first()[0]
+    return players.agg(*named(spreads)).agg(*named(ratios)).first().asDict()
+
+
+def with_probabilities_by_market(quotes: DataFrame, dispersions: Mapping[str, float]) -> DataFrame:
+    """Like ``with_dispersed_probabilities``, with a dispersion for each market. One of 1 is the Poisson limit."""
+    rates = (f"WHEN '{name}' THEN {sql_double(1 / max(ratio - 1, 1e-9))}" for name, ratio in dispersions.items())
+    rated = derive(quotes, _rate=f"CASE market {' '.join(rates)} END")
+    cdf = partial(gamma_poisson_cdf, shape="projected_mean * _rate", rate="_rate")
+    return with_outcome_probabilities(rated, cdf).drop("_rate")
 
 
 def with_dispersed_probabilities(quotes: DataFrame, dispersion: float) -> DataFrame:

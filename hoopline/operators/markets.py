@@ -33,7 +33,7 @@ from hoopline.sources.workspace import materialize
 ARBITRAGE_COST = "0.999999999D"
 
 _BISECTION_STEPS = 44
-_LARGEST_SOLVED_LINE = "1e6"
+_LARGEST_LINE = "1e9"
 
 
 def standing_quotes(board: DataFrame, *carry: str) -> DataFrame:
@@ -76,15 +76,26 @@ def consensus(board: DataFrame) -> DataFrame:
     return main_quotes(standing_quotes(board)).groupBy(*PROP).agg(*summary)
 
 
-def project_from_market(board: DataFrame, min_books: int = 3) -> DataFrame:
-    """Standing quotes with the median of the means that the books' main lines imply, as ``projected_mean``.
+def project_from_market(board: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add to every quote the number of other ``books`` on its prop, and the median of the means that they imply.
 
-    Props with fewer than ``min_books`` are left out, since one stray quote could set their median.
+    That median is ``projected_mean``. Each book counts once, with its main line. Books and market labels are
+    compared without case and outer spaces, and the labels that stand for one ``target_stat`` are pooled.
     """
-    standing = materialize(standing_quotes(board))
-    means = with_implied_means(main_quotes(standing)).groupBy(*PROP)
-    agreed = means.agg(*named(books="count(*)", projected_mean="median(implied_mean)")).where(f"books >= {min_books}")
-    return lookup(standing, agreed, PROP, "inner")
+    stats = labels.selectExpr("market AS _label", "target_stat AS _stat")
+    labelled = lookup(derive(board, _label="lower(trim(market))", _book="lower(trim(sportsbook))"), stats, ["_label"])
+    pooled = derive(labelled, _stat="coalesce(_stat, _label)")
+    mains = materialize(main_quotes(standing_quotes(derive(pooled, market="_stat", sportsbook="_book"))))
+    prop = ["game_id", "player_id", "_stat"]
+    views = named(_views="sort_array(collect_list(struct(implied_mean, sportsbook)))")
+    by_prop = materialize(derive(with_implied_means(mains), _stat="market").groupBy(*prop).agg(*views))
+    others = "coalesce(filter(_views, view -> view.sportsbook != _book).implied_mean, array())"
+    compared = derive(
+        derive(lookup(pooled, by_prop, prop), _others=others),
+        books="bigint(size(_others))",
+        projected_mean="(get(_others, (size(_others) - 1) >> 1) + get(_others, size(_others) >> 1)) / 2",
+    )
+    return compared.drop("_label", "_book", "_stat", "_views", "_others")
 
 
 def arbitrages(board: DataFrame) -> DataFrame:
@@ -196,15 +207,16 @@ def with_implied_means(quotes: DataFrame) -> DataFrame:
 def _solve_means(prices: DataFrame) -> DataFrame:
     """Bisect on the square root of the mean, where the answer lies within 8 of the line's square root.
 
-    Beyond a line of a million the distribution no longer changes shape, so the offset found there is reused.
+    The work grows with that root, so a line above a billion stops the job with a message instead of stalling it.
     """
-    capped = derive(prices, _line=f"least(line, {_LARGEST_SOLVED_LINE} + line % 1)")
+    refusal = f"raise_error(concat('cannot solve the line ', line, ', which is above {_LARGEST_LINE}'))"
+    checked = derive(prices, _line=f"if(line <= {_LARGEST_LINE}, line, {refusal})")
     under = poisson_cdf("ceil(_line) - 1", "root * root")
     over = f"(1 - if(_line = rint(_line), {poisson_cdf('_line', 'root * root')}, under))"
     too_low = f"exists(array({under}), under -> {over} * (1 - fair_prob_over) < under * fair_prob_over)"
     step = f"transform(array(low + pow(2, 4 - step)), root -> if({too_low}, root, low))[0]"
     root = f"aggregate(sequence(1, {_BISECTION_STEPS}), greatest(0D, sqrt(_line) - 8), (low, step) -> {step})"
-    return derive(capped, implied_mean=f"pow({root} + (sqrt(line) - sqrt(_line)), 2)")
+    return derive(checked, implied_mean=f"pow({root}, 2)")
 
 
 def coverage_estimates(history: DataFrame, precision_bits: int = 14) -> DataFrame:

@@ -6,23 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.config import COUNT_STATS, DEFAULT_TARGET
 from hoopline.functions.columns import derive
-from hoopline.functions.portfolio import SCENARIOS
+from hoopline.models.adjustments import pooled_dispersions, with_probabilities_by_market
 from hoopline.models.joint_stakes import estimate_dependence, size_jointly
 from hoopline.models.run_settings import fit_per_stat
-from hoopline.models.shrinkage import ShrinkageModel, shrunk_rate
+from hoopline.models.shrinkage import ShrinkageModel
 from hoopline.operators.careers import with_pra
 from hoopline.operators.markets import project_from_market, standing_quotes
-from hoopline.operators.pricing import price
+from hoopline.operators.pricing import price, with_expected_values
 from hoopline.operators.quotes import (
     FINITE_LINE,
+    IDENTIFIED,
     PRICE_COLUMNS,
     PROP,
     PROP_AT_BOOK,
     distinct_quotes,
     in_market,
     priceable,
+    sift,
 )
 from hoopline.operators.settlement import with_hit_counts
+from hoopline.operators.skew import lookup
 from hoopline.operators.staking import (
     best_per_game,
     best_price_per_outcome,
@@ -31,6 +34,13 @@ from hoopline.operators.staking import (
     with_stake_shares,
 )
 from hoopline.sources.tables import read_table
+from hoopline.sources.workspace import output_folder
+
+# No book means these: a line that no box score comes near, like the placeholder 999.5, or odds between -100 and 100.
+PLAUSIBLE = {
+    "implausible_line": "line > 0 AND line <= 100",
+    "implausible_odds": "least(abs(over_odds), abs(under_odds), 100) = 100",
+}
 
 
 def top_value_bets(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
@@ -45,21 +55,33 @@ def kelly_stakes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_stake_shares(kelly_bet_per_player(_points_bets(spark, data_dir)), "kelly_fraction")
 
 
-def joint_game_stakes(spark: SparkSession, data_dir: str, game_budget: float = 0.5) -> DataFrame:
+def joint_game_stakes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, game_budget: float = 0.5
+) -> DataFrame:
     """Size all bets on each game together for the best growth of the bankroll; one row per staked bet.
 
     Candidates are the best standing prices with positive value, on any stat of a player with a rate of
-    their own. A bet that could hardly lose is taken for a feed error, like the placeholder line 999.5.
-    Lines on one stat share its outcome, and stats and teammates move together as they do in the logs.
+    their own, priced with the game-to-game spread of the logs. Lines on one stat share its outcome, and stats
+    and teammates move together as they do in the logs. Quotes that cannot be judged, or are not ``PLAUSIBLE``,
+    are written to ``left_out`` with the reason.
 
     ``game_fraction`` is the stake if that game were the only one, and ``game_growth`` the expected log
     growth of all its stakes. ``stake_share`` scales the stakes of all games to fit one bankroll.
     """
     stats = (*COUNT_STATS, "pra")
     logs = with_pra(read_table(spark, data_dir, "game_logs"))
-    quotes = standing_quotes(in_market(read_table(spark, data_dir, "prop_board"), *stats), "team")
-    modelled = fit_per_stat(logs, stats).with_totals(derive(quotes, target_stat="market")).where("games > 0")
-    bets = value_bets(price(derive(modelled, projected_mean=shrunk_rate()))).where(f"prob_lose >= 1 / {SCENARIOS}")
+    rates = fit_per_stat(logs, stats).rates().where("games > 0")
+    means = rates.selectExpr("target_stat AS market", "player_id", "poisson_mean AS projected_mean")
+    modelled = sift(
+        lookup(read_table(spark, data_dir, "prop_board"), means, ["market", "player_id"]),
+        f"{output_folder(spark, output_dir, 'joint-stakes')}/left_out",
+        **IDENTIFIED,
+        other_market=f"market IN {stats}",
+        **PLAUSIBLE,
+        no_rate="projected_mean IS NOT NULL",
+    )
+    quotes = standing_quotes(modelled, "team", "projected_mean")
+    bets = value_bets(with_expected_values(with_probabilities_by_market(quotes, pooled_dispersions(logs, stats))))
     shown = [*PROP, "line", "side", "quote_id", "sportsbook", "odds", "prob_win", "prob_lose", "ev"]
     candidates = derive(
         best_price_per_outcome(bets.select(*shown, "team")), stat_index=f"array_position(array{stats}, market) - 1"
@@ -68,12 +90,17 @@ def joint_game_stakes(spark: SparkSession, data_dir: str, game_budget: float = 0
     return with_stake_shares(sized.select(*shown, "game_fraction", "game_growth"), "game_fraction")
 
 
-def off_market_bets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standing prices, in any market, that have value at the mean which the books as a group imply.
+def off_market_bets(spark: SparkSession, data_dir: str, output_dir: str | None = None, min_books: int = 3) -> DataFrame:
+    """Standing prices, in any market, that have value at the mean which the other books imply.
 
     This needs no logs, so it finds stale and mistyped quotes on players and stats that no model covers.
+    One stray quote could set the median of fewer than ``min_books`` other books. Quotes with so few, like those
+    that cannot be priced or placed, are written to ``left_out`` with the reason.
     """
-    return value_bets(price(project_from_market(read_table(spark, data_dir, "prop_board")))).selectExpr(
+    compared = project_from_market(*(read_table(spark, data_dir, name) for name in ("prop_board", "market_labels")))
+    report = f"{output_folder(spark, output_dir, 'off-market')}/left_out"
+    judged = sift(compared, report, **IDENTIFIED, too_few_books=f"books >= greatest({min_books}, 1)")
+    return value_bets(price(standing_quotes(judged, "books", "projected_mean"))).selectExpr(
         "quote_id", *PROP_AT_BOOK, "line", "side", "odds", "books", "projected_mean AS market_mean", "prob_win", "ev"
     )
 

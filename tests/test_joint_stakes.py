@@ -1,9 +1,11 @@
 """Joint stakes agree with the known optimum where there is one, and respect dependence."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from hoopline.functions.portfolio import Dependence, best_stakes
+from hoopline.functions import portfolio
+from hoopline.functions.portfolio import Dependence, best_stakes, scenario_returns
 from hoopline.models.joint_stakes import estimate_dependence, size_jointly
 from hoopline.plans.betting import joint_game_stakes
 from hoopline.sources.tables import small_table
@@ -47,6 +49,19 @@ def test_stakes_beat_every_point_of_a_grid():
     assert np.log1p(stakes @ returns).mean() >= best_on_grid - 1e-6
 
 
+def test_every_bet_keeps_its_exact_value_however_small_a_chance():
+    chances = {"prob_win": [1 - 1e-7, 1e-5, 0.4321], "prob_lose": [1e-7, 1 - 1e-5, 0.4], "payout": [0.1, 2e5, 1.0]}
+    bets = pd.DataFrame(chances).assign(side=["over", "under", "under"], stat_index=0, team_seed=1, player_seed=2)
+    returns = scenario_returns(bets, Dependence.from_correlations(np.eye(1), np.zeros((1, 1))))
+    assert returns.mean(axis=1) == pytest.approx(list(bets.prob_win * bets.payout - bets.prob_lose), abs=1e-12)
+
+
+def test_stakes_that_have_not_converged_are_not_returned(monkeypatch):
+    monkeypatch.setattr(portfolio, "_MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        best_stakes(np.array([[1.0, 1.0, -1.0]]), budget=0.9)
+
+
 def test_a_game_sized_in_batches_grows_as_fast_as_one_sized_whole(spark):
     same_outcome = [(1, 0, "AAA", 0, 0.6 - line / 1000) for line in range(10)]
     others = [(1, player, "BBB", 0, 0.53) for player in range(1, 10)]
@@ -77,8 +92,10 @@ def test_dependence_is_recovered_from_logs(spark):
     np.testing.assert_allclose(teammates + dependence.own @ dependence.own, [[1, 0.707], [0.707, 1]], atol=0.03)
 
 
-def test_the_board_is_staked_within_the_bankroll_and_repeatably(spark, awkward_dir):
-    stakes = joint_game_stakes(spark, awkward_dir).toArrow()
+def test_the_board_is_staked_within_the_bankroll_and_repeatably(spark, awkward_dir, tmp_path):
+    stakes = joint_game_stakes(spark, awkward_dir, str(tmp_path)).toArrow()
+    reasons = {row.reason for row in spark.read.parquet(f"{tmp_path}/left_out").collect()}
+    assert reasons >= {"implausible_line", "implausible_odds", "no_game_id", "no_rate", "other_market"}
     bets = stakes.to_pandas()
     assert not bets.empty and not bets.duplicated(["quote_id", "side"]).any()
     assert (bets[["ev", "stake_share", "game_growth"]] > 0).all(axis=None) and bets.line.between(0, 100).all()

@@ -5,7 +5,14 @@ from datetime import datetime
 import pytest
 
 from hoopline.models.adjustments import pooled_dispersion
-from hoopline.operators.markets import arbitrages, best_offers
+from hoopline.operators.markets import (
+    arbitrages,
+    best_offers,
+    consensus,
+    move_leaders,
+    opening_and_closing,
+    with_implied_means,
+)
 from hoopline.plans.betting import off_market_bets
 from hoopline.sources.tables import small_table
 from tests.samples import daily_games
@@ -15,9 +22,9 @@ BOARD_SCHEMA = """quote_id bigint, game_id bigint, player_id bigint, market stri
     sportsbook string, line double, over_odds bigint, under_odds bigint"""
 
 
-def one_prop(spark, *quotes, player=1):
+def one_prop(spark, *quotes, player=1, market="steals"):
     """A board of quotes given as book, line and odds, each a minute newer than the one before."""
-    rows = [(n, 1, player, "steals", datetime(2025, 9, 1, 12, n), *quote) for n, quote in enumerate(quotes)]
+    rows = [(n, 1, player, market, datetime(2025, 9, 1, 12, n), *quote) for n, quote in enumerate(quotes)]
     return small_table(spark, rows, BOARD_SCHEMA)
 
 
@@ -37,14 +44,44 @@ def test_quotes_that_stray_from_the_other_books_are_bets(spark, tmp_path):
     agreeing = [(book, 9.5, -110, -110) for book in "abc"]
     strays = [("stale", 7.5, -110, -110), ("typo", 999.5, -110, -110), ("overs", 8.0, 100, None), ("bad", 1.5, 0, 100)]
     too_few_books = one_prop(spark, *strays, player=2)
-    one_prop(spark, *agreeing, *strays).union(too_few_books).write.parquet(f"{tmp_path}/prop_board.parquet")
+    board = one_prop(spark, *agreeing).union(one_prop(spark, *strays, market="Player_Steals ")).union(too_few_books)
+    board.write.parquet(f"{tmp_path}/prop_board.parquet")
+    labels = small_table(spark, [("player_steals", "steals")], "market string, target_stat string")
+    labels.write.parquet(f"{tmp_path}/market_labels.parquet")
 
-    bets = off_market_bets(spark, str(tmp_path)).collect()
+    bets = off_market_bets(spark, str(tmp_path), f"{tmp_path}/kept").collect()
 
-    assert sorted(f"{bet.sportsbook} {bet.side}" for bet in bets) == ["overs over", "stale over", "typo under"]
+    found = {f"{bet.sportsbook} {bet.side}": bet.books for bet in bets}
+    assert found == {"overs over": 5, "stale over": 4, "typo under": 4} and len(bets) == 3
     for bet in bets:
-        assert (bet.books, outcome_chances(bet.market_mean, 9.5)[0]) == pytest.approx((5, 0.5))
+        assert outcome_chances(bet.market_mean, 9.5)[0] == pytest.approx(0.5)
         assert bet.prob_win == pytest.approx(outcome_chances(bet.market_mean, bet.line)[2 if bet.side == "over" else 0])
+    reasons = dict(spark.read.parquet(f"{tmp_path}/kept/left_out").groupBy("reason").count().collect())
+    assert reasons == {"too_few_books": 3, "zero_over_odds": 2}
+    assert not off_market_bets(spark, str(tmp_path), min_books=1).where("player_id = 2").isEmpty()
+
+
+def test_consensus_takes_each_book_s_most_even_standing_line(spark):
+    quotes = [("a", 9.5, -110, -110), ("a", 7.5, -250, 190), ("b", 12.5, -110, -110), ("b", 12.5, None, -110)]
+    quotes += [("b", 10.5, -130, 110), ("c", 13.0, 100, -120), ("overs", 20.5, 100, None)]
+    assert consensus(one_prop(spark, *quotes)).first()[3:] == (3, 10.5, 9.5, 13.0)
+
+
+def test_opening_closing_and_leading_moves_ignore_quotes_after_the_start(spark):
+    lines = [("a", 9.5), ("b", 9.5), ("a", 11.5), ("a", 10.5), ("b", 10.5), ("b", 8.5), ("a", 30.5)]
+    history = one_prop(spark, *((*line, -110, -110) for line in lines))
+    history = history.union(history).selectExpr("*", "TIMESTAMP_NTZ '2025-09-01 12:05:00' AS game_start")
+
+    book = opening_and_closing(history).where("sportsbook = 'a'").first()
+    assert (book.quotes, book.opening.line, book.closing.line, book.high_line) == (3, 9.5, 10.5, 11.5)
+    assert sorted(map(tuple, move_leaders(history).collect())) == [("a", 1, 1, 1.0, None), ("b", 1, 0, 0.0, 120.0)]
+
+
+def test_a_huge_line_is_solved_as_it_is_and_an_absurd_one_is_refused(spark):
+    (solved,) = with_implied_means(one_prop(spark, ("a", 4e6 + 0.5, -110, -110))).collect()
+    assert solved.implied_mean == pytest.approx(4e6 + 2 / 3, abs=1e-4)
+    with pytest.raises(Exception, match="cannot solve the line"):
+        with_implied_means(one_prop(spark, ("a", 1e300, -110, -110))).collect()
 
 
 def test_dispersion_is_pooled_within_players_and_never_below_poisson(spark):
