@@ -30,6 +30,9 @@ XGBOOST_NAMES = {
     "subsample": "row_sample",
     "colsample_bytree": "feature_sample",
     "random_state": "seed",
+    "min_child_weight": "min_leaf_rows",
+    "gamma": "min_gain",
+    "max_bin": "max_bins",
 }
 
 
@@ -37,8 +40,13 @@ XGBOOST_NAMES = {
 class TreeSettings:
     """Size, speed and randomness of a squared-error gradient-boosted ensemble.
 
-    Spark's trees do not damp small leaves, so each leaf must hold ``min_leaf_share`` of the rows. Otherwise
-    the few longest careers in training would set the projection of everyone who later plays that long.
+    Attributes:
+        learning_rate: Share of the residual that each tree after the first corrects.
+        min_leaf_rows: Rows that a leaf needs. Spark's trees do not damp small leaves, so without it the few longest
+            careers in training would set the projection of everyone who later plays that long.
+        min_gain: Variance per row that a split must remove from its node.
+        partitions: Tasks that the training rows are dealt to; allow one per two million rows. Seeded sampling
+            follows the partitions, so their number is part of the model and never taken from the cluster.
     """
 
     trees: int = 300
@@ -47,16 +55,19 @@ class TreeSettings:
     row_sample: float = 0.9
     feature_sample: float = 0.9
     seed: int = 7
-    min_leaf_share: float = 0.01
+    min_leaf_rows: int = 20
+    min_gain: float = 0.0
+    max_bins: int = 32
+    partitions: int = 8
 
     def __post_init__(self) -> None:
-        if min(self.trees, self.max_depth) < 1:
-            raise ValueError("trees and max_depth must be at least 1")
+        if min(self.trees, self.max_depth, self.partitions) < 1:
+            raise ValueError("trees, max_depth and partitions must be at least 1")
         for name in ("learning_rate", "row_sample", "feature_sample"):
             if not 0 < getattr(self, name) <= 1:
                 raise ValueError(f"{name} must be above 0 and at most 1")
-        if not 0 <= self.min_leaf_share < 0.5:
-            raise ValueError("min_leaf_share must be at least 0 and below a half")
+        if min(self.min_leaf_rows, self.min_gain) < 0 or self.max_bins < 2:
+            raise ValueError("min_leaf_rows and min_gain must not be negative, and max_bins must be at least 2")
 
     @classmethod
     def from_xgboost(cls, params: Mapping[str, object]) -> TreeSettings:
@@ -82,7 +93,8 @@ class ScoringConfig:
         feature_columns: Inputs of the trees; all form features if left out.
         tree_settings: Shape of the boosted ensemble.
         tie_breakers: Log columns that order a player's games on one date; ``log_id`` if left out.
-        date_format: Spark pattern of a text ``game_date``; strictly ``yyyy-MM-dd`` if left out.
+        date_format: Spark pattern of a text ``game_date``, or ``iso`` for dates with or without a time of day;
+            strictly ``yyyy-MM-dd`` if left out.
     """
 
     target: str = DEFAULT_TARGET

@@ -12,13 +12,14 @@ from hoopline.functions.columns import quoted
 
 ACCEPTED_FORMS = {
     "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "timestamp_ntz": r"[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9.]+)?(Z|[+-][0-9:]+)?)?",
     "bigint": r"[+-]?[0-9]+",
     "double": r"[+-]?[0-9]+(\.[0-9]+)?",
 }
 
 
 def parse_strictly(column: str, data_type: str) -> Column:
-    """The text column as a ``date``, ``bigint`` or ``double``; ``string`` leaves it as it is."""
+    """The text column as one of the types of ``ACCEPTED_FORMS``; ``string`` leaves it as it is."""
     text = quoted(column)
     if data_type == "string":
         return F.expr(text)

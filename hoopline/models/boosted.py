@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
@@ -14,17 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.config import ScoringConfig, TreeSettings
-from hoopline.functions.columns import derive, named, quoted, require_columns
+from hoopline.functions.columns import derive, named, pick, quoted, require_columns
 from hoopline.operators.careers import with_game_dates
 from hoopline.operators.form import entering_form, feature_names
+from hoopline.sources.filesystem import replacing
 from hoopline.sources.tables import small_table, write_table
 from hoopline.sources.workspace import materialize
 
 NO_TRAINING_ROWS = "there are no usable training rows: none has the target and every feature"
 
-# Every level of every tree is a Spark job, so tasks should be neither tiny nor too large to cache.
-_MIN_ROWS_PER_TASK = 20_000
-_MAX_ROWS_PER_TASK = 2_000_000
 _TREES_PER_CHECKPOINT = 25
 _CONCURRENT_FITS = 6
 
@@ -62,38 +61,43 @@ def feature_array(features: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(zero_filled(features).values())})")
 
 
+def arrange(rows: DataFrame, columns: Sequence[str], settings: TreeSettings) -> DataFrame:
+    """Store ``columns`` of the games once, spread evenly and in a fixed order so that seeded sampling is repeatable."""
+    slotted = derive(rows, _slot="xxhash64(string(player_id), games_played_entering)")
+    return materialize(pick(slotted.repartition(settings.partitions, "_slot").sortWithinPartitions("_slot"), columns))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled feature vectors, spread evenly and in a fixed order so that seeded sampling is repeatable."""
+    """Labelled feature vectors, the names of those features, and the number of rows."""
 
     vectors: DataFrame
     features: Sequence[str]
     size: int
 
     @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str], target: str) -> TrainingSet:
-        tags = named(label=f"double({quoted(target)})", slot="xxhash64(string(player_id), games_played_entering)")
-        examples = materialize(rows.select(feature_array(features).alias("inputs"), *tags))
-        size = examples.count()
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(cores, size // _MIN_ROWS_PER_TASK), math.ceil(size / _MAX_ROWS_PER_TASK))
-        arranged = examples.repartition(tasks, "slot").sortWithinPartitions("slot")
-        vectors = arranged.select(array_to_vector("inputs").alias("features"), "label")
-        return cls(materialize(vectors), tuple(features), size)
+    def of(cls, arranged: DataFrame, features: Sequence[str], target: str) -> TrainingSet:
+        """From rows that ``arrange`` has stored, or any filtered part of them."""
+        inputs = array_to_vector(feature_array(features)).alias("features")
+        vectors = arranged.select(inputs, *named(label=f"double({quoted(target)})"))
+        return cls(vectors, tuple(features), arranged.count())
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """A fitted ensemble, its inputs in training order, and the number of rows that it learned from."""
+    """A fitted ensemble, its inputs in training order, the number of rows that it learned from, and its settings."""
 
     ensemble: GBTRegressionModel
     features: Sequence[str]
     train_rows: int
+    settings: TreeSettings
 
     @classmethod
     def fit(cls, rows: DataFrame, config: ScoringConfig = ScoringConfig()) -> BoostedModel:
         """Fit on complete rows, such as ``training_rows``."""
-        return cls.train(TrainingSet.of(rows, model_features(config), config.target), config.tree_settings)
+        features, settings = model_features(config), config.tree_settings
+        arranged = arrange(rows, [*features, config.target], settings)
+        return cls.train(TrainingSet.of(arranged, features, config.target), settings)
 
     @classmethod
     def train(cls, examples: TrainingSet, settings: TreeSettings) -> BoostedModel:
@@ -103,26 +107,41 @@ class BoostedModel:
             lossType="squared",
             maxIter=settings.trees,
             maxDepth=settings.max_depth,
-            stepSize=settings.learning_rate,
+            # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
+            stepSize=settings.learning_rate / 2,
             subsamplingRate=settings.row_sample,
             featureSubsetStrategy=str(float(settings.feature_sample)),
             seed=settings.seed,
-            minWeightFractionPerNode=settings.min_leaf_share,
+            minInstancesPerNode=max(1, math.ceil(settings.min_leaf_rows)),
+            minInfoGain=settings.min_gain,
+            maxBins=settings.max_bins,
             checkpointInterval=_TREES_PER_CHECKPOINT,
         )
         ensemble = regressor.fit(examples.vectors).setFeaturesCol("_inputs").setPredictionCol("_prediction")
-        return cls(ensemble, examples.features, examples.size)
+        return cls(ensemble, examples.features, examples.size, settings)
+
+    def first_trees(self, count: int) -> BoostedModel:
+        """The model that training would have given had it stopped after ``count`` trees."""
+        jvm, whole = SparkSession.active()._jvm, self.ensemble._java_obj
+        trees, weights = whole.trees()[:count], whole.treeWeights()[:count]
+        shorter = jvm.org.apache.spark.ml.regression.GBTRegressionModel(whole.uid(), trees, weights, len(self.features))
+        ensemble = self.ensemble._copyValues(GBTRegressionModel(shorter.copy(whole.extractParamMap())))
+        return replace(self, ensemble=ensemble, settings=replace(self.settings, trees=count))
 
     def save(self, path: str) -> None:
-        self.ensemble.save(f"{path}/ensemble")
-        inputs = [(list(self.features), self.train_rows)]
-        schema = "features array<string>, train_rows bigint"
-        write_table(small_table(SparkSession.active(), inputs, schema), f"{path}/inputs")
+        """Store the model in place of any that was saved there before."""
+        spark = SparkSession.active()
+        inputs = [(list(self.features), self.train_rows, json.dumps(asdict(self.settings)))]
+        schema = "features array<string>, train_rows bigint, settings string"
+        with replacing(spark, path) as folder:
+            self.ensemble.save(f"{folder}/ensemble")
+            write_table(small_table(spark, inputs, schema), f"{folder}/inputs")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedModel:
-        features, train_rows = spark.read.parquet(f"{path}/inputs").first()
-        return cls(GBTRegressionModel.load(f"{path}/ensemble"), tuple(features), train_rows)
+        features, train_rows, settings = spark.read.parquet(f"{path}/inputs").first()
+        ensemble = GBTRegressionModel.load(f"{path}/ensemble")
+        return cls(ensemble, tuple(features), train_rows, TreeSettings(**json.loads(settings)))
 
     def project(self, rows: DataFrame, output: str = "projected_mean") -> DataFrame:
         """Add the prediction, raised to 0 if negative. Missing inputs enter as 0 but stay as they are."""

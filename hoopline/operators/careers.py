@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, NumericType, StringType
 
@@ -31,8 +31,14 @@ def with_game_dates(logs: DataFrame, date_format: str | None = None) -> DataFram
     """Parse a text ``game_date``. A value that is no date becomes null and its row stays."""
     if not isinstance(logs.schema["game_date"].dataType, StringType):
         return logs
-    parsed = F.try_to_date("game_date", date_format) if date_format else parse_strictly("game_date", "date")
-    return logs.withColumn("game_date", parsed)
+    return logs.withColumn("game_date", parsed_game_date(date_format))
+
+
+def parsed_game_date(date_format: str | None = None) -> Column:
+    """The text ``game_date`` by a Spark pattern, as an ``iso`` date with or without a time, or else strictly."""
+    if date_format == "iso":
+        return parse_strictly("game_date", "timestamp_ntz")
+    return F.try_to_date("game_date", date_format) if date_format else parse_strictly("game_date", "date")
 
 
 def dated_games(logs: DataFrame) -> DataFrame:
@@ -78,10 +84,10 @@ def number_games(
 
 
 def number_games_from_latest(
-    logs: DataFrame, columns: Sequence[str], tie_breakers: Sequence[str] | None = None
+    logs: DataFrame, columns: Sequence[str], tie_breakers: Sequence[str] | None = None, history: History = History()
 ) -> DataFrame:
     """Like ``number_games``, also adding ``games_ago``, which is 1 for a player's latest game."""
-    games = number_games(logs, columns, History(overall={"_career_games": "1"}), tie_breakers=tie_breakers)
+    games = number_games(logs, columns, replace(history, overall={"_career_games": "1"}), tie_breakers=tie_breakers)
     return derive(games, games_ago="_career_games - games_played_entering").drop("_career_games")
 
 

@@ -6,7 +6,7 @@ Windows count games rather than days, and a missing value uses up a place withou
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -55,6 +55,13 @@ def entering_form(
     return pick(_with_form(logs, form_stats(target), windows, tie_breakers), columns)
 
 
+def entering_form_from_latest(
+    logs: DataFrame, target: str, windows: Sequence[int], tie_breakers: Sequence[str] | None = None
+) -> DataFrame:
+    """Like ``entering_form``, also with ``games_ago``, so that ``next_game_aggregates`` need no window of their own."""
+    return _with_form(logs, form_stats(target), windows, tie_breakers, number_games_from_latest)
+
+
 def entering_form_by_stat(
     logs: DataFrame, stats: Sequence[str], windows: Sequence[int] = ROLLING_WINDOWS
 ) -> DataFrame:
@@ -71,7 +78,11 @@ def entering_form_by_stat(
 
 
 def _with_form(
-    logs: DataFrame, stats: Sequence[str], windows: Sequence[int], tie_breakers: Sequence[str] | None = None
+    logs: DataFrame,
+    stats: Sequence[str],
+    windows: Sequence[int],
+    tie_breakers: Sequence[str] | None = None,
+    number: Callable[..., DataFrame] = number_games,
 ) -> DataFrame:
     earlier, recent, averages = {}, {}, {}
     for index, stat in enumerate(stats):
@@ -81,7 +92,7 @@ def _with_form(
         recent.update({f"{stat}_roll{games}": trailing_mean(stat, games) for games in windows})
         # The career average is withheld right after a game without a value.
         averages[f"{stat}_player_avg"] = f"nvl2({quoted(f'{stat}_prev')}, _sum{index} / _count{index}, NULL)"
-    games = number_games(logs, logs.columns, History(earlier=earlier, recent=recent), tie_breakers=tie_breakers)
+    games = number(logs, logs.columns, history=History(earlier=earlier, recent=recent), tie_breakers=tie_breakers)
     return derive(games, averages).drop(*earlier)
 
 

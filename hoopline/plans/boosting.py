@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import reduce
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,7 @@ from hoopline.functions.columns import derive, named, sql_double
 from hoopline.models.boosted import (
     BoostedModel,
     TrainingSet,
+    arrange,
     complete_rows,
     experienced_games,
     train_together,
@@ -53,7 +54,7 @@ def fit_boosted_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """Fit trees for points on all form features, save them for ``BoostedModel.load``, and return the fit."""
-    rows = _stored(training_rows(read_table(spark, data_dir, "game_logs")))
+    rows = _stored(training_rows(read_table(spark, data_dir, "game_logs")), settings)
     model = BoostedModel.train(_examples(rows), settings)
     model.save(output_folder(spark, output_dir, "boosted-model"))
     return model.project(rows, "fitted_mean").select(*_GAME, DEFAULT_TARGET, "fitted_mean")
@@ -63,7 +64,8 @@ def boosted_feature_importance(
     spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """The form features, ranked by their share of the squared error that the model's splits remove."""
-    model = BoostedModel.train(_examples(training_rows(read_table(spark, data_dir, "game_logs"))), settings)
+    rows = training_rows(read_table(spark, data_dir, "game_logs"))
+    model = BoostedModel.fit(rows, ScoringConfig(tree_settings=settings))
     ranked = sorted(feature_importances(spark, model).items(), key=lambda entry: (-entry[1], entry[0]))
     rows = [(feature, model.train_rows, share, place) for place, (feature, share) in enumerate(ranked, start=1)]
     return small_table(spark, rows, "feature string, train_rows bigint, importance double, place bigint")
@@ -95,7 +97,7 @@ def explain_boosted_projections(
 def boosted_walk_forward(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Project every season but the first with trees that learned from the earlier seasons only."""
     games = training_rows(read_table(spark, data_dir, "game_logs")).where("game_date IS NOT NULL")
-    rows = derive(_stored(games), season="bigint(year(game_date))")
+    rows = derive(_stored(games, settings), season="bigint(year(game_date))")
     seasons = sorted(row.season for row in rows.select("season").distinct().collect())[1:]
     models = train_together([(_examples(rows.where(f"season < {season}")), settings) for season in seasons])
     projected = [
@@ -115,19 +117,22 @@ def boosted_tuning(
     depths: Sequence[int] = (2, 3, 5),
     sizes: Sequence[int] = (100, 300),
     holdout_start: date = HOLDOUT_START,
+    settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Choose the depth and number of trees on a held-out season; ties go to the smaller model.
 
+    Only the largest ensemble of each depth is trained; the smaller ones are its first trees.
     Saves the winner as ``model`` and this table, in which it is ``chosen``, as ``trials``.
     """
-    earlier, later = split_by_date(_stored(training_rows(read_table(spark, data_dir, "game_logs"))), holdout_start)
+    rows = _stored(training_rows(read_table(spark, data_dir, "game_logs")), settings)
+    earlier, later = split_by_date(rows, holdout_start)
     examples, test_rows = _examples(earlier), later.count()
     if not (examples.size and test_rows):
         return small_table(spark, [], _TRIALS)
 
-    grid = [TreeSettings(trees=trees, max_depth=depth) for trees, depth in sorted(product(sizes, depths))]
-    models = train_together([(examples, settings) for settings in grid])
-    forecasts = [f"forecast{index}" for index in range(len(grid))]
+    largest = train_together([(examples, replace(settings, trees=max(sizes), max_depth=n)) for n in sorted(depths)])
+    models = [model.first_trees(trees) for trees in sorted(sizes) for model in largest]
+    forecasts = [f"forecast{index}" for index in range(len(models))]
     for model, forecast in zip(models, forecasts):
         later = model.project(later, forecast)
     baseline, *errors = later.selectExpr(
@@ -136,19 +141,20 @@ def boosted_tuning(
 
     best = errors.index(min(errors))
     trials = [
-        (settings.max_depth, settings.trees, examples.size, test_rows, baseline, error, index == best)
-        for index, (settings, error) in enumerate(zip(grid, errors))
+        (model.settings.max_depth, model.settings.trees, examples.size, test_rows, baseline, error, index == best)
+        for index, (model, error) in enumerate(zip(models, errors))
     ]
     folder = output_folder(spark, output_dir, "boosted-tuning")
     models[best].save(f"{folder}/model")
-    return write_table(small_table(spark, trials, _TRIALS), f"{folder}/trials")
+    return write_table(small_table(spark, trials, _TRIALS), f"{folder}/trials", replace=True)
 
 
 def compare_model_backends(
     spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings(), holdout_start: date = HOLDOUT_START
 ) -> DataFrame:
     """Held-out errors of the league mean, the shrinkage model and the trees, to choose a model type."""
-    earlier, later = split_by_date(_stored(experienced_games(read_table(spark, data_dir, "game_logs"))), holdout_start)
+    games = _stored(experienced_games(read_table(spark, data_dir, "game_logs")), settings)
+    earlier, later = split_by_date(games, holdout_start)
     examples, tests = _examples(complete_rows(earlier)), later.dropna(subset=["player_id", DEFAULT_TARGET])
     errors = {}
     for forecast in ("league", "poisson", "boosted"):
@@ -163,9 +169,9 @@ def compare_model_backends(
     return compared.agg(*named(test_games="count(*)", **errors))
 
 
-def _stored(games: DataFrame) -> DataFrame:
+def _stored(games: DataFrame, settings: TreeSettings) -> DataFrame:
     """The columns that these jobs read again and again, computed once."""
-    return materialize(games.select("player_id", "log_id", "game_date", DEFAULT_TARGET, *feature_names()))
+    return arrange(games, ["player_id", "log_id", "game_date", DEFAULT_TARGET, *feature_names()], settings)
 
 
 def _examples(rows: DataFrame) -> TrainingSet:

@@ -8,13 +8,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.config import ScoringConfig
-from hoopline.functions.columns import derive, named
-from hoopline.models.boosted import BoostedModel, training_rows
+from hoopline.functions.columns import derive, named, pick
+from hoopline.models.boosted import BoostedModel, complete_rows, model_features
 from hoopline.models.shrinkage import ShrinkageModel, training_aggregates
 from hoopline.operators.careers import LOG_COLUMNS, check_logs, number_games_from_latest, with_game_dates
-from hoopline.operators.form import attach_form, entering_form, next_game_aggregates
+from hoopline.operators.form import attach_form, entering_form, entering_form_from_latest, next_game_aggregates
 from hoopline.operators.pricing import price, rank_by_edge
 from hoopline.operators.quotes import in_market, refused, screen_market
+from hoopline.sources.filesystem import replacing
 from hoopline.sources.tables import small_table, write_table
 from hoopline.sources.workspace import materialize
 
@@ -38,28 +39,36 @@ class PropScorer:
     def fit(cls, game_logs: DataFrame, config: ScoringConfig = ScoringConfig()) -> PropScorer:
         """Summarise each career and fit the configured model.
 
-        Form and training totals come from the same pass over the logs. Raises ``ValueError`` if a
+        Form and what the model learns from come from the same pass over the logs. Raises ``ValueError`` if a
         required column is missing or no row is usable for training.
         """
         check_logs(game_logs, config.target)
         logs = with_game_dates(game_logs, config.date_format)
         form = next_game_aggregates(config.target, config.rolling_windows)
         totals = training_aggregates(config.target, config.min_history_games)
-        games = number_games_from_latest(logs, [*LOG_COLUMNS, config.target], config.tie_breakers)
+        needed = [*LOG_COLUMNS, config.target]
+        if config.uses_trees:
+            games = entering_form_from_latest(logs, config.target, config.rolling_windows, config.tie_breakers)
+            needed += ["games_played_entering", "games_ago", *model_features(config)]
+            games = materialize(pick(games, [name for name in games.columns if name in needed]))
+        else:
+            games = number_games_from_latest(logs, needed, config.tie_breakers)
         players = materialize(games.groupBy("player_id").agg(*named(form | totals)))
         if config.uses_trees:
-            model = BoostedModel.fit(training_rows(logs, config), config)
+            experienced = games.where(f"games_played_entering >= {config.min_history_games}")
+            model = BoostedModel.fit(complete_rows(experienced, config), config)
         else:
             model = ShrinkageModel.from_totals(players, config.shrinkage_games).checked()
         return cls(config, model, players, logs)
 
     def save(self, path: str) -> None:
-        """Store all that scoring needs in a new folder. The settings go last and mark it as complete."""
-        write_table(self.players, f"{path}/players")
-        if isinstance(self.model, BoostedModel):
-            self.model.save(f"{path}/trees")
-        settings = small_table(self.players.sparkSession, [(self.config.to_json(),)], "config string")
-        write_table(settings, f"{path}/config")
+        """Store all that scoring needs, in one step and in place of any scorer that was saved there before."""
+        spark = self.players.sparkSession
+        with replacing(spark, path) as folder:
+            write_table(self.players, f"{folder}/players")
+            if isinstance(self.model, BoostedModel):
+                self.model.save(f"{folder}/trees")
+            write_table(small_table(spark, [(self.config.to_json(),)], "config string"), f"{folder}/config")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PropScorer:

@@ -4,6 +4,7 @@ Each tree costs several Spark jobs, so only the first test trains an ensemble of
 """
 
 import math
+from dataclasses import replace
 from datetime import date
 from itertools import permutations
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hoopline import PropScorer, ScoringConfig, TreeSettings
 from hoopline.functions import shapley
-from hoopline.models.boosted import BoostedModel, training_rows
+from hoopline.models.boosted import BoostedModel, arrange, training_rows
 from hoopline.models.explain import feature_importances, with_contributions
 from hoopline.operators.form import feature_names
 from hoopline.plans import boosting, features, features_sql
@@ -38,6 +39,7 @@ def test_default_model_beats_recent_form_and_can_be_reloaded(spark, data_dir, tm
 
     model = BoostedModel.load(spark, str(tmp_path / "model"))
     assert (list(model.features), model.ensemble.getNumTrees) == (feature_names(), 300)
+    assert model.settings == TreeSettings()
     again = model.project(features.training_matrix(spark, data_dir), "fitted_mean")
     assert_same_rows(again.select(fitted.columns), fitted)
 
@@ -139,6 +141,24 @@ def test_a_model_without_splits_is_clipped_at_zero_and_explains_nothing(spark):
     assert (explained.base_value, {effect.contribution for effect in explained.contributions}) == (-2, {0})
 
 
+def test_each_tree_corrects_the_learning_rate_s_share_of_the_residual(spark):
+    columns = ["id AS player_id", "0 AS games_played_entering", "id % 2 AS a", "id div 200 AS b"]
+    rows = spark.range(400).selectExpr(*columns)
+    settings = TreeSettings(trees=2, max_depth=1, row_sample=1, feature_sample=1)
+    config = ScoringConfig(feature_columns=("a", "b"), tree_settings=settings)
+    model = BoostedModel.fit(rows.selectExpr("*", "10 * a + 2 * b AS points"), config)
+    # The first tree splits on a, and leaves a residual of 1 where b is 1.
+    assert model.project(rows.where("a = 0 AND b = 1")).first().projected_mean == pytest.approx(1.03)
+
+
+def test_the_first_trees_of_a_model_are_the_smaller_model(spark, small_dir):
+    rows = training_rows(spark.read.parquet(f"{small_dir}/game_logs.parquet"))
+    small, large = (replace(QUICK, trees=trees, partitions=3) for trees in (3, 5))
+    alone, whole = (BoostedModel.fit(rows, ScoringConfig(tree_settings=settings)) for settings in (small, large))
+    assert_same_rows(whole.first_trees(3).project(rows), alone.project(rows))
+    assert arrange(rows, ["points"], small).rdd.getNumPartitions() == 3
+
+
 def test_the_fit_does_not_depend_on_row_order(spark):
     rows = training_rows(two_players(spark), QUICK_CONFIG)
     first, second = (BoostedModel.fit(layout, QUICK_CONFIG) for layout in (rows, rows.repartition(5)))

@@ -152,7 +152,8 @@ def test_bad_settings_are_refused(setting):
 
 def test_xgboost_parameters_are_translated_or_refused():
     given = {"n_estimators": 50, "subsample": 0.5, "objective": "reg:squarederror"}
-    assert TreeSettings.from_xgboost(given) == TreeSettings(trees=50, row_sample=0.5)
+    given |= {"min_child_weight": 5, "max_bin": 64}
+    assert TreeSettings.from_xgboost(given) == TreeSettings(trees=50, row_sample=0.5, min_leaf_rows=5, max_bins=64)
     assert ScoringConfig(model_type="xgboost").uses_trees
-    with pytest.raises(ValueError, match="gamma, objective"):
-        TreeSettings.from_xgboost({"gamma": 1, "objective": "count:poisson"})
+    with pytest.raises(ValueError, match="objective, reg_alpha"):
+        TreeSettings.from_xgboost({"gamma": 1, "reg_alpha": 1, "objective": "count:poisson"})
