@@ -20,6 +20,7 @@ from hoopline.sources.tables import write_table
 
 def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("hoopline").setLevel(logging.INFO)
     parser = _parser()
     options = parser.parse_args(argv)
     try:
@@ -43,14 +44,15 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--target", default=DEFAULT_TARGET, help="log column to project (%(default)s)")
     score.add_argument("--market", help="board label to price, if it is not the target's name")
     score.add_argument("--model-type", default="poisson", help=f"one of {', '.join(MODEL_TYPES)} (%(default)s)")
-    score.add_argument("--date-format", help="Spark pattern of game_date, if it is not yyyy-MM-dd")
+    score.add_argument("--date-format", help="Spark pattern of game_date, or iso if it may have a time of day")
+    score.add_argument("--one-line-records", action="store_true", help="no field holds a line break, so split files")
     score.add_argument("--strict", action="store_true", help="fail on a quote that cannot be priced")
 
     run = commands.add_parser("run", help="run a job on a folder of Parquet tables")
     run.set_defaults(command=_run)
     run.add_argument("job", type=_job, help="module and function under hoopline.plans, such as markets.best_prices")
     run.add_argument("--data-dir", required=True, help="folder with one NAME.parquet per table")
-    run.add_argument("--result", metavar="PATH", help="new folder for the result as Parquet; otherwise it is shown")
+    run.add_argument("--result", metavar="PATH", help="folder for the result as Parquet; otherwise it is shown")
     run.add_argument("--output-dir", help="where a job that keeps tables, reports or models should keep them")
     return parser
 
@@ -66,7 +68,7 @@ def _job(name: str) -> Callable[..., DataFrame]:
 def _score(options: argparse.Namespace) -> None:
     config = ScoringConfig(options.target, options.market, options.model_type, date_format=options.date_format)
     paths = options.game_logs, options.prop_board, options.output
-    score_csv_files(build_session(), *paths, config, strict=options.strict)
+    score_csv_files(build_session(), *paths, config, strict=options.strict, multi_line=not options.one_line_records)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -75,6 +77,6 @@ def _run(options: argparse.Namespace) -> None:
         raise ValueError("this job keeps nothing, so --output-dir does not apply; use --result")
     result = options.job(build_session(), options.data_dir, **keeps)
     if options.result:
-        write_table(result, options.result)
+        write_table(result, options.result, replace=True)
     else:
         result.show()

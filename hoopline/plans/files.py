@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.config import ScoringConfig
-from hoopline.functions.columns import pick
+from hoopline.functions.columns import pick, quoted
 from hoopline.models.shrinkage import ShrinkageModel
-from hoopline.operators.careers import LOG_COLUMNS
+from hoopline.operators.careers import LOG_COLUMNS, parsed_game_date
 from hoopline.operators.pricing import price, rank_by_edge
 from hoopline.operators.quotes import BOARD_COLUMNS, PRICE_COLUMNS, screen_market
 from hoopline.scorer import PropScorer
-from hoopline.sources.csv_files import read_csv, with_numbers, write_csv
+from hoopline.sources.csv_files import RAGGED, read_csv, unreadable_values, with_numbers, with_plain_ids, write_csv
 from hoopline.sources.deliveries import BOARD_FILES, LOG_FILES, check_headers, load_delivery
+from hoopline.sources.filesystem import replacing
 from hoopline.sources.tables import read_table
 from hoopline.sources.workspace import materialize, output_folder
 
@@ -32,33 +34,65 @@ def score_csv_files(
     config: ScoringConfig = ScoringConfig(),
     *,
     strict: bool = False,
+    multi_line: bool = True,
 ) -> None:
     """Fit on CSV logs, score a CSV board, and write it as CSV with the largest edge first.
 
     Each input is parsed once and kept, since CSV is slow to read again. Board columns that scoring does
     not use pass through as text. Inputs are checked before the output of an earlier run is replaced.
+
+    What was left out is logged, and written as CSV under ``_reports`` in the output: ``ragged_records`` that do
+    not fit their header, ``unreadable_values`` that became null, and ``refused_quotes``.
     """
-    logs = _read_csv_logs(spark, logs_path, config)
-    board = materialize(read_csv(spark, board_path, BOARD_COLUMNS))
+    ties, features = config.tie_breakers or ("log_id",), config.feature_columns or ()
+    log_numbers, board_numbers = ["minutes", config.target, *features], [*PRICE_COLUMNS, *features]
+    inputs = (
+        _read_csv_logs(spark, logs_path, config, {*log_numbers, *ties}, multi_line),
+        materialize(read_csv(spark, board_path, BOARD_COLUMNS, multi_line=multi_line)),
+    )
+    log_texts, board_texts = (with_plain_ids(rows.where(f"{RAGGED} IS NULL").drop(RAGGED)) for rows in inputs)
+    logs = with_numbers(log_texts, log_numbers, or_text=["player_id", *ties])
+    quotes = with_numbers(board_texts, board_numbers, or_text=["player_id"])
+    if logs.schema["player_id"].dataType != quotes.schema["player_id"].dataType:
+        logs, quotes = with_plain_ids(logs), with_plain_ids(quotes)
+
     scorer = PropScorer.fit(logs, config)
     if scorer.next_game_features.where("last_game_date IS NOT NULL").isEmpty():
         logger.warning("no game_date in %s could be read as a date; set the date format", logs_path)
-    quotes = with_numbers(board, [*PRICE_COLUMNS, *(config.feature_columns or ())])
-    write_csv(scorer.score(quotes, strict=strict), output_path, replace=True)
+    dates = {"game_date": parsed_game_date(config.date_format)}
+    reports = {
+        "ragged_records": _by_input(*(rows.selectExpr(f"{RAGGED} AS record").dropna() for rows in inputs)),
+        "unreadable_values": _by_input(
+            unreadable_values(log_texts, _as_numbers(log_texts, log_numbers) | dates),
+            unreadable_values(board_texts, _as_numbers(board_texts, board_numbers)),
+        ),
+        "refused_quotes": scorer.refused(quotes),
+    }
+    scored = scorer.score(quotes, strict=strict)
+    with replacing(spark, output_path) as folder:
+        write_csv(scored, folder)
+        for name, findings in reports.items():
+            if count := (findings := materialize(findings)).count():
+                write_csv(findings, f"{folder}/_reports/{name}")
+                logger.warning("%d %s; see %s/_reports/%s", count, name.replace("_", " "), output_path, name)
+
+
+def _read_csv_logs(
+    spark: SparkSession, path: str, config: ScoringConfig, also: set[str], multi_line: bool
+) -> DataFrame:
+    """The log columns that fitting needs. Without a ``log_id``, games of one date keep their order in the file."""
+    logs = read_csv(spark, path, [*LOG_COLUMNS, config.target, *(config.tie_breakers or ())], multi_line=multi_line)
+    if "log_id" not in logs.columns:
+        logs = logs.withColumn("log_id", F.monotonically_increasing_id().cast("string"))
+    return materialize(pick(logs, [name for name in logs.columns if name in {*LOG_COLUMNS, *also, RAGGED}]))
 
 
-def _read_csv_logs(spark: SparkSession, path: str, config: ScoringConfig) -> DataFrame:
-    """The log columns that fitting needs. Without a ``log_id``, games of one date keep their order in the file.
+def _as_numbers(texts: DataFrame, names: Iterable[str]) -> dict[str, Column]:
+    return {name: F.col(quoted(name)).try_cast("double") for name in names if name in texts.columns}
 
-    Player ids stay text, as on the board, so that they match whatever form they take.
-    """
-    ties = config.tie_breakers or ("log_id",)
-    numbers = ["minutes", config.target, *(config.feature_columns or ())]
-    logs = read_csv(spark, path, [*LOG_COLUMNS, config.target, *(config.tie_breakers or ())])
-    if "log_id" not in logs.columns:
-        logs = logs.withColumn("log_id", F.monotonically_increasing_id().cast("string"))
-    needed = [name for name in logs.columns if name in {*LOG_COLUMNS, *numbers, *ties}]
-    return with_numbers(materialize(pick(logs, needed)), numbers, or_text=ties)
+
+def _by_input(of_logs: DataFrame, of_board: DataFrame) -> DataFrame:
+    return of_logs.selectExpr("'game_logs' AS input", "*").union(of_board.selectExpr("'prop_board'", "*"))
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,5 +120,5 @@ def score_delivered_files(spark: SparkSession, data_dir: str, output_dir: str |
     model = ShrinkageModel.fit(read_game_logs(spark, data_dir, f"{folder}/game_logs"), config)
     quotes = screen_market(read_prop_board(spark, data_dir, f"{folder}/prop_board"), config.scored_market)
     scored = price(rank_by_edge(model.project(quotes.select(*_RECORD_ID, "player_id", *PRICE_COLUMNS))))
-    write_csv(scored, f"{folder}/scored")
+    write_csv(scored, f"{folder}/scored", replace=True)
     return spark.read.csv(f"{folder}/scored", schema=scored.schema, header=True)

@@ -4,30 +4,39 @@ from __future__ import annotations
 
 import csv
 import re
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import nullcontext
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.functions.columns import derive, named, quoted, require_columns
 from hoopline.sources.filesystem import replacing
 
+# The column that holds the text of a record with more or fewer fields than its header, and is null otherwise.
+RAGGED = "_ragged_record"
+
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_NOT_BLANK = r"value NOT IN ('', '\r')"
+_MAX_FILES_PEEKED_AT = 16
 
 
-def read_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, required: Sequence[str] = (), *, multi_line: bool = True) -> DataFrame:
     """Read a CSV file, folder or pattern as text columns, binding each file's columns by its own header.
 
     Spark binds all files of one read by position, so files are grouped by header line and the groups
     are united by name. Every file must have the ``required`` columns; others are null where absent.
+    Lines may end in LF or CRLF, in any mix. Records that do not fit their header are marked by ``RAGGED``.
+
+    A file whose fields may hold line breaks is one task's work. Without ``multi_line``, many tasks share it.
     """
     parts = []
     for header, files in _files_by_header(spark, path):
-        part = _read_alike(spark, header, files)
+        part = _read_alike(spark, header, files, multi_line)
         require_columns(part, required, files[0])
         parts.append(part)
     if not parts:
@@ -35,22 +44,57 @@ def read_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> Da
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def _read_alike(spark: SparkSession, header: str, files: Sequence[str]) -> DataFrame:
-    """Read files that share a header line, which also tells how their lines end."""
-    names = next(csv.reader([header]))
-    schema = ", ".join(f"{quoted(name or f'_c{index}')} string" for index, name in enumerate(names))
-    line_end = "\r\n" if header.endswith("\r") else "\n"
-    not_patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
-    return spark.read.csv(not_patterns, schema=schema, multiLine=True, lineSep=line_end, **_DIALECT)
+def _read_alike(spark: SparkSession, header: str, files: Sequence[str], multi_line: bool) -> DataFrame:
+    """Read files that share a header. Records end at LF, so a CR before it is taken off their last field."""
+    names = [name or f"_c{index}" for index, name in enumerate(next(csv.reader([header])))]
+    reader = spark.read.schema(", ".join(f"{quoted(name)} string" for name in [*names, RAGGED]))
+    # A parser that skips the unused columns cannot count a record's fields.
+    reader = reader.options(columnNameOfCorruptRecord=RAGGED, columnPruning=False, **_DIALECT)
+    records = reader.csv(list(map(_as_pattern, files)), multiLine=multi_line, lineSep="\n")
+    trimmed = {
+        names[-1]: rf"nullif(regexp_replace({quoted(names[-1])}, r'\r\z', ''), '')",
+        RAGGED: rf"trim(BOTH '\r\n' FROM {RAGGED})",
+    }
+    return derive(records, trimmed).where(f"{RAGGED} IS DISTINCT FROM ''")
 
 
 def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
-    """Each distinct header line with its files. The result is no larger than Spark's own file listing."""
-    first_blocks = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    lines = first_blocks.selectExpr("_metadata.file_path AS file", "monotonically_increasing_id() AS place", "value")
-    headers = lines.where(r"value NOT IN ('', '\r')").groupBy("file").agg(F.min_by("value", "place").alias("header"))
-    layouts = headers.groupBy("header").agg(F.collect_list("file")).collect()
-    return sorted(((header, sorted(map(unquote, files))) for header, files in layouts), key=lambda pair: pair[1])
+    """Each distinct header with its files. The result is no larger than Spark's own file listing.
+
+    Of a few files only the first line is read. That takes a job each, so many files are scanned together.
+    """
+    lines = spark.read.text(path, lineSep="\n")
+    if len(files := lines.inputFiles()) <= _MAX_FILES_PEEKED_AT:
+        peeks = {file: spark.read.text(_as_pattern(unquote(file)), lineSep="\n") for file in files}
+        headers = [(file, line) for file, peek in peeks.items() for (line,) in peek.where(_NOT_BLANK).take(1)]
+    else:
+        starts = lines.where(f"_metadata.file_block_start = 0 AND {_NOT_BLANK}")
+        placed = starts.selectExpr("_metadata.file_path AS file", "monotonically_increasing_id() AS place", "value")
+        headers = placed.groupBy("file").agg(F.min_by("value", "place")).collect()
+    layouts = defaultdict(list)
+    for file, header in sorted(headers):
+        layouts[header.removesuffix("\r")].append(unquote(file))
+    return list(layouts.items())
+
+
+def _as_pattern(file: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", file)
+
+
+def with_plain_ids(frame: DataFrame, column: str = "player_id") -> DataFrame:
+    """Ids as text, with whole numbers written in one way so that ``1``, ``01`` and ``1.0`` match."""
+    text = f"string({quoted(column)})"
+    digits = rf"nullif(regexp_extract({text}, r'\A\s*([+-]?[0-9]+)(\.0*)?\s*\z'), '')"
+    return derive(frame, {column: f"coalesce(string(try_cast({digits} AS bigint)), {text})"})
+
+
+def unreadable_values(frame: DataFrame, parsed: Mapping[str, Column]) -> DataFrame:
+    """Each ``column`` and ``value`` that holds text but parses to null, with the number of its ``rows``."""
+    lost = [
+        F.struct(F.lit(name).alias("column"), F.when(value.isNull(), F.col(quoted(name))).alias("value"))
+        for name, value in parsed.items()
+    ]
+    return frame.select(F.inline(F.array(*lost))).dropna().groupBy("column", "value").agg(*named(rows="count(*)"))
 
 
 def with_numbers(frame: DataFrame, columns: Iterable[str], or_text: Iterable[str] = ()) -> DataFrame:

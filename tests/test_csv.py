@@ -1,13 +1,15 @@
 """The CSV scoring job and its command line, checked with Python's own CSV reader."""
 
 import csv
+from functools import partial
 
 import pytest
 
+from hoopline import ScoringConfig, TreeSettings, cli
 from hoopline.cli import main
 from hoopline.sources.csv_files import read_csv, with_numbers, write_csv
 from tests.samples import TWO_PLAYERS
-from tests.support import column
+from tests.support import column, session_settings
 
 LOG_HEADER = ("game_date", "player_id", "player_name", "team", "opponent", "minutes", "points")
 
@@ -58,6 +60,68 @@ def test_games_with_unreadable_dates_keep_their_order_and_are_pointed_out(score,
     assert (quote["points_prev"], quote["minutes_prev"]) == ("19", "30.5")
 
 
+@pytest.mark.parametrize("stranger", ["99", "x99", "9.5"])
+def test_ids_match_however_a_whole_number_is_written(score, stranger):
+    scored = score([("player_id", "market", "line"), *((player, "points", 9.5) for player in ("1.0", "02", stranger))])
+    assert [row["points_prev"] for row in scored] == ["21", "", "11"]
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_line_ends_may_be_mixed(spark, tmp_path, header_end, multi_line):
+    (tmp_path / "in.csv").write_bytes(f'id,text{header_end}1,a\r\n2,b\n\r\n3,"c,"\r\n\n4,\r\n5,"e"\n'.encode())
+    rows = read_csv(spark, str(tmp_path), multi_line=multi_line).collect()
+    assert list(map(tuple, rows)) == [(str(n), text, None) for n, text in enumerate(["a", "b", "c,", None, "e"], 1)]
+
+
+def test_what_is_left_out_is_reported(score, tmp_path):
+    header, good = ("player_id", "market", "line", "over_odds"), (1, "points", 9.5, "EVEN")
+    board = [header, good, (1, "points", 20, 5, -110), (2, "points"), (2, "points", "OFF", -110), good]
+    logs = [LOG_HEADER, *TWO_PLAYERS, ("TBD", 2, "B", "LVA", "DAL", 26, "DNP"), ("2025-05-09", 1)]
+    assert [row["line"] for row in score(board, logs=logs)] == ["9.5", "9.5"]
+
+    def report(name):
+        return sorted(" ".join(row.values()) for row in load(tmp_path / "scored" / "_reports" / name))
+
+    ragged = ["game_logs 2025-05-09,1", "prop_board 1,points,20,5,-110", "prop_board 2,points"]
+    assert report("ragged_records") == ragged
+    assert report("refused_quotes") == ["2 points  -110 null_line"]
+    assert report("unreadable_values") == [
+        "game_logs game_date TBD 1",
+        "game_logs points DNP 1",
+        "prop_board line OFF 1",
+        "prop_board over_odds EVEN 2",
+    ]
+
+
+def test_one_large_file_of_one_line_records_is_read_by_many_tasks(spark, tmp_path):
+    path = save(tmp_path / "large.csv", [("id", "text"), *((number, "a, b") for number in range(5000))], "\r\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        rows = read_csv(spark, path, multi_line=False)
+        assert rows.rdd.getNumPartitions() > 5 and rows.where("text = 'a, b'").count() == 5000
+
+
+def test_many_files_are_grouped_by_header_in_one_scan(spark, tmp_path):
+    for number in range(20):
+        save(tmp_path / f"{number}.csv", [row[:: (-1) ** number] for row in (("id", "text"), (number, "x"))])
+    assert sorted(map(int, column(read_csv(spark, str(tmp_path)), "id"))) == list(range(20))
+
+
+def test_times_of_day_order_the_games_if_dates_are_iso(score):
+    moments = ["2025-05-01 19:00:00", "2025-05-01T12:30", "2025-05-01", "2025-04-30"]
+    logs = [LOG_HEADER, *((moment, 1, "A", "AAA", "BBB", 30, 20 - age) for age, moment in enumerate(moments))]
+    (quote,) = score([("player_id", "market", "line"), (1, "points", 9.5)], "--date-format", "iso", logs=logs)
+    assert (quote["points_prev"], quote["points_roll3"]) == ("20", "19.0")
+
+
+def test_trees_score_a_bare_board_from_the_command_line(score, monkeypatch):
+    few_trees = TreeSettings(trees=2, row_sample=1, min_leaf_rows=1)
+    monkeypatch.setattr(cli, "ScoringConfig", partial(ScoringConfig, tree_settings=few_trees))
+    board = [("player_id", "market", "line"), (1, "points", 9.5), (2, "points", 9.5)]
+    scored = score(board, "--model-type", "boosted", "--one-line-records")
+    assert [float(row["projected_mean"]) for row in scored] == [21, 11]
+
+
 def test_a_rerun_replaces_the_output_but_a_failed_one_does_not(score, tmp_path):
     header = ("player_id", "market", "line")
     score([header, (1, "points", 1.5), (2, "points", 1.5)])
