@@ -16,11 +16,11 @@ def _fold(name: str) -> str:
 
 
 def folded_name(column: str) -> Column:
-    """The comparable form of a name. Spark has no Unicode decomposition, so apply it to distinct names."""
+    """The comparable form of a name. Spark has no Unicode decomposition, so Python folds each distinct one."""
 
     @F.pandas_udf("string")
     def fold(names: pd.Series) -> pd.Series:
-        return names.map(_fold, na_action="ignore")
+        return names.map({name: _fold(name) for name in names.dropna().unique()}).astype("string")
 
     return fold(column)
 

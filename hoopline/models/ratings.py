@@ -9,16 +9,16 @@ Each step therefore starts from the blend of the last few results that best canc
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Observation
 
 from hoopline.config import DEFAULT_TARGET, SHRINKAGE_GAMES
 from hoopline.functions.columns import derive, named, quoted, sql_double
-from hoopline.operators.skew import broadcast_if_small, lookup
+from hoopline.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small
 from hoopline.sources.tables import small_table
-from hoopline.sources.workspace import stage
+from hoopline.sources.workspace import cached, stage
 
 _RATINGS = "kind string, player_id bigint, opponent string, log_rows bigint, factor double"
 _TOLERANCE = 1e-10
@@ -39,16 +39,23 @@ def rate_players_and_opponents(
         return small_table(logs.sparkSession, [], _RATINGS)
     matchups = derive(matchups, total=f"total / {sql_double(league.mean)}")
     weight = sql_double(shrinkage_games)
+    dealt_by = {side: matchups.repartition(side) for side in ("player_id", "opponent")}
 
     def rate(side: str, against: DataFrame, other: str) -> DataFrame:
+        """The matchups never move. They lie by the key of the sum if the factors are broadcast, else of the join."""
         factor = f"(sum(total) + {weight}) / (sum(log_rows * factor) + {weight})"
         known = broadcast_if_small(against.select(other, "factor"), league[other])
-        faced = lookup(matchups, known, [other], "inner")
+        faced = dealt_by[side if league[other] <= MAX_BROADCAST_ROWS else other].join(known, other)
         return faced.groupBy(side).agg(*named(log_rows="sum(log_rows)", factor=factor))
 
+    with cached(dealt_by["player_id"]), cached(dealt_by["opponent"]):
+        return stage(_alternate(rate, dealt_by["opponent"].select("opponent").distinct()))
+
+
+def _alternate(rate: Callable[[str, DataFrame, str], DataFrame], opponents: DataFrame) -> DataFrame:
     # Per opponent: the log factor to try next, and the results and errors of the last steps, newest first.
     no_steps = "cast(array() AS array<double>)"
-    state = derive(matchups.select("opponent").distinct(), guess="0D", results=no_steps, errors=no_steps)
+    state = derive(opponents, guess="0D", results=no_steps, errors=no_steps)
     products = np.zeros((0, 0))
     for _ in range(_MAX_STEPS):
         players = rate("player_id", derive(state, factor="exp(guess)"), "opponent")

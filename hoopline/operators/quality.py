@@ -13,6 +13,7 @@ from hoopline.functions.names import folded_name, with_first_initial
 from hoopline.operators.careers import PLAYER_GAME, with_game_dates
 from hoopline.operators.quotes import distinct_quotes
 from hoopline.operators.skew import lookup
+from hoopline.sources.workspace import materialize
 
 # Problems that a log record shows on its own.
 RECORD_PROBLEMS = {
@@ -27,8 +28,13 @@ PLAYERS_ON_COURT = 5
 
 
 def log_problems(logs: DataFrame, games: DataFrame) -> DataFrame:
-    """One row per log record and problem. Clashes between records are found by grouping, never by pairing."""
-    records = with_game_dates(logs)
+    """One row per log record and problem. Clashes between records are found by grouping, never by pairing.
+
+    The logs are read once, into one narrow row per record.
+    """
+    own = ", ".join(f"if({condition}, '{problem}', NULL)" for problem, condition in RECORD_PROBLEMS.items())
+    copies = with_game_dates(logs).groupBy("log_id", *PLAYER_GAME, "game_date", *named(own=f"concat_ws(' ', {own})"))
+    records = materialize(copies.count())
 
     def clashing(keys: list[str], column: str) -> DataFrame:
         """The records that share non-null ``keys`` with one that has another value in ``column``."""
@@ -37,16 +43,14 @@ def log_problems(logs: DataFrame, games: DataFrame) -> DataFrame:
         return lookup(known, clashes, keys, "left_semi")
 
     found = {
-        "copied": records.groupBy("log_id", *PLAYER_GAME).count().where("count > 1"),
+        "copied": records.where("count > 1"),
         "repeated_game": clashing(["player_id", "game_id"], "log_id"),
         "same_date": clashing(["player_id", "game_date"], "game_id"),
         "unknown_game": lookup(records, games.select("game_id"), ["game_id"], "left_anti"),
     }
-    own = ", ".join(f"if({condition}, '{problem}', NULL)" for problem, condition in RECORD_PROBLEMS.items())
-    faulty = records.where(" OR ".join(RECORD_PROBLEMS.values()))
-    flagged = [derive(faulty, problem=f"explode(array_compact(array({own})))")]
+    flagged = [derive(records.where("own != ''"), problem="explode(split(own, ' '))")]
     flagged += [derive(rows, problem=f"'{problem}'") for problem, rows in found.items()]
-    return reduce(DataFrame.union, (rows.selectExpr("log_id", "problem", *PLAYER_GAME) for rows in flagged)).distinct()
+    return reduce(DataFrame.union, (rows.selectExpr("log_id", "problem", *PLAYER_GAME) for rows in flagged))
 
 
 def incomplete_sides(games: DataFrame, logs: DataFrame) -> DataFrame:
