@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from contextlib import nullcontext
+from itertools import accumulate
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +14,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hoopline.functions.columns import pick
-from hoopline.sources.filesystem import replacing
+from hoopline.sources.filesystem import replacing, stored_bytes
 
 logger = logging.getLogger(__name__)
 
+_BYTES_PER_SCAN_TASK = 128 * 2**20
+
 FEED_SCHEMAS = {
     "game_logs": """
         log_id bigint, game_date string, player_id bigint, player_name string, team string, opponent string,
@@ -41,9 +45,13 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: in
 
 
 def spread_input(table: DataFrame) -> DataFrame:
-    """Deal a table over all cores if it is packed into fewer files than that, ahead of costly work per row."""
+    """Deal a table over all cores, ahead of costly work per row, if its files are too few and too small to."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if len(table.inputFiles()) < cores else table
+    files = table.inputFiles()
+    if len(files) >= cores:
+        return table
+    sizes = accumulate(stored_bytes(table.sparkSession, unquote(file)) for file in files)
+    return table if any(size >= cores * _BYTES_PER_SCAN_TASK for size in sizes) else table.repartition(cores)
 
 
 def write_table(

@@ -4,6 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from hoopline.sources import tables
 from hoopline.sources.workspace import materialize, output_folder, shared_folder
 
 
@@ -31,6 +32,13 @@ def test_unnamed_outputs_get_new_folders_in_the_shared_one(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def test_only_input_that_is_too_small_for_the_cores_is_shuffled_to_spread_it(spark, small_dir, monkeypatch):
+    logs = tables.read_table(spark, small_dir, "game_logs")
+    assert tables.spread_input(logs).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(tables, "_BYTES_PER_SCAN_TASK", 1)
+    assert tables.spread_input(logs) is logs
+
+
 def test_a_materialized_result_is_not_computed_again(spark):
     stored = materialize(spark.range(3).selectExpr("java_method('java.util.UUID', 'randomUUID') AS token"))
     assert stored.collect() == stored.collect()
