@@ -15,7 +15,7 @@ from hoopline.sources.workspace import stage
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """For links between ``left`` and ``right``: each ``node`` that reaches a smaller one, and the smallest, ``root``."""
+    """For links from ``left`` to ``right``: each ``node`` that reaches a smaller one, and the smallest, ``root``."""
     edges = stage(links.where("left != right").select(*named(high="greatest(left, right)", low="least(left, right)")))
     while True:
         edges = stage(_small_star(_large_star(edges)))

@@ -1,7 +1,7 @@
 """Archiving web pages as WARC, with each distinct payload stored once, and taking stock of such archives.
 
 Who stores a payload is decided on digests alone, by a partial aggregate. Payloads are shuffled once, by record
-id, so any number of pages with the same content spreads over all tasks.
+id, so any number of pages with the same content spreads over all tasks. Floods of one row are thinned first.
 
 Every row of ``pages`` becomes a record, repeats included. Null html is an empty payload, a null url is written as
 ``about:blank``, and a null id counts as the largest. Other columns are ignored, and no pages give no files.
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from hoopline.functions.columns import derive, named, require_columns
 from hoopline.llm.expressions import pin
 from hoopline.llm.warc import CHUNK_BYTES, read_chunks, write_archives
-from hoopline.operators.skew import lookup
+from hoopline.operators.skew import find_hot_keys, lookup
 from hoopline.sources.workspace import stage
 
 PAGE_ID_FIELD = "Page-ID"
@@ -35,6 +35,9 @@ def archive_pages(
     listed = stage(derive(hashed.drop("payload"), row_no="monotonically_increasing_id()"))
     records = stage(_plan_records(listed, min_revisit_bytes))
     chunks = _cut(hashed, chunk_bytes)
+    if floods := find_hot_keys(listed, ["content_id"]):
+        ordinary, flooded = floods.split(chunks)
+        chunks = ordinary.unionByName(flooded.dropDuplicates(["content_id", "chunk_no"]))
     if min_revisit_bytes:
         # Only here can a repeated row be a response too, and so need the same chunks under an id of its own.
         repeats = records.where("record_type = 'response' AND record_id != content_id")
@@ -51,9 +54,9 @@ def read_inventory(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     ``refers_to``. ``intact`` says whether that digest is the one that the record declares.
     """
     ends = read_chunks(files, chunk_bytes, with_data=False).where("is_last AND record_type IN ('response', 'revisit')")
-    read = named(page_id=f"try_cast(fields['{PAGE_ID_FIELD.lower()}'] AS long)", declared="fields['warc-payload-digest']")
-    records = ends.select("record_id", "record_type", "refers_to", "bytes_so_far", "digest_so_far", *read)
-    records = stage(records)
+    page_id = f"try_cast(fields['{PAGE_ID_FIELD.lower()}'] AS long)"
+    declared = named(page_id=page_id, declared="fields['warc-payload-digest']")
+    records = stage(ends.select("record_id", "record_type", "refers_to", "bytes_so_far", "digest_so_far", *declared))
     responses = records.where("record_type = 'response'")
     stored = responses.selectExpr("record_id AS refers_to", "page_id AS original", "bytes_so_far", "digest_so_far")
     revisits = records.where("record_type = 'revisit'").drop("bytes_so_far", "digest_so_far")

@@ -89,8 +89,9 @@ _PASSES_LUHN = """
             cast(regexp_extract_all(reverse(it.span), '[0-9]', 0) AS array<int>),
             (digit, place) -> if(place % 2 = 0, digit, 2 * digit - if(digit > 4, 9, 0))),
         0, (checksum, digit) -> checksum + digit) % 10 = 0"""
+_CAPITALISED = r"\p{Lu}\p{Ll}++"
 _PHONE_CUES = "phone|telephone|tel|mobile|cell|call|fax|telefon|téléphone|teléfono"
-_REFERENCES = "order|invoice|serial|tracking|isbn|sku|ticket"
+_SERIAL_CUES = "order|invoice|serial|tracking|isbn|sku|ticket"
 
 KINDS = (
     Kind(
@@ -119,7 +120,7 @@ KINDS = (
         certain=_PASSES_LUHN,
         regex=_verdict(_PASSES_LUHN),
         gazetteer=_verdict(_like(rf"\A(?:{CARD_ISSUERS})")),
-        before=_before("card|visa|mastercard|amex|kreditkarte|tarjeta", _REFERENCES),
+        before=_before("card|visa|mastercard|amex|kreditkarte|tarjeta", _SERIAL_CUES),
         after=_after("exp|expires|expiry|cvv|cvc"),
     ),
     Kind(
@@ -137,7 +138,7 @@ KINDS = (
         r"[(0-9](?<![0-9+(].)[0-9]{2,3}(?:\) ?|[.-])[0-9]{3}[.-][0-9]{4}(?![.-]?[0-9])",
         regex=_vote(_like(r"\A\([2-9][0-9]{2}\)"), _like(r"\A[0-9]{4}")),
         gazetteer=_vote(no=_like(rf"\A\(?(?:{TOLL_FREE_CODES})")),
-        before=_before(_PHONE_CUES, _REFERENCES),
+        before=_before(_PHONE_CUES, _SERIAL_CUES),
         after=_after("ext|mobile|home|work"),
     ),
     Kind(
@@ -145,7 +146,7 @@ KINDS = (
         r"[0-9](?<![0-9-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?!-?[0-9])",
         regex=_vote(no=_like(r"\A(?:000|666|9)|-00-|-0000")),
         gazetteer=_vote(no=_like(SAMPLE_NATIONAL_IDS)),
-        before=_before("ssn|social security|taxpayer|tax id", _REFERENCES),
+        before=_before("ssn|social security|taxpayer|tax id", _SERIAL_CUES),
         after=_after("ssn"),
     ),
     Kind(
@@ -159,7 +160,7 @@ KINDS = (
     ),
     Kind(
         "address",
-        rf"[0-9](?<![0-9].)[0-9]{{0,4}}+(?: \p{{Lu}}\p{{Ll}}++){{1,3}}? (?:{STREET_TYPES}|{VAGUE_STREET_TYPES})\b",
+        rf"[0-9](?<![0-9].)[0-9]{{0,4}}+(?: {_CAPITALISED}){{1,3}}? (?:{STREET_TYPES}|{VAGUE_STREET_TYPES})\b",
         regex=_vote(no=_like(r"\A0")),
         gazetteer=_vote(_like(rf" (?:{STREET_TYPES})\z")),
         before=_before("lives?|living|resides?|address|ship|deliver", "page|chapter|figure", words_between=1),
@@ -167,7 +168,7 @@ KINDS = (
     ),
     Kind(
         "name",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{SALUTATIONS}) )\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\.)?(?: \p{{Lu}}\p{{Ll}}++){{1,2}}+",
+        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{SALUTATIONS}) ){_CAPITALISED}(?: \p{{Lu}}\.)?(?: {_CAPITALISED}){{1,2}}+",
         regex=_vote(_like(r" \p{Lu}\. "), _like(r"\A(\S++) \1(?!\S)")),
         gazetteer=_vote(_like(rf"(?<!\S)(?:{GIVEN_NAMES}) "), _like(rf"\b(?:{INSTITUTION_WORDS})\b")),
         before=_before(f"{SALUTATIONS}|name is|named|signed|regards|sincerely", "the", words_between=0),

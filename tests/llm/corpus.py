@@ -14,7 +14,7 @@ from hoopline.sources.tables import small_table
 
 DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two WORDS", "ÉCOLE İ \x1c\x00   😀 確認中\n\n﻿end"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two WORDS", "ÉCOLE\xa0İ \x1c\x00 \u2028 😀 確認中\n\n\ufeffend"]
 
 
 def words_of(text: str | None) -> list[str]:

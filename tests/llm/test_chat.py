@@ -68,7 +68,7 @@ def test_no_text_or_role_can_forge_a_turn(spark, tokenizer):
 
 
 def test_odd_rows_come_back(spark):
-    ties = [(7, 0, "user", "b"), (7, 0, "user", "a"), (7, 0, "user", "a"), (7, None, "assistant", "z"), (7, 5, None, "")]
+    ties = [(7, 0, "user", "b"), *[(7, 0, "user", "a")] * 2, (7, None, "assistant", "z"), (7, 5, None, "")]
     rows = [*alternating(ODD_TEXTS, ODD_TEXTS[1:], ["go", prose(1, 50_000)]), *ties, (None, 0, "assistant", "lost")]
     table = with_clashes(small_table(spark, rows, SCHEMA), "path", "place", "turns", "segment")
     assert_digests(jobs.verify_chat_packing(table), rows)
@@ -81,8 +81,8 @@ def test_a_common_opening_copies_and_an_endless_conversation_are_split(spark, to
     settings = PackSettings(max_tokens=200, max_members=40, max_turns=20)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         packs = pack_conversations(small_table(spark, rows, SCHEMA), tokenizer, settings)
-        sizes = packs.selectExpr("size(token_ids) AS tokens", "size(members) AS members", "spark_partition_id() AS task")
-        sizes = sizes.toPandas()
+        figures = "size(token_ids) AS tokens", "size(members) AS members", "spark_partition_id() AS task"
+        sizes = packs.selectExpr(*figures).toPandas()
         assert_digests(digest_conversations(read_conversations(packs, tokenizer)), rows)
     assert sizes.tokens.max() <= 200 and sizes.members.max() <= 40 and sizes.groupby("task").members.sum().max() < 150
 

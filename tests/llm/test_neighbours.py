@@ -20,7 +20,7 @@ def unit(vectors):
 def recall(found, vectors):
     cosines = unit(vectors) @ unit(vectors).T
     np.fill_diagonal(cosines, -np.inf)
-    assert [row.score for row in found] == pytest.approx([cosines[row.query_id, row.vec_id] for row in found], abs=1e-12)
+    assert all(row.score == pytest.approx(cosines[row.query_id, row.vec_id], abs=1e-12) for row in found)
     nearest = {(query, other) for query in range(0, len(vectors), 50) for other in np.argsort(-cosines[query])[:5]}
     assert len(found) == len(nearest)
     return len(nearest & {(row.query_id, row.vec_id) for row in found}) / len(nearest)

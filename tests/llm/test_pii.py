@@ -45,8 +45,9 @@ def plain_spans(text):
 
 def test_certain_spans_equal_plain_matches_in_any_jumble(spark):
     chance = random.Random(1)
-    parts = ["a", "_", "@", "b.c", ".", ".", "1.2", "0", "00", "256", "+1", " ", "-", "(", "😀", "\n", "4111111111111111"]
-    texts = [*ODD_TEXTS, "a@b.c_d@e.f", "999.1.2.3.4.5.6.7", *("".join(chance.choices(parts, k=40)) for _ in range(1500))]
+    parts = [*"a_@..0 -(😀\n", "b.c", "1.2", "00", "256", "+1", "4111111111111111"]
+    jumbles = ["".join(chance.choices(parts, k=40)) for _ in range(1500)]
+    texts = [*ODD_TEXTS, "a@b.c_d@e.f", "999.1.2.3.4.5.6.7", *jumbles]
     found = column(find_spans(documents(spark, texts)), "spans", "doc_id")
     assert [[span[:3] for span in spans if span.certain] for spans in found] == list(map(plain_spans, texts))
     assert {span.kind for spans in found for span in spans} >= PLAIN.keys()
@@ -72,7 +73,7 @@ def test_context_and_gazetteers_decide_what_patterns_cannot(spark):
         "Call 212-555-0147 or (212) 555-0148.": "Call [LOCAL_PHONE] or [LOCAL_PHONE].",
         "SSN: 321-54-9876": "SSN: [NATIONAL_ID]",
         'token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"': 'token = "[SECRET]"',
-        "﻿😀 +1 (212) 555-0147﻿ and x@y.example é": "﻿😀 [PHONE]﻿ and [EMAIL] é",
+        "\ufeff😀 +1 (212) 555-0147\ufeff and x@y.example é": "\ufeff😀 [PHONE]\ufeff and [EMAIL] é",
         "4111111111111111@10.0.0.1 overlap": "[EMAIL] overlap",
     }
     clean = [

@@ -58,6 +58,12 @@ def test_odd_pages_and_copies_survive(spark, tmp_path, min_revisit_bytes):
     assert Counter(map(tuple, inventory.collect())) == expected_inventory(pages, min_revisit_bytes)
 
 
+def test_a_flood_of_one_row_is_stored_once(spark, tmp_path, small_groups):
+    pages = [*[(1, "u", "flood")] * 500, (2, "v", "other")]
+    inventory = read_inventory(archive_pages(small_table(spark, pages, PAGES), str(tmp_path)))
+    assert Counter(map(tuple, inventory.collect())) == expected_inventory(pages)
+
+
 def test_no_pages_give_no_files(spark, tmp_path):
     assert read_inventory(archive_pages(small_table(spark, [], PAGES), str(tmp_path))).isEmpty()
     assert not list(tmp_path.iterdir())
