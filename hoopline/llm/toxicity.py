@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +35,11 @@ SEED_WORDS = {
     "threat": ("kill", "murder", "stab", "shoot", "strangle"),
 }
 
-# A term is a whole word, marked by a final space, or a stem of four to eight letters that covers its other forms.
+# A term is a whole word, marked by a final space, or a stem of three to eight letters that covers its other forms.
 _TERMS = """
     flatten(transform(words, word -> transform(
-        sequence(3, least(greatest(length(word), 3), 8)),
-        letters -> if(letters = 3, concat(word, ' '), substr(word, 1, letters)))))"""
+        sequence(2, least(greatest(length(word), 2), 8)),
+        letters -> if(letters = 2, concat(word, ' '), substr(word, 1, letters)))))"""
 
 # The smallest hash of any three words in a row. Copies share it, and so do most near copies.
 _FAMILY = "coalesce(array_min(transform(words, (word, i) -> xxhash64(word, get(words, i + 1), get(words, i + 2)))), 0)"
@@ -51,6 +52,7 @@ class ChainSettings:
     Attributes:
         max_examples: Bound on the labelled documents that are learned from.
         max_terms: Bound on the vocabulary.
+        max_cells: Bound on the non-zero cells of the training matrix. The vocabulary ends before it is exceeded.
         min_evidence: Standard deviations by which a term must be over-represented in a category to be used.
         folds: Parts into which the examples are cut for the out-of-fold predictions.
         penalty: Weight of the squared coefficients in the loss.
@@ -58,6 +60,7 @@ class ChainSettings:
 
     max_examples: int = 40_000
     max_terms: int = 4096
+    max_cells: int = 1_000_000
     min_evidence: float = 2.0
     folds: int = 3
     penalty: float = 0.5
@@ -92,7 +95,7 @@ class ClassifierChain:
         categories = (*seeded, *labelled)
         examples = stage(_examples(documents, labels, labelled, seeded, settings))
         examples = bounded_sample(examples, "family", settings.max_examples, settings.seed)
-        vocabulary = _telling_terms(examples, len(categories), settings)
+        vocabulary = _telling_terms(examples, range(len(seeded), len(categories)), settings)
         table = _with_features(examples, vocabulary).drop("words").toArrow().sort_by("family")
         design = _design(table["terms"].combine_chunks(), table["length"].combine_chunks(), vocabulary)
         targets = pc.list_flatten(table["targets"]).to_numpy().reshape(-1, len(categories))
@@ -136,15 +139,19 @@ def fit_links(
 def _fit_link(design: Design, target: np.ndarray, weights: np.ndarray, settings: ChainSettings) -> np.ndarray:
     """Fit on the rows of weight 1. Terms are screened on those rows too, so a held-out fold leaks nothing."""
     seen, hits = (np.bincount(design.columns, row[design.rows], design.width) for row in (weights, weights * target))
-    telling = _evidence(hits, seen * (weights @ target) / max(weights.sum(), 1)) >= settings.min_evidence
+    telling = _evidence(hits, seen, weights @ target / max(weights.sum(), 1)) >= settings.min_evidence
     cells = telling[design.columns]
     screened = replace(design, rows=design.rows[cells], columns=design.columns[cells], values=design.values[cells])
     return fit_logistic(screened, target, weights, settings.penalty)
 
 
-def _evidence(hits: np.ndarray | Column, expected: np.ndarray | Column) -> np.ndarray | Column:
-    """Standard deviations by which a count exceeds 1.5 times its expectation, on the steadier square-root scale."""
-    return 2 * (hits**0.5 - (1.5 * expected) ** 0.5)
+def _evidence(hits: np.ndarray | Column, seen: np.ndarray | Column, rate: float) -> np.ndarray | Column:
+    """Standard deviations by which a term's hits exceed those of a term that merely quadruples the odds.
+
+    Common words that just go with a language or topic stay below that, however often they are seen.
+    """
+    share = 4 * rate / (1 + 3 * rate)
+    return (hits - seen * share - 1) / (seen * share * (1 - share) + 1) ** 0.5
 
 
 def _words(text: str) -> str:
@@ -173,15 +180,17 @@ def _examples(
     return examples.groupBy("family").agg(*named(example="max(example)")).select("family", "example.*")
 
 
-def _telling_terms(examples: DataFrame, categories: int, settings: ChainSettings) -> tuple[str, ...]:
-    """The terms that are most over-represented in any category."""
-    targets = [F.col("targets")[index] for index in range(categories)]
+def _telling_terms(examples: DataFrame, labelled: range, settings: ChainSettings) -> tuple[str, ...]:
+    """The terms that are most over-represented in any labelled category, of which the seeded ones are parts."""
+    targets, seen = [F.col("targets")[index] for index in labelled], F.count("*")
     rates = examples.agg(*map(F.avg, targets)).first()
-    evidence = [_evidence(F.sum(target), F.count("*") * (rate or 0.0)) for target, rate in zip(targets, rates)]
+    evidence = [_evidence(F.sum(target), seen, rate or 0.0) for target, rate in zip(targets, rates)]
     terms = examples.selectExpr("targets", f"explode(array_distinct({_TERMS})) AS term")
-    ranked = terms.groupBy("term").agg(F.array_max(F.array(*evidence)).alias("evidence"))
-    best = ranked.where(F.col("evidence") >= settings.min_evidence / 2).orderBy(F.desc("evidence"), "term")
-    return tuple(row.term for row in best.take(settings.max_terms))
+    ranked = terms.groupBy("term").agg(F.array_max(F.array(*evidence)).alias("evidence"), seen.alias("seen"))
+    ranked = ranked.where(F.col("evidence") >= settings.min_evidence / 2).orderBy(F.desc("evidence"), "term")
+    best = ranked.take(settings.max_terms)
+    cells = accumulate(row.seen for row in best)
+    return tuple(row.term for row, filled in zip(best, cells) if filled <= settings.max_cells)
 
 
 def _with_features(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
