@@ -42,7 +42,7 @@ CHUNK_SCHEMA = """
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MAX_HEADER_BYTES = 1 << 20
-_GZIP_LEVEL = 3
+_GZIP_LEVEL = 1
 _GZIP_FRAMING = 31
 
 
@@ -155,7 +155,8 @@ def _head(content_type: str, stamp: str) -> str:
         'Content-Type', 'application/http; msgtype=response',
         'Content-Length', string(octet_length({http}) + if(record_type = 'revisit', 0, payload_bytes)))"""
     entries = f"concat(map_entries({standard}), coalesce(map_entries(fields), array()))"
-    lines = f"transform({entries}, it -> concat(translate(concat(it.key, ': ', it.value), '\\r\\n', '  '), '\\r\\n'))"
+    field = r"replace(replace(concat(it.key, ': ', it.value), '\r', ' '), '\n', ' ')"
+    lines = rf"transform({entries}, it -> concat({field}, '\r\n'))"
     return f"binary(concat('WARC/1.1\\r\\n', array_join({lines}, ''), '\\r\\n', {http}))"
 
 
