@@ -14,12 +14,12 @@ import json
 import sys
 import unicodedata
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -35,7 +35,7 @@ from hoopline.llm.expressions import restore, set_aside
 
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_MAX_REMEMBERED_PIECES = 600_000
+_MAX_REMEMBERED_PIECES = 1_200_000
 _MAX_REMEMBERED_LENGTH = 40
 _ROWS_AT_ONCE = 512
 _GONE = -1
@@ -168,7 +168,10 @@ class _MergedPieces(dict):
 
     def __init__(self, byte_ids: list[int], merges: list[tuple[int, int, int]]) -> None:
         self._byte_ids = byte_ids
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges, 1)}
+        # By left and then right symbol. A rank sits in the upper bits, so that adding a position makes a queue entry.
+        self._ranks = defaultdict(dict)
+        for rank, (left, right, _) in enumerate(merges, 1):
+            self._ranks[left][right] = rank << 32
         self._merged = [_GONE, *(merged for _, _, merged in merges)]
 
     def __missing__(self, piece: str) -> bytes:
@@ -181,24 +184,25 @@ class _MergedPieces(dict):
 
     def _merge(self, symbols: list[int]) -> list[int]:
         """Join neighbours in order of rank, leftmost first. A final dead symbol closes the list at both ends."""
-        rank_of = self._ranks.get
-        queue = [(rank, left) for left, rank in enumerate(map(rank_of, pairwise(symbols))) if rank]
+        ranks, size = self._ranks, len(symbols)
+        queue = [rank + left for left in range(size - 1) if (rank := ranks[symbols[left]].get(symbols[left + 1]))]
         heapify(queue)
-        following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols)))
+        following, preceding = list(range(1, size + 1)), list(range(-1, size))
         symbols.append(_GONE)
         while queue:
-            rank, left = heappop(queue)
+            entry = heappop(queue)
+            left = entry & 0xFFFFFFFF
             right = following[left]
-            if rank_of((symbols[left], symbols[right])) != rank:
+            if ranks[symbols[left]].get(symbols[right]) != entry - left:
                 continue  # Stale: one of the two has been merged since this entry was queued.
-            merged = symbols[left] = self._merged[rank]
+            merged = symbols[left] = self._merged[entry >> 32]
             symbols[right] = _GONE
             before, after = preceding[left], following[right]
             following[left], preceding[after] = after, left
-            if rank := rank_of((symbols[before], merged)):
-                heappush(queue, (rank, before))
-            if rank := rank_of((merged, symbols[after])):
-                heappush(queue, (rank, left))
+            if rank := ranks[symbols[before]].get(merged):
+                heappush(queue, rank + before)
+            if rank := ranks[merged].get(symbols[after]):
+                heappush(queue, rank + left)
         return [symbol for symbol in symbols if symbol != _GONE]
 
 
