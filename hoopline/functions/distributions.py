@@ -12,6 +12,9 @@ _LARGEST_DIRECT_MEAN = 600
 # Less than 1e-17 of the probability lies further than this many standard deviations from the mean.
 _TAIL_DEVIATIONS = 9
 
+# From this count on, the cube-root normal law is within 1e-11 of the exact sum, which takes half a million terms.
+_LARGEST_SUMMED_COUNT = "1e9"
+
 
 def poisson_cdf(count: str, mean: str) -> str:
     """The chance that a Poisson variable is at most the whole number ``count``.
@@ -21,6 +24,20 @@ def poisson_cdf(count: str, mean: str) -> str:
     return _cdf(count, f"({mean})", dispersion="1", log_zero=f"-({mean})", ratio=f"({mean}) / _n")
 
 
+def poisson_cdf_at_any_count(count: str, mean: str) -> str:
+    """Like ``poisson_cdf``, in bounded time however large both arguments are (Wilson and Hilferty, 1931)."""
+    shape = f"({count} + 1D)"
+    score = f"-3 * sqrt({shape}) * (expm1(log1p(({mean} - {shape}) / {shape}) / 3) + 1 / (9 * {shape}))"
+    return f"if({count} <= {_LARGEST_SUMMED_COUNT}, {poisson_cdf(count, mean)}, {normal_cdf(score)})"
+
+
+def normal_cdf(score: str) -> str:
+    """The standard normal distribution function, by its power series."""
+    series = "aggregate(sequence(401, 3, -2), 1D, (_sum, _n) -> 1 + _sum * _z * _z / _n)"
+    bounded = f"least(greatest({score}, -{_TAIL_DEVIATIONS}), {_TAIL_DEVIATIONS})"
+    return f"transform(array({bounded}), _z -> 0.5D + _z * exp(-_z * _z / 2) / sqrt(2 * pi()) * {series})[0]"
+
+
 def poisson_pmf(count: str, mean: str) -> str:
     """The chance that a Poisson variable equals ``count``, which must not be negative."""
     return f"if({mean} <= 0, double({count} = 0), exp({count} * ln({mean}) - {mean} - {log_gamma(f'{count} + 1')}))"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hoopline.functions import odds
 from hoopline.functions.columns import derive, named
-from hoopline.functions.distributions import poisson_cdf
+from hoopline.functions.distributions import poisson_cdf_at_any_count
 from hoopline.functions.times import month_of, seconds_between
 from hoopline.operators.cumulative import describe_counts
 from hoopline.operators.quotes import (
@@ -33,7 +33,6 @@ from hoopline.sources.workspace import materialize
 ARBITRAGE_COST = "0.999999999D"
 
 _BISECTION_STEPS = 44
-_LARGEST_LINE = "1e9"
 
 
 def standing_quotes(board: DataFrame, *carry: str) -> DataFrame:
@@ -205,18 +204,14 @@ def with_implied_means(quotes: DataFrame) -> DataFrame:
 
 
 def _solve_means(prices: DataFrame) -> DataFrame:
-    """Bisect on the square root of the mean, where the answer lies within 8 of the line's square root.
-
-    The work grows with that root, so a line above a billion stops the job with a message instead of stalling it.
-    """
-    refusal = f"raise_error(concat('cannot solve the line ', line, ', which is above {_LARGEST_LINE}'))"
-    checked = derive(prices, _line=f"if(line <= {_LARGEST_LINE}, line, {refusal})")
-    under = poisson_cdf("ceil(_line) - 1", "root * root")
-    over = f"(1 - if(_line = rint(_line), {poisson_cdf('_line', 'root * root')}, under))"
+    """Bisect on the square root of the mean, where the answer lies within 8 of the line's square root."""
+    counted = derive(prices, _below="line - if(line % 1 = 0, 1, line % 1)")
+    under = poisson_cdf_at_any_count("_below", "root * root")
+    over = f"(1 - if(line % 1 = 0, {poisson_cdf_at_any_count('line', 'root * root')}, under))"
     too_low = f"exists(array({under}), under -> {over} * (1 - fair_prob_over) < under * fair_prob_over)"
     step = f"transform(array(low + pow(2, 4 - step)), root -> if({too_low}, root, low))[0]"
-    root = f"aggregate(sequence(1, {_BISECTION_STEPS}), greatest(0D, sqrt(_line) - 8), (low, step) -> {step})"
-    return derive(checked, implied_mean=f"pow({root}, 2)")
+    root = f"aggregate(sequence(1, {_BISECTION_STEPS}), greatest(0D, sqrt(line) - 8), (low, step) -> {step})"
+    return derive(counted, implied_mean=f"pow({root}, 2)")
 
 
 def coverage_estimates(history: DataFrame, precision_bits: int = 14) -> DataFrame:

@@ -1,6 +1,7 @@
 """Market rules on a board that is small enough to check by eye."""
 
 from datetime import datetime
+from statistics import NormalDist
 
 import pytest
 
@@ -77,11 +78,13 @@ def test_opening_closing_and_leading_moves_ignore_quotes_after_the_start(spark):
     assert sorted(map(tuple, move_leaders(history).collect())) == [("a", 1, 1, 1.0, None), ("b", 1, 0, 0.0, 120.0)]
 
 
-def test_a_huge_line_is_solved_as_it_is_and_an_absurd_one_is_refused(spark):
-    (solved,) = with_implied_means(one_prop(spark, ("a", 4e6 + 0.5, -110, -110))).collect()
-    assert solved.implied_mean == pytest.approx(4e6 + 2 / 3, abs=1e-4)
-    with pytest.raises(Exception, match="cannot solve the line"):
-        with_implied_means(one_prop(spark, ("a", 1e300, -110, -110))).collect()
+def test_huge_lines_are_solved_as_they_are(spark):
+    lines = [4e6 + 0.5, 9e8 + 0.5, 2e9 + 0.5, 1e11 + 0.5, 1e300]
+    solved = with_implied_means(one_prop(spark, *(("a", line, -300, 300) for line in lines))).orderBy("line").collect()
+    # The over is fair at a quantile of a gamma law, which these terms give to within 1 / sqrt(line).
+    score = NormalDist().inv_cdf(0.75)
+    expected = [line + 0.5 + score * (line + 0.5) ** 0.5 + (score**2 - 1) / 3 for line in lines]
+    assert [quote.implied_mean for quote in solved] == pytest.approx(expected, rel=1e-15, abs=1e-3)
 
 
 def test_dispersion_is_pooled_within_players_and_never_below_poisson(spark):
