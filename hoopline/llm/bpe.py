@@ -35,7 +35,8 @@ from hoopline.llm.expressions import restore, set_aside
 
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_MAX_REMEMBERED_PIECES = 1_200_000
+# About 90 MB per Python worker, which keeps it while idle.
+_MAX_REMEMBERED_PIECES = 400_000
 _MAX_REMEMBERED_LENGTH = 40
 _ROWS_AT_ONCE = 512
 _GONE = -1
@@ -177,7 +178,9 @@ class _MergedPieces(dict):
     def __missing__(self, piece: str) -> bytes:
         packed = array("i", self._merge([self._byte_ids[byte] for byte in piece.encode()])).tobytes()
         if len(self) >= _MAX_REMEMBERED_PIECES:
-            self.clear()
+            # Common pieces tend to be met early, so the newest quarter is the cheapest to forget.
+            for _ in range(_MAX_REMEMBERED_PIECES // 4):
+                self.popitem()
         if len(piece) <= _MAX_REMEMBERED_LENGTH:
             self[piece] = packed
         return packed

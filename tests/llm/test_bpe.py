@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hoopline.llm import jobs
+from hoopline.llm import bpe, jobs
 from hoopline.llm.bpe import Codec, Tokenizer
 from hoopline.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, with_clashes
@@ -47,6 +47,12 @@ def test_characters_of_all_planes_are_split_alike(codec, library):
     assert codec.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_forgetting_pieces_changes_no_id(tokenizer, library, monkeypatch):
+    monkeypatch.setattr(bpe, "_MAX_REMEMBERED_PIECES", 20)
+    forgetful, text = Codec(**tokenizer.tables.value), prose(2, 2000)
+    assert forgetful.encode(text).tolist() == library.encode(text).ids and len(forgetful._pieces) <= 20
+
+
 def test_odd_rows_and_very_long_pieces(spark, tokenizer, library):
     texts = [*ODD_TEXTS, "a" * 100_001, " " * 50_000 + "x", prose(1, 50_000), "same", "same"]
     table = with_clashes(documents(spark, texts, [None, *range(9), 8]), "token_ids", "trip")
