@@ -2,8 +2,11 @@
 
 Words are totalled per source, which gives each source a target and a repetition rate. A document is then emitted
 ``floor(rate)`` times, and once more with a probability equal to the rate's fraction. That draw is a hash of the
-seed, the id and the text, so reruns and retries agree. A source lands on its target in expectation, and the
-closer the more documents it has.
+seed, the id and the text, so reruns and retries agree.
+
+By chance alone, a source of fifty documents can miss its target by a third. So each source tries several seeds and
+takes the one whose total comes nearest. That leaves the odds of a document as they are, unless it is a large part
+of its source.
 
 Only the totals are shuffled. Their table is stored, so Spark broadcasts it if it measures small and otherwise
 splits the partitions of a dominant source.
@@ -35,17 +38,21 @@ class Recipe:
             sources in order of code point, null last.
         share: Size of the mix, as a multiple of all words of the input.
         max_epochs: No target exceeds this multiple of its source. The excess is shared out again by weight.
+        trials: Seeds that each source chooses from. With 1, all draws are independent.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     share: float = 1.0
     max_epochs: int = 3
     seed: int = 0
+    trials: int = 32
 
     def __post_init__(self) -> None:
         weights = list(self.weights.values() if isinstance(self.weights, Mapping) else self.weights)
         if not weights or min(*weights, self.share, self.max_epochs) < 0:
             raise ValueError("a mix needs weights, and none of its numbers may be negative")
+        if self.trials < 1:
+            raise ValueError("a mix needs at least one trial")
 
 
 def allocate(documents: DataFrame, recipe: Recipe) -> DataFrame:
@@ -54,29 +61,45 @@ def allocate(documents: DataFrame, recipe: Recipe) -> DataFrame:
     Per document: ``doc_id``, ``source``, ``size``, its source's ``source_size``, ``target`` and ``rate``, and
     its ``copies``.
     """
-    sized = stage(_sized(documents, recipe).select("doc_id", "source", "size", "draw"))
-    return _with_copies(sized, recipe).drop("draw")
+    sizes = stage(_sized(documents).select("doc_id", "source", "size", "ticket"))
+    return _with_copies(sizes, sizes, recipe).drop("ticket", "trial")
 
 
 def mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """Each document as often as ``allocate`` says, with all its columns unchanged, whatever those are called."""
-    counted = _with_copies(_sized(documents, recipe), recipe)
+    sized = _sized(documents)
+    counted = _with_copies(sized, stage(sized.select("source", "size", "ticket")), recipe)
     return restore(derive(counted, copy="explode(array_repeat(0, copies))"))
 
 
-def _sized(documents: DataFrame, recipe: Recipe) -> DataFrame:
+def _sized(documents: DataFrame) -> DataFrame:
     needed = set_aside(documents, "doc_id", "source", "text")
-    return derive(needed, size=count_matches("text", WORD), draw=uniform(recipe.seed, "doc_id", "text")).drop("text")
+    return derive(needed, size=count_matches("text", WORD), ticket="xxhash64(doc_id, text)").drop("text")
+
+
+def _with_copies(rows: DataFrame, sizes: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add ``copies`` to ``rows``, by a plan per source that is made from their stored ``sizes``."""
+    plan = _with_nearest_trial(_rates(sizes, recipe), sizes, recipe)
+    return derive(lookup(rows, plan, ["source"], match_nulls=True), copies=_copies(recipe, "trial"))
+
+
+def _copies(recipe: Recipe, trial: str) -> str:
+    return f"(int(floor(rate)) + int({uniform(recipe.seed, trial, 'ticket')} < rate - floor(rate)))"
+
+
+def _with_nearest_trial(rates: DataFrame, sizes: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add the first ``trial`` whose draws bring a source nearest to its target. One pass totals all of them."""
+    misses = sql_array(f"abs(sum(size * {_copies(recipe, str(trial))}) - target)" for trial in range(recipe.trials))
+    tried = lookup(sizes, rates, ["source"], match_nulls=True).groupBy(*rates.columns).agg(*named(misses=misses))
+    return stage(derive(tried, trial="int(array_position(misses, array_min(misses)) - 1)").drop("misses"))
 
 
-def _with_copies(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    sources = _weighted(stage(sized.groupBy("source").agg(*named(source_size="sum(size)"))), recipe.weights)
+def _rates(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+    sources = _weighted(stage(sizes.groupBy("source").agg(*named(source_size="sum(size)"))), recipe.weights)
     sources = stage(derive(sources, ceiling=f"double(source_size) * {recipe.max_epochs}"))
     targets = derive(sources, target=f"least(ceiling, weight * {sql_double(_words_per_weight(sources, recipe))})")
     rate = f"least(target / greatest(source_size, 1), {recipe.max_epochs})"
-    rates = stage(targets.select("source", "source_size", "target", *named(rate=rate)))
-    rated = lookup(sized, rates, ["source"], match_nulls=True)
-    return derive(rated, copies="int(floor(rate)) + int(draw < rate - floor(rate))")
+    return stage(targets.select("source", "source_size", "target", *named(rate=rate)))
 
 
 def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Targets are worked out by hand and in SQL, and the emitted copies come near them."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -30,6 +31,20 @@ def test_excess_is_shared_again_and_copies_follow_the_rates(spark):
     assert emitted == Counter(dict(zip(allocated.doc_id, allocated.copies)))
 
 
+def test_small_sources_come_near_their_targets_without_favouring_any_length(spark):
+    texts = ["word " * (10 + number * 37 % 300) for number in range(1500)]
+    table = documents(spark, texts, sources=[f"source {number % 30}" for number in range(1500)])
+    recipe = Recipe((1,), share=0.4)
+    chosen, independent = (allocate(table, each).toPandas() for each in (recipe, replace(recipe, trials=1)))
+
+    def worst_miss(allocated):
+        shares = (allocated["size"] * allocated.copies / allocated.target).groupby(allocated.source).sum()
+        return (shares - 1).abs().max()
+
+    assert worst_miss(chosen) < 0.05 < 0.2 < worst_miss(independent)
+    assert chosen.groupby(chosen["size"] > 160).copies.mean().tolist() == pytest.approx([0.4, 0.4], abs=0.05)
+
+
 def test_odd_rows_and_named_weights(spark):
     texts = [*ODD_TEXTS, prose(1, 100_000), "same", "same", "", "unlisted"]
     sources = [None] * 7 + ["it's ${a}"] * 2 + ["blank", "other"]
