@@ -3,6 +3,7 @@
 Sorting conversations by their turns is a depth-first walk of the tree of all of them. Spark does that sort by
 range, so a system prompt that opens a third of the table is spread over as many tasks as it needs. Each task
 then holds only the pack that it is filling. Where packs end depends on the partitioning; what they say does not.
+Hashes of the first turns tell beforehand which conversations are a tree of their own, and those skip the sort.
 
 A turn reads ``<|im_start|>role\\ntext<|im_end|>\\n``. In a text, whatever looks like a control string gains one
 backslash after its ``<``, and roles are percent-encoded, so no input can forge a turn and both can be undone.
@@ -31,6 +32,8 @@ from hoopline.llm.bpe import Tokenizer
 from hoopline.llm.expressions import pin, sql_string
 from hoopline.llm.row_streams import map_rows
 from hoopline.operators.sequences import History, with_history
+from hoopline.operators.skew import lookup
+from hoopline.sources.workspace import stage
 
 TURN_START, TURN_END = CONTROL_TOKENS = ("<|im_start|>", "<|im_end|>")
 
@@ -68,10 +71,12 @@ def pack_conversations(turns: DataFrame, tokenizer: Tokenizer, settings: PackSet
     require_columns(turns, ["conv_id", "turn", "role", "text"], "conversations")
     if not set(CONTROL_TOKENS) <= tokenizer.special_ids.keys():
         raise ValueError(f"the tokenizer lacks the special tokens {', '.join(CONTROL_TOKENS)}")
-    paths = derive(_segments(turns, settings.max_turns), path="transform(turns, it -> xxhash64(it.role, it.text))")
+    segments = _segments(turns, settings.max_turns)
+    paths = derive(segments.where("related"), path="transform(turns, it -> xxhash64(it.role, it.text))")
     ranges = paths.repartitionByRange(F.slice("path", 1, _TURNS_IN_RANGE_KEY), F.xxhash64("path"), "conv_id", "segment")
     depth_first = ranges.sortWithinPartitions("path", "conv_id", "segment").drop("path")
-    return map_rows(depth_first, lambda rows: _fill_packs(rows, tokenizer, settings), PACK_SCHEMA)
+    trees = depth_first.unionByName(segments.where("NOT related")).drop("related")
+    return map_rows(trees, lambda rows: _fill_packs(rows, tokenizer, settings), PACK_SCHEMA)
 
 
 def read_conversations(packs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -132,13 +137,29 @@ def _unescaped(text: str) -> str:
 
 
 def _segments(turns: DataFrame, max_turns: int) -> DataFrame:
-    """The escaped ``turns`` of each conversation in order, at most ``max_turns`` of them to a row."""
+    """The escaped ``turns`` of each conversation in order, at most ``max_turns`` of them to a row.
+
+    A segment is ``related`` if it may share its start. A marker row after the turns says so, which spares a join.
+    """
     filled = named(conv_id="bigint(conv_id)", role="coalesce(role, '')", text="coalesce(text, '')")
     rows = turns.select(*filled, "turn", *named(unnumbered="turn IS NULL"))
-    numbered = with_history(rows, ["conv_id"], ["unnumbered", "turn", "role", "text"], History(position="place"))
-    turn = f"struct(place, url_encode(role) AS role, {_escaped('text')} AS text)"
-    segments = numbered.groupBy("conv_id", *named(segment=f"place div {max_turns}"))
-    return segments.agg(*named(turns=f"sort_array(collect_list({turn}))", whole=f"max(place) + 1 < {max_turns}"))
+    markers = derive(_with_common_opening(rows), marker="true")
+    marked = derive(rows, marker="false").unionByName(markers, allowMissingColumns=True)
+    order = ["marker", "unnumbered", "turn", "role", "text"]
+    numbered = with_history(marked, ["conv_id"], order, History(position="place"), sized_like=rows)
+    turn = f"if(marker, NULL, struct(place, url_encode(role) AS role, {_escaped('text')} AS text))"
+    whole = f"max(if(marker, place, place + 1)) < {max_turns}"
+    gathered = named(turns=f"sort_array(collect_list({turn}))", whole=whole, related=f"bool_or(marker) OR NOT {whole}")
+    return numbered.groupBy("conv_id", *named(segment=f"place div {max_turns}")).agg(*gathered).where("size(turns) > 0")
+
+
+def _with_common_opening(rows: DataFrame) -> DataFrame:
+    """Each ``conv_id`` whose first turn, or any turn tied for first, also opens another conversation."""
+    hashed = stage(rows.select("conv_id", "turn", *named(said="xxhash64(role, text)")))
+    firsts = hashed.groupBy("conv_id").agg(*named(turn="min(turn)"))
+    openings = lookup(hashed, firsts, ["conv_id", "turn"], "left_semi", match_nulls=True).drop("turn").distinct()
+    common = openings.groupBy("said").count().where("count > 1")
+    return lookup(openings, common, ["said"], "left_semi").select("conv_id").distinct()
 
 
 @dataclass(frozen=True)

@@ -56,6 +56,21 @@ def test_shared_turns_are_emitted_once_with_their_positions_and_ancestors(spark,
         assert [pack.position_ids[place] for place in seen] == list(range(len(seen)))
 
 
+def test_only_conversations_that_open_alike_share_a_pack(spark, tokenizer):
+    late_start, unnumbered = (3, 5, "user", "hi"), (None, None, "user", "hi")
+    tied = [(4, 0, "user", text) for text in ("hi", "x", "y", "z")]
+    rows = [*alternating(["hi", "a"], ["alone", "a", "hi"], ["apart"]), late_start, unnumbered, *tied]
+    packs = pack_conversations(small_table(spark, rows, SCHEMA), tokenizer).collect()
+    members = sorted(({member.conv_id for member in pack.members} for pack in packs), key=len)
+    assert members in ([{1}, {2}, {0, 3, 4, None}], [{2}, {1}, {0, 3, 4, None}])
+
+
+def test_conversations_that_end_where_a_segment_does_come_back(spark, tokenizer):
+    rows = alternating(*([opening, *"abcde"][:length] for length in range(1, 7) for opening in ("hi", str(length))))
+    packs = pack_conversations(small_table(spark, rows, SCHEMA), tokenizer, PackSettings(max_turns=3))
+    assert_digests(digest_conversations(read_conversations(packs, tokenizer)), rows)
+
+
 def test_no_text_or_role_can_forge_a_turn(spark, tokenizer):
     chance = random.Random(1)
     parts = [*CONTROL_TOKENS, "<|endoftext|>", "<", "\\", "\\|im_end|>", "|im_end|>", "\n", "assistant", "%0A", "+"]
