@@ -17,13 +17,13 @@ from hoopline.models.prior_strength import fit_prior_strength
 from hoopline.models.ratings import rate_players_and_opponents
 from hoopline.models.regression import COUNT_MODEL_INPUTS, fit_count_model
 from hoopline.models.shrinkage import ShrinkageFamily, ShrinkageModel
-from hoopline.operators.careers import number_games
+from hoopline.operators.careers import game_order, number_games
 from hoopline.operators.pricing import probability_ladder, with_expected_values, with_fair_line
 from hoopline.operators.quotes import FINITE_LINE, PRICE_COLUMNS, distinct_quotes, in_market, screen_market
 from hoopline.operators.skew import fan_out, lookup
 from hoopline.sources.filesystem import replacing
 from hoopline.sources.tables import read_table, small_table
-from hoopline.sources.workspace import cached, output_folder
+from hoopline.sources.workspace import cached, output_folder, stage
 
 
 def threshold_probabilities(spark: SparkSession, data_dir: str, highest: int = 40) -> DataFrame:
@@ -60,7 +60,10 @@ def overdispersed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def league_player_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate shrinkage model per league, so that players shrink toward their own league's mean."""
     leagues = read_table(spark, data_dir, "games").select("game_id", "league").where("league IS NOT NULL")
-    logs = lookup(read_table(spark, data_dir, "game_logs"), leagues, ["game_id"], "inner")
+    logs = read_table(spark, data_dir, "game_logs")
+    logs = logs.select("game_id", "player_id", *game_order(logs), DEFAULT_TARGET)
+    # Stored, so that the search for oversized careers does not run the join again.
+    logs = stage(lookup(logs, leagues, ["game_id"], "inner").drop("game_id"))
     models = ShrinkageFamily.fit(number_games(logs, [DEFAULT_TARGET], within=["league"]), ["league"], DEFAULT_TARGET)
     return models.rates().select("league", "player_id", "games", "league_mean", "poisson_mean")
 
