@@ -15,6 +15,7 @@ Shorter vectors are padded with zeros. Other columns are ignored, and empty tabl
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +36,10 @@ _USABLE = """
 _MIN_SHARD_ROWS = 1024
 _FIRST_LOOK = 4
 
+# Estimates are summed in tiles that stay in the processor's cache.
+_QUERIES_AT_ONCE = 32
+_CODES_AT_ONCE = 1024
+
 # The eight signs that each value of a code byte stands for.
 _SIGNS = 2.0 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) - 1
 
@@ -80,15 +85,14 @@ class Quantiser:
         code = np.packbits(rotated > 0, axis=1)
         return {"code": code, "scale": scale, "shift": offsets @ self.centre, "spread": spread}
 
-    def estimate(self, coded: dict[str, np.ndarray], unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Estimated cosines of a unit vector with the coded ones, and their standard errors.
-
-        The codes stay packed: each byte looks up its share of the inner product in a table of 256 sums.
-        """
-        offset = unit - self.centre
-        tables = (self.rotation @ offset).reshape(-1, 8) @ _SIGNS.T
-        signed = sum(table.take(column) for table, column in zip(tables, coded["code"].T))
-        return coded["scale"] * signed + coded["shift"] + self.centre @ unit, coded["spread"] * np.linalg.norm(offset)
+    def estimate(self, coded: dict[str, np.ndarray], units: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each unit vector, its estimated cosines with the coded ones, and their standard errors."""
+        for start in range(0, len(units), _QUERIES_AT_ONCE):
+            some = units[start : start + _QUERIES_AT_ONCE]
+            offsets = some - self.centre
+            for unit, offset, signed in zip(some, offsets, _signed_sums(coded["code"], self.rotation @ offsets.T)):
+                estimates = coded["scale"] * signed + coded["shift"] + self.centre @ unit
+                yield estimates, coded["spread"] * np.linalg.norm(offset)
 
 
 @dataclass(frozen=True)
@@ -159,20 +163,45 @@ def _units(embeddings: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray
     return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, :dimension]
 
 
+def _signed_sums(codes: np.ndarray, rotated: np.ndarray) -> np.ndarray:
+    """A row for each column of ``rotated``, holding its inner product with the signs of every code.
+
+    The codes stay packed: each byte looks up its share of all the products in a table of 256 rows.
+    """
+    tables = (_SIGNS @ rotated.reshape(codes.shape[1], 8, -1)).astype(np.float32)
+    sums = np.empty((rotated.shape[1], len(codes)), np.float32)
+    for start in range(0, len(codes), _CODES_AT_ONCE):
+        tile = slice(start, start + _CODES_AT_ONCE)
+        sums[:, tile] = sum(table.take(column, axis=0) for table, column in zip(tables, codes[tile].T)).T
+    return sums
+
+
+def _contenders(ids: np.ndarray, units: np.ndarray, k: int) -> np.ndarray:
+    """Which rows can be among the ``k`` nearest. Equal vectors tie, so of those only the first ``k + 1`` ids can."""
+    as_bytes = np.ascontiguousarray(units).view(f"V{units.itemsize * units.shape[1]}").ravel()
+    directions = np.unique(as_bytes, return_inverse=True)[1]
+    pairs, rows = np.unique(np.column_stack([directions, ids]), axis=0, return_inverse=True)
+    smaller_ids = np.arange(len(pairs)) - np.searchsorted(pairs[:, 0], pairs[:, 0])
+    return smaller_ids[rows] <= k
+
+
 def _nearest_in_shard(block: pa.Table, shard: pa.Table, quantiser: Quantiser, k: int, confidence: float) -> pa.Table:
     bits, dimension = quantiser.rotation.shape
     ids, units = shard["vec_id"].to_numpy(), _units(shard["embedding"], dimension)
     coded = {name: shard[name].to_numpy() for name in ("scale", "shift", "spread")}
-    codes = np.frombuffer(b"".join(shard["code"].to_pylist()), np.uint8)
-    coded["code"] = np.asfortranarray(codes.reshape(-1, bits // 8))
+    coded["code"] = np.frombuffer(b"".join(shard["code"].to_pylist()), np.uint8).reshape(-1, bits // 8)
+    contending = _contenders(ids, units, k)
+    ids, units, coded = ids[contending], units[contending], {name: coded[name][contending] for name in coded}
+    query_ids, queries = block["vec_id"].to_numpy(), _units(block["embedding"], dimension)
     found = [(ids[:0], ids[:0], np.zeros(0))]
-    for query_id, query in zip(block["vec_id"].to_numpy(), _units(block["embedding"], dimension)):
-        estimates, errors = quantiser.estimate(coded, query)
-        rivals = np.flatnonzero(ids != query_id)
-        if len(rivals) > _FIRST_LOOK * k:
-            likeliest = rivals[np.argpartition(estimates[rivals], -_FIRST_LOOK * k)[-_FIRST_LOOK * k :]]
-            to_beat = np.sort(units[likeliest] @ query)[-k] - 1e-9
-            rivals = np.union1d(likeliest, rivals[(estimates + confidence * errors)[rivals] >= to_beat])
+    for query_id, query, (estimates, errors) in zip(query_ids, queries, quantiser.estimate(coded, queries)):
+        in_reach = ids != query_id
+        if np.count_nonzero(in_reach) > _FIRST_LOOK * k:
+            estimates[~in_reach] = -np.inf
+            likeliest = np.argpartition(estimates, -_FIRST_LOOK * k)[-_FIRST_LOOK * k :]
+            in_reach = estimates + confidence * errors >= np.sort(units[likeliest] @ query)[-k] - 1e-9
+            in_reach[likeliest] = True
+        rivals = np.flatnonzero(in_reach)
         # Unlike a matrix product, a sum per row gives equal vectors exactly equal scores.
         scores = (units[rivals] * query).sum(axis=1)
         best = np.lexsort((ids[rivals], -scores))[:k]

@@ -43,7 +43,7 @@ def test_estimates_are_unbiased_and_their_bounds_spare_most_reranking():
     units = unit(np.random.default_rng(2).normal(0.5, 1, (20_000, 128)))
     quantiser = Quantiser.fit(units[:1000], IndexSettings())
     coded = quantiser.encode(units[1:])
-    (estimates, errors), exact = quantiser.estimate(coded, units[0]), units[1:] @ units[0]
+    (estimates, errors), exact = next(quantiser.estimate(coded, units[:1])), units[1:] @ units[0]
     misses = (estimates - exact) / errors
     assert coded["code"].shape[1] == 16 and abs(misses.mean()) < 0.05 and 0.9 < misses.std() < 1.05
     assert (estimates + 2.5 * errors >= np.sort(exact)[-5]).mean() < 0.1
@@ -60,3 +60,10 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert list(map(tuple, found)) == [(10, 1, 11, 1.0), (10, 2, 101, 0.6), (10, 3, 102, 0.6)]
     assert index.search(table.where("vec_id = 9"), 500).count() == 103
     assert index.search(table.limit(0), 5).isEmpty() and VectorIndex.build(table.limit(0)).search(table, 5).isEmpty()
+
+
+def test_each_of_many_equal_vectors_finds_the_first_others_however_often_its_own_row_repeats(spark):
+    rows = [*[(0, [3.0, 4.0])] * 30, *((number, [3.0, 4.0]) for number in range(1, 300)), (300, [1.0, 0.0])]
+    table = small_table(spark, rows, SCHEMA)
+    found = VectorIndex.build(table).search(table.where("vec_id IN (0, 299)"), 3).orderBy("query_id", "rank")
+    assert [row.vec_id for row in found.collect()] == [1, 2, 3, 0, 0, 0]
