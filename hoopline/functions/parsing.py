@@ -17,11 +17,27 @@ ACCEPTED_FORMS = {
     "double": r"[+-]?[0-9]+(\.[0-9]+)?",
 }
 
+_UNPADDED_DATE = r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+_DATETIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
+
 
 def parse_strictly(column: str, data_type: str) -> Column:
     """The text column as one of the types of ``ACCEPTED_FORMS``; ``string`` leaves it as it is."""
-    text = quoted(column)
     if data_type == "string":
-        return F.expr(text)
-    form = ACCEPTED_FORMS[data_type]
+        return F.expr(quoted(column))
+    return _parse(column, ACCEPTED_FORMS[data_type], data_type)
+
+
+def parse_unpadded_date(column: str) -> Column:
+    """A ``yyyy-MM-dd`` whose month and day may lack their leading zero."""
+    return _parse(column, _UNPADDED_DATE, "date")
+
+
+def parse_datetime(column: str) -> Column:
+    """A padded date, a space or ``T``, and ``HH:mm:ss`` with up to six decimals and no zone."""
+    return _parse(column, _DATETIME, "timestamp_ntz")
+
+
+def _parse(column: str, form: str, data_type: str) -> Column:
+    text = quoted(column)
     return F.expr(rf"if({text} RLIKE r'\A{form}\z', try_cast({text} AS {data_type}), NULL)")

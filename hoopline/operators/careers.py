@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, NumericType, StringType
 
 from hoopline.functions.columns import derive, named, pick, quoted, require_columns
-from hoopline.functions.parsing import parse_strictly
+from hoopline.functions.parsing import parse_datetime, parse_strictly, parse_unpadded_date
 from hoopline.operators.sequences import History, with_history
+from hoopline.operators.skew import lookup
 
 # Columns that every game log has, besides the stat to be projected.
 LOG_COLUMNS = ("game_date", "player_id", "player_name", "team", "opponent", "minutes")
@@ -35,7 +36,9 @@ def with_game_dates(logs: DataFrame, date_format: str | None = None) -> DataFram
 
 
 def parsed_game_date(date_format: str | None = None) -> Column:
-    """The text ``game_date`` by a Spark pattern, as an ``iso`` date with or without a time, or else strictly."""
+    """The text ``game_date``, read as ``ScoringConfig.date_format`` describes."""
+    if date_format == "detect":
+        return F.coalesce(parse_unpadded_date("game_date").cast("timestamp_ntz"), parse_datetime("game_date"))
     if date_format == "iso":
         return parse_strictly("game_date", "timestamp_ntz")
     return F.try_to_date("game_date", date_format) if date_format else parse_strictly("game_date", "date")
@@ -107,3 +110,25 @@ def conform_logs(logs: DataFrame) -> DataFrame:
     games = with_game_dates(latest_box_scores(logs, values))
     numbered = with_history(games, ["player_id"], game_order(logs), History("game_no"), sized_like=logs)
     return numbered.selectExpr(*map(quoted, logs.columns), "game_no + 1 AS game_no", "source_rows")
+
+
+def recover_dates(logs: DataFrame, games: DataFrame) -> DataFrame:
+    """One row per ``log_id``, with its best known date and time, and its place in the career as ``game_no``.
+
+    ``date_source`` says where ``game_date`` is from: the log's own ``date`` or ``datetime``, else the
+    ``schedule``, else ``none``. Forms such as ``05/06/2025`` are ambiguous and never guessed. ``game_time`` is the
+    log's own, or the scheduled start if that falls on ``game_date``. Unknown dates and times sort first, ties go
+    by ``log_id``, and rows without a player form one career.
+    """
+    records = logs.select("log_id", *PLAYER_GAME, "game_date").distinct()
+    read = records.withColumns({"day": parse_unpadded_date("game_date"), "moment": parse_datetime("game_date")})
+    dated = derive(
+        lookup(read, games.select("game_id", "game_start"), ["game_id"]),
+        game_date="coalesce(day, date(moment), date(game_start))",
+        date_source="""CASE WHEN day IS NOT NULL THEN 'date' WHEN moment IS NOT NULL THEN 'datetime'
+            WHEN game_start IS NOT NULL THEN 'schedule' ELSE 'none' END""",
+    )
+    time = named(game_time="coalesce(moment, if(date(game_start) = game_date, game_start, NULL))")
+    timed = dated.select("log_id", *PLAYER_GAME, "game_date", *time, "date_source")
+    order = ["game_date", "game_time", "log_id"]
+    return derive(with_history(timed, ["player_id"], order, History("game_no"), sized_like=logs), game_no="game_no + 1")

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.config import DEFAULT_TARGET
+from hoopline.functions.columns import named
 from hoopline.operators import quality
-from hoopline.operators.careers import HAS_PLAYER_AND_GAME, check_logs, conform_logs
+from hoopline.operators.careers import HAS_PLAYER_AND_GAME, check_logs, conform_logs, recover_dates
 from hoopline.operators.quotes import distinct_quotes, priceable, refused
 from hoopline.sources.tables import read_table, write_report, write_table
 from hoopline.sources.workspace import output_folder
 
+logger = logging.getLogger(__name__)
+
 
 def conform_game_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``game_logs`` as the models assume them: typed dates, one row per player and game, in order.
@@ -26,6 +30,21 @@ def conform_game_logs(spark: SparkSession, data_dir: str, output_dir: str | None
     return write_table(conform_logs(logs).orderBy("player_id", "game_no"), f"{folder}/game_logs", replace=True)
 
 
+def recover_game_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Date each log record by its own text or else by the schedule, and put each career in playing order.
+
+    Writes this table as ``game_dates``, and as ``summary`` how many dates were unreadable and how many stay null.
+    """
+    folder = output_folder(spark, output_dir, "recovered-dates")
+    recovered = recover_dates(read_table(spark, data_dir, "game_logs"), read_table(spark, data_dir, "games"))
+    stored = write_table(recovered, f"{folder}/game_dates", replace=True)
+    counts = named(unreadable="count_if(date_source IN ('schedule', 'none'))", undated="count_if(date_source = 'none')")
+    unreadable, undated = write_table(stored.agg(*counts), f"{folder}/summary", replace=True).first()
+    if unreadable:
+        logger.warning("%d game dates were unreadable, and %d of them stay null", unreadable, undated)
+    return stored
+
+
 def audit_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log records that break what the feature jobs assume, with one row per problem."""
     return quality.log_problems(read_table(spark, data_dir, "game_logs"), read_table(spark, data_dir, "games"))

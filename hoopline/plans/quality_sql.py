@@ -10,6 +10,26 @@ FROM ({LATEST_BOX_SCORES}) l
 JOIN (SELECT player_id, game_id, count(*) AS source_rows FROM game_logs GROUP BY ALL) USING (player_id, game_id)
 """
 
+RECOVERED_DATES = """
+WITH records AS (
+    SELECT DISTINCT log_id, player_id, game_id,
+        CASE WHEN regexp_full_match(game_date, '[0-9]{4}(-[0-9]{1,2}){2}')
+            THEN try_cast(game_date AS date) END AS own_date,
+        CASE WHEN regexp_full_match(game_date, '[0-9]{4}(-[0-9]{2}){2}[ T][0-9]{2}(:[0-5][0-9]){2}([.][0-9]{1,6})?')
+            AND game_date[12:13] < '24' THEN try_cast(game_date AS timestamp) END AS own_time
+    FROM game_logs
+), dated AS (
+    SELECT log_id, player_id, game_id, coalesce(own_date, own_time::date, game_start::date) AS game_date,
+        coalesce(own_time, CASE WHEN game_start::date = game_date THEN game_start END) AS game_time,
+        CASE WHEN own_date IS NOT NULL THEN 'date' WHEN own_time IS NOT NULL THEN 'datetime'
+            WHEN game_start IS NOT NULL THEN 'schedule' ELSE 'none' END AS date_source
+    FROM records LEFT JOIN games USING (game_id)
+)
+SELECT *,
+    row_number() OVER (PARTITION BY player_id ORDER BY game_date NULLS FIRST, game_time NULLS FIRST, log_id) AS game_no
+FROM dated
+"""
+
 LOG_PROBLEMS = f"""
 WITH logs AS ({DATED_LOGS}), checks AS (
     SELECT log_id, player_id, game_id,

@@ -75,6 +75,7 @@ STATEMENTS = {
     research.teammate_correlations: research_sql.TEAMMATE_CORRELATIONS,
     research.teammate_absence_splits: research_sql.ABSENCE_SPLITS,
     quality.conform_game_logs: quality_sql.CONFORMED_LOGS,
+    quality.recover_game_dates: quality_sql.RECOVERED_DATES,
     quality.audit_game_logs: quality_sql.LOG_PROBLEMS,
     quality.missing_box_scores: quality_sql.INCOMPLETE_SIDES,
     quality.board_coverage: quality_sql.BOARD_COVERAGE,
