@@ -44,8 +44,9 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--target", default=DEFAULT_TARGET, help="log column to project (%(default)s)")
     score.add_argument("--market", help="board label to price, if it is not the target's name")
     score.add_argument("--model-type", default="poisson", help=f"one of {', '.join(MODEL_TYPES)} (%(default)s)")
-    score.add_argument("--date-format", help="Spark pattern of game_date, or iso if it may have a time of day")
+    score.add_argument("--date-format", help="Spark pattern of game_date; or detect or iso, if it may have a time")
     score.add_argument("--one-line-records", action="store_true", help="no field holds a line break, so split files")
+    score.add_argument("--infer-types", action="store_true", help="type the board's other columns by their values")
     score.add_argument("--strict", action="store_true", help="fail on a quote that cannot be priced")
 
     run = commands.add_parser("run", help="run a job on a folder of Parquet tables")
@@ -68,7 +69,8 @@ def _job(name: str) -> Callable[..., DataFrame]:
 def _score(options: argparse.Namespace) -> None:
     config = ScoringConfig(options.target, options.market, options.model_type, date_format=options.date_format)
     paths = options.game_logs, options.prop_board, options.output
-    score_csv_files(build_session(), *paths, config, strict=options.strict, multi_line=not options.one_line_records)
+    reading = {"multi_line": not options.one_line_records, "infer_types": options.infer_types}
+    score_csv_files(build_session(), *paths, config, strict=options.strict, **reading)
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,10 @@ from hoopline.operators.pricing import price, rank_by_edge
 from hoopline.operators.quotes import BOARD_COLUMNS, PRICE_COLUMNS, screen_market
 from hoopline.scorer import PropScorer
 from hoopline.sources.csv_files import RAGGED, read_csv, unreadable_values, with_numbers, with_plain_ids, write_csv
-from hoopline.sources.deliveries import BOARD_FILES, LOG_FILES, check_headers, load_delivery
+from hoopline.sources.deliveries import BOARD_FILES, LOG_FILES, check_headers, load_delivery, split_fields
 from hoopline.sources.filesystem import replacing
-from hoopline.sources.tables import read_table
+from hoopline.sources.inference import common_types, profile_columns
+from hoopline.sources.tables import read_table, spread_input
 from hoopline.sources.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
@@ -35,11 +36,13 @@ def score_csv_files(
     *,
     strict: bool = False,
     multi_line: bool = True,
+    infer_types: bool = False,
 ) -> None:
     """Fit on CSV logs, score a CSV board, and write it as CSV with the largest edge first.
 
-    Each input is parsed once and kept, since CSV is slow to read again. Board columns that scoring does
-    not use pass through as text. Inputs are checked before the output of an earlier run is replaced.
+    Each input is parsed once and kept, since CSV is slow to read again. ``player_id`` gets one inferred type
+    in both. Board columns that scoring does not use pass through as text, or with ``infer_types`` as the type that
+    holds all their values. Inputs are checked before the output of an earlier run is replaced.
 
     What was left out is logged, and written as CSV under ``_reports`` in the output: ``ragged_records`` that do
     not fit their header, ``unreadable_values`` that became null, and ``refused_quotes``.
@@ -51,10 +54,12 @@ def score_csv_files(
         materialize(read_csv(spark, board_path, BOARD_COLUMNS, multi_line=multi_line)),
     )
     log_texts, board_texts = (with_plain_ids(rows.where(f"{RAGGED} IS NULL").drop(RAGGED)) for rows in inputs)
-    logs = with_numbers(log_texts, log_numbers, or_text=["player_id", *ties])
-    quotes = with_numbers(board_texts, board_numbers, or_text=["player_id"])
-    if logs.schema["player_id"].dataType != quotes.schema["player_id"].dataType:
-        logs, quotes = with_plain_ids(logs), with_plain_ids(quotes)
+    logs, quotes = with_numbers(log_texts, log_numbers, or_text=ties), with_numbers(board_texts, board_numbers)
+    # Ids stay text unless all are whole numbers, since doubles would make long ones collide.
+    if common_types([logs, quotes], ["player_id"]) == {"player_id": "bigint"}:
+        logs, quotes = (_cast(rows, {"player_id": "bigint"}) for rows in (logs, quotes))
+    if infer_types:
+        quotes = _cast(quotes, common_types([quotes], [name for name in quotes.columns if name not in BOARD_COLUMNS]))
 
     scorer = PropScorer.fit(logs, config)
     if scorer.next_game_features.where("last_game_date IS NOT NULL").isEmpty():
@@ -87,6 +92,10 @@ def _read_csv_logs(
     return materialize(pick(logs, [name for name in logs.columns if name in {*LOG_COLUMNS, *also, RAGGED}]))
 
 
+def _cast(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.col(quoted(name)).cast(kind) for name, kind in types.items()})
+
+
 def _as_numbers(texts: DataFrame, names: Iterable[str]) -> dict[str, Column]:
     return {name: F.col(quoted(name)).try_cast("double") for name in names if name in texts.columns}
 
@@ -101,6 +110,18 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.union(check_headers(read_table(spark, data_dir, "board_files"), BOARD_FILES))
 
 
+def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every column of every delivered file, the type of its values and the type that its name has overall.
+
+    Use it to declare the schema of a new feed, and to find the files whose stray text widens a column to string.
+    """
+    logs, boards = (
+        split_fields(spread_input(read_table(spark, data_dir, table))).withColumn("kind", F.lit(layout.kind))
+        for table, layout in (("log_files", LOG_FILES), ("board_files", BOARD_FILES))
+    )
+    return profile_columns(logs.union(boards), ["kind", "file_id"])
+
+
 def read_game_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered log files into one typed table, setting aside files and records that do not fit."""
     folder = output_folder(spark, output_dir, "delivered-logs")

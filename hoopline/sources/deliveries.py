@@ -68,7 +68,7 @@ BOARD_FILES = FileLayout(
 
 def check_headers(files: DataFrame, layout: FileLayout) -> DataFrame:
     """For each file, the required columns that its header lacks and whether it is therefore accepted."""
-    return _with_headers(files, layout).selectExpr(
+    return _with_missing_columns(files, layout).selectExpr(
         f"'{layout.kind}' AS kind",
         "file_id",
         "file_name",
@@ -79,7 +79,7 @@ def check_headers(files: DataFrame, layout: FileLayout) -> DataFrame:
 
 def split_records(files: DataFrame, layout: FileLayout) -> DataFrame:
     """The data records of the accepted files, numbered from 1 per file, with their header and fields."""
-    accepted = _with_headers(files, layout).where("size(missing) = 0")
+    accepted = _with_missing_columns(files, layout).where("size(missing) = 0")
     records = accepted.selectExpr(
         "file_id", "header", f"posexplode(regexp_extract_all({_BODY}, r'{_RECORD}', 0)) AS (row_no, record)"
     )
@@ -88,6 +88,19 @@ def split_records(files: DataFrame, layout: FileLayout) -> DataFrame:
     )
 
 
+def split_fields(files: DataFrame) -> DataFrame:
+    """The ``file_id``, ``column_name`` and ``value`` of each field of the records that fit their header.
+
+    No column is required. The header counts as a record of nulls, so that a column without data is listed too.
+    """
+    records = _with_header(files).selectExpr(
+        "file_id", "header", f"posexplode(regexp_extract_all({_BODY}, r'{_RECORD}', 0)) AS (row_no, record)"
+    )
+    split = derive(records, fields=_fields("record"))
+    values = "if(row_no > 0 AND size(fields) = size(header), fields, array())"
+    return split.selectExpr("file_id", f"inline(arrays_zip(header, {values})) AS (column_name, value)")
+
+
 def type_records(records: DataFrame, layout: FileLayout) -> DataFrame:
     """Typed rows of the records that fit their header. Unknown columns go to the map ``extra_columns``."""
 
@@ -115,10 +128,13 @@ def load_delivery(files: DataFrame, layout: FileLayout, output_dir: str) -> Data
         return write_table(type_records(records, layout), f"{output_dir}/rows", replace=True)
 
 
-def _with_headers(files: DataFrame, layout: FileLayout) -> DataFrame:
+def _with_header(files: DataFrame) -> DataFrame:
     first_records = derive(files, record=f"regexp_extract({_BODY}, r'{_RECORD}', 0)")
-    headers = derive(first_records, header=_fields("record")).drop("record")
-    return headers.withColumn("missing", F.array_except(F.lit(sorted(layout.required)), "header"))
+    return derive(first_records, header=_fields("record")).drop("record")
+
+
+def _with_missing_columns(files: DataFrame, layout: FileLayout) -> DataFrame:
+    return _with_header(files).withColumn("missing", F.array_except(F.lit(sorted(layout.required)), "header"))
 
 
 def _fields(record: str) -> str:

@@ -114,6 +114,21 @@ def test_times_of_day_order_the_games_if_dates_are_iso(score):
     assert (quote["points_prev"], quote["points_roll3"]) == ("20", "19.0")
 
 
+def test_unpadded_dates_and_times_are_detected_on_request(score):
+    moments = ["2025-05-10 19:00:00", "2025-05-10T12:30:00.5", "2025-5-9", "12/31/2025"]
+    logs = [LOG_HEADER, *((moment, 1, "A", "AAA", "BBB", 30, 20 - age) for age, moment in enumerate(moments))]
+    (quote,) = score([("player_id", "market", "line"), (1, "points", 9.5)], "--date-format", "detect", logs=logs)
+    assert (quote["points_prev"], quote["points_roll3"]) == ("20", "19.0")
+
+
+def test_other_board_columns_are_typed_on_request(score):
+    header = ("player_id", "market", "line", "limit", "stake.max", "seen", "code")
+    quotes = [("1.0", "points", 0.5, "+007", "1e2", "2025-03-09 02:30:00", "007"), (2, "points", 99, 5, 3, "", "x")]
+    first, _ = score([header, *quotes], "--infer-types")
+    assert [first[name] for name in header] == ["1", "points", "0.5", "7", "100.0", "2025-03-09T02:30:00.000000", "007"]
+    assert first["points_prev"]
+
+
 def test_trees_score_a_bare_board_from_the_command_line(score, monkeypatch):
     few_trees = TreeSettings(trees=2, row_sample=1, min_leaf_rows=1)
     monkeypatch.setattr(cli, "ScoringConfig", partial(ScoringConfig, tree_settings=few_trees))
