@@ -44,7 +44,9 @@ class TreeSettings:
         learning_rate: Share of the residual that each tree after the first corrects.
         min_leaf_rows: Rows that a leaf needs. Spark's trees do not damp small leaves, so without it the few longest
             careers in training would set the projection of everyone who later plays that long.
-        min_gain: Variance per row that a split must remove from its node.
+        min_gain: Variance of the residuals that a split must remove from its node. MLlib holds the first tree,
+            which it fits on another scale, to four times as much.
+        max_bins: Ranges that each feature is cut into, once for all trees. Splits fall between them.
         partitions: Tasks that the training rows are dealt to; allow one per two million rows. Seeded sampling
             follows the partitions, so their number is part of the model and never taken from the cluster.
     """
@@ -93,8 +95,8 @@ class ScoringConfig:
         feature_columns: Inputs of the trees; all form features if left out.
         tree_settings: Shape of the boosted ensemble.
         tie_breakers: Log columns that order a player's games on one date; ``log_id`` if left out.
-        date_format: Spark pattern of a text ``game_date``, or ``iso`` for dates with or without a time of day;
-            strictly ``yyyy-MM-dd`` if left out.
+        date_format: Spark pattern of a text ``game_date``; strictly ``yyyy-MM-dd`` if left out. ``detect`` also
+            takes unpadded dates and zone-less ``HH:mm:ss`` times. ``iso`` takes any ISO time and ignores its zone.
     """
 
     target: str = DEFAULT_TARGET

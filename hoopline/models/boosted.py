@@ -24,6 +24,9 @@ from hoopline.sources.workspace import materialize
 
 NO_TRAINING_ROWS = "there are no usable training rows: none has the target and every feature"
 
+# MLlib fits each tree after the first to the gradient of the squared error, which is twice the residual.
+GRADIENT_PER_RESIDUAL = 2
+
 _TREES_PER_CHECKPOINT = 25
 _CONCURRENT_FITS = 6
 
@@ -78,6 +81,8 @@ class TrainingSet:
     @classmethod
     def of(cls, arranged: DataFrame, features: Sequence[str], target: str) -> TrainingSet:
         """From rows that ``arrange`` has stored, or any filtered part of them."""
+        if not features:
+            raise ValueError("there is no feature to learn from")
         inputs = array_to_vector(feature_array(features)).alias("features")
         vectors = arranged.select(inputs, *named(label=f"double({quoted(target)})"))
         return cls(vectors, tuple(features), arranged.count())
@@ -107,13 +112,12 @@ class BoostedModel:
             lossType="squared",
             maxIter=settings.trees,
             maxDepth=settings.max_depth,
-            # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
-            stepSize=settings.learning_rate / 2,
+            stepSize=settings.learning_rate / GRADIENT_PER_RESIDUAL,
             subsamplingRate=settings.row_sample,
             featureSubsetStrategy=str(float(settings.feature_sample)),
             seed=settings.seed,
             minInstancesPerNode=max(1, math.ceil(settings.min_leaf_rows)),
-            minInfoGain=settings.min_gain,
+            minInfoGain=settings.min_gain * GRADIENT_PER_RESIDUAL**2,
             maxBins=settings.max_bins,
             checkpointInterval=_TREES_PER_CHECKPOINT,
         )

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from hoopline.functions import shapley
 from hoopline.functions.columns import derive, quoted, sql_double
-from hoopline.models.boosted import BoostedModel, feature_array
+from hoopline.models.boosted import GRADIENT_PER_RESIDUAL, BoostedModel, feature_array
+from hoopline.sources.tables import small_table
 from hoopline.sources.workspace import scratch_folder
 
+_NODES = """tree bigint, node bigint, feature string, threshold double, gain double, node_rows bigint,
+    leaf_value double, base_value double"""
+
 
 def feature_importances(spark: SparkSession, model: BoostedModel) -> dict[str, float]:
     """Each input's share of the squared error that the model's splits removed; all 0 without a split.
@@ -58,6 +62,35 @@ def with_contributions(rows: DataFrame, model: BoostedModel) -> DataFrame:
     ).drop("_shares")
 
 
+def node_table(spark: SparkSession, model: BoostedModel) -> DataFrame:
+    """The ensemble as one row per ``tree`` and ``node``, both from 1, which is enough to score without MLlib.
+
+    Node n sends rows whose ``feature`` is at most ``threshold`` to 2n, and the others to 2n + 1. A prediction is
+    ``base_value``, the mean target, plus one ``leaf_value`` per tree. ``node_rows`` counts the tree's training rows
+    that reach the node, and ``gain`` is the variance of their residuals that its split removes.
+    """
+    trees = _read_trees(spark, model)
+    base = trees[0][1][0].prediction
+    rows = []
+    for tree, (weight, nodes) in enumerate(trees, start=1):
+        offset, scale = (base, 1) if tree == 1 else (0.0, GRADIENT_PER_RESIDUAL)
+        for number, node in _numbered(nodes, nodes[0], 1):
+            if node.leftChild < 0:
+                split, value = (None, None, None), weight * node.prediction - offset
+            else:
+                feature, threshold = model.features[node.split.featureIndex], node.split.leftCategoriesOrThreshold[0]
+                split, value = (feature, threshold, node.gain / scale**2), None
+            rows.append((tree, number, *split, node.rawCount, value, base))
+    return small_table(spark, rows, _NODES)
+
+
+def _numbered(nodes: Mapping[int, Row], node: Row, number: int) -> Iterator[tuple[int, Row]]:
+    yield number, node
+    if node.leftChild >= 0:
+        yield from _numbered(nodes, nodes[node.leftChild], 2 * number)
+        yield from _numbered(nodes, nodes[node.rightChild], 2 * number + 1)
+
+
 def _read_trees(spark: SparkSession, model: BoostedModel) -> list[tuple[float, dict[int, Row]]]:
     """Each tree's weight and nodes by id, from the table that MLlib saves. The settings bound its size."""
     folder = scratch_folder(spark, "ensemble")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import date
 from functools import reduce
 
@@ -21,16 +22,20 @@ from hoopline.models.boosted import (
     train_together,
     training_rows,
 )
-from hoopline.models.explain import feature_importances, with_contributions
+from hoopline.models.explain import feature_importances, node_table, with_contributions
 from hoopline.models.shrinkage import ShrinkageModel, training_aggregates
 from hoopline.operators.form import feature_names
 from hoopline.operators.pricing import PROJECTION_COLUMNS, with_edge
 from hoopline.operators.quotes import BOARD_COLUMNS, distinct_quotes, screen_market
 from hoopline.operators.skew import fan_out, lookup
 from hoopline.scorer import PropScorer
+from hoopline.sources.filesystem import replacing
 from hoopline.sources.tables import read_table, small_table, write_table
 from hoopline.sources.workspace import materialize, output_folder
 
+# Without sampling, every count and gain of the trees can be recomputed from the training rows.
+AUDITABLE_TREES = TreeSettings(row_sample=1.0, feature_sample=1.0, min_leaf_rows=20, min_gain=0.01, max_bins=64)
+
 _GAME = ("player_id", "games_played_entering", "log_id")
 _BASELINE = "points_roll10"
 _TRIALS = """max_depth bigint, trees bigint, train_rows bigint, test_rows bigint, baseline_rmse double,
@@ -60,6 +65,24 @@ def fit_boosted_model(
     return model.project(rows, "fitted_mean").select(*_GAME, DEFAULT_TARGET, "fitted_mean")
 
 
+def export_boosted_trees(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TreeSettings = AUDITABLE_TREES
+) -> DataFrame:
+    """Fit trees for points on all form features, and list their nodes for an audit or for scoring elsewhere.
+
+    Writes this table as ``nodes``, and as ``settings`` the features, row count and tree settings behind it.
+    """
+    rows = training_rows(read_table(spark, data_dir, "game_logs"))
+    model = BoostedModel.fit(rows, ScoringConfig(tree_settings=settings))
+    used = {"features": model.features, "train_rows": model.train_rows, **asdict(settings)}
+    listed = [(name, json.dumps(value)) for name, value in used.items()]
+    folder = output_folder(spark, output_dir, "boosted-trees")
+    with replacing(spark, folder) as draft:
+        write_table(node_table(spark, model), f"{draft}/nodes")
+        write_table(small_table(spark, listed, "setting string, value string"), f"{draft}/settings")
+    return spark.read.parquet(f"{folder}/nodes")
+
+
 def boosted_feature_importance(
     spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:

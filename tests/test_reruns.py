@@ -15,12 +15,14 @@ WRITERS = [
     scoring.score_all_markets,
     scoring.score_configured_runs,
     quality.conform_game_logs,
+    quality.recover_game_dates,
     backtest.backtest_bets,
     backtest.recalibrate_probabilities,
     features.multi_stat_features,
     files.score_delivered_files,
     projections.poisson_regression,
     partial(boosting.fit_boosted_model, settings=TreeSettings(trees=2)),
+    partial(boosting.export_boosted_trees, settings=TreeSettings(trees=2)),
     partial(boosting.boosted_tuning, depths=(1,), sizes=(1, 2)),
 ]
 
