@@ -93,7 +93,7 @@ def _read_csv_logs(
 
 
 def _cast(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    return rows.withColumns({name: F.col(quoted(name)).cast(kind) for name, kind in types.items()})
+    return rows.withColumns({name: F.col(quoted(name)).try_cast(kind) for name, kind in types.items()})
 
 
 def _as_numbers(texts: DataFrame, names: Iterable[str]) -> dict[str, Column]:

@@ -21,6 +21,8 @@ CASES = {
     (7, None, None, "2025-03-09 02:30:00"): (date(2025, 3, 9), datetime(2025, 3, 9, 2, 30), "datetime", 1),
     (8, None, 1, None): (MAY_2, START, "schedule", 2),
 }
+
+# Made up for the test, and deliberately malformed.
 UNREADABLE = [
     "",
     " 2025-05-02",

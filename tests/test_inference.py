@@ -22,6 +22,8 @@ COLUMN_TYPES = {
     ("2025-05-01", "2025"): "string",
     ("", None): None,
 }
+
+# Made up for the test: each narrowly misses being a number, date or time.
 TEXTS = [" 1", "1\n", "12.", ".5", "1e", "-NaN", "Infinity", "١", "2025-02-29", "2025-5-1", "2025-05-01 24:00:00"]
 
 
