@@ -42,13 +42,11 @@ class TreeSettings:
 
     Attributes:
         learning_rate: Share of the residual that each tree after the first corrects.
-        min_leaf_rows: Rows that a leaf needs. Spark's trees do not damp small leaves, so without it the few longest
+        min_leaf_rows: Rows that a leaf needs. The trees do not damp small leaves, so without it the few longest
             careers in training would set the projection of everyone who later plays that long.
-        min_gain: Variance of the residuals that a split must remove from its node. MLlib holds the first tree,
-            which it fits on another scale, to four times as much.
+        min_gain: Variance of the residuals that a split must remove from its node.
         max_bins: Ranges that each feature is cut into, once for all trees. Splits fall between them.
-        partitions: Tasks that the training rows are dealt to; allow one per two million rows. Seeded sampling
-            follows the partitions, so their number is part of the model and never taken from the cluster.
+        partitions: Fewest tasks that read the stored training rows. It has no effect on the model.
     """
 
     trees: int = 300

@@ -1,33 +1,31 @@
-"""Gradient-boosted regression trees on form features, trained by Spark MLlib."""
+"""Gradient-boosted regression trees on form features, grown from histograms and scored by Spark MLlib."""
 
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.config import ScoringConfig, TreeSettings
 from hoopline.functions.columns import derive, named, pick, quoted, require_columns
+from hoopline.models.binned_rows import bin_edges, binned_blocks
+from hoopline.models.ensembles import as_ensemble
+from hoopline.models.tree_growth import boost
 from hoopline.operators.careers import with_game_dates
 from hoopline.operators.form import entering_form, feature_names
 from hoopline.sources.filesystem import replacing
 from hoopline.sources.tables import small_table, write_table
-from hoopline.sources.workspace import materialize
+from hoopline.sources.workspace import stage
 
 NO_TRAINING_ROWS = "there are no usable training rows: none has the target and every feature"
 
-# MLlib fits each tree after the first to the gradient of the squared error, which is twice the residual.
-GRADIENT_PER_RESIDUAL = 2
-
-_TREES_PER_CHECKPOINT = 25
 _CONCURRENT_FITS = 6
 
 
@@ -65,16 +63,17 @@ def feature_array(features: Sequence[str]) -> Column:
 
 
 def arrange(rows: DataFrame, columns: Sequence[str], settings: TreeSettings) -> DataFrame:
-    """Store ``columns`` of the games once, spread evenly and in a fixed order so that seeded sampling is repeatable."""
-    slotted = derive(rows, _slot="xxhash64(string(player_id), games_played_entering)")
-    return materialize(pick(slotted.repartition(settings.partitions, "_slot").sortWithinPartitions("_slot"), columns))
+    """Store ``columns`` of the games once, with a ``_key`` by which seeded sampling is repeatable in any layout."""
+    keyed = derive(rows, _key="xxhash64(string(player_id), games_played_entering)")
+    stored = stage(pick(keyed, [*columns, "_key"]))
+    return stored if stored.rdd.getNumPartitions() >= settings.partitions else stored.repartition(settings.partitions)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled feature vectors, the names of those features, and the number of rows."""
+    """Rows of a sampling key, a label and features, the names of those features, and the number of rows."""
 
-    vectors: DataFrame
+    rows: DataFrame
     features: Sequence[str]
     size: int
 
@@ -83,9 +82,9 @@ class TrainingSet:
         """From rows that ``arrange`` has stored, or any filtered part of them."""
         if not features:
             raise ValueError("there is no feature to learn from")
-        inputs = array_to_vector(feature_array(features)).alias("features")
-        vectors = arranged.select(inputs, *named(label=f"double({quoted(target)})"))
-        return cls(vectors, tuple(features), arranged.count())
+        inputs = {f"input{index}": value for index, value in enumerate(zero_filled(features).values())}
+        rows = arranged.select(*named({"key": "_key", "label": f"double({quoted(target)})", **inputs}))
+        return cls(rows, tuple(features), arranged.count())
 
 
 @dataclass(frozen=True)
@@ -108,20 +107,11 @@ class BoostedModel:
     def train(cls, examples: TrainingSet, settings: TreeSettings) -> BoostedModel:
         if examples.size == 0:
             raise ValueError(NO_TRAINING_ROWS)
-        regressor = GBTRegressor(
-            lossType="squared",
-            maxIter=settings.trees,
-            maxDepth=settings.max_depth,
-            stepSize=settings.learning_rate / GRADIENT_PER_RESIDUAL,
-            subsamplingRate=settings.row_sample,
-            featureSubsetStrategy=str(float(settings.feature_sample)),
-            seed=settings.seed,
-            minInstancesPerNode=max(1, math.ceil(settings.min_leaf_rows)),
-            minInfoGain=settings.min_gain * GRADIENT_PER_RESIDUAL**2,
-            maxBins=settings.max_bins,
-            checkpointInterval=_TREES_PER_CHECKPOINT,
-        )
-        ensemble = regressor.fit(examples.vectors).setFeaturesCol("_inputs").setPredictionCol("_prediction")
+        edges = bin_edges(examples.rows, examples.size, settings.max_bins)
+        blocks = binned_blocks(examples.rows, examples.size, edges)
+        trees = boost(blocks, len(edges), max(map(len, edges)) + 1, settings)
+        ensemble = as_ensemble(examples.rows.sparkSession, trees, edges, settings)
+        ensemble.setFeaturesCol("_inputs").setPredictionCol("_prediction")
         return cls(ensemble, examples.features, examples.size, settings)
 
     def first_trees(self, count: int) -> BoostedModel:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from hoopline.functions import shapley
 from hoopline.functions.columns import derive, quoted, sql_double
-from hoopline.models.boosted import GRADIENT_PER_RESIDUAL, BoostedModel, feature_array
+from hoopline.models.boosted import BoostedModel, feature_array
+from hoopline.models.ensembles import GRADIENT_PER_RESIDUAL
 from hoopline.sources.tables import small_table
 from hoopline.sources.workspace import scratch_folder
 

@@ -37,6 +37,23 @@ def daily_games(spark: SparkSession, *careers: Sequence[int | None]) -> DataFram
     return small_table(spark, rows, LOG_SCHEMA)
 
 
+def write_league(spark: SparkSession, folder: str) -> str:
+    """Write a data folder, made up for the tests: 300 players with 40 games over three seasons and one quote each."""
+    spark.range(12_000).selectExpr(
+        "id AS log_id",
+        "string(date_add(date'2023-06-01', int(id div 300 * 20))) AS game_date",
+        "id % 300 AS player_id",
+        "'P' AS player_name",
+        "'AAA' AS team",
+        "'BBB' AS opponent",
+        "10 + id % 20 + pmod(hash(id), 9) AS minutes",
+        "id % 20 + pmod(hash(id, 1), 12) AS points",
+    ).write.parquet(f"{folder}/game_logs.parquet")
+    quotes = spark.range(300).selectExpr("id AS quote_id", "id AS player_id", "'points' AS market", "9.5D AS line")
+    quotes.write.parquet(f"{folder}/prop_board.parquet")
+    return folder
+
+
 def lines(spark: SparkSession, *quotes: tuple) -> DataFrame:
     return small_table(spark, quotes, "player_id bigint, market string, line double")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopline import TreeSettings
 from hoopline.stores import keyed_table
 
 
@@ -43,6 +44,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             raise AssertionError(f"{name} differs: {differing}")
 
 
+def assert_same_in_any_layout(job: Callable[..., DataFrame], *arguments: object, **options: object) -> None:
+    """A job that trains trees gives the same rows with few tasks as with many, so it is free to use all cores."""
+    few, many = (job(*arguments, settings=TreeSettings(trees=2, partitions=n), **options).toArrow() for n in (1, 11))
+    assert few.num_rows > 0
+    assert_same_rows(few, many)
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     flat = [column for column in table.columns if not pa.types.is_nested(column.type)]
     exact = [column for column in flat if not pa.types.is_floating(column.type)]
