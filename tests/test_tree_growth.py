@@ -65,3 +65,7 @@ def test_each_tree_draws_its_own_share_of_the_rows(spark, league_dir):
 
 def test_importances_do_not_depend_on_the_number_of_tasks(spark, league_dir):
     assert_same_in_any_layout(boosting.boosted_feature_importance, spark, league_dir)
+
+
+def test_projected_seasons_do_not_depend_on_the_number_of_tasks(spark, league_dir):
+    assert_same_in_any_layout(boosting.boosted_walk_forward, spark, league_dir)
