@@ -69,3 +69,7 @@ def test_importances_do_not_depend_on_the_number_of_tasks(spark, league_dir):
 
 def test_projected_seasons_do_not_depend_on_the_number_of_tasks(spark, league_dir):
     assert_same_in_any_layout(boosting.boosted_walk_forward, spark, league_dir)
+
+
+def test_explanations_do_not_depend_on_the_number_of_tasks(spark, league_dir):
+    assert_same_in_any_layout(boosting.explain_boosted_projections, spark, league_dir)
