@@ -73,3 +73,7 @@ def test_projected_seasons_do_not_depend_on_the_number_of_tasks(spark, league_di
 
 def test_explanations_do_not_depend_on_the_number_of_tasks(spark, league_dir):
     assert_same_in_any_layout(boosting.explain_boosted_projections, spark, league_dir)
+
+
+def test_fitted_means_do_not_depend_on_the_number_of_tasks(spark, league_dir):
+    assert_same_in_any_layout(boosting.fit_boosted_model, spark, league_dir)
