@@ -77,3 +77,7 @@ def test_explanations_do_not_depend_on_the_number_of_tasks(spark, league_dir):
 
 def test_fitted_means_do_not_depend_on_the_number_of_tasks(spark, league_dir):
     assert_same_in_any_layout(boosting.fit_boosted_model, spark, league_dir)
+
+
+def test_the_scored_board_does_not_depend_on_the_number_of_tasks(spark, league_dir):
+    assert_same_in_any_layout(boosting.score_board_boosted, spark, league_dir)
