@@ -81,3 +81,7 @@ def test_fitted_means_do_not_depend_on_the_number_of_tasks(spark, league_dir):
 
 def test_the_scored_board_does_not_depend_on_the_number_of_tasks(spark, league_dir):
     assert_same_in_any_layout(boosting.score_board_boosted, spark, league_dir)
+
+
+def test_tuning_does_not_depend_on_the_number_of_tasks(spark, league_dir):
+    assert_same_in_any_layout(boosting.boosted_tuning, spark, league_dir, depths=(2, 5), sizes=(1, 2))
