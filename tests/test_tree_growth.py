@@ -85,3 +85,7 @@ def test_the_scored_board_does_not_depend_on_the_number_of_tasks(spark, league_d
 
 def test_tuning_does_not_depend_on_the_number_of_tasks(spark, league_dir):
     assert_same_in_any_layout(boosting.boosted_tuning, spark, league_dir, depths=(2, 5), sizes=(1, 2))
+
+
+def test_exported_trees_do_not_depend_on_the_number_of_tasks(spark, league_dir):
+    assert_same_in_any_layout(boosting.export_boosted_trees, spark, league_dir)
