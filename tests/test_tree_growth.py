@@ -89,3 +89,7 @@ def test_tuning_does_not_depend_on_the_number_of_tasks(spark, league_dir):
 
 def test_exported_trees_do_not_depend_on_the_number_of_tasks(spark, league_dir):
     assert_same_in_any_layout(boosting.export_boosted_trees, spark, league_dir)
+
+
+def test_compared_errors_do_not_depend_on_the_number_of_tasks(spark, league_dir):
+    assert_same_in_any_layout(boosting.compare_model_backends, spark, league_dir)
