@@ -4,11 +4,13 @@ A game's expected value is the league mean times the player's factor times the o
 side's factors, the other's follow from a join and a sum, so the two are updated in turn. That alone
 converges slowly, because raising all scorers of a league and lowering all its defences changes little.
 Each step therefore starts from the blend of the last few results that best cancels their errors
-(Anderson acceleration). Factors stay in DataFrames; only the inner products of the errors are collected.
+(Anderson acceleration). Factors are joined by shuffles, since a broadcast would take them through the driver
+in every step; only the inner products of the errors are collected.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -16,7 +18,6 @@ from pyspark.sql import DataFrame, Observation
 
 from hoopline.config import DEFAULT_TARGET, SHRINKAGE_GAMES
 from hoopline.functions.columns import derive, named, quoted, sql_double
-from hoopline.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small
 from hoopline.sources.tables import small_table
 from hoopline.sources.workspace import cached, stage
 
@@ -24,6 +25,7 @@ _RATINGS = "kind string, player_id bigint, opponent string, log_rows bigint, fac
 _TOLERANCE = 1e-10
 _REMEMBERED_STEPS = 12
 _MAX_STEPS = 200
+_MATCHUPS_PER_TASK = 1_000_000
 
 
 def rate_players_and_opponents(
@@ -33,19 +35,18 @@ def rate_players_and_opponents(
     usable = logs.where(f"player_id IS NOT NULL AND opponent IS NOT NULL AND {quoted(target)} >= 0")
     totals = named(log_rows="count(*)", total=f"sum(double({quoted(target)}))")
     matchups = stage(usable.groupBy("player_id", "opponent").agg(*totals))
-    sizes = named({side: f"count(DISTINCT {side})" for side in ("player_id", "opponent")})
-    league = matchups.agg(*sizes, *named(mean="sum(total) / sum(log_rows)")).first()
+    league = matchups.agg(*named(matchups="count(*)", mean="sum(total) / sum(log_rows)")).first()
     if not league.mean:
         return small_table(logs.sparkSession, [], _RATINGS)
     matchups = derive(matchups, total=f"total / {sql_double(league.mean)}")
     weight = sql_double(shrinkage_games)
-    dealt_by = {side: matchups.repartition(side) for side in ("player_id", "opponent")}
+    tasks = max(logs.sparkSession.sparkContext.defaultParallelism, math.ceil(league.matchups / _MATCHUPS_PER_TASK))
+    dealt_by = {side: matchups.repartition(tasks, side) for side in ("player_id", "opponent")}
 
     def rate(side: str, against: DataFrame, other: str) -> DataFrame:
-        """The matchups never move. They lie by the key of the sum if the factors are broadcast, else of the join."""
+        """The matchups never move. They lie by the key of the join, so only factors and partial sums are shuffled."""
         factor = f"(sum(total) + {weight}) / (sum(log_rows * factor) + {weight})"
-        known = broadcast_if_small(against.select(other, "factor"), league[other])
-        faced = dealt_by[side if league[other] <= MAX_BROADCAST_ROWS else other].join(known, other)
+        faced = dealt_by[other].join(against.select(other, "factor").hint("shuffle_hash"), other)
         return faced.groupBy(side).agg(*named(log_rows="sum(log_rows)", factor=factor))
 
     with cached(dealt_by["player_id"]), cached(dealt_by["opponent"]):
@@ -71,7 +72,7 @@ def _remember(rated: DataFrame, state: DataFrame, products: np.ndarray) -> tuple
     """Store a step. Returns the new state, the step's largest error and the inner products of all errors."""
     size = min(len(products) + 1, _REMEMBERED_STEPS)
     updated = derive(
-        rated.join(state.drop("log_rows", "factor"), "opponent"),
+        rated.join(state.drop("log_rows", "factor").hint("shuffle_hash"), "opponent"),
         results=f"slice(array_prepend(results, ln(factor)), 1, {size})",
         errors=f"slice(array_prepend(errors, ln(factor) - guess), 1, {size})",
     )

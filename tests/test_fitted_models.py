@@ -11,8 +11,9 @@ from hoopline.models.ratings import rate_players_and_opponents
 from hoopline.models.recalibration import Recalibration
 from hoopline.models.regression import COUNT_MODEL_INPUTS
 from hoopline.plans import backtest, backtest_sql, common_sql, features, features_sql, projections
+from hoopline.sources.workspace import stage
 from tests.samples import daily_games
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, executed_plan, run_sql
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir"])
@@ -35,6 +36,18 @@ def test_ratings_solve_their_equations(spark, folder):
         assert factors[side] == pytest.approx(solved.to_dict(), abs=1e-9)
 
 
+def test_no_step_of_the_ratings_broadcasts_factors(spark, monkeypatch):
+    plans = []
+
+    def record_and_stage(frame):
+        plans.append(executed_plan(frame))
+        return stage(frame)
+
+    monkeypatch.setattr("hoopline.models.ratings.stage", record_and_stage)
+    assert rate_players_and_opponents(daily_games(spark, [10, 14, 9], [3, 5])).count() == 3
+    assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_nobody_is_rated_without_points(spark):
     assert rate_players_and_opponents(daily_games(spark, [0, 0], [None, -1])).isEmpty()
 
