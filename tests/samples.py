@@ -50,7 +50,7 @@ def write_league(spark: SparkSession, folder: str) -> str:
         "id % 20 + pmod(hash(id, 1), 12) AS points",
     ).write.parquet(f"{folder}/game_logs.parquet")
     quotes = spark.range(300).selectExpr("id AS quote_id", "id AS player_id", "'points' AS market", "9.5D AS line")
-    quotes.write.parquet(f"{folder}/prop_board.parquet")
+    quotes.selectExpr("*", "'P' AS player_name", "'AAA' AS team").write.parquet(f"{folder}/prop_board.parquet")
     return folder
 
 
