@@ -6,6 +6,7 @@ import json
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
+from itertools import chain
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
@@ -105,14 +106,22 @@ class BoostedModel:
 
     @classmethod
     def train(cls, examples: TrainingSet, settings: TreeSettings) -> BoostedModel:
+        return cls.train_each(examples, [settings])[0]
+
+    @classmethod
+    def train_each(cls, examples: TrainingSet, trials: Sequence[TreeSettings]) -> list[BoostedModel]:
+        """One model for each of ``trials``, which must agree in ``max_bins``, from the same passes over the rows."""
         if examples.size == 0:
             raise ValueError(NO_TRAINING_ROWS)
-        edges = bin_edges(examples.rows, examples.size, settings.max_bins)
+        (max_bins,) = {settings.max_bins for settings in trials}
+        edges = bin_edges(examples.rows, examples.size, max_bins)
         blocks = binned_blocks(examples.rows, examples.size, edges)
-        trees = boost(blocks, len(edges), max(map(len, edges)) + 1, settings)
-        ensemble = as_ensemble(examples.rows.sparkSession, trees, edges, settings)
-        ensemble.setFeaturesCol("_inputs").setPredictionCol("_prediction")
-        return cls(ensemble, examples.features, examples.size, settings)
+        models = []
+        for trees, settings in zip(boost(blocks, len(edges), max(map(len, edges)) + 1, trials), trials):
+            ensemble = as_ensemble(examples.rows.sparkSession, trees, edges, settings)
+            ensemble.setFeaturesCol("_inputs").setPredictionCol("_prediction")
+            models.append(cls(ensemble, examples.features, examples.size, settings))
+        return models
 
     def first_trees(self, count: int) -> BoostedModel:
         """The model that training would have given had it stopped after ``count`` trees."""
@@ -145,7 +154,19 @@ class BoostedModel:
 
 
 def train_together(runs: Sequence[tuple[TrainingSet, TreeSettings]]) -> list[BoostedModel]:
-    """Train independent ensembles side by side, since each one leaves the cluster idle between its jobs."""
-    train = inheritable_thread_target(SparkSession.active())(BoostedModel.train)
+    """Train independent ensembles side by side, since each one leaves the cluster idle between its jobs.
+
+    Those with the same examples and bins share their passes over the rows.
+    """
+    groups: dict[tuple[int, int], list[int]] = {}
+    for index, (examples, settings) in enumerate(runs):
+        groups.setdefault((id(examples), settings.max_bins), []).append(index)
+
+    @inheritable_thread_target(SparkSession.active())
+    def train(group: Sequence[int]) -> list[BoostedModel]:
+        examples, trials = zip(*(runs[index] for index in group))
+        return BoostedModel.train_each(examples[0], trials)
+
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        return [fit.result() for fit in [pool.submit(train, *run) for run in runs]]
+        models = dict(zip(chain(*groups.values()), chain(*pool.map(train, groups.values()))))
+    return [models[index] for index in range(len(runs))]

@@ -1,9 +1,11 @@
 """Trees grown from histograms take the best splits, on all cores and however the rows are laid out."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from hoopline import ScoringConfig, TreeSettings
 from hoopline.models.binned_rows import BLOCK_ROWS, bin_edges, binned_blocks
@@ -20,6 +22,13 @@ def league_dir(spark, tmp_path_factory):
     return write_league(spark, str(tmp_path_factory.mktemp("league")))
 
 
+@pytest.fixture
+def passes():
+    """Records every pass that training makes over its rows."""
+    with patch.object(RDD, "treeReduce", autospec=True, side_effect=RDD.treeReduce) as recorded:
+        yield recorded
+
+
 def best_tree(inputs, residuals, depth, min_rows):
     """The predictions of the greedy tree that tries every value of every input as a threshold."""
     predicted = np.full(len(residuals), residuals.mean())
@@ -93,3 +102,11 @@ def test_exported_trees_do_not_depend_on_the_number_of_tasks(spark, league_dir):
 
 def test_compared_errors_do_not_depend_on_the_number_of_tasks(spark, league_dir):
     assert_same_in_any_layout(boosting.compare_model_backends, spark, league_dir)
+
+
+def test_all_depths_are_tuned_in_the_passes_of_the_deepest(spark, league_dir, passes):
+    together = boosting.boosted_tuning(spark, league_dir, depths=(2, 3), sizes=(9,)).collect()
+    assert passes.call_count == 3 * 9 and len(together) == 2
+    for trial in together:
+        alone = boosting.boosted_tuning(spark, league_dir, depths=(trial.max_depth,), sizes=(9,)).first()
+        assert trial.rmse == pytest.approx(alone.rmse, rel=1e-12)
