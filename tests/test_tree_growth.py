@@ -1,5 +1,6 @@
 """Trees grown from histograms take the best splits, on all cores and however the rows are laid out."""
 
+import gc
 from dataclasses import replace
 from unittest.mock import patch
 
@@ -110,3 +111,15 @@ def test_all_depths_are_tuned_in_the_passes_of_the_deepest(spark, league_dir, pa
     for trial in together:
         alone = boosting.boosted_tuning(spark, league_dir, depths=(trial.max_depth,), sizes=(9,)).first()
         assert trial.rmse == pytest.approx(alone.rmse, rel=1e-12)
+
+
+def test_workers_do_not_search_their_modules_for_garbage_after_every_pass(spark, league_dir):
+    frozen, tree_reduce = [], RDD.treeReduce
+
+    def observe(tallies, *arguments):
+        frozen.append(tallies.map(lambda _: gc.get_freeze_count()).min())
+        return tree_reduce(tallies, *arguments)
+
+    with patch.object(RDD, "treeReduce", observe):
+        boosting.boosted_walk_forward(spark, league_dir, FEW_TREES)
+    assert min(frozen) > 10_000
