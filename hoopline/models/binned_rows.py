@@ -41,18 +41,25 @@ def bin_edges(rows: DataFrame, size: int, max_bins: int) -> list[np.ndarray]:
     return edges
 
 
+def to_bins(features: Sequence[np.ndarray], edges: Sequence[np.ndarray]) -> np.ndarray:
+    """By feature and row, the number of edges that lie below the value."""
+    return np.array(list(map(np.searchsorted, edges, features)), _bin_type(edges))
+
+
+def _bin_type(edges: Sequence[np.ndarray]) -> np.dtype:
+    return np.min_scalar_type(max(map(len, edges)))
+
+
 def binned_blocks(rows: DataFrame, size: int, edges: Sequence[np.ndarray]) -> RDD[Block]:
     """All ``rows`` as blocks, dealt evenly over the cluster's cores. A residual starts as the row's label."""
-    bin_type = np.min_scalar_type(max(map(len, edges)))
-    record = np.dtype([("bins", bin_type, (len(edges),)), ("keys", np.uint32), ("residuals", np.float64)])
+    record = np.dtype([("bins", _bin_type(edges), (len(edges),)), ("keys", np.uint32), ("residuals", np.float64)])
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, labels, *features = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
             records = np.empty(batch.num_rows, record)
             records["keys"], records["residuals"] = keys >> 32, labels
-            for index, values in enumerate(features):
-                records["bins"][:, index] = np.searchsorted(edges[index], values)
+            records["bins"] = to_bins(features, edges).T
             yield pa.record_batch({"records": [records.tobytes()]})
 
     def as_block(packed: bytearray) -> Block:

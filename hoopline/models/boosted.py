@@ -1,24 +1,25 @@
-"""Gradient-boosted regression trees on form features, grown from histograms and scored by Spark MLlib."""
+"""Gradient-boosted regression trees on form features, grown from histograms and saved as Spark MLlib models."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.config import ScoringConfig, TreeSettings
 from hoopline.functions.columns import derive, named, pick, quoted, require_columns
-from hoopline.models.binned_rows import bin_edges, binned_blocks
-from hoopline.models.ensembles import as_ensemble
-from hoopline.models.tree_growth import boost
+from hoopline.models.binned_rows import bin_edges, binned_blocks, to_bins
+from hoopline.models.ensembles import as_ensemble, load_trees
+from hoopline.models.tree_growth import Tree, boost, predict
 from hoopline.operators.careers import with_game_dates
 from hoopline.operators.form import entering_form, feature_names
 from hoopline.sources.filesystem import replacing
@@ -90,12 +91,17 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """A fitted ensemble, its inputs in training order, the number of rows that it learned from, and its settings."""
+    """A fitted ensemble, its inputs in training order, the number of rows that it learned from, and its settings.
+
+    ``trees`` is the same ensemble over the bins between ``edges``, in which form it scores whole batches of rows.
+    """
 
     ensemble: GBTRegressionModel
     features: Sequence[str]
     train_rows: int
     settings: TreeSettings
+    trees: Sequence[Tree] = field(compare=False, repr=False)
+    edges: Sequence[np.ndarray] = field(compare=False, repr=False)
 
     @classmethod
     def fit(cls, rows: DataFrame, config: ScoringConfig = ScoringConfig()) -> BoostedModel:
@@ -120,7 +126,7 @@ class BoostedModel:
         for trees, settings in zip(boost(blocks, len(edges), max(map(len, edges)) + 1, trials), trials):
             ensemble = as_ensemble(examples.rows.sparkSession, trees, edges, settings)
             ensemble.setFeaturesCol("_inputs").setPredictionCol("_prediction")
-            models.append(cls(ensemble, examples.features, examples.size, settings))
+            models.append(cls(ensemble, examples.features, examples.size, settings, trees, edges))
         return models
 
     def first_trees(self, count: int) -> BoostedModel:
@@ -129,7 +135,7 @@ class BoostedModel:
         trees, weights = whole.trees()[:count], whole.treeWeights()[:count]
         shorter = jvm.org.apache.spark.ml.regression.GBTRegressionModel(whole.uid(), trees, weights, len(self.features))
         ensemble = self.ensemble._copyValues(GBTRegressionModel(shorter.copy(whole.extractParamMap())))
-        return replace(self, ensemble=ensemble, settings=replace(self.settings, trees=count))
+        return replace(self, ensemble=ensemble, settings=replace(self.settings, trees=count), trees=self.trees[:count])
 
     def save(self, path: str) -> None:
         """Store the model in place of any that was saved there before."""
@@ -144,13 +150,22 @@ class BoostedModel:
     def load(cls, spark: SparkSession, path: str) -> BoostedModel:
         features, train_rows, settings = spark.read.parquet(f"{path}/inputs").first()
         ensemble = GBTRegressionModel.load(f"{path}/ensemble")
-        return cls(ensemble, tuple(features), train_rows, TreeSettings(**json.loads(settings)))
+        trees, edges = load_trees(spark, f"{path}/ensemble", ensemble.numFeatures)
+        return cls(ensemble, tuple(features), train_rows, TreeSettings(**json.loads(settings)), trees, edges)
 
     def project(self, rows: DataFrame, output: str = "projected_mean") -> DataFrame:
         """Add the prediction, raised to 0 if negative. Missing inputs enter as 0 but stay as they are."""
         require_columns(rows, self.features, "the table to score")
-        predicted = self.ensemble.transform(rows.withColumn("_inputs", array_to_vector(feature_array(self.features))))
-        return derive(predicted, {output: "greatest(_prediction, 0D)"}).drop("_inputs", "_prediction")
+        trees, edges = self.trees, self.edges
+
+        @F.arrow_udf("double")
+        def project_batch(*inputs: pa.Array) -> pa.Array:
+            bins = to_bins([values.to_numpy() for values in inputs], edges)
+            return pa.array(np.maximum(predict(trees, bins), 0.0))
+
+        projected = project_batch(*map(F.expr, zero_filled(self.features).values()))
+        # No prediction is null, but only this says so in the schema.
+        return rows.withColumn(output, F.coalesce(projected, F.lit(0.0)))
 
 
 def train_together(runs: Sequence[tuple[TrainingSet, TreeSettings]]) -> list[BoostedModel]:

@@ -11,7 +11,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 
 from hoopline.config import TreeSettings
-from hoopline.models.tree_growth import Tree
+from hoopline.models.tree_growth import Node, Split, Tree
 from hoopline.sources.tables import small_table
 from hoopline.sources.workspace import scratch_folder
 
@@ -59,6 +59,30 @@ def as_ensemble(
     return GBTRegressionModel.load(folder)
 
 
+def load_trees(spark: SparkSession, folder: str, features: int) -> tuple[list[Tree], list[np.ndarray]]:
+    """The trees of a saved model, and as bin edges the thresholds that they use. The settings bound their size."""
+    saved = {(tree, node.id): node for tree, node in spark.read.schema(_NODES).parquet(f"{folder}/data").collect()}
+    rules = [node.split for node in saved.values()]
+    edges = [
+        np.unique([rule.leftCategoriesOrThreshold[0] for rule in rules if rule.featureIndex == feature])
+        for feature in range(features)
+    ]
+    trees = []
+    for index, _, weight in sorted(spark.read.parquet(f"{folder}/treesMetadata").collect()):
+        scale = GRADIENT_PER_RESIDUAL if index else 1
+        nodes, pending = {}, [(1, 0)]
+        while pending:
+            number, node_id = pending.pop()
+            node, split = saved[index, node_id], None
+            if node.leftChild >= 0:
+                feature, (threshold,), _ = node.split
+                split = Split(feature, int(edges[feature].searchsorted(threshold)), node.gain / scale**2)
+                pending += [(2 * number, node.leftChild), (2 * number + 1, node.rightChild)]
+            nodes[number] = Node(node.rawCount, node.prediction / scale, split)
+        trees.append(Tree(nodes, weight * scale))
+    return trees, edges
+
+
 def _metadata(spark: SparkSession, kind: str, parameters: dict[str, object], **sizes: int) -> str:
     origin = {"class": f"org.apache.spark.ml.regression.{kind}", "timestamp": 0, "sparkVersion": spark.version}
     return json.dumps({**origin, "uid": kind, "paramMap": parameters, "defaultParamMap": {}, **sizes})

@@ -7,13 +7,14 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 from pyspark import RDD
+from pyspark.ml.functions import array_to_vector
 
 from hoopline import ScoringConfig, TreeSettings
 from hoopline.models.binned_rows import BLOCK_ROWS, bin_edges, binned_blocks
-from hoopline.models.boosted import BoostedModel
+from hoopline.models.boosted import BoostedModel, feature_array
 from hoopline.plans import boosting
 from tests.samples import write_league
-from tests.support import assert_same_in_any_layout
+from tests.support import assert_same_in_any_layout, assert_same_rows, executed_plan
 
 FEW_TREES = TreeSettings(trees=2)
 
@@ -123,3 +124,18 @@ def test_workers_do_not_search_their_modules_for_garbage_after_every_pass(spark,
     with patch.object(RDD, "treeReduce", observe):
         boosting.boosted_walk_forward(spark, league_dir, FEW_TREES)
     assert min(frozen) > 10_000
+
+
+def test_batches_are_scored_as_mllib_scores_single_rows(spark, tmp_path):
+    games = spark.range(900).selectExpr("id AS player_id", "0 AS games_played_entering", "id % 9 AS a", "id % 7 AS b")
+    config = ScoringConfig(feature_columns=tuple("abc"), tree_settings=TreeSettings(trees=4))
+    fitted = BoostedModel.fit(games.selectExpr("*", "1 AS c", "a * b - 5 AS points"), config)
+    fitted.save(f"{tmp_path}/model")
+    # Halves lie exactly on the thresholds.
+    values = "explode(array(NULL, double('NaN'), double('-inf'), double('inf'), id / 2))"
+    rows = spark.range(20).selectExpr(f"{values} AS a", f"{values} AS b", "id AS c")
+    vectors = rows.withColumn("_inputs", array_to_vector(feature_array(fitted.features)))
+    for model in (fitted, fitted.first_trees(2), BoostedModel.load(spark, f"{tmp_path}/model")):
+        expected = model.ensemble.transform(vectors).selectExpr(*"abc", "greatest(_prediction, 0D) AS projected_mean")
+        assert_same_rows(model.project(rows), expected)
+        assert "ArrowEvalPython" in executed_plan(model.project(rows))
