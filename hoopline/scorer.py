@@ -8,8 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.config import ScoringConfig
-from hoopline.functions.columns import derive, named, pick
-from hoopline.models.boosted import BoostedModel, complete_rows, model_features
+from hoopline.functions.columns import derive, named
+from hoopline.models.boosted import BoostedModel, TrainingSet, arrange, complete_rows, model_features
 from hoopline.models.shrinkage import ShrinkageModel, training_aggregates
 from hoopline.operators.careers import LOG_COLUMNS, check_logs, number_games_from_latest, with_game_dates
 from hoopline.operators.form import attach_form, entering_form, entering_form_from_latest, next_game_aggregates
@@ -50,13 +50,14 @@ class PropScorer:
         if config.uses_trees:
             games = entering_form_from_latest(logs, config.target, config.rolling_windows, config.tie_breakers)
             needed += ["games_played_entering", "games_ago", *model_features(config)]
-            games = materialize(pick(games, [name for name in games.columns if name in needed]))
+            games = arrange(games, [name for name in games.columns if name in needed], config.tree_settings)
         else:
             games = number_games_from_latest(logs, needed, config.tie_breakers)
         players = materialize(games.groupBy("player_id").agg(*named(form | totals)))
         if config.uses_trees:
             experienced = games.where(f"games_played_entering >= {config.min_history_games}")
-            model = BoostedModel.fit(complete_rows(experienced, config), config)
+            examples = TrainingSet.of(complete_rows(experienced, config), model_features(config), config.target)
+            model = BoostedModel.train(examples, config.tree_settings)
         else:
             model = ShrinkageModel.from_totals(players, config.shrinkage_games).checked()
         return cls(config, model, players, logs)

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrameWriter
 
-from hoopline import ScoringConfig, TreeSettings
+from hoopline import PropScorer, ScoringConfig, TreeSettings
 from hoopline.models.binned_rows import BLOCK_ROWS, bin_edges, binned_blocks
-from hoopline.models.boosted import BoostedModel, feature_array
+from hoopline.models.boosted import BoostedModel, feature_array, training_rows
 from hoopline.plans import boosting
 from tests.samples import write_league
 from tests.support import assert_same_in_any_layout, assert_same_rows, executed_plan
@@ -139,3 +140,18 @@ def test_batches_are_scored_as_mllib_scores_single_rows(spark, tmp_path):
         expected = model.ensemble.transform(vectors).selectExpr(*"abc", "greatest(_prediction, 0D) AS projected_mean")
         assert_same_rows(model.project(rows), expected)
         assert "ArrowEvalPython" in executed_plan(model.project(rows))
+
+
+def test_a_scorer_stores_its_games_once_and_learns_the_same_trees(spark, league_dir):
+    logs = spark.read.parquet(f"{league_dir}/game_logs.parquet")
+    config = ScoringConfig(model_type="boosted", tree_settings=FEW_TREES)
+    with (
+        patch.object(type(logs), "checkpoint", autospec=True, side_effect=type(logs).checkpoint) as checkpoints,
+        patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes,
+    ):
+        scorer = PropScorer.fit(logs, config)
+    stored = [call.args[0] for call in checkpoints.call_args_list]
+    stored += [spark.read.parquet(call.args[1]) for call in writes.call_args_list]
+    assert [frame.count() for frame in stored if "points" in frame.columns] == [logs.count()]
+    alone = BoostedModel.fit(training_rows(logs), config)
+    assert_same_rows(scorer.model.project(scorer.next_game_features), alone.project(scorer.next_game_features))
