@@ -31,16 +31,32 @@ def contributions(leaves: Sequence[Leaf], rows: np.ndarray) -> np.ndarray:
     """Per row and feature, its part of the difference between the prediction and ``base_value``.
 
     A leaf's worth to a set of features is a product with one factor per feature, so its Shapley values
-    are integrals of a low-degree polynomial, which Gauss-Legendre quadrature gives exactly.
+    are integrals of a low-degree polynomial, which Gauss-Legendre quadrature gives exactly. They depend
+    only on which of the leaf's intervals a row passes, so a large batch looks them up by that pattern.
     """
     depth = max(len(leaf.features) for leaf in leaves)
     nodes, weights = np.polynomial.legendre.leggauss(depth // 2 + 1)
     values = np.ascontiguousarray(rows.T)
     total = np.zeros_like(values)
     for leaf in leaves:
-        on_path, shares = values[leaf.features], leaf.shares[:, None]
-        surprise = ((on_path > leaf.above[:, None]) & (on_path <= leaf.up_to[:, None])) - shares
-        for node, weight in zip((nodes + 1) / 2, weights / 2):
-            factors = shares + node * surprise
-            total[leaf.features] += leaf.value * weight * surprise * factors.prod(axis=0) / factors
+        on_path, bits = values[leaf.features], np.arange(len(leaf.features))[:, None]
+        passes = (on_path > leaf.above[:, None]) & (on_path <= leaf.up_to[:, None])
+        if 2 ** len(bits) >= len(rows):
+            total[leaf.features] += _effects(leaf, passes, nodes, weights)
+            continue
+        table = _effects(leaf, (np.arange(2 ** len(bits)) >> bits) & 1, nodes, weights)
+        patterns = (passes << bits).sum(axis=0)
+        for feature, effects in zip(leaf.features, table):
+            total[feature] += effects.take(patterns, mode="wrap")
     return total.T
+
+
+def _effects(leaf: Leaf, passes: np.ndarray, nodes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The Shapley values of one leaf's features, for each column of ``passes``."""
+    shares = leaf.shares[:, None]
+    surprise = passes - shares
+    total = np.zeros_like(surprise)
+    for node, weight in zip((nodes + 1) / 2, weights / 2):
+        factors = shares + node * surprise
+        total += leaf.value * weight * surprise * factors.prod(axis=0) / factors
+    return total

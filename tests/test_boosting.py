@@ -7,6 +7,7 @@ import math
 from dataclasses import replace
 from datetime import date
 from itertools import permutations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -132,6 +133,19 @@ def test_contributions_equal_the_mean_effect_over_all_orders_of_features():
     np.testing.assert_allclose(shapley.contributions(leaves, row[None])[0], expected, atol=1e-12)
 
 
+def test_a_large_batch_is_explained_once_per_pattern_with_the_values_of_single_rows():
+    chance = np.random.default_rng(3)
+    leaves = []
+    for depth in range(5):
+        above, up_to, shares = chance.random((3, depth))
+        leaves.append(shapley.Leaf(chance.normal(), chance.permutation(5)[:depth], above - 0.7, up_to, shares))
+    rows = chance.random((200, 5))
+    with patch.object(shapley, "_effects", wraps=shapley._effects) as integrals:
+        together = shapley.contributions(leaves, rows)
+    assert [call.args[1].shape[1] for call in integrals.call_args_list] == [1, 2, 4, 8, 16]
+    np.testing.assert_allclose(together, [shapley.contributions(leaves, row[None])[0] for row in rows], atol=1e-12)
+
+
 def test_a_model_without_splits_is_clipped_at_zero_and_explains_nothing(spark):
     scorer = PropScorer.fit(daily_games(spark, [-2] * 12), QUICK_CONFIG)
     quote = scorer.score(lines(spark, (99, "points", 0.5))).first()
