@@ -16,6 +16,7 @@ from hoopline.models.boosted import BoostedModel, feature_array, training_rows
 from hoopline.plans import boosting
 from tests.samples import write_league
 from tests.support import assert_same_in_any_layout, assert_same_rows, executed_plan
+from tests.test_tree_export import audit
 
 FEW_TREES = TreeSettings(trees=2)
 
@@ -155,3 +156,17 @@ def test_a_scorer_stores_its_games_once_and_learns_the_same_trees(spark, league_
     assert [frame.count() for frame in stored if "points" in frame.columns] == [logs.count()]
     alone = BoostedModel.fit(training_rows(logs), config)
     assert_same_rows(scorer.model.project(scorer.next_game_features), alone.project(scorer.next_game_features))
+
+
+def test_without_sampling_no_pass_carries_the_keys(spark, league_dir):
+    keyed_blocks, tree_reduce = [], RDD.treeReduce
+
+    def observe(tallies, *arguments):
+        keyed_blocks.append(tallies.prev.filter(lambda block: block[1] is not None).count())
+        return tree_reduce(tallies, *arguments)
+
+    settings = replace(boosting.AUDITABLE_TREES, trees=2)
+    with patch.object(RDD, "treeReduce", observe):
+        nodes = boosting.export_boosted_trees(spark, league_dir, settings=settings).collect()
+    assert set(keyed_blocks) == {0}
+    audit(nodes, training_rows(spark.read.parquet(f"{league_dir}/game_logs.parquet")).toPandas(), settings)
