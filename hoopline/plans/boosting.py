@@ -187,7 +187,8 @@ def compare_model_backends(
 
     totals = earlier.groupBy("player_id").agg(*named(training_aggregates(DEFAULT_TARGET)))
     baseline = ShrinkageModel.from_totals(materialize(totals))
-    forecasts = BoostedModel.train(examples, settings).project(baseline.project(tests), "boosted")
+    # The trees come first, so that the join with the players' rates need not shuffle the features.
+    forecasts = baseline.project(BoostedModel.train(examples, settings).project(tests, "boosted"))
     compared = derive(forecasts, poisson="projected_mean", league=sql_double(baseline.league_mean))
     return compared.agg(*named(test_games="count(*)", **errors))
 

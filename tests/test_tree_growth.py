@@ -15,7 +15,7 @@ from hoopline.models.binned_rows import BLOCK_ROWS, bin_edges, binned_blocks
 from hoopline.models.boosted import BoostedModel, feature_array, training_rows
 from hoopline.plans import boosting
 from tests.samples import write_league
-from tests.support import assert_same_in_any_layout, assert_same_rows, executed_plan
+from tests.support import assert_same_in_any_layout, assert_same_rows, executed_plan, session_settings
 from tests.test_tree_export import audit
 
 FEW_TREES = TreeSettings(trees=2)
@@ -170,3 +170,10 @@ def test_without_sampling_no_pass_carries_the_keys(spark, league_dir):
         nodes = boosting.export_boosted_trees(spark, league_dir, settings=settings).collect()
     assert set(keyed_blocks) == {0}
     audit(nodes, training_rows(spark.read.parquet(f"{league_dir}/game_logs.parquet")).toPandas(), settings)
+
+
+def test_compared_games_are_scored_before_they_are_joined(spark, league_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = executed_plan(boosting.compare_model_backends(spark, league_dir, FEW_TREES))
+    after_scoring, _ = plan.split("ArrowEvalPython")
+    assert "Exchange hashpartitioning(player_id" in after_scoring and "points_roll" not in after_scoring
