@@ -81,29 +81,36 @@ def binned_blocks(rows: DataFrame, size: int, edges: Sequence[np.ndarray]) -> RD
     return rows.mapInArrow(pack, "records binary").repartition(tasks).rdd.mapPartitions(unpack)
 
 
-class Histogram:
-    """The rows and their summed residuals in each bin of each feature.
+class Histograms:
+    """For each of some nodes, the rows and their summed residuals in each bin of each feature.
 
     Scattered additions are the cost of training, so each does four jobs: a cell is a complex number that holds both
     count and sum, and features with few bins are tallied in pairs, whose margins are their own histograms.
     """
 
-    def __init__(self, features: int, width: int) -> None:
+    def __init__(self, nodes: int, features: int, width: int) -> None:
         self.width = width
         pairs = features // 2 if width <= _MAX_PAIRED_WIDTH else 0
-        self.paired = np.zeros((pairs, width * width), complex)
-        self.single = np.zeros((features - 2 * pairs, width), complex)
+        self.paired = np.zeros((pairs, nodes + 1, width, width), complex)
+        self.single = np.zeros((features - 2 * pairs, nodes + 1, width), complex)
+        self.cell_type = np.min_scalar_type((nodes + 1) * width * (width if pairs else 1))
 
-    def add(self, bins: np.ndarray, weights: np.ndarray | int, residuals: np.ndarray) -> None:
+    def add(self, bins: np.ndarray, places: np.ndarray, residuals: np.ndarray) -> None:
+        """Add each row to the node at its place, counted from 1. A row at place 0 counts nowhere."""
         amounts = np.empty(len(residuals), complex)
-        amounts.real, amounts.imag = weights, weights * residuals
+        amounts.real, amounts.imag = 1, residuals
+        starts = places.astype(self.cell_type) * self.width
         pairs = len(self.paired)
-        joint = bins[:pairs].astype(np.uint16) * self.width + bins[pairs : 2 * pairs] if pairs else ()
-        for cells, places in zip([*self.paired, *self.single], [*joint, *bins[2 * pairs :]]):
-            np.add.at(cells, places.astype(np.intp), amounts)
+        for table, first, second in zip(self.paired, bins, bins[pairs:]):
+            cells = starts + first
+            cells *= self.width
+            cells += second
+            np.add.at(table.ravel(), cells.astype(np.intp), amounts)
+        for table, only in zip(self.single, bins[2 * pairs :]):
+            np.add.at(table.ravel(), (starts + only).astype(np.intp), amounts)
 
     def totals(self) -> np.ndarray:
-        """The counts and the sums, each by feature and bin."""
-        squares = self.paired.reshape(-1, self.width, self.width)
-        cells = np.concatenate([squares.sum(axis=2), squares.sum(axis=1), self.single])
-        return np.stack([cells.real, cells.imag])
+        """For each node the counts and the sums, each by feature and bin."""
+        squares = self.paired[:, 1:]
+        cells = np.concatenate([squares.sum(axis=3), squares.sum(axis=2), self.single[:, 1:]]).swapaxes(0, 1)
+        return np.stack([cells.real, cells.imag], axis=1)

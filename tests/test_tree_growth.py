@@ -1,6 +1,8 @@
 """Trees grown from histograms take the best splits, on all cores and however the rows are laid out."""
 
 import gc
+import os
+import pickle
 from dataclasses import replace
 from unittest.mock import patch
 
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrameWriter
 from hoopline import PropScorer, ScoringConfig, TreeSettings
 from hoopline.models.binned_rows import BLOCK_ROWS, bin_edges, binned_blocks
 from hoopline.models.boosted import BoostedModel, feature_array, training_rows
+from hoopline.models.tree_growth import Node, Split, Tree, predict
 from hoopline.plans import boosting
 from tests.samples import write_league
 from tests.support import assert_same_in_any_layout, assert_same_rows, executed_plan, session_settings
@@ -177,3 +180,47 @@ def test_compared_games_are_scored_before_they_are_joined(spark, league_dir):
         plan = executed_plan(boosting.compare_model_backends(spark, league_dir, FEW_TREES))
     after_scoring, _ = plan.split("ArrowEvalPython")
     assert "Exchange hashpartitioning(player_id" in after_scoring and "points_roll" not in after_scoring
+
+
+def test_tuning_sends_no_rows_to_its_passes_and_clears_its_working_copies(spark, league_dir):
+    sent, tree_reduce = [], RDD.treeReduce
+
+    def observe(tallies, *arguments):
+        sent.extend(tallies.prev.collect())
+        return tree_reduce(tallies, *arguments)
+
+    with patch.object(RDD, "treeReduce", observe):
+        boosting.boosted_tuning(spark, league_dir, depths=(1, 2), sizes=(3,))
+    assert max(len(pickle.dumps(record)) for record in sent) < 2000
+    assert not any(os.path.exists(copy.folder) for copy in sent)
+
+
+def test_the_same_trees_grow_after_a_working_copy_is_lost(spark, caplog):
+    columns = "id AS player_id", "0 AS games_played_entering", "id % 9 AS a", "id % 7 AS b", "id % 63 AS points"
+    games = spark.range(BLOCK_ROWS + 1).selectExpr(*columns)
+    config = ScoringConfig(feature_columns=("a", "b"), tree_settings=TreeSettings(trees=8))
+    whole = BoostedModel.fit(games, config)
+    assert "out of reach" not in caplog.text
+    made, tree_reduce = [], RDD.treeReduce
+
+    def lose_a_file(tallies, *arguments):
+        made.append(tallies)
+        if len(made) == 8:
+            os.remove(tallies.prev.collect()[-1].bins)
+        return tree_reduce(tallies, *arguments)
+
+    with patch.object(RDD, "treeReduce", lose_a_file):
+        resumed = BoostedModel.fit(games, config)
+    assert "out of reach" in caplog.text
+    bins = np.indices((9, 7)).reshape(2, -1)
+    np.testing.assert_allclose(predict(resumed.trees, bins), predict(whole.trees, bins), atol=1e-9)
+
+
+@pytest.mark.parametrize("depth", [0, 6, 7, 9])
+def test_rows_reach_every_leaf_of_a_tree_of_any_depth(depth):
+    leaves = 2**depth
+    nodes = {leaves + place: Node(1, place) for place in range(leaves)}
+    for number in range(1, leaves):
+        first_right = ((2 * number + 1) << (depth - number.bit_length())) - leaves
+        nodes[number] = Node(1, 0, Split(0, first_right - 1, 1))
+    np.testing.assert_array_equal(predict([Tree(nodes, 1.0)], np.arange(leaves)[None]), np.arange(leaves))
