@@ -45,11 +45,15 @@ def with_contributions(rows: DataFrame, model: BoostedModel) -> DataFrame:
     """
     trees = _read_trees(rows.sparkSession, model)
     leaves = [leaf for weight, nodes in trees for leaf in _walk(nodes, nodes[0], {}, weight)]
+    # Inside the function, the leaves would be part of the plan and be unpacked again by every task.
+    shared = rows.sparkSession.sparkContext.broadcast(leaves)
 
     @F.pandas_udf("array<double>")
     def explain(inputs: pd.Series) -> pd.Series:
-        return pd.Series(list(shapley.contributions(leaves, np.stack(inputs))))
+        return pd.Series(list(shapley.contributions(shared.value, np.stack(inputs))))
 
+    # Otherwise, to expand the contributions, Spark first computes them all just to see that no list is empty.
+    shares = explain.asNondeterministic()(feature_array(model.features))
     effects = ", ".join(
         f"struct(-abs(_shares[{index}]) AS rank, '{name}' AS feature,"
         f" double({quoted(name)}) AS feature_value, _shares[{index}] AS contribution)"
@@ -57,7 +61,7 @@ def with_contributions(rows: DataFrame, model: BoostedModel) -> DataFrame:
     )
     placed = "struct(effect.feature, effect.feature_value, effect.contribution, index + 1L AS place)"
     return derive(
-        rows.withColumn("_shares", explain(feature_array(model.features))),
+        rows.withColumn("_shares", shares),
         base_value=sql_double(shapley.base_value(leaves)),
         contributions=f"transform(sort_array(array({effects})), (effect, index) -> {placed})",
     ).drop("_shares")

@@ -20,7 +20,7 @@ from hoopline.models.explain import feature_importances, with_contributions
 from hoopline.operators.form import feature_names
 from hoopline.plans import boosting, features, features_sql
 from tests.samples import daily_games, lines, two_players
-from tests.support import assert_same_rows, outcome_chances, run_sql
+from tests.support import assert_same_rows, executed_plan, outcome_chances, run_sql
 
 QUICK = TreeSettings(trees=8, learning_rate=0.2)
 QUICK_CONFIG = ScoringConfig(model_type="boosted", tree_settings=QUICK, min_history_games=1)
@@ -111,6 +111,12 @@ def test_contributions_add_up_to_each_projection(spark, awkward_dir):
         assert effects.sort_values("place").contribution.abs().is_monotonic_decreasing
 
 
+def test_players_are_explained_once_and_only_after_they_are_dealt_over_the_tasks(spark, small_dir):
+    plan = executed_plan(boosting.explain_boosted_projections(spark, small_dir, replace(QUICK, trees=2)))
+    assert plan.count("ArrowEvalPython [explain(") == 1
+    assert plan.index("ArrowEvalPython [explain(") < plan.index("REPARTITION_BY_NUM")
+
+
 def test_contributions_equal_the_mean_effect_over_all_orders_of_features():
     chance = np.random.default_rng(2)
     leaves = []
