@@ -26,21 +26,26 @@ def appearances(logs: DataFrame, *columns: str) -> DataFrame:
     return box_scores.where("minutes > 0 AND points IS NOT NULL AND team IS NOT NULL").drop("log_id", "source_rows")
 
 
-def shared_games(played: DataFrame, min_shared: int, max_roster: int = MAX_ROSTER) -> DataFrame:
+def shared_games(
+    played: DataFrame, min_shared: int, max_roster: int = MAX_ROSTER, *, by_line_up: bool = False
+) -> DataFrame:
     """Games shared by two players, as ``player_a < player_b`` with their other columns in structs ``a`` and ``b``.
 
     Every shared game of every pair with at least ``min_shared`` of them is there; other pairs may be
     incomplete. An ordinary roster gives each player a bounded number of partners. A crowded one is only
     searched for pairs known from elsewhere: those who meet in an ordinary roster, or in a crowded one
     that is not among the ``min_shared - 1`` largest of either player, as any qualifying pair must.
+
+    Rows are dealt out by game, so a pair turns up in nearly every task, and each task of an aggregate holds its
+    own totals for it. ``by_line_up`` gives the same rows, with the ordinary games of a pair kept in few tasks.
     """
     details = ", ".join(name for name in played.columns if name not in (*ROSTER, "player_id"))
     members = played.selectExpr(*ROSTER, "player_id", f"struct({details}) AS details")
     crowded = materialize(members.groupBy(*ROSTER).count().where(f"count > {max_roster}"))
     if crowded.isEmpty():
-        return _pair_up(members)
+        return _pair_up(members, by_line_up)
 
-    ordinary = _pair_up(lookup(members, crowded, ROSTER, "left_anti"))
+    ordinary = _pair_up(lookup(members, crowded, ROSTER, "left_anti"), by_line_up)
     in_crowds = materialize(lookup(members, derive(crowded, largest_first="-count"), ROSTER, "inner"))
     ranked = with_history(in_crowds, ["player_id"], ["largest_first", *ROSTER], History("larger_rosters"))
     meetings = ordinary.unionByName(_pair_up(ranked.where(f"larger_rosters >= {min_shared - 1}")))
@@ -53,8 +58,27 @@ def _as_side(members: DataFrame, side: str) -> DataFrame:
     return members.selectExpr(*ROSTER, f"player_id AS player_{side}", f"details AS {side}")
 
 
-def _pair_up(members: DataFrame) -> DataFrame:
-    return _as_side(members, "a").join(_as_side(members, "b"), ROSTER).where("player_a < player_b")
+def _pair_up(members: DataFrame, by_line_up: bool = False) -> DataFrame:
+    if by_line_up:
+        with_a = _line_ups(members).selectExpr(*ROSTER, "inline(players)", "players")
+        pairs = with_a.selectExpr("*", "inline(players) AS (player_b, b)").drop("players")
+    else:
+        pairs = _as_side(members, "a").join(_as_side(members, "b"), ROSTER)
+    return pairs.where("player_a < player_b")
+
+
+def _line_ups(members: DataFrame) -> DataFrame:
+    """Each roster, which must be of ordinary size, as one row of ``players``, with similar rosters in the same task.
+
+    Rosters count as similar if they share their team and first player. The team alone would not spread a huge team.
+    """
+    return (
+        _as_side(members.dropna(subset=ROSTER), "a")
+        .repartition(*ROSTER)
+        .groupBy(*ROSTER)
+        .agg(*named(players="collect_list(struct(player_a, a))", first_player="min(player_a)"))
+        .hint("rebalance", "team", "first_player")
+    )
 
 
 def points_correlations(logs: DataFrame, min_shared: int = 10, max_roster: int = MAX_ROSTER) -> DataFrame:
@@ -102,7 +126,7 @@ def _totals_together(played: DataFrame, min_games: int, max_roster: int) -> Data
 
     spans = played.groupBy(*_STINT).agg(*named(first_day="min(game_date)", day_after="max(game_date) + 1"))
     return (
-        shared_games(lookup(played, spans, _STINT), min_games, max_roster)
+        shared_games(lookup(played, spans, _STINT), min_games, max_roster, by_line_up=True)
         .selectExpr("team", f"inline(array({seen_by('a', 'b')}, {seen_by('b', 'a')}))")
         .where("game_date >= first_day AND game_date < day_after")
         .groupBy(*_STINT, "teammate_id", "first_day", "day_after")

@@ -1,8 +1,11 @@
 """Oversized groups and keys are spread over tasks without changing any result."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
+from hoopline.operators import teammates
 from hoopline.operators.cumulative import describe_counts
 from hoopline.operators.sequences import History, previous, trail, trailing_mean, with_history
 from hoopline.operators.skew import MAX_GROUP_ROWS_SETTING, find_hot_keys, lookup
@@ -84,3 +87,35 @@ def test_a_placeholder_game_is_not_paired_up(spark):
     real = spark.createDataFrame([(game, "AAA", player, 1) for game in (1, 2) for player in (5, 6)], crowd.schema)
     shared = shared_games(crowd.union(real), min_shared=3).select("game_id", "player_a", "player_b")
     assert sorted(map(tuple, shared.collect())) == [(0, 5, 6), (1, 5, 6), (2, 5, 6)]
+
+
+def test_the_games_of_a_line_up_stay_in_one_task_while_a_huge_team_is_spread(spark):
+    played = spark.range(0, 12_000, 1, 8).selectExpr("id div 3 AS game_id", "'AAA' AS team", "id % 600 AS player_id")
+    with session_settings(spark, UNMERGED_PARTITIONS):
+        shared = shared_games(played.withColumn("points", F.lit(1)), min_shared=3, by_line_up=True)
+        tasks = shared.select("player_a", "player_b", F.spark_partition_id().alias("task")).toPandas()
+    assert len(tasks) == 12_000 and len(tasks.drop_duplicates()) == 600
+    assert tasks.groupby("task").size().max() < 3000
+
+
+def test_a_line_up_with_very_many_games_is_split(spark):
+    played = spark.range(0, 90_000, 1, 8).selectExpr("id div 3 AS game_id", "'AAA' AS team", "id % 3 AS player_id")
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", **UNMERGED_PARTITIONS}):
+        shared = shared_games(played.withColumn("points", F.lit(1)), min_shared=3, by_line_up=True)
+        assert "skewed" in executed_plan(shared.groupBy("team", "player_a", "player_b").count())
+
+
+@pytest.mark.parametrize("by_line_up", [False, True])
+def test_null_keys_pair_with_nobody_and_a_repeated_player_pairs_twice(spark, by_line_up):
+    keyless = [(game, team, player, 1) for game, team in ((None, "AAA"), (1, None)) for player in (5, 6)]
+    rows = [*keyless, *((1, "AAA", player, None) for player in (None, 5, 5, 6)), (2, "AAA", 5, 1)]
+    played = spark.createDataFrame(rows, "game_id long, team string, player_id long, points long")
+    assert shared_games(played, 1, by_line_up=by_line_up).collect() == [(1, "AAA", 5, (None,), 6, (None,))] * 2
+    assert shared_games(played.limit(0), 1, by_line_up=by_line_up).isEmpty()
+
+
+def test_absence_splits_pair_ordinary_rosters_without_joining_them_to_themselves(spark, small_dir):
+    with patch.object(teammates, "materialize", wraps=teammates.materialize) as stored:
+        absence_splits(read_table(spark, small_dir, "game_logs"))
+    plans = "".join(executed_plan(call.args[0]) for call in stored.call_args_list)
+    assert "REBALANCE_PARTITIONS_BY_COL" in plans and "Join [game_id" not in plans
