@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,7 @@ from hoopline.stores.keyed_table import KeyedTable
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+COUNT_STATE_ROWS_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def start_stream(
@@ -40,6 +42,7 @@ def upsert_updates(aggregate: DataFrame, table: KeyedTable, folder: str, interva
     """Keep ``table`` equal to a streaming aggregate by upserting the groups that each batch changes.
 
     State that is never dropped would outgrow the heap, so it goes to RocksDB unless the session names another store.
+    Counting its rows for progress reports takes an extra lookup per write, so that is off unless the session asks.
     """
     if table.spark.conf.get(STATE_STORE_SETTING, None) is None:
         table.spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
@@ -51,4 +54,18 @@ def upsert_updates(aggregate: DataFrame, table: KeyedTable, folder: str, interva
         else:
             table.upsert(updates, number)
 
-    return start_stream(aggregate, apply_batch, folder, interval, output_mode="update")
+    with _default_setting(table.spark, COUNT_STATE_ROWS_SETTING, "false"):
+        return start_stream(aggregate, apply_batch, folder, interval, output_mode="update")
+
+
+@contextmanager
+def _default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Fill in a setting that the session lacks while a block runs. A stream keeps those that it starts with."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

@@ -2,18 +2,20 @@
 
 import os
 from dataclasses import replace
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hoopline.plans import live
-from hoopline.sources.tables import read_feed, read_table
-from hoopline.streaming.quotes import CurrentBoard
+from hoopline.sources.tables import FEED_SCHEMAS, read_feed, read_table
+from hoopline.streaming.quotes import CurrentBoard, FeedActivity
 from tests.statements import STATEMENTS
-from tests.support import assert_same_rows, run_sql, stop_at_commit
+from tests.support import assert_same_rows, run_sql, session_settings, stop_at_commit
 
 PARTS = 3
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 @pytest.mark.parametrize(
@@ -75,3 +77,32 @@ def test_a_continuous_stream_compacts_its_table_as_it_goes(spark, awkward_dir, t
 
     assert (job.board.version(), len(job.board.unused_folders())) == (4, 4)
     assert_same_rows(job.board.read(), run_sql(awkward_dir, STATEMENTS[live.stream_current_board]))
+
+
+def test_a_quote_is_looked_up_once_unless_the_session_asks_for_state_to_be_counted(spark, small_dir, tmp_path):
+    def deduplication(name):
+        query = FeedActivity(spark, str(tmp_path / name)).start(read_feed(spark, small_dir, "quote_history"))
+        query.awaitTermination()
+        return next(step for step in query.recentProgress[0].stateOperators if step.operatorName == "dedupe")
+
+    plain = deduplication("plain")
+    quotes = plain.numRowsUpdated + plain.customMetrics["numDroppedDuplicateRows"]
+    assert plain.customMetrics["rocksdbGetCount"] == quotes > 0
+    assert spark.conf.get(COUNT_STATE_ROWS, None) is None
+    with session_settings(spark, {COUNT_STATE_ROWS: "true"}):
+        assert deduplication("counted").numRowsTotal == plain.numRowsUpdated
+
+
+def test_activity_resumes_from_counted_state_with_repeated_ids_nulls_and_an_empty_batch(spark, tmp_path):
+    def deliver(*quotes):
+        rows = [(quote, None, None, None, None, None, book, None, None, at, noon) for quote, book, at in quotes]
+        feed = spark.createDataFrame(rows, FEED_SCHEMAS["quote_history"])
+        feed.coalesce(1).write.parquet(f"{tmp_path}/quote_history.parquet", mode="append")
+        return set(map(tuple, live.stream_quote_activity(spark, str(tmp_path), f"{tmp_path}/kept").collect()))
+
+    morning, noon = datetime(2025, 6, 1, 11), datetime(2025, 6, 1, 12)
+    with session_settings(spark, {COUNT_STATE_ROWS: "true"}):
+        first = deliver((1, None, morning), (1, None, morning), (None, "a", noon), (2, "a", None))
+    assert first == {(None, morning, 1, 1, 1, 3600), ("a", noon, 1, 1, 0, 0)}
+    assert deliver() == first
+    assert deliver((1, "a", noon), (None, "a", morning), (3, "b", noon)) == first | {("b", noon, 1, 1, 0, 0)}
