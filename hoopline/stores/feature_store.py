refresh_training_features: store features where they are computed

Symptom: Filling and refreshing the feature table shuffles 736 MB for 21 MB of logs.
Evidence: 166 MB of it only dealt finished rows into buckets, which spare this table no reading, since every career lies in all of them.
Fix: Give a new feature table one bucket, and write such a table with no shuffle or sort, one file per task; existing tables keep their buckets.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 773 -> 670 s, shuffle 7.83 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.18 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 268 -> 243 MB; at 6 GB of input CPU 3473 -> 2615 s, shuffle 46.87 -> 21.36 GB, spill 0.00 -> 0.00 GB, read 9.53 -> 11.36 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 541 -> 206 MB; with hot keys, at 1 GB of input CPU 1064 -> 879 s, shuffle 9.12 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.92 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 252 MB.

@@ -28,7 +28,8 @@ class FeatureStore:
     def __init__(
         self, spark: SparkSession, path: str, target: str = DEFAULT_TARGET, windows: Sequence[int] = ROLLING_WINDOWS
     ) -> None:
-        self._table = KeyedTable(spark, path, _KEYS)
+        # A career would lie in every bucket, so more of them would spare no reading and cost a shuffle per write.
+        self._table = KeyedTable(spark, path, _KEYS, buckets=1)
         self._target = target
         self._windows = windows
 

@@ -47,7 +47,8 @@ class KeyedTable:
     like size, so a large base is not rewritten for the sake of small changes.
 
     Buckets follow the column ``cluster_by``, whose value must never change for a key, or else all the keys.
-    Their number is fixed by the first upsert: ``buckets``, or by default one per core.
+    Their number is fixed by the first upsert: ``buckets``, or by default one per core. A table whose batches would
+    touch every bucket anyway is best off with one: without ``cluster_by``, its rows are then written with no shuffle.
     """
 
     spark: SparkSession
@@ -146,14 +147,19 @@ class KeyedTable:
         """Write ``rows`` to a new folder, which becomes the newest one of each bucket that they touch."""
         name, runs = uuid.uuid4().hex, list(commit.runs)
         folder = f"{self.path}/data/{name}"
-        dealt = rows.withColumn("_bucket", self._bucket(commit)).hint("rebalance", F.col("_bucket"))
-        dealt.sortWithinPartitions("_bucket", *self._bucket_columns).write.parquet(folder, partitionBy="_bucket")
+        self._in_buckets(commit, rows).write.parquet(folder, partitionBy="_bucket")
         for part in list_names(self.spark, folder):
             if part.startswith("_bucket="):
                 bucket = int(part.removeprefix("_bucket="))
                 runs[bucket] = [*runs[bucket], (name, stored_bytes(self.spark, f"{folder}/{part}"))]
         return replace(commit, runs=runs)
 
+    def _in_buckets(self, commit: _Commit, rows: DataFrame) -> DataFrame:
+        if len(commit.runs) == 1 and not self.cluster_by:
+            return derive(rows, _bucket="0")
+        dealt = rows.withColumn("_bucket", self._bucket(commit)).hint("rebalance", F.col("_bucket"))
+        return dealt.sortWithinPartitions("_bucket", *self._bucket_columns)
+
     def _compacted(self, commit: _Commit) -> _Commit:
         kept, folded = list(commit.runs), {}
         for bucket, runs in enumerate(commit.runs):

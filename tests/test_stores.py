@@ -1,8 +1,11 @@
 """Stored tables take changes in any order and any number of times, and survive a stop."""
 
+from dataclasses import replace
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hoopline.plans import features_sql, upkeep, upkeep_sql
@@ -123,6 +126,22 @@ def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
     assert_same_rows(store.read(), run_sql(awkward_dir, features_sql.TRAINING_FEATURES))
 
 
+def test_features_are_stored_by_the_tasks_that_compute_them(spark, small_dir, tmp_path):
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        FeatureStore(spark, str(tmp_path)).refresh(read_table(spark, small_dir, "game_logs"))
+    assert executed_plan(write.call_args.args[0]._df).count("Exchange") == 1
+
+
+@pytest.mark.parametrize(("buckets", "until"), [(4, datetime(2024, 7, 1)), (1, datetime(1800, 1, 1))])
+def test_a_feature_table_that_began_with_several_buckets_or_no_rows(spark, awkward_dir, tmp_path, buckets, until):
+    logs, store = read_table(spark, awkward_dir, "game_logs"), FeatureStore(spark, str(tmp_path))
+    store._table = replace(store._table, buckets=buckets)
+    assert store.refresh(logs, until).isEmpty() == (buckets == 1)
+    FeatureStore(spark, str(tmp_path)).refresh(logs)
+    assert len({folder.name for folder in tmp_path.glob("data/*/_bucket=*")}) == buckets
+    assert_same_rows(store.read(), run_sql(awkward_dir, features_sql.TRAINING_FEATURES))
+
+
 def test_quarantine_loses_no_quote_and_a_rerun_adds_none(spark, awkward_dir, tmp_path):
     for _ in range(2):
         quarantine_bad_quotes(spark, awkward_dir, str(tmp_path))
