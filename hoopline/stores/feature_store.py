refresh_training_features: pick and order careers in one shuffle

Symptom: A refresh shuffles the logs by player twice in a row.
Evidence: The null-safe join that picks the players with new logs partitions rows otherwise than the career window, so 68 MB were shuffled and sorted again.
Fix: Hash-join on the bare player id, with no broadcast, so that the window reuses the shuffle; a filter keeps rows without a player, and oversized careers keep the join that Spark can split.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 773 -> 670 s, shuffle 7.83 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.18 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 268 -> 243 MB; at 6 GB of input CPU 3473 -> 2615 s, shuffle 46.87 -> 21.36 GB, spill 0.00 -> 0.00 GB, read 9.53 -> 11.36 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 541 -> 206 MB; with hot keys, at 1 GB of input CPU 1064 -> 879 s, shuffle 9.12 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.92 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 252 MB.

@@ -8,9 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.config import DEFAULT_TARGET, ROLLING_WINDOWS
-from hoopline.functions.columns import derive, named, quoted
+from hoopline.functions.columns import derive, named, pick, quoted
 from hoopline.operators.form import entering_form, feature_names
-from hoopline.operators.skew import lookup
+from hoopline.operators.skew import find_hot_keys, lookup
 from hoopline.sources.workspace import materialize
 from hoopline.stores.keyed_table import KeyedTable
 
@@ -50,18 +50,29 @@ class FeatureStore:
         newest = (loaded.selectExpr("max(loaded_at)").first()[0] or datetime.min).isoformat()
         version = self._table.version()
         if version is None:
-            self._table.upsert(entering_form(loaded, self._target, self._windows), 0, progress=newest)
+            self._table.upsert(self._form(loaded), 0, progress=newest)
             return derive(self.read(), change_kind="'insert'")
 
         balance = loaded.selectExpr("player_id", "1 AS unseen").union(self.read().selectExpr("player_id", "-1"))
-        players = materialize(balance.groupBy("player_id").agg(*named(unseen="sum(unseen)")).where("unseen > 0"))
-        careers = lookup(loaded, players, ["player_id"], "left_semi", match_nulls=True)
-        fresh = entering_form(careers, self._target, self._windows)
+        players = materialize(balance.groupBy("player_id").agg(*named(_unseen="sum(unseen)")).where("_unseen > 0"))
+        fresh = self._form_of(players, loaded)
         changes = materialize(self._differences(fresh, self._table.rows_matching(players, ["player_id"])))
         if not changes.isEmpty():
             self._table.upsert(changes.drop("change_kind"), version + 1, progress=newest)
         return changes
 
+    def _form(self, logs: DataFrame) -> DataFrame:
+        return entering_form(logs, self._target, self._windows)
+
+    def _form_of(self, players: DataFrame, logs: DataFrame) -> DataFrame:
+        """The form of some players. Oversized careers are picked out by a join that Spark can split."""
+        hot = find_hot_keys(logs, ["player_id"])
+        if hot is None:
+            return self._form(_careers_of(players, logs))
+        ordinary, oversized = hot.split(logs)
+        long_careers = lookup(oversized, players, ["player_id"], "left_semi", match_nulls=True)
+        return self._form(_careers_of(players, ordinary)).unionByName(self._form(long_careers))
+
     def _differences(self, fresh: DataFrame, stored: DataFrame) -> DataFrame:
         features = [quoted(name) for name in feature_names(self._target, self._windows)]
         before = stored.selectExpr(*_KEYS, f"struct(log_id, {', '.join(features)}) AS _old")
@@ -69,3 +80,15 @@ class FeatureStore:
         unchanged = " AND ".join(["log_id <=> _old.log_id", *same])
         changed = lookup(fresh, before, _KEYS, match_nulls=True).where(f"NOT ({unchanged})")
         return derive(changed, change_kind="nvl2(_old, 'update', 'insert')").drop("_old")
+
+
+def _careers_of(players: DataFrame, logs: DataFrame) -> DataFrame:
+    """The logs of some players, partitioned so that a window over careers needs no shuffle of its own.
+
+    A null-safe join would partition them otherwise, so the career without a player is kept by a filter.
+    A hash join, which holds one row per player of its task, leaves the only sort to the window.
+    """
+    wanted = "_unseen IS NOT NULL"
+    if not players.where("player_id IS NULL").isEmpty():
+        wanted += " OR player_id IS NULL"
+    return pick(logs.join(players.hint("shuffle_hash"), "player_id", "left").where(wanted), logs.columns)

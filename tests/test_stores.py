@@ -8,14 +8,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from hoopline.operators.form import entering_form
 from hoopline.plans import features_sql, upkeep, upkeep_sql
 from hoopline.plans.quality import conform_game_logs, quarantine_bad_quotes
 from hoopline.plans.scoring import score_all_markets, score_configured_runs
-from hoopline.sources.tables import read_table
+from hoopline.sources.tables import read_table, small_table
+from hoopline.stores import feature_store
 from hoopline.stores.feature_store import FeatureStore
 from hoopline.stores.keyed_table import KeyedTable
 from hoopline.stores.log_store import LogStore
-from tests.support import assert_same_rows, executed_plan, run_sql, stop_at_commit
+from tests.support import assert_same_rows, column, executed_plan, run_sql, session_settings, stop_at_commit
 
 
 def test_upserts_deletes_replays_and_compaction(spark, tmp_path):
@@ -142,6 +144,39 @@ def test_a_feature_table_that_began_with_several_buckets_or_no_rows(spark, awkwa
     assert_same_rows(store.read(), run_sql(awkward_dir, features_sql.TRAINING_FEATURES))
 
 
+def logs_of(spark, games):
+    """Logs from a log id, player, day of the game, points and day of loading, with both days in June 2025."""
+    rows = [
+        (log_id, day and f"2025-06-{day:02}", player, "A", "AAA", "BBB", 30, points, datetime(2025, 6, loaded))
+        for log_id, player, day, points, loaded in games
+    ]
+    schema = """log_id long, game_date string, player_id long, player_name string, team string, opponent string,
+        minutes long, points long, loaded_at timestamp_ntz"""
+    return small_table(spark, rows, schema)
+
+
+def test_a_refresh_shuffles_the_logs_once_on_their_way_to_the_window(spark, small_dir, tmp_path):
+    logs, store = read_table(spark, small_dir, "game_logs"), FeatureStore(spark, str(tmp_path))
+    store.refresh(logs, datetime(2025, 8, 1))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with patch.object(feature_store, "entering_form", wraps=entering_form) as form:
+            store.refresh(logs)
+        plan = executed_plan(entering_form(*form.call_args.args))
+    assert (plan.count("Exchange"), plan.count("Sort ")) == (2, 1)
+
+
+@pytest.mark.parametrize("long_career", [1, None])
+def test_only_players_with_new_logs_change_however_long_their_careers(spark, tmp_path, small_groups, long_career):
+    games = [(n, long_career, 1, n % 9, 1) for n in range(150)] + [(150, 1, 2, 5, 2), (151, None, 2, 5, 2)]
+    store = FeatureStore(spark, str(tmp_path))
+    store.refresh(logs_of(spark, games))
+    games.append((152, 1, 3, 7, 3))
+    assert column(store.refresh(logs_of(spark, games[:151] + games[152:])), "log_id") == [152]
+    games.append((153, None, 4, 7, 4))
+    assert column(store.refresh(logs_of(spark, games)), "log_id") == [153]
+    assert_same_rows(store.read(), entering_form(logs_of(spark, games)))
+
+
 def test_quarantine_loses_no_quote_and_a_rerun_adds_none(spark, awkward_dir, tmp_path):
     for _ in range(2):
         quarantine_bad_quotes(spark, awkward_dir, str(tmp_path))
