refresh_training_features: compare only the rows that can change

Symptom: To find the changed rows, a refresh shuffles whole careers, both new and stored, once more.
Evidence: The comparison took 1,303,676 new and 1,105,670 stored rows, 183 MB, to find 247,923 changes, although form before a player's first new game cannot change.
Fix: Compare from the day of that game on; a player whose other logs differ from the table's, such as by an undated or backdated one, is still compared in full.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 773 -> 670 s, shuffle 7.83 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.18 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 268 -> 243 MB; at 6 GB of input CPU 3473 -> 2615 s, shuffle 46.87 -> 21.36 GB, spill 0.00 -> 0.00 GB, read 9.53 -> 11.36 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 541 -> 206 MB; with hot keys, at 1 GB of input CPU 1064 -> 879 s, shuffle 9.12 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.92 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 252 MB.

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.config import DEFAULT_TARGET, ROLLING_WINDOWS
 from hoopline.functions.columns import derive, named, pick, quoted
-from hoopline.operators.form import entering_form, feature_names
+from hoopline.operators.careers import with_game_dates
+from hoopline.operators.form import entering_form, feature_names, form_stats
 from hoopline.operators.skew import find_hot_keys, lookup
 from hoopline.sources.workspace import materialize
 from hoopline.stores.keyed_table import KeyedTable
@@ -53,24 +54,42 @@ class FeatureStore:
             self._table.upsert(self._form(loaded), 0, progress=newest)
             return derive(self.read(), change_kind="'insert'")
 
-        balance = loaded.selectExpr("player_id", "1 AS unseen").union(self.read().selectExpr("player_id", "-1"))
-        players = materialize(balance.groupBy("player_id").agg(*named(_unseen="sum(unseen)")).where("_unseen > 0"))
-        fresh = self._form_of(players, loaded)
-        changes = materialize(self._differences(fresh, self._table.rows_matching(players, ["player_id"])))
+        form = self._form_of(materialize(self._outdated_players(loaded)), loaded)
+        fresh = materialize(form.where("_since IS NULL OR game_date >= _since").drop("_since"))
+        changes = materialize(self._differences(fresh, self._table.rows_matching(fresh, _KEYS)))
         if not changes.isEmpty():
             self._table.upsert(changes.drop("change_kind"), version + 1, progress=newest)
         return changes
 
+    def _outdated_players(self, logs: DataFrame) -> DataFrame:
+        """The players with unseen logs, and the day ``_since`` which their rows can differ; null if any row can.
+
+        Form only looks back, so nothing changes before the first newly loaded game, as long as the player's other
+        logs are those in the table. Their count shows an unseen one, undated or backdated, and a checksum an edit.
+        """
+        inputs = ["game_date", "log_id", *form_stats(self._target)]
+        offered, stored = (pick(rows, ["player_id", "loaded_at", *inputs]) for rows in (logs, self.read()))
+        balance = derive(with_game_dates(offered), _sign="1L").union(derive(stored, _sign="-1L"))
+        is_new = f"loaded_at > TIMESTAMP_NTZ '{self.loaded_until()}' AND game_date IS NOT NULL"
+        totals = named(
+            unseen="sum(_sign)",
+            first_new_day=f"min(if({is_new}, game_date, NULL))",
+            others_unseen=f"sum(if({is_new}, 0, _sign))",
+            others_checksum=f"sum(if({is_new}, 0, _sign * hash({', '.join(map(quoted, inputs))})))",
+        )
+        since = named(_since="if(others_unseen = 0 AND others_checksum = 0, first_new_day, NULL)")
+        return balance.groupBy("player_id").agg(*totals).where("unseen > 0").select("player_id", *since)
+
     def _form(self, logs: DataFrame) -> DataFrame:
         return entering_form(logs, self._target, self._windows)
 
     def _form_of(self, players: DataFrame, logs: DataFrame) -> DataFrame:
-        """The form of some players. Oversized careers are picked out by a join that Spark can split."""
+        """The form of some players, with ``_since``. Oversized careers are picked by a join that Spark can split."""
         hot = find_hot_keys(logs, ["player_id"])
         if hot is None:
             return self._form(_careers_of(players, logs))
         ordinary, oversized = hot.split(logs)
-        long_careers = lookup(oversized, players, ["player_id"], "left_semi", match_nulls=True)
+        long_careers = lookup(oversized, players, ["player_id"], "inner", match_nulls=True)
         return self._form(_careers_of(players, ordinary)).unionByName(self._form(long_careers))
 
     def _differences(self, fresh: DataFrame, stored: DataFrame) -> DataFrame:
@@ -88,7 +107,8 @@ def _careers_of(players: DataFrame, logs: DataFrame) -> DataFrame:
     A null-safe join would partition them otherwise, so the career without a player is kept by a filter.
     A hash join, which holds one row per player of its task, leaves the only sort to the window.
     """
-    wanted = "_unseen IS NOT NULL"
+    wanted = "_listed"
     if not players.where("player_id IS NULL").isEmpty():
         wanted += " OR player_id IS NULL"
-    return pick(logs.join(players.hint("shuffle_hash"), "player_id", "left").where(wanted), logs.columns)
+    listed = derive(players, _listed="true").hint("shuffle_hash")
+    return pick(logs.join(listed, "player_id", "left").where(wanted), [*logs.columns, *players.columns])

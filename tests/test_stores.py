@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from hoopline.operators.form import entering_form
+from hoopline.operators.form import entering_form, feature_names
 from hoopline.plans import features_sql, upkeep, upkeep_sql
 from hoopline.plans.quality import conform_game_logs, quarantine_bad_quotes
 from hoopline.plans.scoring import score_all_markets, score_configured_runs
@@ -177,6 +177,32 @@ def test_only_players_with_new_logs_change_however_long_their_careers(spark, tmp
     assert_same_rows(store.read(), entering_form(logs_of(spark, games)))
 
 
+def test_a_refresh_compares_nothing_before_the_first_new_game(spark, tmp_path):
+    games, store = [(day, 1, day, day % 7, day) for day in range(1, 21)], FeatureStore(spark, str(tmp_path))
+    store.refresh(logs_of(spark, games))
+    with patch.object(store, "_differences", wraps=store._differences) as compare:
+        changes = store.refresh(logs_of(spark, [*games, (0, 1, 19, 40, 25)]))
+    assert column(changes, "log_id", "games_played_entering") == [0, 19, 20]
+    assert [side.count() for side in compare.call_args.args] == [3, 2]
+
+
+def test_odd_arrivals_change_every_row_that_a_rebuild_would(spark, tmp_path):
+    known = [(10 * (player or 0) + day, player, day, day, day) for player in (None, *range(1, 7)) for day in (2, 4, 6)]
+    latest = [(10 * (player or 0) + 9, player, 9, None, 9) for player in (None, *range(1, 7))]
+    undated, tied, copy, late = (11, 1, None, 8, 9), (21, 2, 1, 8, 6), (32, 3, 2, 2, 2), (1, None, 1, 8, 9)
+    edited = {42: (42, 4, 2, 50, 2), 52: (55, 5, 5, 2, 2)}
+    before = logs_of(spark, known)
+    after = logs_of(spark, [*(edited.get(game[0], game) for game in known), *latest, undated, tied, copy, late])
+
+    store = FeatureStore(spark, str(tmp_path))
+    store.refresh(before)
+    compared = ["player_id", "log_id", *feature_names()]
+    old, new = (entering_form(logs).select(compared) for logs in (before, after))
+    assert_same_rows(store.refresh(after).select(compared), new.exceptAll(old))
+    assert_same_rows(store.read().select(compared), new)
+    assert store.refresh(after).isEmpty()
+
+
 def test_quarantine_loses_no_quote_and_a_rerun_adds_none(spark, awkward_dir, tmp_path):
     for _ in range(2):
         quarantine_bad_quotes(spark, awkward_dir, str(tmp_path))
