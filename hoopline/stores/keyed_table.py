refresh_training_features: never sort rows to write a single bucket

Symptom: When an oversized career is split, the tasks that store the features sort all their rows a second time.
Evidence: After the union of split and ordinary careers, Spark no longer sees that the bucket is a constant, and a partitioned write sorts by it.
Fix: Write a table with one bucket straight into that bucket's folder; a write without rows still adds nothing to the table.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 773 -> 670 s, shuffle 7.83 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.18 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 268 -> 243 MB; at 6 GB of input CPU 3473 -> 2615 s, shuffle 46.87 -> 21.36 GB, spill 0.00 -> 0.00 GB, read 9.53 -> 11.36 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 541 -> 206 MB; with hot keys, at 1 GB of input CPU 1064 -> 879 s, shuffle 9.12 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.92 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 252 MB.

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from hoopline.functions.columns import derive
 from hoopline.operators.skew import lookup
 from hoopline.sources.filesystem import exists, list_names, publish, read_text, stored_bytes
+from hoopline.sources.tables import write_table
 
 _MAX_DEFAULT_BUCKETS = 256
 _MAX_PUSHED_VALUES = 1000
@@ -147,18 +148,19 @@ class KeyedTable:
         """Write ``rows`` to a new folder, which becomes the newest one of each bucket that they touch."""
         name, runs = uuid.uuid4().hex, list(commit.runs)
         folder = f"{self.path}/data/{name}"
-        self._in_buckets(commit, rows).write.parquet(folder, partitionBy="_bucket")
-        for part in list_names(self.spark, folder):
-            if part.startswith("_bucket="):
-                bucket = int(part.removeprefix("_bucket="))
-                runs[bucket] = [*runs[bucket], (name, stored_bytes(self.spark, f"{folder}/{part}"))]
+        for bucket in self._write_buckets(commit, rows, folder):
+            runs[bucket] = [*runs[bucket], (name, stored_bytes(self.spark, f"{folder}/_bucket={bucket}"))]
         return replace(commit, runs=runs)
 
-    def _in_buckets(self, commit: _Commit, rows: DataFrame) -> DataFrame:
+    def _write_buckets(self, commit: _Commit, rows: DataFrame, folder: str) -> list[int]:
+        """Write ``rows`` to a subfolder per bucket, and return the buckets that got any."""
         if len(commit.runs) == 1 and not self.cluster_by:
-            return derive(rows, _bucket="0")
+            # A partitioned write may sort all its rows, even by a constant.
+            return [] if write_table(rows, f"{folder}/_bucket=0").isEmpty() else [0]
         dealt = rows.withColumn("_bucket", self._bucket(commit)).hint("rebalance", F.col("_bucket"))
-        return dealt.sortWithinPartitions("_bucket", *self._bucket_columns)
+        dealt.sortWithinPartitions("_bucket", *self._bucket_columns).write.parquet(folder, partitionBy="_bucket")
+        parts = list_names(self.spark, folder)
+        return [int(part.removeprefix("_bucket=")) for part in parts if part.startswith("_bucket=")]
 
     def _compacted(self, commit: _Commit) -> _Commit:
         kept, folded = list(commit.runs), {}

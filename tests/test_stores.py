@@ -132,6 +132,7 @@ def test_features_are_stored_by_the_tasks_that_compute_them(spark, small_dir, tm
     with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
         FeatureStore(spark, str(tmp_path)).refresh(read_table(spark, small_dir, "game_logs"))
     assert executed_plan(write.call_args.args[0]._df).count("Exchange") == 1
+    assert not write.call_args.kwargs.get("partitionBy"), "a partitioned write would sort the rows again"
 
 
 @pytest.mark.parametrize(("buckets", "until"), [(4, datetime(2024, 7, 1)), (1, datetime(1800, 1, 1))])
